@@ -74,14 +74,19 @@ def load_folder(folder: str, target: str, table: StoredTable, across_files: bool
     return Load(table, len(csv_files), read.get["records"])
 
 
-def load_exports(exports_dir: str, warehouse: Warehouse, targets: Sequence[str] = tuple(LAYOUTS)) -> dict[str, Load]:
+def load_exports(
+    exports_dir: str, warehouse: Warehouse, targets: Sequence[str] = tuple(LAYOUTS), across_files: bool = False
+) -> dict[str, Load]:
     """Load each target's folder in `exports_dir` into the warehouse's table of that name.
 
     Unknown targets are refused before anything is written. The loads run side by side; if one fails,
     the others still finish before the error is raised.
     """
     folders = {target: files.join(exports_dir, layout_for(target).folder) for target in targets}
-    loads = {target: partial(load_folder, folders[target], target, warehouse.table(target)) for target in targets}
+    loads = {
+        target: partial(load_folder, folder, target, warehouse.table(target), across_files)
+        for target, folder in folders.items()
+    }
     return run_all(warehouse.spark, loads)
 
 

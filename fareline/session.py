@@ -15,6 +15,8 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every expression makes building a wide plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

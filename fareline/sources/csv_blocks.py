@@ -1,0 +1,94 @@
+"""Cuts CSV files of any size into records with many tasks, although a record may span lines and blocks.
+
+Whether a line break ends a record depends on the number of quotes before it in the whole file. So the
+files are read as lines, block by block, and one small row per block carries that number forward.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from fareline.functions import csv_text
+from fareline.sources import files
+from fareline.workspace import stage
+
+
+def block_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every record as written, empty ones too: its `file` (a URI), `block`, `record_no` there and `text`.
+
+    The lines are staged because they are read twice, and Spark may cut a second scan into other blocks.
+    """
+    lines = spark.read.text([files.literal(path) for path in paths], lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        csv_text.quote_parity(F.col("value")).alias("parity"),
+        F.col("value").alias("line"),
+    )
+    return _join_lines(_with_home_block(stage(lines)))
+
+
+def numbered_records(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """All files at any depth of a folder, as rows of `file_path`, `record_no` (from 0) and `record_text`.
+
+    This is the form in which exports are archived and audited. A leading byte order mark is not kept.
+    """
+    records = block_records(spark, [file.path for file in files.list_files(spark, exports_dir, recursive=True)])
+    so_far = Window.partitionBy("file").orderBy("block")
+    offsets = stage(
+        records.groupBy("file", "block")
+        .count()
+        .select("file", "block", (F.sum("count").over(so_far) - F.col("count")).alias("records_before"))
+    )
+    relative_from = F.lit(len(files.qualified(spark, exports_dir)) + 2)
+    return records.join(offsets, ["file", "block"]).select(
+        F.substr(decoded(F.col("file")), relative_from).alias("file_path"),
+        F.expr("records_before + record_no - 1 AS record_no"),
+        F.col("text").alias("record_text"),
+    )
+
+
+def decoded(uri: Column) -> Column:
+    """A path or file name that Spark reports as part of a URI, in which a plus sign is not a space."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _with_home_block(lines: DataFrame) -> DataFrame:
+    """Add `home`, the block in which a line's record starts.
+
+    A block opens inside a quoted field if the blocks before it hold an odd number of quotes. Its lines,
+    up to the one that closes the field, then belong to the last block in which a record started.
+    """
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts_a_record = F.expr("NOT opens_quoted OR closing_line < last_line")
+    overhangs = stage(
+        lines.groupBy("file", "block")
+        .agg(
+            F.expr("sum(parity) AS parity"),
+            F.expr("min(line_no) FILTER (WHERE parity = 1) AS closing_line"),
+            F.expr("max(line_no) AS last_line"),
+        )
+        .withColumn("opens_quoted", F.coalesce(F.sum("parity").over(earlier), F.lit(0)) % 2 == 1)
+        .withColumn("owner", F.max(F.when(starts_a_record, F.col("block"))).over(earlier))
+        .where("opens_quoted")
+        .selectExpr("file", "block", "owner", "coalesce(closing_line, last_line) AS overhang_end")
+    )
+    home = F.expr("if(line_no <= overhang_end, owner, block)")
+    return lines.join(overhangs, ["file", "block"], "left").withColumn("home", home)
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of each block into records: a line starts one if the quotes before it are balanced."""
+    so_far = (
+        Window.partitionBy("file", "home")
+        .orderBy("block", "line_no")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        lines.withColumn("starts_record", 1 - (F.sum("parity").over(so_far) - F.col("parity")) % 2)
+        .withColumn("record_no", F.sum("starts_record").over(so_far))
+        .groupBy("file", "home", "record_no")
+        .agg(F.array_join(F.expr("sort_array(collect_list(struct(block, line_no, line))).line"), "\n").alias("text"))
+        .withColumnRenamed("home", "block")
+    )

@@ -6,14 +6,15 @@ So files are read as text and cut into records and fields by column expressions.
 """
 
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions import csv_text
 from fareline.functions.cleaning import null_if_missing
 from fareline.sources import files
+from fareline.sources.csv_blocks import block_records, decoded
 from fareline.sources.files import FileInfo
 from fareline.sources.layouts import ExportLayout
 from fareline.workspace import stage
@@ -23,22 +24,15 @@ MALFORMED = "malformed CSV record"
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[FileInfo]:
-    """The `*.csv` files directly inside `folder`, without hidden ones."""
-    found = [
-        file
-        for file in files.list_files(spark, folder)
-        if file.name.endswith(".csv") and not file.name.startswith(".")
-    ]
+    """The `*.csv` files directly inside `folder`."""
+    found = [file for file in files.list_files(spark, folder) if file.name.endswith(".csv")]
     if skipped := [file.path for file in found if file.name.startswith("_")]:
         raise ValueError(f"Spark skips files whose name starts with an underscore; rename {skipped}")
     return found
 
 
 def read_csv_files(
-    spark: SparkSession,
-    csv_files: Sequence[FileInfo],
-    layout: ExportLayout,
-    split_above_bytes: int = SPLIT_ABOVE_BYTES,
+    spark: SparkSession, csv_files: Sequence[FileInfo], layout: ExportLayout, split_above_bytes: int = SPLIT_ABOVE_BYTES
 ) -> DataFrame:
     """One row per record of the files, with the layout's columns as uncleaned text, null where absent.
 
@@ -48,12 +42,9 @@ def read_csv_files(
 
     Evaluation fails on a record with surplus fields or with a quote that is never closed.
     """
-    small = [files.literal(file.path) for file in csv_files if file.size <= split_above_bytes]
-    large = [files.literal(file.path) for file in csv_files if file.size > split_above_bytes]
-    parts = [_records_of_small_files(spark, small, layout)]
-    if large:
-        parts.append(_records_of_large_files(spark, large, layout))
-    records = reduce(DataFrame.unionByName, parts)
+    records = _records_of_small_files(spark, [path for path, size in csv_files if size <= split_above_bytes], layout)
+    if large := [path for path, size in csv_files if size > split_above_bytes]:
+        records = records.unionByName(_records_of_large_files(spark, large, layout))
     return (
         records.withColumn("fields", csv_text.split_fields(F.col("text")))
         .withColumn("fields", _checked_fields())
@@ -63,111 +54,51 @@ def read_csv_files(
 
 def _records_of_small_files(spark: SparkSession, paths: list[str], layout: ExportLayout) -> DataFrame:
     """Files of a checked, small size are cut up by the task that reads them, without a shuffle."""
-    whole = spark.read.text(paths, wholetext=True).select(
-        _decoded(F.col("_metadata.file_name")).alias("file_name"),
+    whole = spark.read.text([files.literal(path) for path in paths], wholetext=True).select(
+        decoded(F.col("_metadata.file_name")).alias("file_name"),
         csv_text.split_records(csv_text.without_byte_order_mark(F.col("value"))).alias("records"),
     )
     return (
-        whole.withColumn("header", _header(F.get("records", 0), layout))
+        whole.withColumn("text", F.get("records", 0))
+        .withColumn("header", _header(layout))
         .select("file_name", "header", F.posexplode_outer("records").alias("record_no", "text"))
         .where("record_no > 0")
         .select(
             "file_name",
             "header",
-            F.expr("struct(0L AS block, bigint(record_no) AS record_no)").alias("position"),
+            F.expr("struct(0L AS block, bigint(record_no) AS record_no) AS position"),
             csv_text.without_line_end(F.col("text")).alias("text"),
         )
     )
 
 
 def _records_of_large_files(spark: SparkSession, paths: list[str], layout: ExportLayout) -> DataFrame:
-    """Large files are read block by block as lines, which are then joined into records.
-
-    The lines are staged because they are read twice, and Spark may cut a second scan into other blocks.
-    """
-    lines = stage(
-        spark.read.text(paths, lineSep="\n").select(
-            F.col("_metadata.file_name").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            csv_text.quote_parity(F.col("value")).alias("parity"),
-            F.col("value").alias("line"),
-        )
-    )
-    records = _join_lines(_with_home_block(lines))
-    first_records = records.where("block = 0").groupBy("file").agg(
-        F.min("record_no").alias("header_no"), F.min_by("text", "record_no").alias("text")
-    )
+    """Large files are cut up block by block. Their headers are staged, so Spark knows how few they are."""
+    records = block_records(spark, paths).withColumn("text", csv_text.without_line_end(F.col("text")))
+    records = records.where("text != ''")
     headers = stage(
-        first_records.select(
-            "file",
-            "header_no",
-            _decoded(F.col("file")).alias("file_name"),
-            _header(F.col("text"), layout).alias("header"),
-        )
+        records.where("block = 0")
+        .groupBy("file")
+        .agg(F.min("record_no").alias("header_no"), F.min_by("text", "record_no").alias("text"))
+        .withColumns({"file_name": decoded(F.substring_index("file", "/", -1)), "header": _header(layout)})
+        .drop("text")
     )
     return (
         records.join(headers, "file")
         .where("block > 0 OR record_no > header_no")
-        .select("file_name", "header", F.struct("block", "record_no").alias("position"), "text")
-    )
-
-
-def _with_home_block(lines: DataFrame) -> DataFrame:
-    """Add `home`, the block in which a line's record starts.
-
-    A block opens inside a quoted field if the blocks before it hold an odd number of quotes. Its lines,
-    up to the one that closes the field, then belong to the last block in which a record started.
-    """
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts_a_record = ~F.col("opens_quoted") | (F.col("closing_line") < F.col("last_line"))
-    overhangs = stage(
-        lines.groupBy("file", "block")
-        .agg(
-            F.sum("parity").alias("parity"),
-            F.min(F.when(F.col("parity") == 1, F.col("line_no"))).alias("closing_line"),
-            F.max("line_no").alias("last_line"),
-        )
-        .withColumn("opens_quoted", F.coalesce(F.sum("parity").over(earlier), F.lit(0)) % 2 == 1)
-        .withColumn("owner", F.max(F.when(starts_a_record, F.col("block"))).over(earlier))
-        .where("opens_quoted")
-        .select("file", "block", "owner", F.coalesce("closing_line", "last_line").alias("overhang_end"))
+        .selectExpr("file_name", "header", "struct(block, record_no) AS position", "text")
     )
-    home = F.when(F.col("line_no") <= F.col("overhang_end"), F.col("owner")).otherwise(F.col("block"))
-    return lines.join(overhangs, ["file", "block"], "left").withColumn("home", home)
-
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each block into records: a line starts one if the quotes before it are balanced."""
-    so_far = (
-        Window.partitionBy("file", "home")
-        .orderBy("block", "line_no")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
-    return (
-        lines.withColumn("starts_record", 1 - (F.sum("parity").over(so_far) - F.col("parity")) % 2)
-        .withColumn("record_no", F.sum("starts_record").over(so_far))
-        .groupBy("file", "home", "record_no")
-        .agg(F.array_join(in_order, "\n").alias("text"))
-        .withColumn("text", csv_text.without_line_end(F.col("text")))
-        .where("text != ''")
-        .withColumnRenamed("home", "block")
-    )
 
-
-def _decoded(file_name: Column) -> Column:
-    """Spark reports file names as they stand in a URI, where a plus sign is not a space."""
-    return F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
-
-
-def _header(record: Column, layout: ExportLayout) -> Column:
-    """A header's number of fields, and the index among them of each declared header (-1 if absent)."""
-    names = csv_text.header_names(record)
+@cache
+def _header(layout: ExportLayout) -> Column:
+    """The number of fields in the header `text`, and the index of each declared header (-1 if absent)."""
+    names = csv_text.header_names(F.col("text"))
     indexes = F.transform(F.lit(layout.headers), lambda header: F.array_position(names, header) - 1)
     return F.struct(F.size(names).alias("width"), indexes.cast("array<int>").alias("indexes"))
 
 
+@cache
 def _checked_fields() -> Column:
     def refuse(problem: str) -> Column:
         return F.raise_error(F.format_string(f"{MALFORMED} in %s ({problem}): %.200s", "file_name", "text"))

@@ -1,4 +1,8 @@
-"""The source tables, declared by name. Each lies in a data folder as `<name>.parquet`."""
+"""The source tables, declared by name.
+
+A data folder holds each either as Parquet at `<name>.parquet`, or as the stored table `<name>` that a
+folder load has written. A warehouse can therefore serve as the data folder of any job.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -6,6 +10,7 @@ from pyspark.sql.types import StructType
 from fareline.session import configure
 from fareline.sources import files
 from fareline.sources.layouts import LAYOUTS, MAPPING, ORDERS, ExportLayout
+from fareline.sources.tables import StoredTable
 
 
 def _feed_schema(layout: ExportLayout) -> str:
@@ -35,8 +40,10 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a source table with its declared schema, and give the session its required settings."""
     if name not in SCHEMAS:
         raise ValueError(f"unknown source {name!r}; expected one of {sorted(SCHEMAS)}")
-    path = files.literal(files.join(data_dir, f"{name}.parquet"))
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(path)
+    loaded = StoredTable(configure(spark), files.join(data_dir, name))
+    if loaded.exists():
+        return loaded.read()
+    return spark.read.schema(SCHEMAS[name]).parquet(files.literal(f"{loaded.path}.parquet"))
 
 
 def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ class FileInfo(NamedTuple):
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -48,13 +48,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def list_files(spark: SparkSession, folder: str) -> list[FileInfo]:
-    """The files directly inside `folder`, sorted by path; none if it does not exist."""
+def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> list[FileInfo]:
+    """The files in `folder` that are not hidden, sorted by path; none if it does not exist."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    entries = (entry for entry in system.listStatus(location) if entry.isFile())
-    return sorted(FileInfo(entry.getPath().toString(), entry.getLen()) for entry in entries)
+    found = []
+    for entry in system.listStatus(location) if system.exists(location) else []:
+        file = FileInfo(entry.getPath().toString(), entry.getLen())
+        if file.name.startswith("."):
+            continue
+        if entry.isFile():
+            found.append(file)
+        elif recursive:
+            found.extend(list_files(spark, file.path, recursive))
+    return sorted(found)
 
 
 def publish(spark: SparkSession, folder: str, number: int, note: object) -> None:
