@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from fareline.catalog import JOB_PACKAGES, Job, all_jobs, jobs_of
 from fareline.ingest.folders import load_exports, load_report
 from fareline.operators.checks import run_tests
-from fareline.plans.project import MODEL_TESTS, build_models, describe_models, refresh_from_exports
+from fareline.plans.project import MODEL_TESTS, build_models, describe_models, publish_models, refresh_from_exports
 from fareline.session import build_session
 from fareline.sources import files
 from fareline.sources.csv_blocks import numbered_records
@@ -68,7 +68,11 @@ def build(options: argparse.Namespace) -> int:
     models = build_models(warehouse, raw_sources(warehouse.spark, options.data or warehouse.folder))
     results = warehouse.table("model_tests").replace(run_tests(models, MODEL_TESTS)).read()
     _show(results.orderBy("model", "column_name", "test"))
-    return 0 if results.where(results.model.isin(options.require) & ~results.passed).isEmpty() else 1
+    if not results.where(results.model.isin(options.require) & ~results.passed).isEmpty():
+        return 1
+    if options.publish:
+        publish_models(warehouse, options.publish)
+    return 0
 
 
 def run(options: argparse.Namespace) -> None:
@@ -107,8 +111,9 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         choices=sorted({test.model for test in MODEL_TESTS}),
-        help="exit with status 1 if a test of this model fails",
+        help="exit with status 1, and publish nothing, if a test of this model fails",
     )
+    stored[build].add_argument("--publish", metavar="DATABASE", help="point this database's views at the new tables")
 
     jobs = add("run", run).add_subparsers(required=True, metavar="JOB", help="see the list command")
     for name, job in all_jobs().items():

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fareline.functions.money import AMOUNT, or_zero
+from fareline.functions.money import AMOUNT
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -28,7 +28,10 @@ DECIMAL_TEXT = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 def strip(text: Column) -> Column:
     """Remove white space from both ends. Spark's `trim` would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Searching the whole list costs more than all other cleaning, so text with two visible ASCII ends skips it.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_unpadded = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_missing(field: Column) -> Column:
@@ -41,16 +44,21 @@ def null_if_missing(field: Column) -> Column:
     return F.when(~is_missing(field), field)
 
 
-def clean_text(field: Column) -> Column:
-    """A text field without padding and without one final `.0`; '' if it is missing or a null word."""
-    stripped = strip(field)
+def bare_text(field: Column) -> Column:
+    """A text field without its padding; '' if it is missing."""
+    return F.when(is_missing(field), "").otherwise(strip(field))
+
+
+def repair_text(text: Column) -> Column:
+    """Bare text as stored in the raw tables: without one final `.0`, and '' in place of a null word."""
     null_words = [word + ending for word in NULL_WORDS for ending in ("", FLOAT_SUFFIX)]
-    shortened = F.left(stripped, F.length(stripped) - len(FLOAT_SUFFIX))
-    return (
-        F.when(stripped.isin(*null_words) | is_missing(field), F.lit(""))
-        .when(stripped.endswith(FLOAT_SUFFIX), strip(shortened))
-        .otherwise(stripped)
-    )
+    shortened = F.btrim(F.left(text, F.length(text) - len(FLOAT_SUFFIX)), F.lit(WHITE_SPACE))
+    return F.when(text.isin(null_words), "").when(text.endswith(FLOAT_SUFFIX), shortened).otherwise(text)
+
+
+def bare_amount(field: Column) -> Column:
+    """An amount field without its padding and thousands commas."""
+    return F.replace(strip(field), F.lit(","))
 
 
 def parse_decimal(text: Column) -> Column:
@@ -58,13 +66,3 @@ def parse_decimal(text: Column) -> Column:
     # A cast alone would accept padding and foreign digits, and would try to expand `1e-999999999`.
     vanishes = F.abs(text.try_cast("double")) < 1e-10
     return F.when(text.rlike(DECIMAL_TEXT), F.when(vanishes, F.lit(0)).otherwise(text.try_cast(AMOUNT)))
-
-
-def repair_amount(field: Column) -> Column:
-    """An amount field read without its padding and thousands commas; null if that is not enough."""
-    return parse_decimal(F.replace(strip(field), F.lit(",")))
-
-
-def clean_amount(field: Column) -> Column:
-    """An amount field as stored in the raw tables, where anything unreadable is 0."""
-    return or_zero(repair_amount(field))

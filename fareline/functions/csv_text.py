@@ -7,9 +7,9 @@ from fareline.functions.cleaning import strip
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# The quantifiers are possessive, so matching takes linear time and no stack however long a field is.
-_RECORD = r'(?!\r(?:\n|\z))(?:[^"\n]++|"[^"]*+"?)++'
-_FIELD = r',("(?:[^"]++|"")*+"[^,\n]*+|[^",\n][^,\n]*+|)'
+# The groups repeat possessively, so matching takes linear time and no stack however long a field is.
+_RECORD = r'(?!\r(?:\n|\z))(?:[^"\n]+|"[^"]*"?)++'
+_FIELD = r',("(?:[^"]+|"")*+"[^,\n]*|[^",\n][^,\n]*|)'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -39,7 +39,9 @@ def split_fields(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A field's value: without enclosing quotes, and with doubled quotes made single."""
-    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1")
+    inner = F.when(field.endswith('"'), F.substr(field, F.lit(2), F.length(field) - 2)).otherwise(
+        F.regexp_replace(field, r'\A"((?:[^"]+|"")*+)"', "$1")
+    )
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 

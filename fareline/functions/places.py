@@ -1,7 +1,8 @@
 """Provinces, the region that the marts cover, and the ward of an address."""
 
 import unicodedata
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ _END_OF_LATIN = 0x2200
 
 def in_region(city: Column) -> Column:
     """Whether a city contains a province of the region in any letter case; null for a null city."""
-    return city.rlike("(?iu)" + "|".join(REGION_PROVINCES))
+    # Most rows have the usual capitals, and finding those takes no decoding.
+    usual = (city.contains(name.title()) for name in REGION_PROVINCES)
+    return reduce(or_, usual) | city.rlike("(?iu)" + "|".join(REGION_PROVINCES))
 
 
 def province(city: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Order statuses. They compare exactly: `completed` in lower case is a request and nothing more."""
+"""Order statuses and payment. They compare exactly: `completed` in lower case is a request and nothing more."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 COMPLETED = "COMPLETED"
 CANCELLED = "CANCELLED"
 OPEN_STATUSES = ("FINDING_DRIVER", "IN_PROGRESS")
+CASH = "Cash"
 
 
 def is_completed() -> Column:
@@ -21,3 +22,8 @@ def is_cancelled() -> Column:
 def is_open() -> Column:
     """Whether the row's order still waits for a driver or is under way."""
     return F.col("status").isin(*OPEN_STATUSES)
+
+
+def is_cash() -> Column:
+    """Whether the row's customer pays the driver in cash."""
+    return F.col("payment_method") == CASH

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareline.incremental import history, rebuilds
 from fareline.incremental.merges import MergedMapping, MergedOrders
 from fareline.ingest.conform import conform
-from fareline.ingest.feeds import clean_feed, daily_batches
+from fareline.operators.joins import lookup_join
 from fareline.operators.measures import Distinct, Sum, measure
 from fareline.plans.daily_mart import mart_orders, summarise_days
 from fareline.sources.declared import raw_mapping, raw_orders, read_source
@@ -22,16 +22,14 @@ def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     orders = MergedOrders(Warehouse(spark, output_dir))
     orders.start_from(raw_orders(spark, data_dir))
     changes = orders.merge(read_source(spark, data_dir, "order_feed"))
-    return orders.read().join(changes, "order_id", "left").fillna("kept", "change_type")
+    return lookup_join(orders.read(), changes, "order_id", "left").fillna("kept", "change_type")
 
 
 def merge_staged_mapping(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one mapping row per order up to date as each day's mapping exports arrive."""
     mapping = MergedMapping(Warehouse(spark, output_dir))
     mapping.start_from(raw_mapping(spark, data_dir))
-    records = clean_feed(read_source(spark, data_dir, "mapping_feed"), MAPPING)
-    for day, batch in daily_batches(records).items():
-        mapping.merge(batch, day.isoformat())
+    mapping.merge(read_source(spark, data_dir, "mapping_feed"))
     mapping.table.compact()
     return mapping.read()
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.times import on_days, parse_time
-from fareline.ingest.feeds import EXPORT_ORDER, identified_records
+from fareline.ingest.feeds import EXPORT_ORDER, clean_feed, identified_records, with_export_date
 from fareline.operators.days import distinct_days
 from fareline.operators.dedupe import keep_last
 from fareline.plans.staging import preferred_mapping
@@ -61,9 +61,12 @@ class MergedMapping:
         )
         self.table.stored.append(rows, batch_id=MAPPING.table)
 
-    def merge(self, records: DataFrame, batch_id: str) -> None:
-        """Merge a batch of cleaned feed records. Batches may come in any order, and more than once."""
-        self.table.merge(records, batch_id)
+    def merge(self, feed: DataFrame) -> list[str]:
+        """Merge each export date of an uncleaned feed as a batch, and return the dates that were new.
+
+        Batches may come in any order, and more than once.
+        """
+        return self.table.merge_batches(with_export_date(clean_feed(feed, MAPPING)), "export_date")
 
     def read(self) -> DataFrame:
         rows = self.table.read().select(*MAPPING.columns, "record_id")

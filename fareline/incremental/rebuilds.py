@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from fareline.functions.times import on_days, parse_time
 from fareline.operators.days import distinct_days
-from fareline.plans.daily_mart import summarise_days
+from fareline.operators.joins import semi_join
+from fareline.plans.daily_mart import CUSTOMER_COLUMNS, summarise_days
 from fareline.plans.fact import order_fact
 from fareline.sources.tables import StoredTable
+from fareline.workspace import stage
 
 
 def refresh_mart(
@@ -20,10 +22,13 @@ def refresh_mart(
     `rows` (from `mart_orders`) and `mapping` hold everything so far, the new rows included. Days are
     recomputed whole, so distinct counts stay exact and a repeated refresh changes nothing.
     """
-    remapped = rows.join(new_mapping.select("order_id").distinct(), "order_id", "semi")
+    remapped = semi_join(rows, new_mapping, "order_id")
     days = distinct_days(remapped.unionByName(new_rows), "order_date")
     if days or not mart.exists():
-        mart.replace_days(summarise_days(rows.where(on_days(F.col("order_date"), days)), mapping), days)
+        touched = rows.where(on_days(F.col("order_date"), days))
+        # The mapping has no date to prune by. It is scanned once, and only these days' part goes further.
+        customers = stage(semi_join(mapping.select(*CUSTOMER_COLUMNS), touched, "order_id"))
+        mart.replace_days(summarise_days(touched, customers), days)
     return days
 
 

@@ -6,22 +6,30 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.cleaning import clean_amount, clean_text
+from fareline.functions.cleaning import bare_amount, bare_text, parse_decimal, repair_text
+from fareline.functions.money import or_zero
 from fareline.sources.layouts import ExportLayout
 
 
 def conform(records: DataFrame, layout: ExportLayout, keep: Sequence[str] = ()) -> DataFrame:
     """The `keep` columns unchanged, then the layout's columns cleaned. All other columns are dropped.
 
-    A column that `records` lacks is filled like a missing value: with '' for text and 0 for an amount.
+    Missing text becomes '', and a missing or unreadable amount 0. So does a column that `records` lacks.
     """
     absent = {column: F.lit(None).cast("string") for column in set(layout.columns) - set(records.columns)}
-    return records.withColumns(absent).select(*keep, *_cleaned_columns(layout))
+    # Repairs look at a value several times. In a projection of their own, they do not strip it each time.
+    bare = records.withColumns(absent).select(*keep, *_bare_columns(layout))
+    return bare.select(*keep, *_repaired_columns(layout))
 
 
 @cache
-def _cleaned_columns(layout: ExportLayout) -> list[Column]:
+def _bare_columns(layout: ExportLayout) -> list[Column]:
+    return [(bare_amount if name in layout.amounts else bare_text)(F.col(name)).alias(name) for name in layout.columns]
+
+
+@cache
+def _repaired_columns(layout: ExportLayout) -> list[Column]:
     return [
-        (clean_amount if column in layout.amounts else clean_text)(F.col(column)).alias(column)
-        for column in layout.columns
+        (or_zero(parse_decimal(F.col(name))) if name in layout.amounts else repair_text(F.col(name))).alias(name)
+        for name in layout.columns
     ]

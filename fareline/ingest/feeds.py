@@ -1,16 +1,13 @@
 """Feeds: exported records already split into fields, each with a `record_id` and an `exported_at`."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.cleaning import null_if_missing
 from fareline.ingest.conform import conform
-from fareline.operators.days import distinct_days
 from fareline.operators.dedupe import keep_first
 from fareline.sources.layouts import ExportLayout
-from fareline.workspace import stage
+from fareline.sources.tables import StoredTable
 
 EXPORT_ORDER = ("exported_at", "record_id")
 
@@ -45,11 +42,14 @@ def distinct_records(feed: DataFrame, layout: ExportLayout) -> DataFrame:
     )
 
 
-def daily_batches(records: DataFrame) -> dict[date, DataFrame]:
-    """The records by the date of their export, earliest first.
+def with_export_date(feed: DataFrame) -> DataFrame:
+    """Add `export_date`, the name of the daily batch that a record belongs to."""
+    return feed.withColumn("export_date", F.to_date("exported_at").cast("string"))
+
+
+def append_by_export_date(table: StoredTable, feed: DataFrame, layout: ExportLayout) -> list[str]:
+    """Append the cleaned records of each export date that the table has not taken yet; return those dates.
 
-    The records are read once and staged by date, so each batch then reads only its own.
+    A date is taken once, so it should be offered only after all of its records have arrived.
     """
-    staged = stage(records.withColumn("export_date", F.to_date("exported_at")), partition_by="export_date")
-    days = sorted(distinct_days(staged, "export_date"))
-    return {day: staged.where(F.col("export_date") == day).drop("export_date") for day in days}
+    return table.append_batches(conform(with_export_date(feed), layout, keep=["export_date"]), "export_date")

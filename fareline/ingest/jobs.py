@@ -43,11 +43,7 @@ def append_order_feed(spark: SparkSession, data_dir: str, output_dir: str | None
     """Append each day's order exports to a stored copy of the raw orders, and no day twice."""
     table = Warehouse(spark, output_dir).table("appended_orders")
     table.append(raw_orders(spark, data_dir), batch_id=ORDERS.table)
-    batches = feeds.daily_batches(feeds.clean_feed(read_source(spark, data_dir, "order_feed"), ORDERS))
-    days = list(batches)
-    # A run that resumes after a stop offers its last batch again; the table recognises it.
-    for day in days + days[-1:]:
-        table.append(batches[day].select(ORDERS.columns), batch_id=day.isoformat())
+    feeds.append_by_export_date(table, read_source(spark, data_dir, "order_feed"), ORDERS)
     return table.read()
 
 

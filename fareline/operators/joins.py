@@ -7,33 +7,65 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.operators.sequences import Sequences
+from fareline.workspace import stage
 
 # Up to this many entries per key, comparing a row with each of them is cheaper than sorting the rows.
 SHORT_HISTORY = 64
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, hot: Mapping) -> DataFrame:
-    """An inner or left join on `key`, with the right rows of each `hot` key spread over that many tasks.
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str,
+    *,
+    left_hot: Mapping | None = None,
+    right_hot: Mapping | None = None,
+) -> DataFrame:
+    """An inner or left join on `key` in which each side's hot keys, from `hot_keys`, are spread over tasks.
+
+    The rows of a key that is hot on one side are dealt out, and its rows on the other side are copied to
+    each of those tasks. Every key in `right_hot` must occur in `right`. Without hot keys this is a plain join.
 
-    Adaptive execution splits a skewed left side, but never the right side of a left join, and it looks
-    at input bytes while the cost lies in the output. `hot` comes from `hot_keys`, and each of its keys
-    must occur in `right`. Without hot keys this is a plain join.
+    Adaptive execution is not enough here. It splits neither the right side of a left join nor a join
+    with an aggregate, and it looks at input bytes while the cost may lie in the output.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"only inner and left joins can be salted, not {how!r}")
-    if not hot:
-        return left.join(right, key, how)
-
-    is_hot = F.coalesce(F.col(key).isin(list(hot)), F.lit(False))
+    salts = []
+    if left_hot:
+        left, right = _salt(left, right, key, left_hot, "_left_salt")
+        salts.append("_left_salt")
+    if right_hot:
+        right, left = _salt(right.withColumn("_matched", F.lit(True)), left, key, right_hot, "_right_salt")
+        salts.append("_right_salt")
+    joined = left.join(right, [key, *salts], how)
+    if right_hot:
+        # A copy that met no right row in its task does not stand for an unmatched left row.
+        joined = joined.where(F.isnotnull("_matched") | F.isnull(key) | ~F.col(key).isin(list(right_hot)))
+    return joined.drop("_matched", *salts)
+
+
+def _salt(dealt: DataFrame, copied: DataFrame, key: str, hot: Mapping, name: str) -> tuple[DataFrame, DataFrame]:
     tasks_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    tasks = F.when(is_hot, tasks_by_key[F.col(key)]).otherwise(1)
-
+    tasks = F.when(F.col(key).isin(list(hot)), tasks_by_key[F.col(key)]).otherwise(1)
     # The salt depends on content alone, so a retried task sends each row where it went before.
-    salt = F.pmod(F.hash(*right.columns), tasks)
-    spread = right.withColumns({"_salt": salt, "_matched": F.lit(True)})
-    copied = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    joined = copied.join(spread, [key, "_salt"], how)
-    return joined.where(F.col("_matched").isNotNull() | ~is_hot).drop("_salt", "_matched")
+    salt = F.pmod(F.hash(*dealt.columns), tasks)
+    return dealt.withColumn(name, salt), copied.withColumn(name, F.explode(F.sequence(F.lit(0), tasks - 1)))
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """Join `rows`, in which one key may dominate, with an aggregate that has few rows per key.
+
+    Spark would reuse the aggregate's partitioning, and could then not split the dominant key. A staged
+    lookup is broadcast if its size allows, and otherwise shuffled in a way that can be split.
+    """
+    return rows.join(stage(lookup), on, how)
+
+
+def semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs in `wanted`. If those keys turn out to be few, `rows` are not shuffled."""
+    return lookup_join(rows, wanted.select(key).distinct(), key, "semi")
 
 
 def band_join(left: DataFrame, right: DataFrame, key: str, time: str, within: timedelta) -> DataFrame:
@@ -86,7 +118,7 @@ def _match_by_period(events: DataFrame, entries: DataFrame, key: str, event_time
     periods = entries.withColumn("_until", following).withColumnRenamed(key, "_key")
     time = F.col(event_time)
     holds = (time >= F.col("_since")) & (F.col("_until").isNull() | (time < F.col("_until")))
-    return events.join(periods, (F.col(key) == F.col("_key")) & holds, "left")
+    return lookup_join(events, periods, (F.col(key) == F.col("_key")) & holds, "left")
 
 
 def _match_by_sorting(events: DataFrame, entries: DataFrame, key: str, event_time: str) -> DataFrame:

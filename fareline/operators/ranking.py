@@ -42,10 +42,11 @@ def exact_percentiles(
     """Per group: `n_values`, their `mean`, and for each percent the least value that covers that share.
 
     `value` is a whole number such as a duration in seconds. Rows are counted per value first, so what is
-    sorted is the range of values and not the rows.
+    sorted is the range of values and not the rows. Nulls are ignored.
     """
     group = Window.partitionBy(*keys)
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("_n")).withColumns(
+    counts = rows.groupBy(*keys, value).agg(F.count(value).alias("_n")).where("_n > 0")
+    histogram = counts.withColumns(
         {"_covered": F.sum("_n").over(group.orderBy(value)), "_total": F.sum("_n").over(group)}
     )
     return histogram.groupBy(*keys).agg(

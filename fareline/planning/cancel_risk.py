@@ -12,6 +12,7 @@ from fareline.functions.statuses import is_cancelled, is_completed
 from fareline.functions.times import parse_time
 from fareline.operators.unions import union_all
 from fareline.sources.warehouse import Warehouse
+from fareline.workspace import stage
 
 # What is known when an order is booked. Its driver and its end time would give the outcome away.
 BOOKING_COLUMNS = ("service_name", "payment_method", "pickup_city", "pickup_address")
@@ -21,6 +22,9 @@ HASHED_FEATURES = 2**14
 # How strongly each coefficient is pulled to 0. It halves the effect of a value seen on about 100 orders.
 PRIOR_STRENGTH = 15.0
 
+# Further passes still move the coefficients of rare values, but no longer improve held-out accuracy.
+MAX_PASSES = 20
+
 
 def settled_orders(orders: DataFrame) -> DataFrame:
     """One row per order whose rows agree on a valid create time and on being completed or `cancelled`."""
@@ -46,15 +50,21 @@ def train(settled: DataFrame, warehouse: Warehouse) -> None:
     """Fit a model and store it beside the earlier ones, as the one that `load` returns from now on.
 
     It is a logistic regression on hashed features, which needs no vocabulary and takes unseen values.
+    Orders that look alike are one weighted example, so the passes do not grow with the history.
     """
     features = _features()
     observed = settled.withColumns(features).select(F.col("cancelled").cast("double"), *features)
     # One featureless order of each outcome keeps the fit finite if the history has only one, or none.
     prior = settled.sparkSession.sql("SELECT * FROM VALUES (0D), (1D) AS prior(cancelled)")
-    examples = union_all([observed, prior])
+    examples = stage(union_all([observed, prior]).groupBy(observed.columns).count())
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(
-        labelCol="cancelled", regParam=PRIOR_STRENGTH / examples.count(), standardization=False, tol=1e-4
+        labelCol="cancelled",
+        weightCol="count",
+        regParam=PRIOR_STRENGTH / examples.agg(F.sum("count")).first()[0],
+        standardization=False,
+        maxIter=MAX_PASSES,
+        tol=1e-4,
     )
     with warehouse.release("cancel_risk_model") as release:
         Pipeline(stages=[hasher, regression]).fit(examples).save(release.path("model"))

@@ -14,6 +14,7 @@ from fareline.functions.money import ratio
 from fareline.functions.places import ward
 from fareline.functions.statuses import is_cancelled, is_completed
 from fareline.operators.dedupe import keep_first
+from fareline.operators.joins import lookup_join
 from fareline.operators.regression import within_slope
 from fareline.operators.unions import union_all
 from fareline.plans.staging import staged_orders
@@ -149,4 +150,4 @@ def _with_route_premium(priced: DataFrame) -> DataFrame:
         F.sum("log_fare").alias("route_total"), F.count("log_fare").alias("route_orders")
     )
     premium = F.expr("log_fare - try_divide(route_total - log_fare, route_orders - 1) AS premium")
-    return priced.join(routes, ["service_name", *ROUTE]).select(*priced.columns, premium)
+    return lookup_join(priced, routes, ["service_name", *ROUTE]).select(*priced.columns, premium)

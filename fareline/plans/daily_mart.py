@@ -58,7 +58,7 @@ def _summarise(rows: DataFrame, customers: DataFrame, hot: dict) -> DataFrame:
     fees = rows.groupBy("order_id", *GRAIN, is_completed().alias("completed")).agg(
         F.sum("total_fee_display").alias("fee")
     )
-    joined = salted_join(fees, customers, "order_id", "left", hot)
+    joined = salted_join(fees, customers, "order_id", "left", right_hot=hot)
     values = measure(
         joined.withColumn("fee", times(F.col("fee"), F.coalesce("copies", F.lit(1)))),
         GRAIN,

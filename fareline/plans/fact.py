@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.places import REGION_NAME
+from fareline.operators.copies import pack_copies, unpack_copies
 from fareline.operators.hot_keys import hot_keys
 from fareline.operators.joins import salted_join
 from fareline.plans.staging import TIME_COLUMNS, preferred_mapping, region_orders
@@ -19,14 +20,17 @@ def order_fact(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     Repeats on either side multiply, so sums over this fact are inflated where an order has several
     mapping rows. `deduped_order_fact` avoids that.
     """
-    details = mapping.select("order_id", *DETAIL_COLUMNS)
-    return salted_join(_order_columns(orders), details, "order_id", "left", hot_keys(mapping, "order_id"))
+    hot = hot_keys(mapping, "order_id")
+    details = pack_copies(mapping.select("order_id", *DETAIL_COLUMNS), "order_id", hot)
+    return unpack_copies(salted_join(_order_columns(orders), details, "order_id", "left", right_hot=hot))
 
 
 def deduped_order_fact(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     """One row per region order row, with the details of its order's preferred mapping row."""
+    hot = hot_keys(orders, "order_id")
+    rows = pack_copies(_order_columns(orders), "order_id", hot)
     details = preferred_mapping(mapping).select("order_id", *DETAIL_COLUMNS)
-    return _order_columns(orders).join(details, "order_id", "left")
+    return unpack_copies(salted_join(rows, details, "order_id", "left", left_hot=hot))
 
 
 def _order_columns(orders: DataFrame) -> DataFrame:

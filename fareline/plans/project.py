@@ -75,6 +75,13 @@ def build_models(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> dict
     return {name: built[name] for name in MODELS}
 
 
+def publish_models(warehouse: Warehouse, database: str) -> None:
+    """Make the built tables available to dashboards, under their names in a database of Spark's catalog."""
+    for name, model in MODELS.items():
+        if model.stored_as == "table":
+            warehouse.table(name).publish(f"{database}.{name}")
+
+
 def describe_models(spark: SparkSession) -> DataFrame:
     """One row per model with its size, read back under its published name."""
     return union_all(

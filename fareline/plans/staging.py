@@ -63,7 +63,7 @@ def with_details(orders: DataFrame, mapping: DataFrame, columns: Sequence[str],
     first, so an id that is repeated in both tables does not blow up.
     """
     details = mapping.select("order_id", *columns).distinct()
-    return salted_join(orders.distinct(), details, "order_id", how, hot_keys(mapping, "order_id"))
+    return salted_join(orders.distinct(), details, "order_id", how, right_hot=hot_keys(mapping, "order_id"))
 
 
 def known_customers(mapping: DataFrame) -> DataFrame:

@@ -33,7 +33,6 @@ def build_star_schema(fact: DataFrame, warehouse: Warehouse, key_hash: KeyHash =
 
     Returns every member with its key, and the number and gross value of the fact rows that refer to it.
     """
-    fact = stage(fact)
     members = stage(fact.unpivot([], list(DIMENSIONS), "dimension", "member").distinct())
     key_of = _unique_keys(members, key_hash)
 

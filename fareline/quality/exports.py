@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions import csv_text
-from fareline.functions.cleaning import is_missing, parse_decimal, repair_amount, strip
+from fareline.functions.cleaning import bare_amount, is_missing, parse_decimal, strip
 from fareline.functions.money import or_zero
+from fareline.functions.times import parse_time, seconds_between
+from fareline.ingest.feeds import clean_feed
+from fareline.operators.ranking import exact_percentiles
 from fareline.operators.unions import union_all
 from fareline.sources.layouts import LAYOUTS, MAPPING, ORDERS
 from fareline.workspace import stage
@@ -72,12 +75,25 @@ def amount_outcomes(order_feed: DataFrame, mapping_feed: DataFrame) -> DataFrame
     outcome = (
         F.when(is_missing(value), "missing")
         .when(F.isnull("amount"), "lost")
-        .when(parse_decimal(value).isNull(), "repaired")
+        .when(F.col("bare") != value, "repaired")
         .otherwise("plain")
     )
     return (
-        values.withColumn("amount", repair_amount(value))
+        values.withColumn("bare", bare_amount(value))
+        .withColumn("amount", parse_decimal(F.col("bare")))
         .groupBy("column_name", outcome.alias("outcome"))
         .agg(F.count("*").alias("n_values"), or_zero(F.sum("amount")).alias("amount_total"))
         .withColumn("share", F.expr("n_values / sum(n_values) OVER (PARTITION BY column_name)"))
     )
+
+
+def export_delays(order_feed: DataFrame) -> DataFrame:
+    """Per export date, how many whole minutes after their orders were created its records came.
+
+    The longest delay is how far back a backfill must reach. Unreadable create times are left out.
+    """
+    minutes = F.floor(seconds_between(parse_time(F.col("create_time")), "exported_at") / 60)
+    delays = clean_feed(order_feed, ORDERS).withColumns({"export_date": F.to_date("exported_at"), "minutes": minutes})
+    percents = {"p50_minutes": 50, "p90_minutes": 90, "p99_minutes": 99, "max_minutes": 100}
+    summary = exact_percentiles(delays, ["export_date"], "minutes", percents)
+    return summary.withColumnsRenamed({"n_values": "records", "mean": "mean_minutes"})

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.quality import exports, raw_tables, reconciliation
+from fareline.plans.daily_mart import daily_mart
+from fareline.quality import anomalies, exports, raw_tables, reconciliation
 from fareline.sources.declared import raw_mapping, raw_orders, raw_sources, read_source
 from fareline.sources.warehouse import Warehouse
 
@@ -25,6 +26,11 @@ def amount_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_delay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late order records are exported, and so how far back a backfill must reach."""
+    return exports.export_delays(read_source(spark, data_dir, "order_feed"))
+
+
 def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order ids that repeat in a raw table, telling exact copies from conflicting rows."""
     return raw_tables.repeated_ids(raw_sources(spark, data_dir))
@@ -63,3 +69,8 @@ def gmv_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders whose fee and payment imply a discount that the mapping does not record."""
     return reconciliation.unexplained_discounts(raw_orders(spark, data_dir), raw_mapping(spark, data_dir))
+
+
+def daily_mart_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each day of the mart with earlier weeks, to catch missing files and zeroed amounts."""
+    return anomalies.mart_anomalies(daily_mart(raw_orders(spark, data_dir), raw_mapping(spark, data_dir)))

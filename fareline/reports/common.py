@@ -24,6 +24,11 @@ def dated(staged: DataFrame) -> DataFrame:
     return staged.where("created_at IS NOT NULL")
 
 
+def driven_trips(staged: DataFrame) -> DataFrame:
+    """The completed staged orders that have a driver and a readable create time."""
+    return dated(staged.where(is_completed()).where("sap_id != ''"))
+
+
 def timed_trips(staged: DataFrame) -> DataFrame:
     """The completed staged orders with a readable start that lies before a readable end."""
     return staged.where(is_completed()).where("ordered_at < completed_at")

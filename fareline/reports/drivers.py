@@ -9,7 +9,7 @@ from fareline.operators.joins import as_of_join
 from fareline.operators.measures import Distinct, Sum, measure
 from fareline.operators.ranking import with_rank
 from fareline.plans.staging import region_orders, staged_orders
-from fareline.reports.common import dated, timed_trips
+from fareline.reports.common import dated, driven_trips, timed_trips
 from fareline.workspace import checkpoint
 
 
@@ -41,7 +41,7 @@ def peak_hours(trips: DataFrame, hours: int = 4) -> list[int]:
 
 def peak_hour_driver_ranking(orders: DataFrame) -> DataFrame:
     """Rank the region's drivers each week by the trips they completed in the four peak hours."""
-    trips = _driven_trips(region_orders(orders)).withColumn("week_start", week_start("created_at"))
+    trips = driven_trips(region_orders(orders)).withColumn("week_start", week_start("created_at"))
     in_peak = F.hour("created_at").isin(peak_hours(trips))
     weekly = measure(
         trips,
@@ -86,7 +86,7 @@ def driver_utilisation(orders: DataFrame) -> DataFrame:
 
 def depot_weekly_kpis(orders: DataFrame, driver_info: DataFrame) -> DataFrame:
     """Weekly completed trips and their value, by the depot and contract that each driver had at the time."""
-    trips = _driven_trips(staged_orders(orders))
+    trips = driven_trips(staged_orders(orders))
     profiles = driver_info.select("sap_id", "updated_at", "record_id", "depot", "contract_type")
     credited = as_of_join(trips, profiles, "sap_id", "created_at", ["updated_at", "record_id"])
     return measure(
@@ -97,7 +97,3 @@ def depot_weekly_kpis(orders: DataFrame, driver_info: DataFrame) -> DataFrame:
         gmv=Sum("total_fee_display"),
         net_revenue=Sum("total_pay_display"),
     )
-
-
-def _driven_trips(staged: DataFrame) -> DataFrame:
-    return dated(staged.where(is_completed()).where("sap_id != ''"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareline.functions.money import AMOUNT
 from fareline.functions.places import province
 from fareline.functions.statuses import is_cancelled, is_completed
 from fareline.functions.times import week_start
@@ -22,6 +23,9 @@ FARE_QUANTILES = {"fee_p25": 0.25, "fee_p50": 0.5, "fee_p75": 0.75, "fee_p99": 0
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 
+# With its nine places, an amount below this has at most fifteen digits and survives being a double.
+EXACT_AS_DOUBLE_BELOW = 1e6
+
 
 def approx_daily_counts(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     """The mart's distinct counts, estimated for every province and day."""
@@ -71,18 +75,20 @@ def approx_fare_quantiles(orders: DataFrame) -> DataFrame:
         F.col("total_fee_display").alias("fee"),
         F.col("total_fee_display").cast("double").alias("rough_fee"),
     )
-    quantiles = F.percentile_approx("rough_fee", list(FARE_QUANTILES.values()), QUANTILE_ACCURACY)
-    estimates = stage(fees.groupBy("service_week").agg(quantiles.alias("quantiles")))
-
-    # The sketch holds doubles, which cannot carry every amount, so the fee behind each is looked up.
-    exact_fees = (
-        F.min(F.when(F.col("rough_fee") == F.col("quantiles")[place], F.col("fee"))).alias(name)
-        for place, name in enumerate(FARE_QUANTILES)
+    sketched = F.percentile_approx("rough_fee", list(FARE_QUANTILES.values()), QUANTILE_ACCURACY)
+    quantiles = stage(
+        fees.groupBy("service_week")
+        .agg(F.count("*").alias("n_rows"), sketched.alias("rough_fees"))
+        .select("service_week", "n_rows", F.posexplode("rough_fees").alias("place", "rough_fee"))
     )
-    return (
-        fees.join(estimates, "service_week")
-        .groupBy("service_week.service_name", "service_week.week_start")
-        .agg(F.count("*").alias("n_rows"), *exact_fees)
+
+    # The sketch holds doubles. Only if one is too large to name its amount is that looked up in a second scan.
+    fee, is_ambiguous = F.col("rough_fee").try_cast(AMOUNT), F.abs("rough_fee") >= EXACT_AS_DOUBLE_BELOW
+    if not quantiles.where(is_ambiguous).isEmpty():
+        large = fees.where(is_ambiguous).groupBy("service_week", "rough_fee").agg(F.min("fee").alias("fee"))
+        quantiles, fee = quantiles.join(large, ["service_week", "rough_fee"], "left"), F.coalesce("fee", fee)
+    return quantiles.groupBy("service_week.service_name", "service_week.week_start", "n_rows").agg(
+        *(F.min(F.when(F.col("place") == place, fee)).alias(name) for place, name in enumerate(FARE_QUANTILES))
     )
 
 

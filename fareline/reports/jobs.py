@@ -44,6 +44,16 @@ def format_amount_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.labelled_totals(raw_orders(spark, data_dir))
 
 
+def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the food stores by completed orders, with their cancellation rates and net revenue."""
+    return revenue.store_performance(raw_orders(spark, data_dir))
+
+
+def driver_cash_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each driver's weekly fares against the cash they took, to find what the company owes them."""
+    return revenue.driver_cash_settlement(raw_orders(spark, data_dir), raw_mapping(spark, data_dir))
+
+
 def unique_completed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily share of the region's requesting customers who got a completed trip."""
     return kpis.unique_completed_rate(raw_orders(spark, data_dir), raw_mapping(spark, data_dir))
@@ -69,6 +79,11 @@ def trip_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.trip_duration_percentiles(raw_orders(spark, data_dir))
 
 
+def pickup_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers wait for their trip to start in each map cell, to find where dispatch is slow."""
+    return trips.pickup_wait_times(raw_orders(spark, data_dir), read_source(spark, data_dir, "hex_code"))
+
+
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most travelled routes of each province."""
     return trips.top_routes(raw_orders(spark, data_dir))

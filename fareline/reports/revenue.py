@@ -1,11 +1,17 @@
-"""Gross value, discounts and net revenue."""
+"""Gross value, discounts and net revenue, and the stores and drivers that they pass through."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.money import amount_label, minus, or_zero
-from fareline.functions.statuses import is_completed
-from fareline.plans.staging import region_orders
+from fareline.functions.statuses import is_cash, is_completed
+from fareline.functions.times import week_start
+from fareline.operators.dedupe import keep_last
+from fareline.operators.measures import Sum, measure
+from fareline.operators.ranking import with_rank
+from fareline.plans.staging import region_orders, staged_orders
+from fareline.reports.common import driven_trips, outcome_counts
+from fareline.workspace import checkpoint
 
 ROLLUP_COLUMNS = ("order_month", "order_date", "service_name")
 
@@ -52,3 +58,38 @@ def labelled_totals(orders: DataFrame) -> DataFrame:
         .agg(F.sum("total_fee_display").alias("amount"))
         .withColumn("label", amount_label(F.col("amount")))
     )
+
+
+def store_performance(orders: DataFrame) -> DataFrame:
+    """Per store of the food service: its orders, how many were cancelled, what was paid, and its rank."""
+    stores = measure(
+        orders.where("store_name != ''"),
+        ["store_name"],
+        **outcome_counts(),
+        net_revenue=Sum("total_pay_display", is_completed()),
+    )
+    rated = checkpoint(stores).withColumn("cancel_rate", F.expr("cancelled_orders / requests"))
+    return with_rank(rated, [], "completed_trips", "store_rank")
+
+
+def driver_cash_settlement(orders: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per week and driver: the fares earned, the cash taken for them, and the rest, which the company owes.
+
+    Money must not be paid twice, so an order counts once: by its latest completed row, and among those by
+    the greatest fee, payment, driver and method. Tips, the greatest recorded per order, are listed apart.
+    """
+    precedence = ["created_at", "total_fee_display", "total_pay_display", "sap_id", "payment_method"]
+    trips = driven_trips(staged_orders(orders)).where("order_id != ''").select("order_id", *precedence)
+    tips = mapping.where("tip_amount > 0").groupBy("order_id").agg(F.max("tip_amount").alias("tip"))
+    return (
+        keep_last(trips, ["order_id"], precedence)
+        .join(tips, "order_id", "left")
+        .groupBy(week_start("created_at").alias("week_start"), "sap_id")
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum("total_fee_display").alias("fares"),
+            or_zero(F.sum("tip")).alias("tips"),
+            or_zero(F.sum(F.when(is_cash(), F.col("total_pay_display")))).alias("cash_taken"),
+        )
+        .withColumn("owed_to_driver", minus(F.col("fares"), F.col("cash_taken")))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareline.functions.statuses import is_completed
 from fareline.operators.components import connected_components
 from fareline.operators.hot_keys import hot_keys
-from fareline.operators.joins import salted_join
+from fareline.operators.joins import lookup_join, salted_join
 from fareline.plans.staging import known_customers
 
 
@@ -23,7 +23,7 @@ def discount_links(orders: DataFrame, mapping: DataFrame, min_orders: int = 3) -
     hot = hot_keys(discounted, "order_id")
     is_held_back = F.col("order_id").isin(sorted(hot, key=hot.get, reverse=True)[: min_orders - 1])
 
-    meetings = salted_join(rides.where(~is_held_back), riders.where(~is_held_back), "order_id", "inner", hot)
+    meetings = salted_join(rides.where(~is_held_back), riders.where(~is_held_back), "order_id", "inner", right_hot=hot)
     if hot:
         candidates = meetings.select("sap_id", "phone").distinct().join(rides.where(is_held_back), "sap_id")
         meetings = meetings.unionByName(candidates.join(riders.where(is_held_back), ["order_id", "phone"]))
@@ -41,4 +41,4 @@ def discount_rings(orders: DataFrame, mapping: DataFrame) -> DataFrame:
         F.expr("count_if(member_type = 'driver') AS ring_drivers"),
         F.expr("count_if(member_type = 'customer') AS ring_customers"),
     )
-    return members.join(rings, "component").drop("component")
+    return lookup_join(members, rings, "component").drop("component")

@@ -1,4 +1,4 @@
-"""Completed trips: how long they take, where they go and how many are under way at once."""
+"""Completed trips: how long they are waited for and take, where they go and how many are under way at once."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +8,12 @@ from fareline.functions.statuses import is_completed
 from fareline.functions.times import seconds_between
 from fareline.operators.ranking import exact_percentiles, top_rows
 from fareline.plans.staging import region_orders, staged_orders
+from fareline.reports.cells import with_cell
 from fareline.reports.common import timed_trips
 from fareline.workspace import checkpoint
 
+PERCENTILES = {f"p{percent}_seconds": percent for percent in (50, 90, 99)}
+
 
 def trip_duration_percentiles(orders: DataFrame) -> DataFrame:
     """Exact mean, median and tail durations per service and hour of the start. Repeated rows count once."""
@@ -20,8 +23,22 @@ def trip_duration_percentiles(orders: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"hour_of_day": F.hour("ordered_at"), "seconds": seconds_between("ordered_at", "completed_at")})
     )
-    percents = {f"p{percent}_seconds": percent for percent in (50, 90, 99)}
-    summary = exact_percentiles(durations, ["service_name", "hour_of_day"], "seconds", percents)
+    summary = exact_percentiles(durations, ["service_name", "hour_of_day"], "seconds", PERCENTILES)
+    return summary.withColumnsRenamed({"n_values": "trips", "mean": "mean_seconds"})
+
+
+def pickup_wait_times(orders: DataFrame, cells: DataFrame) -> DataFrame:
+    """Exact mean, median and tail of the time from request to start, per pickup cell and service.
+
+    Services are kept apart because a scheduled ride is booked long before it starts.
+    """
+    waits = (
+        with_cell(staged_orders(orders.where(is_completed())), cells, "pickup_address")
+        .where("created_at <= ordered_at")
+        .select("order_id", "hex_id", "service_name", seconds_between("created_at", "ordered_at").alias("seconds"))
+        .distinct()
+    )
+    summary = exact_percentiles(waits, ["hex_id", "service_name"], "seconds", PERCENTILES)
     return summary.withColumnsRenamed({"n_values": "trips", "mean": "mean_seconds"})
 
 

@@ -5,14 +5,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-REQUIRED_SETTINGS = {
-    # Exported times carry no zone; days, hours and weeks are all cut in UTC.
-    "spark.sql.session.timeZone": "UTC",
+# Exported times carry no zone; days, hours and weeks are all cut in UTC.
+REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
+
+# These only affect speed, so a session that has its own value keeps it.
+TUNING_SETTINGS = {
     # Split an oversized join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting once every partition of one side has proved to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a longer method, and cleaning sixteen columns in one would exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-DEFAULT_SETTINGS = {
+# These can only be chosen when a session is created.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every expression makes building a wide plan several times slower.
@@ -21,15 +28,16 @@ DEFAULT_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was created elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Apply the required and the tuning settings to a session that was created elsewhere."""
+    for name, value in (REQUIRED_SETTINGS | TUNING_SETTINGS).items():
+        if name in REQUIRED_SETTINGS or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create or fetch a configured session. Without `master`, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("fareline").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("fareline").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

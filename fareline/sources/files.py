@@ -3,6 +3,8 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -78,13 +80,15 @@ def publish(spark: SparkSession, folder: str, number: int, note: object) -> None
 
 def read_latest(spark: SparkSession, folder: str) -> tuple[int, Any]:
     """The greatest number published in `folder` and its note; 0 and None if there is none."""
-    names = [name for name in list_names(spark, folder) if name.endswith(".json")]
-    if not names:
+    system, pattern = _locate(spark, join(literal(folder), "*.json"))
+    notes = system.globStatus(pattern)
+    if not notes:
         return 0, None
-    system, location = _locate(spark, join(folder, names[-1]))
+    # Hadoop sorts the matches by name, and the numbers are padded.
+    location = notes[len(notes) - 1].getPath()
     stream = system.open(location)
     try:
-        return int(names[-1].removesuffix(".json")), json.loads(stream.readAllBytes())
+        return int(location.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -96,3 +100,15 @@ def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder of a new name inside `parent`, and remove that folder after the block."""
+    path = make_scratch_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.cancelDeleteOnExit(location)
+        system.delete(location, True)

@@ -22,11 +22,20 @@ class KeyedTable:
         self.precedence = precedence
         self.max_pending = max_pending
 
-    def merge(self, rows: DataFrame, batch_id: str | None = None) -> None:
+    def merge(self, rows: DataFrame) -> None:
         """Merge a batch. Neither the order of the batches nor repeating one changes the outcome."""
-        self.stored.append(self._winners(rows), batch_id)
-        if self._pending() > self.max_pending:
-            self.compact()
+        self.add_winners(self._winners(rows))
+
+    def merge_batches(self, rows: DataFrame, batch_column: str) -> list[str]:
+        """Merge each batch named in `batch_column` that was not merged before, and return the names of those."""
+        merged = self.stored.append_batches(rows, batch_column, self._winners)
+        self.compact(self.max_pending)
+        return merged
+
+    def add_winners(self, rows: DataFrame) -> None:
+        """Merge a batch that is known to have one row per key, which saves its shuffle."""
+        self.stored.append(rows)
+        self.compact(self.max_pending)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -34,13 +43,10 @@ class KeyedTable:
         rows = self.stored.read(version)
         return self._winners(rows) if len(version.folders) > 1 else rows
 
-    def compact(self) -> None:
-        """Store only the current rows, so that reading is a plain scan again."""
-        if self._pending() > 0:
+    def compact(self, max_pending: int = 0) -> None:
+        """Store only the current rows if more than `max_pending` merges have piled up on the first one."""
+        if len(self.stored.version().folders) > 1 + max_pending:
             self.stored.replace(self.read())
 
-    def _pending(self) -> int:
-        return len(self.stored.version().folders) - 1
-
     def _winners(self, rows: DataFrame) -> DataFrame:
         return keep_last(rows, [self.key], self.precedence)

@@ -6,17 +6,21 @@ is overwritten or removed. A table takes one writer at a time and any number of
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareline.sources import files
 
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# The name of a batch, or the number of a stream's micro-batch.
+BatchId = str | int
+
 
 class SchemaMismatchError(ValueError):
     """Rows were offered to a table whose columns or types differ from theirs."""
@@ -28,7 +32,13 @@ class Version(NamedTuple):
     number: int
     columns: list[list[str]]
     folders: list[str]
-    batches: list[str]
+    batches: list[BatchId]
+
+    def has_batch(self, batch_id: BatchId | None) -> bool:
+        """Micro-batches come in order, so a number stands for all lower ones too."""
+        if isinstance(batch_id, int):
+            return any(isinstance(taken, int) and taken >= batch_id for taken in self.batches)
+        return batch_id in self.batches
 
 
 class StoredTable:
@@ -51,11 +61,9 @@ class StoredTable:
         return Version(number, **note) if number else Version(0, [], [], [])
 
     def exists(self) -> bool:
+        """Whether anything was ever committed, if only an empty start."""
         return self.version().number > 0
 
-    def has_batch(self, batch_id: str) -> bool:
-        return batch_id in self.version().batches
-
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of `version`, by default the current one. Later writes do not change the result."""
         version = version or self.version()
@@ -67,43 +75,69 @@ class StoredTable:
         rows = reader.option("basePath", self._data).parquet(*paths) if paths else reader.parquet()
         return rows.select(*(name for name, _ in version.columns))
 
-    def replace(self, rows: DataFrame, batch_id: str | None = None) -> "StoredTable":
+    def replace(self, rows: DataFrame, batch_id: BatchId | None = None) -> "StoredTable":
         """Make `rows` the whole content of the table."""
         version = self.version()
-        if batch_id not in version.batches:
-            self._commit(version, rows, self._write(rows), batch_id)
+        if not version.has_batch(batch_id):
+            self._commit(version, rows, self._write(rows), [batch_id])
         return self
 
-    def append(self, rows: DataFrame, batch_id: str | None = None) -> "StoredTable":
+    def append(self, rows: DataFrame, batch_id: BatchId | None = None) -> "StoredTable":
         """Add `rows` without touching the stored ones."""
         version = self._version_accepting(rows)
-        if batch_id not in version.batches:
-            self._commit(version, rows, version.folders + self._write(rows), batch_id)
+        if not version.has_batch(batch_id):
+            self._commit(version, rows, version.folders + self._write(rows), [batch_id])
         return self
 
-    def replace_days(
-        self, rows: DataFrame, days: Iterable[date | None], batch_id: str | None = None
-    ) -> "StoredTable":
+    def append_batches(
+        self, rows: DataFrame, batch_column: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> list[str]:
+        """Append each batch of `rows` that the table has not taken yet, and return the names of those.
+
+        The text in `batch_column` names a row's batch and is not stored. However many batches are new,
+        such as the days of a backlog, their rows go through `prepare` and are written in one pass.
+        """
+        version = self._version_accepting(rows.drop(batch_column))
+        offered = {name for (name,) in rows.select(batch_column).distinct().collect()}
+        if None in offered:
+            raise ValueError(f"some rows have no {batch_column}")
+        new = sorted(offered - set(version.batches))
+        if new:
+            added = prepare(rows.where(F.col(batch_column).isin(new)).drop(batch_column))
+            self._commit(version, added, version.folders + self._write(added), new)
+        return new
+
+    def replace_days(self, rows: DataFrame, days: Iterable[date | None]) -> "StoredTable":
         """Make `rows` the content of `days`. A listed day without rows ends up empty; others are kept."""
         if not self.day_column:
             raise ValueError(f"the table at {self.path} is not stored by day")
         version = self._version_accepting(rows)
-        if batch_id not in version.batches:
-            endings = tuple(f"/{self.day_column}={day or NULL_DAY}" for day in days)
-            written = self._write(rows)
-            if strays := [folder for folder in written if not folder.endswith(endings)]:
-                raise ValueError(f"rows lie outside the days being replaced: {strays}")
-            kept = [folder for folder in version.folders if not folder.endswith(endings)]
-            self._commit(version, rows, kept + written, batch_id)
+        endings = tuple(f"/{self.day_column}={day or NULL_DAY}" for day in days)
+        written = self._write(rows)
+        if strays := [folder for folder in written if not folder.endswith(endings)]:
+            raise ValueError(f"rows lie outside the days being replaced: {strays}")
+        self._commit(version, rows, [folder for folder in version.folders if not folder.endswith(endings)] + written)
         return self
 
     def create(self, schema: StructType | str) -> "StoredTable":
         """Start the table empty, unless it exists."""
         version = self.version()
         if not version.number:
-            self._commit(version, self.spark.read.schema(schema).parquet(), [], None)
+            self._commit(version, self.spark.read.schema(schema).parquet(), [])
         return self
 
+    def publish(self, view: str) -> None:
+        """Point a permanent view of Spark's catalog, such as `marts.daily_mart`, at the current rows.
+
+        That is how other applications and BI tools find the table. They switch over in one step.
+        """
+        folders = self.version().folders
+        if self.day_column or len(folders) != 1:
+            raise ValueError(f"the table at {self.path} was not written in one piece")
+        location = files.literal(files.qualified(self.spark, files.join(self._data, folders[0]))).replace("`", "``")
+        name = ".".join(f"`{part}`" for part in view.replace("`", "``").split("."))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location}`")
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or stopped writes, which housekeeping may expire once no job reads them."""
         writes = files.list_names(self.spark, self._data)
@@ -133,7 +167,8 @@ class StoredTable:
         names = files.list_names(self.spark, files.join(self._data, write))
         return [f"{write}/{name}" for name in names if name.startswith(f"{self.day_column}=")]
 
-    def _commit(self, base: Version, rows: DataFrame, folders: list[str], batch_id: str | None) -> None:
-        batches = base.batches if batch_id is None else [*base.batches, batch_id]
-        note = {"columns": rows.dtypes, "folders": folders, "batches": batches}
+    def _commit(self, base: Version, rows: DataFrame, folders: list[str], taken: Sequence[BatchId | None] = ()) -> None:
+        names = [batch for batch in (*base.batches, *taken) if isinstance(batch, str)]
+        numbers = [batch for batch in (*base.batches, *taken) if isinstance(batch, int)]
+        note = {"columns": rows.dtypes, "folders": folders, "batches": names + numbers[-1:]}
         files.publish(self.spark, self._versions, base.number + 1, note)

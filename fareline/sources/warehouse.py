@@ -20,9 +20,11 @@ class Warehouse:
         self.folder = folder or files.join(shared_folder(spark), f"fareline-output-{uuid.uuid4().hex}")
 
     def path(self, *names: str) -> str:
+        """A path inside the warehouse."""
         return files.join(self.folder, *names)
 
     def table(self, name: str, day_column: str | None = None) -> StoredTable:
+        """The table of this name, whether or not it has been written yet."""
         return StoredTable(self.spark, self.path(name), day_column)
 
     @contextmanager

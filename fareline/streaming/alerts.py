@@ -49,7 +49,7 @@ class SystemCancelAlerts(TableStream):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.windows.merge(batch.withColumn("batch_no", F.lit(batch_no)))
+        self.windows.add_winners(batch.withColumn("batch_no", F.lit(batch_no)))
 
     def read(self) -> DataFrame:
         return self.windows.read().drop("batch_no")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fareline.session import temporary_settings
 from fareline.sources.tables import StoredTable
 from fareline.sources.warehouse import Warehouse
+from fareline.workspace import short_lived_stages
 
 # No record is dropped for being late, so state cannot expire. It is kept on disk instead of the heap.
 STATE_STORE_SETTINGS = {
@@ -53,7 +54,7 @@ class TableStream(ABC):
         spark = self.warehouse.spark
         writer = (
             self.transform(*sources)
-            .writeStream.foreachBatch(self.store)
+            .writeStream.foreachBatch(self._take)
             .option("checkpointLocation", self.warehouse.path(self.name, "checkpoint"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
@@ -64,4 +65,9 @@ class TableStream(ABC):
             return writer.outputMode("update").start()
 
     def table(self, name: str, day_column: str | None = None) -> StoredTable:
+        """One of the stream's own tables."""
         return self.warehouse.table(f"{self.name}/{name}", day_column)
+
+    def _take(self, batch: DataFrame, batch_no: int) -> None:
+        with short_lived_stages(self.warehouse.spark):
+            self.store(batch, batch_no)

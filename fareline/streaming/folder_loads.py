@@ -43,7 +43,7 @@ class FolderLoad(TableStream):
         csv_files = [FileInfo(*file) for file in batch.collect()]
         records = drop_repeats(read_csv_files(self.warehouse.spark, csv_files, self.layout))
         records = records.withColumn("file_path", F.concat(F.lit(f"{self.layout.folder}/"), "file_name"))
-        self.loaded.append(conform(records, self.layout, keep=["file_path"]), str(batch_no))
+        self.loaded.append(conform(records, self.layout, keep=["file_path"]), batch_no)
 
     def read(self) -> DataFrame:
         return self.loaded.create(f"file_path string, {self.layout.schema.toDDL()}").read()

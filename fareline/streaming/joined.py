@@ -110,8 +110,8 @@ def _log_both(
     run_all(
         batch.sparkSession,
         {
-            "orders": lambda: orders.append(new_orders, str(batch_no)),
-            "mapping": lambda: mapping.append(new_mapping, str(batch_no)),
+            "orders": lambda: orders.append(new_orders, batch_no),
+            "mapping": lambda: mapping.append(new_mapping, batch_no),
         },
     )
     return new_orders, new_mapping

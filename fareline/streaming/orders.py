@@ -40,11 +40,11 @@ class DistinctOrders(TableStream):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        if self.records.has_batch(str(batch_no)):
+        if self.records.version().has_batch(batch_no):
             # Spark saves a batch's state only when the batch is evaluated.
             batch.write.format("noop").mode("append").save()
         else:
-            self.records.append(batch.where("is_new").drop("is_new"), str(batch_no))
+            self.records.append(batch.where("is_new").drop("is_new"), batch_no)
 
     def read(self) -> DataFrame:
         return self.records.read()
@@ -72,7 +72,7 @@ class OpenOrders(TableStream):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.states.merge(batch.withColumn("batch_no", F.lit(batch_no)))
+        self.states.add_winners(batch.withColumn("batch_no", F.lit(batch_no)))
 
     def read(self) -> DataFrame:
         """The open orders, with the seconds from their last record to the feed's last."""
@@ -115,14 +115,14 @@ class HourlyGmv(TableStream):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         changed = stage(batch.withColumn("batch_no", F.lit(batch_no)))
         days = distinct_days(changed.select(F.inline("days")), "order_date")
-        self.log.append(changed.drop("days"), str(batch_no))
+        self.log.append(changed.drop("days"), batch_no)
         earlier = self.log.read().where(on_days(F.col("order_date"), days) & (F.col("batch_no") < batch_no))
         replaced = keep_last(earlier.join(changed, "order_id", "semi"), ["order_id"], ["batch_no"])
 
         parts = [self._contribution(replaced, F.negative), self._contribution(changed, F.positive)]
         if self.hours.exists():
             parts.append(self.hours.read())
-        self.hours.replace(add_up(self.keys, *parts).where("requests > 0"), str(batch_no))
+        self.hours.replace(add_up(self.keys, *parts).where("requests > 0"), batch_no)
 
     def read(self) -> DataFrame:
         return self.hours.read()

@@ -1,11 +1,16 @@
 """Working storage in the folder that all machines share, so that losing an executor loses nothing."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.sources import files
 
+_stage_parent: ContextVar[str | None] = ContextVar("stage_parent", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -26,16 +31,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Write `rows` to a scratch table that lasts until the application ends, and read them back.
 
-    Unlike a checkpoint it is compressed, has a known size and can be read by column or partition,
-    which suits row-level data.
+    Unlike a checkpoint it is compressed, has a known size and can be read by column, which suits
+    row-level data.
     """
     spark = rows.sparkSession
-    path = files.join(files.make_scratch_folder(spark, shared_folder(spark)), "rows")
-    if partition_by:
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-    else:
-        rows.write.parquet(path)
+    path = files.join(files.make_scratch_folder(spark, _stage_parent.get() or shared_folder(spark)), "rows")
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(files.literal(path))
+
+
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Let what this thread stages in a block last only until its end, so an endless stream fills no disk."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _stage_parent.set(folder)
+        try:
+            yield
+        finally:
+            _stage_parent.reset(token)
