@@ -12,6 +12,7 @@ MAX_SKETCHES = 2048
 # A key is hot if it exceeds one task's share among at least this many tasks, and this many rows.
 MIN_TASKS = 32
 MIN_HOT_ROWS = 2000
+MIN_HOT_ROWS_SETTING = "spark.fareline.minHotRows"
 
 
 def frequent_values(rows: DataFrame, column: str) -> DataFrame:
@@ -28,7 +29,9 @@ def frequent_values(rows: DataFrame, column: str) -> DataFrame:
 
 def hot_keys(rows: DataFrame, key: str) -> dict:
     """The keys that would fill more than one task of a shuffle, each with the number of tasks it needs."""
-    shuffle_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_TASKS)
-    fair_share = f"greatest(total_rows / {shuffle_tasks}, {MIN_HOT_ROWS})"
+    settings = rows.sparkSession.conf
+    shuffle_tasks = max(int(settings.get("spark.sql.shuffle.partitions")), MIN_TASKS)
+    min_rows = int(settings.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    fair_share = f"greatest(total_rows / {shuffle_tasks}, {min_rows})"
     needs = frequent_values(rows, key).select(key, F.expr(f"ceil(estimated_rows / {fair_share}) AS tasks"))
     return dict(needs.where("tasks > 1").collect())

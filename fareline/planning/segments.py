@@ -44,6 +44,7 @@ def with_segments(habits: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
     scaled = ((x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(features, moments))
     point = array_to_vector(F.array(*scaled))
     points = checkpoint(habits.groupBy("requests", *SHARES).count().sortWithinPartitions("requests", *SHARES))
-    kmeans = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", tol=1e-2)
+    # The default solver fails when there are fewer distinct points than segments.
+    kmeans = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", tol=1e-2, solver="row")
     model = kmeans.fit(points.withColumn("features", point))
     return model.transform(habits.withColumn("features", point)).drop("features")

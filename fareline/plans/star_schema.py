@@ -31,6 +31,7 @@ class BrokenKeyError(ValueError):
 def build_star_schema(fact: DataFrame, warehouse: Warehouse, key_hash: KeyHash = F.xxhash64) -> DataFrame:
     """Write `dim_<column>` for each dimension and `fact_orders_keyed`, and check them against each other.
 
+    The tables form the release `star_schema`, which readers get only after it has passed the check.
     Returns every member with its key, and the number and gross value of the fact rows that refer to it.
     """
     members = stage(fact.unpivot([], list(DIMENSIONS), "dimension", "member").distinct())
@@ -39,13 +40,14 @@ def build_star_schema(fact: DataFrame, warehouse: Warehouse, key_hash: KeyHash =
     keyed = fact.select(
         *(key_of(F.col(name)).alias(f"{name}_key") if name in DIMENSIONS else name for name in fact.columns)
     )
-    writes = {"fact": partial(warehouse.table("fact_orders_keyed").replace, keyed)}
     member_key = key_of(F.col("member")).alias("member_key")
-    for name in DIMENSIONS:
-        rows = members.where(F.col("dimension") == name).select(member_key, "member")
-        writes[name] = partial(warehouse.table(f"dim_{name}").replace, rows)
-    tables = run_all(warehouse.spark, writes)
-    return check_keys(tables["fact"].read(), {name: tables[name].read() for name in DIMENSIONS})
+    with warehouse.release("star_schema") as star:
+        writes = {"fact": partial(star.table("fact_orders_keyed").replace, keyed)}
+        for name in DIMENSIONS:
+            rows = members.where(F.col("dimension") == name).select(member_key, "member")
+            writes[name] = partial(star.table(f"dim_{name}").replace, rows)
+        tables = run_all(warehouse.spark, writes)
+        return check_keys(tables["fact"].read(), {name: tables[name].read() for name in DIMENSIONS})
 
 
 def check_keys(keyed_fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

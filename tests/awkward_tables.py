@@ -174,7 +174,7 @@ def _dirtied(random: Random, layout: ExportLayout, row: dict) -> dict:
         return random.choice((*spoilt, None, random.choice(MISSING_TOKENS)))
 
     share = {column: 0.4 if column in layout.amounts else 0.1 for column in row}
-    return {column: damaged(column, value) if random.random() < share[column] else value for column, value in row.items()}
+    return row | {column: damaged(column, value) for column, value in row.items() if random.random() < share[column]}
 
 
 def _feed(random: Random, layout: ExportLayout, rows: Sequence[dict]) -> list[dict]:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fareline.sources.declared import SCHEMAS
+from fareline.statements import PACKAGE_FOLDER, read_statements
 
 
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -23,17 +24,24 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
 def as_arrow(rows: DataFrame) -> pa.Table:
     """A Spark result with its timestamps in UTC and without a zone, as DuckDB gives them."""
     table = rows.toArrow()
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-    return table.cast(pa.schema(fields))
+    types = {field.name: field.type for field in table.schema}
+    naive = {name: pa.timestamp("us") for name, kind in types.items() if pa.types.is_timestamp(kind)}
+    return table.cast(pa.schema(types | naive))
 
 
-def tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+def tuples(rows: DataFrame) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in as_arrow(rows).columns)))
+
+
+def stated_rows(data_dir: str, name: str, query: str = "FROM stated") -> list[tuple]:
+    """The rows of one of the library's statements, or of a `query` that reads it as `stated`."""
+    with open_tables(data_dir) as tables:
+        return tables.sql(f"WITH stated AS ({read_statements(PACKAGE_FOLDER)[name]}) {query}").fetchall()
 
 
 def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     """Both hold the same rows equally often. Only doubles may differ, in their last digits."""
-    found, wanted = sorted(tuples(as_arrow(actual)), key=_sort_key), sorted(expected, key=_sort_key)
+    found, wanted = sorted(tuples(actual), key=_sort_key), sorted(expected, key=_sort_key)
     for left, right in zip(found, wanted):
         assert len(left) == len(right) and all(map(_same, left, right)), f"got {left}, expected {right}"
     assert len(found) == len(wanted), f"got {len(found)} rows, expected {len(wanted)}"
@@ -41,7 +49,7 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert actual.dtypes == expected.dtypes
-    assert_rows(actual, tuples(as_arrow(expected)))
+    assert_rows(actual, tuples(expected))
 
 
 def assert_matches_statement(actual: DataFrame, data_dir: str, statement: str) -> None:
@@ -58,4 +66,5 @@ def _same(left: object, right: object) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple((0, 0) if value is None else (1, round(value, 9) if isinstance(value, float) else value) for value in row)
+    rounded = (round(value, 9) if isinstance(value, float) else value for value in row)
+    return tuple((0, 0) if value is None else (1, value) for value in rounded)

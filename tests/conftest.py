@@ -7,18 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fareline.session import build_session
+from fareline.session import temporary_settings
 from fareline.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
+from tests.rows import write_tables
+from tests.sessions import LARGE_DATA_SETTINGS, start_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    return start_session(tmp_path_factory.mktemp("catalog"))
 
 
 @pytest.fixture(scope="session")
@@ -36,12 +34,17 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture
-def small_hot_keys(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Let a key be hot with few rows, so that small tables take the paths built for skew."""
-    monkeypatch.setattr("fareline.operators.hot_keys.MIN_HOT_ROWS", 10)
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with temporary_settings(spark, LARGE_DATA_SETTINGS):
+        yield

@@ -78,6 +78,15 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def write_exports(folder: Path, exports: Mapping[str, Sequence[str]]) -> str:
+    """Write files below `folder`, each from its records."""
+    for name, records in exports.items():
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes("".join(f"{record}\n" for record in records).encode())
+    return str(folder)
+
+
 def orders_of(spark: SparkSession, *changes: Mapping) -> DataFrame:
     """Raw orders, each an ordinary completed trip in the region but for its changes."""
     return _frame(spark, ORDERS, [ORDER | change for change in changes])
