@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from fareline.incremental import history, rebuilds
 from fareline.incremental.merges import MergedMapping, MergedOrders
 from fareline.ingest.conform import conform
+from fareline.ingest.feeds import as_raw_orders
 from fareline.operators.joins import lookup_join
 from fareline.operators.measures import Distinct, Sum, measure
 from fareline.plans.daily_mart import mart_orders, summarise_days
 from fareline.sources.declared import raw_mapping, raw_orders, read_source
-from fareline.sources.layouts import MAPPING, ORDERS
+from fareline.sources.layouts import MAPPING
 from fareline.sources.warehouse import Warehouse
 from fareline.workspace import stage
 
@@ -41,7 +42,7 @@ def daily_mart_incremental(spark: SparkSession, data_dir: str, output_dir: str |
     if not mart.exists():
         mart.replace(summarise_days(rows, mapping))
 
-    new_rows = stage(mart_orders(conform(read_source(spark, data_dir, "order_feed"), ORDERS)))
+    new_rows = stage(mart_orders(as_raw_orders(read_source(spark, data_dir, "order_feed"))))
     new_mapping = conform(read_source(spark, data_dir, "mapping_feed"), MAPPING)
     rebuilds.refresh_mart(mart, rows.union(new_rows), mapping.union(new_mapping), new_rows, new_mapping)
     return mart.read()
@@ -60,7 +61,7 @@ def fact_date_backfill(
     if not fact.exists():
         fact.replace(rebuilds.dated_fact(orders, mapping))
 
-    late = conform(read_source(spark, data_dir, "order_feed"), ORDERS)
+    late = as_raw_orders(read_source(spark, data_dir, "order_feed"))
     rebuilds.backfill_fact(fact, orders.union(late), mapping, first, last)
     return measure(
         fact.read().withColumn("one", F.lit(1)),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.times import on_days, parse_time
+from fareline.functions.times import parse_time
 from fareline.ingest.feeds import EXPORT_ORDER, clean_feed, identified_records, with_export_date
 from fareline.operators.days import distinct_days
 from fareline.operators.dedupe import keep_last
@@ -37,11 +37,10 @@ class MergedOrders:
         latest = keep_last(identified_records(feed, ORDERS), ["order_id"], EXPORT_ORDER)
         incoming = stage(_dated(latest.select(ORDERS.columns)))
         ids = incoming.select("order_id")
-        stored = self.table.read()
-        replaced = stage(stored.select("order_id", "order_date").join(ids, "order_id", "semi").distinct())
+        replaced = stage(self.table.read().select("order_id", "order_date").join(ids, "order_id", "semi").distinct())
 
         days = distinct_days(replaced.union(incoming.select("order_id", "order_date")), "order_date")
-        kept = stored.where(on_days(F.col("order_date"), days)).join(ids, "order_id", "anti")
+        kept = self.table.read_days(days).join(ids, "order_id", "anti")
         self.table.replace_days(kept.unionByName(incoming), days)
 
         updated = replaced.selectExpr("order_id", "'updated' AS change_type").distinct()

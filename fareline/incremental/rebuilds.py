@@ -25,7 +25,7 @@ def refresh_mart(
     remapped = semi_join(rows, new_mapping, "order_id")
     days = distinct_days(remapped.unionByName(new_rows), "order_date")
     if days or not mart.exists():
-        touched = rows.where(on_days(F.col("order_date"), days))
+        touched = stage(rows.where(on_days(F.col("order_date"), days)))
         # The mapping has no date to prune by. It is scanned once, and only these days' part goes further.
         customers = stage(semi_join(mapping.select(*CUSTOMER_COLUMNS), touched, "order_id"))
         mart.replace_days(summarise_days(touched, customers), days)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from fareline.functions.cleaning import null_if_missing
 from fareline.ingest.conform import conform
+from fareline.operators.barriers import computed_once
 from fareline.operators.dedupe import keep_first
-from fareline.sources.layouts import ExportLayout
+from fareline.sources.layouts import ORDERS, ExportLayout
 from fareline.sources.tables import StoredTable
 
 EXPORT_ORDER = ("exported_at", "record_id")
@@ -17,9 +18,14 @@ def clean_feed(feed: DataFrame, layout: ExportLayout) -> DataFrame:
     return conform(feed, layout, keep=("record_id", "exported_at"))
 
 
+def as_raw_orders(order_feed: DataFrame) -> DataFrame:
+    """Every order record as a row of the raw table, for models that go on to filter by its city."""
+    return computed_once(conform(order_feed, ORDERS), "pickup_city")
+
+
 def identified_records(feed: DataFrame, layout: ExportLayout) -> DataFrame:
     """The cleaned records that name an order; the others cannot be told apart or matched."""
-    return clean_feed(feed, layout).where("order_id != ''")
+    return computed_once(clean_feed(feed, layout), "order_id").where("order_id != ''")
 
 
 def first_record_per_order(feed: DataFrame) -> DataFrame:

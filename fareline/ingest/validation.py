@@ -7,6 +7,7 @@ from fareline.concurrency import run_all
 from fareline.functions.statuses import is_completed
 from fareline.functions.times import parse_time
 from fareline.ingest.conform import conform
+from fareline.operators.barriers import computed_once
 from fareline.sources.layouts import ORDERS
 from fareline.sources.tables import StoredTable
 
@@ -30,9 +31,8 @@ def validate_orders(feed: DataFrame, sound: StoredTable, quarantine: StoredTable
     Quarantined records also carry `cleaned_order_id` and their list of `broken_rules`.
     """
     broken = F.array_compact(F.array(*(F.when(breaks, name) for name, breaks in order_rules().items())))
-    judged = conform(feed.withColumn("exported", F.struct("*")), ORDERS, keep=["exported"]).withColumn(
-        "broken_rules", broken
-    )
+    cleaned = conform(feed.withColumn("exported", F.struct("*")), ORDERS, keep=["exported"])
+    judged = computed_once(cleaned.withColumn("broken_rules", broken), "broken_rules")
     passing = judged.where("size(broken_rules) = 0").select(ORDERS.columns)
     failing = judged.where("size(broken_rules) > 0").selectExpr(
         "exported.*", "order_id AS cleaned_order_id", "broken_rules"

@@ -54,6 +54,14 @@ def _salt(dealt: DataFrame, copied: DataFrame, key: str, hot: Mapping, name: str
     return dealt.withColumn(name, salt), copied.withColumn(name, F.explode(F.sequence(F.lit(0), tasks - 1)))
 
 
+def placed_for_join(rows: DataFrame, key: str, hot: Mapping) -> DataFrame:
+    """Prepare rows that are first aggregated by `key` and further columns, and then joined on `key`.
+
+    Without `hot` keys, one shuffle by the key serves both steps. With them, each step shuffles for itself.
+    """
+    return rows if hot else rows.repartition(key)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join `rows`, in which one key may dominate, with an aggregate that has few rows per key.
 

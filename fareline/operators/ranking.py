@@ -41,7 +41,7 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group: `n_values`, their `mean`, and for each percent the least value that covers that share.
 
-    `value` is a whole number such as a duration in seconds. Rows are counted per value first, so what is
+    `value` must be coarse, such as a duration in whole seconds. Rows are counted per value first, so what is
     sorted is the range of values and not the rows. Nulls are ignored.
     """
     group = Window.partitionBy(*keys)
@@ -51,7 +51,7 @@ def exact_percentiles(
     )
     return histogram.groupBy(*keys).agg(
         F.sum("_n").alias("n_values"),
-        ratio(F.sum(F.col(value).cast("decimal(19,0)") * F.col("_n")), F.sum("_n")).alias("mean"),
+        ratio(F.sum(F.col(value).cast("double") * F.col("_n")), F.sum("_n")).alias("mean"),
         *(
             F.min(F.when(F.col("_covered") * 100 >= F.col("_total") * percent, F.col(value))).alias(name)
             for name, percent in percents.items()

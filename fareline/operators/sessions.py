@@ -2,36 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.operators.hot_keys import hot_keys
+
 
 def with_sessions(events: DataFrame, keys: Sequence[str], time: str, gap_seconds: int) -> DataFrame:
-    """Add `session_start` and `session_end`, the first and last time of each event's session.
+    """Add `session_start`, the first time of each event's session. `events` is read several times.
 
     A gap of more than `gap_seconds` starts a new session. Keys and times must not be null.
 
-    Time is cut into slots as long as the gap, so a slot's events always share a session. Only the
-    slots are sorted, and a key has no more of them than the calendar holds, however many events it has.
+    If a key is too hot for one task, time is cut into slots as long as the gap, so that a slot's events
+    always share a session. Only the slots are then sorted, and a key has no more than the calendar holds.
     """
     gap = gap_seconds * 1_000_000
+    if not hot_keys(events.select(F.xxhash64(*keys).alias("key")), "key"):
+        return _with_session_start(events, keys, F.col(time), F.col(time), gap)
+
     micros = F.unix_micros(time)
     slotted = events.withColumn("_slot", micros - F.pmod(micros, F.lit(gap)))
     slots = slotted.groupBy(*keys, "_slot").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+    sessions = _with_session_start(slots, keys, F.col("_first"), F.col("_last"), gap)
+    return slotted.join(sessions, [*keys, "_slot"]).select(*events.columns, "session_start")
+
 
-    in_order = Window.partitionBy(*keys).orderBy("_slot")
-    continues = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(in_order)) <= gap
-    is_continued = F.unix_micros(F.lead("_first").over(in_order)) - F.unix_micros("_last") <= gap
-    backwards = Window.partitionBy(*keys).orderBy(F.desc("_slot"))
-    sessions = slots.select(
-        *keys,
-        "_slot",
-        F.when(continues, None).otherwise(F.col("_first")).alias("_opens"),
-        F.when(is_continued, None).otherwise(F.col("_last")).alias("_closes"),
-    ).select(
-        *keys,
-        "_slot",
-        F.max("_opens").over(in_order).alias("session_start"),
-        F.min("_closes").over(backwards).alias("session_end"),
-    )
-    return slotted.join(sessions, [*keys, "_slot"]).drop("_slot")
+def _with_session_start(spans: DataFrame, keys: Sequence[str], first: Column, last: Column, gap: int) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(first)
+    continues = F.unix_micros(first) - F.unix_micros(F.lag(last).over(in_order)) <= gap
+    opening = spans.withColumn("session_start", F.when(continues, None).otherwise(first))
+    return opening.withColumn("session_start", F.max("session_start").over(in_order))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from fareline.functions.places import ward
 from fareline.functions.statuses import is_completed
 from fareline.functions.times import seconds_between
-from fareline.operators.dedupe import keep_first
+from fareline.operators.joins import lookup_join
+from fareline.operators.ranking import exact_percentiles
 from fareline.plans.staging import staged_orders
+from fareline.reports.common import dated
 from fareline.workspace import stage
 
 # What trips must share to count as similar, from the closest likeness to none at all.
@@ -35,14 +37,16 @@ def estimate_fares(orders: DataFrame, cells: DataFrame, train_before: date, defa
     trips = stage(_describe_trips(orders, cells))
     is_training = (F.col("recorded_fee") > 0) & (F.col("order_date") < train_before)
     peer_groups = [_peers(likeness) for likeness in LIKENESSES]
-    medians = stage(
+    known_fees = (
         trips.where(is_training)
-        .select(F.explode(F.array(*peer_groups)).alias("peers"), F.col("recorded_fee").cast("double").alias("fee"))
+        .withColumn("fee", _to_three_digits(F.col("recorded_fee").cast("double")))
+        .select(F.explode(F.array(*peer_groups)).alias("peers"), "fee")
         .where("peers IS NOT NULL")
-        .groupBy("peers")
-        .agg(F.percentile_approx("fee", 0.5, 1000).alias("median"), F.count("*").alias("trips"))
-        .where((F.col("trips") >= MIN_SIMILAR_TRIPS) | (F.col("peers") == peer_groups[-1]))
-        .drop("trips")
+    )
+    medians = stage(
+        exact_percentiles(known_fees, ["peers"], "fee", {"median": 50})
+        .where((F.col("n_values") >= MIN_SIMILAR_TRIPS) | (F.col("peers") == peer_groups[-1]))
+        .select("peers", "median")
     )
 
     scored = trips.where(~is_training)
@@ -59,24 +63,30 @@ def estimate_fares(orders: DataFrame, cells: DataFrame, train_before: date, defa
 
 def _describe_trips(orders: DataFrame, cells: DataFrame) -> DataFrame:
     """The completed, dated orders without conflicting rows or a negative fee, with what makes them alike."""
-    variants = staged_orders(orders.where("order_id != ''").distinct())
+    # Rows are compared by a 64-bit fingerprint, so that their addresses need not be shuffled.
+    fingerprint = F.xxhash64(*orders.columns, F.isnull("pickup_city"))
+    conflicting = orders.groupBy("order_id").agg((F.min(fingerprint) != F.max(fingerprint)).alias("rows_differ"))
+    usable = orders.where(is_completed()).where("order_id != '' AND total_fee_display >= 0")
+    trips = dated(staged_orders(lookup_join(usable, conflicting.where("rows_differ"), "order_id", "anti")))
     for end in ("pickup", "dropoff"):
         places = cells.selectExpr(f"ward AS {end}_ward", f"hex_q AS {end}_q", f"hex_r AS {end}_r")
-        variants = variants.join(places, ward(f"{end}_address") == F.col(f"{end}_ward"), "left")
+        trips = trips.join(places, ward(f"{end}_address") == F.col(f"{end}_ward"), "left")
     dq, dr = F.expr("pickup_q - dropoff_q"), F.expr("pickup_r - dropoff_r")
-    described = variants.select(
+    return trips.select(
         "order_id",
-        is_completed().alias("completed"),
         F.col("total_fee_display").alias("recorded_fee"),
         F.to_date("created_at").alias("order_date"),
         F.hour("created_at").alias("hour_of_day"),
         "service_name",
         F.greatest(F.abs(dq), F.abs(dr), F.abs(dq + dr)).alias("steps"),
         F.floor(F.log(DURATION_BAND_RATIO, seconds_between("ordered_at", "completed_at"))).alias("duration_band"),
-    )
-    return keep_first(described, ["order_id"], [], count_as="variants").where(
-        "variants = 1 AND completed AND order_date IS NOT NULL AND recorded_fee >= 0"
-    )
+    ).distinct()
+
+
+def _to_three_digits(fee: Column) -> Column:
+    """Rounds a positive fee so that, however many trips there are, few distinct fees remain to be sorted."""
+    unit = F.pow(10, F.floor(F.log10(fee)) - 2)
+    return F.rint(fee / unit) * unit
 
 
 def _peers(likeness: tuple[str, ...]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.statuses import is_cancelled, is_cash
 from fareline.operators.hot_keys import hot_keys
-from fareline.operators.joins import salted_join
+from fareline.operators.joins import placed_for_join, salted_join
 from fareline.plans.staging import known_customers
 from fareline.workspace import checkpoint, stage
 
@@ -16,14 +16,15 @@ SHARES = {"cancel_share": "cancelled", "cash_share": "in_cash", "discount_share"
 
 def customer_habits(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     """Per phone, its distinct orders and the shares of them that were cancelled, in cash or discounted."""
-    known = known_customers(mapping)
+    hot = hot_keys(known_customers(mapping), "order_id")
+    known = placed_for_join(known_customers(mapping), "order_id", hot)
     outcomes = orders.groupBy("order_id").agg(
         F.bool_or(is_cancelled()).alias("cancelled"), F.bool_or(is_cash()).alias("in_cash")
     )
     bookings = known.groupBy("order_id", "customer_phone_number").agg(F.expr("bool_or(discount > 0) AS discounted"))
     shares = (F.expr(f"avg(int({flag})) AS {name}") for name, flag in SHARES.items())
     return (
-        salted_join(outcomes, bookings, "order_id", "inner", right_hot=hot_keys(known, "order_id"))
+        salted_join(outcomes, bookings, "order_id", "inner", right_hot=hot)
         .groupBy("customer_phone_number")
         .agg(F.count("*").alias("requests"), *shares)
     )

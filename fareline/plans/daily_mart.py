@@ -7,7 +7,7 @@ from fareline.functions.money import times
 from fareline.functions.places import REGION_NAME
 from fareline.functions.statuses import is_cancelled, is_completed
 from fareline.operators.hot_keys import hot_keys
-from fareline.operators.joins import salted_join
+from fareline.operators.joins import placed_for_join, salted_join
 from fareline.operators.measures import Distinct, Sum, measure
 from fareline.operators.unions import add_up
 from fareline.plans.staging import preferred_mapping, region_orders
@@ -41,8 +41,9 @@ def deduped_daily_mart(orders: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def summarise_days(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """The mart rows of the days in `rows`, which must hold all `mart_orders` of those days."""
-    customers = mapping.groupBy(*CUSTOMER_COLUMNS).agg(F.count("*").alias("copies"))
-    return _summarise(rows, customers, hot_keys(mapping, "order_id"))
+    hot = hot_keys(mapping, "order_id")
+    customers = placed_for_join(mapping, "order_id", hot).groupBy(*CUSTOMER_COLUMNS).agg(F.count("*").alias("copies"))
+    return _summarise(rows, customers, hot)
 
 
 def _summarise(rows: DataFrame, customers: DataFrame, hot: dict) -> DataFrame:

@@ -1,6 +1,6 @@
 """Staging: typed orders, one mapping row per order, and the selections that most reports start from."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from fareline.functions.places import in_region
 from fareline.functions.times import parse_time
 from fareline.operators.dedupe import keep_last
 from fareline.operators.hot_keys import hot_keys
-from fareline.operators.joins import salted_join
+from fareline.operators.joins import placed_for_join, salted_join
 
 # The raw time texts, and the timestamps that are read from them.
 TIME_COLUMNS = {"create_time": "created_at", "order_time": "ordered_at", "completed_time": "completed_at"}
@@ -56,14 +56,20 @@ def staged_mapping(mapping: DataFrame) -> DataFrame:
     return renamed.withColumn("rn", F.lit(1).cast("bigint"))
 
 
-def with_details(orders: DataFrame, mapping: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+def with_details(
+    orders: DataFrame, mapping: DataFrame, columns: Sequence[str], how: str, hot_orders: Mapping | None = None
+) -> DataFrame:
     """Pair each distinct row of `orders` with each distinct value of its order's mapping `columns`.
 
     This is the join for figures that repeated rows must not change. Both sides lose their repeats
-    first, so an id that is repeated in both tables does not blow up.
+    first, so an id that is repeated in both tables does not blow up. That leaves few rows per id in
+    `orders` if its columns are coarse, like a day and a status. Otherwise `hot_orders` must name its hot ids.
     """
-    details = mapping.select("order_id", *columns).distinct()
-    return salted_join(orders.distinct(), details, "order_id", how, right_hot=hot_keys(mapping, "order_id"))
+    hot = hot_keys(mapping, "order_id")
+    details = placed_for_join(mapping.select("order_id", *columns), "order_id", hot).distinct()
+    if hot_orders is not None:
+        orders = placed_for_join(orders, "order_id", hot_orders)
+    return salted_join(orders.distinct(), details, "order_id", how, left_hot=hot_orders, right_hot=hot)
 
 
 def known_customers(mapping: DataFrame) -> DataFrame:

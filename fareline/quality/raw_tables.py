@@ -8,19 +8,25 @@ from pyspark.sql.types import StringType
 
 from fareline.functions.places import in_region, resembles_region
 from fareline.functions.times import parse_time
+from fareline.operators.joins import semi_join
 from fareline.operators.unions import union_all
 from fareline.plans.staging import TIME_COLUMNS
 
 
 def repeated_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, the order ids with several rows. One variant means that they are all exact copies."""
-    return union_all(
-        rows.groupBy(*rows.columns)
+    return union_all(_repeated_ids(name, rows) for name, rows in tables.items())
+
+
+def _repeated_ids(name: str, rows: DataFrame) -> DataFrame:
+    # Ids are counted alone first, so that only the few rows that share one are compared in full.
+    repeated = rows.groupBy("order_id").count().where("count > 1")
+    return (
+        semi_join(rows, repeated, "order_id")
+        .groupBy(*rows.columns)
         .count()
         .groupBy(F.lit(name).alias("source_table"), "order_id")
         .agg(F.sum("count").alias("n_records"), F.count("*").alias("n_variants"))
-        .where("n_records > 1")
-        for name, rows in tables.items()
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.places import ward
 from fareline.functions.statuses import is_cancelled, is_completed
+from fareline.operators.barriers import computed_once
 from fareline.operators.components import connected_components
 from fareline.operators.measures import Distinct, measure
 from fareline.operators.random_walk import long_run_shares
@@ -19,7 +20,7 @@ from fareline.workspace import checkpoint
 def with_cell(rows: DataFrame, cells: DataFrame, address: str, name: str = "hex_id") -> DataFrame:
     """The rows whose `address` lies in a cell, with that cell's id as `name`."""
     wards = cells.select(F.col("ward").alias("_ward"), F.col("hex_id").alias(name))
-    return rows.withColumn("_ward", ward(address)).join(wards, "_ward").drop("_ward")
+    return computed_once(rows.withColumn("_ward", ward(address)), "_ward").join(wards, "_ward").drop("_ward")
 
 
 def neighbours(cells: DataFrame) -> DataFrame:

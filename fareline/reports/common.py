@@ -1,13 +1,11 @@
 """Selections and measures that several reports share."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.statuses import is_cancelled, is_completed
-from fareline.operators.measures import Distinct, measure
-from fareline.plans.staging import with_details
+from fareline.operators.barriers import computed_once
+from fareline.operators.measures import Distinct
 
 
 def outcome_counts() -> dict[str, Distinct]:
@@ -19,9 +17,17 @@ def outcome_counts() -> dict[str, Distinct]:
     }
 
 
+def customer_counts() -> dict[str, Distinct]:
+    """Distinct phones: all that requested a trip, and those on rows that are marked `completed`."""
+    return {
+        "requesters": Distinct("customer_phone_number"),
+        "served": Distinct("customer_phone_number", F.col("completed")),
+    }
+
+
 def dated(staged: DataFrame) -> DataFrame:
     """The staged orders whose create time could be read."""
-    return staged.where("created_at IS NOT NULL")
+    return computed_once(staged, "created_at").where("created_at IS NOT NULL")
 
 
 def driven_trips(staged: DataFrame) -> DataFrame:
@@ -31,15 +37,4 @@ def driven_trips(staged: DataFrame) -> DataFrame:
 
 def timed_trips(staged: DataFrame) -> DataFrame:
     """The completed staged orders with a readable start that lies before a readable end."""
-    return staged.where(is_completed()).where("ordered_at < completed_at")
-
-
-def customers_served(staged: DataFrame, mapping: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of orders, the distinct phones that requested a trip and those that completed one."""
-    requests = staged.select("order_id", *keys, is_completed().alias("completed"))
-    return measure(
-        with_details(requests, mapping, ["customer_phone_number"], "left"),
-        keys,
-        requesters=Distinct("customer_phone_number"),
-        served=Distinct("customer_phone_number", F.col("completed")),
-    )
+    return computed_once(staged.where(is_completed()), "ordered_at", "completed_at").where("ordered_at < completed_at")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fareline.functions.statuses import is_cancelled, is_completed
 from fareline.functions.times import week_start
 from fareline.operators.dedupe import keep_first
+from fareline.operators.hot_keys import hot_keys
 from fareline.operators.sequences import Sequences
 from fareline.operators.sessions import with_sessions
 from fareline.plans.staging import known_customers, staged_orders, with_details
@@ -37,23 +38,26 @@ def booking_attempts(orders: DataFrame, mapping: DataFrame, gap_seconds: int = 9
     """
     keys = [PHONE, "pickup_address"]
     requests = dated(staged_orders(orders)).select("order_id", "pickup_address", "created_at", "status")
-    attempt = [*keys, "first_request_at", "last_request_at"]
+    requests = stage(_with_phone(requests, mapping, hot_keys(orders, "order_id")))
+    attempt = [*keys, "first_request_at"]
     outcome = (
         F.when(~F.bool_or("completed"), "lost")
         .when(F.bool_or("completed_first"), "served_first_try")
         .otherwise("served_after_retry")
     )
     return (
-        with_sessions(stage(_with_phone(requests, mapping)), keys, "created_at", gap_seconds)
-        .withColumnsRenamed({"session_start": "first_request_at", "session_end": "last_request_at"})
+        with_sessions(requests, keys, "created_at", gap_seconds)
+        .withColumnRenamed("session_start", "first_request_at")
         .groupBy(*attempt, "order_id")
         .agg(
+            F.max("created_at").alias("created_at"),
             F.bool_or(is_completed()).alias("completed"),
             F.bool_or(is_cancelled()).alias("cancelled"),
             F.bool_or(is_completed() & F.expr("created_at = first_request_at")).alias("completed_first"),
         )
         .groupBy(*attempt)
         .agg(
+            F.max("created_at").alias("last_request_at"),
             F.count("*").alias("requests"),
             F.count_if("cancelled").alias("cancelled_orders"),
             outcome.alias("outcome"),
@@ -76,5 +80,5 @@ def payment_switching(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     return moves.join(departures, "from_method").select(*moves.columns, F.expr("moves / departures AS share"))
 
 
-def _with_phone(orders: DataFrame, mapping: DataFrame) -> DataFrame:
-    return with_details(orders, known_customers(mapping), [PHONE], "inner")
+def _with_phone(orders: DataFrame, mapping: DataFrame, hot_orders: dict | None = None) -> DataFrame:
+    return with_details(orders, known_customers(mapping), [PHONE], "inner", hot_orders)

@@ -1,4 +1,7 @@
-"""The operations dashboard of the region: its headline figures and the extracts behind its charts."""
+"""The operations dashboard of the region: its headline figures and the extracts behind its charts.
+
+They are computed from the `region`'s staged orders, from their `order_details`, or from both.
+"""
 
 from functools import partial
 
@@ -11,15 +14,24 @@ from fareline.functions.statuses import is_cancelled, is_completed
 from fareline.operators.measures import Distinct, Sum, measure
 from fareline.operators.ranking import with_rank, with_share
 from fareline.operators.unions import add_up
-from fareline.plans.staging import region_orders, with_details
-from fareline.reports.common import customers_served, outcome_counts
+from fareline.plans.staging import with_details
+from fareline.reports.common import customer_counts, outcome_counts
 from fareline.sources.warehouse import Warehouse
-from fareline.workspace import checkpoint
+from fareline.workspace import checkpoint, stage
+
+EXTRACTS = ("headline", "gmv_by_hour", "requests_by_cancel_reason", "payment_method_share", "platform_share")
+
+
+def order_details(region: DataFrame, mapping: DataFrame, *columns: str) -> DataFrame:
+    """Each order id with whether any of its rows is `completed` or `cancelled`, once per value of `columns`."""
+    outcomes = region.groupBy("order_id").agg(
+        F.bool_or(is_completed()).alias("completed"), F.bool_or(is_cancelled()).alias("cancelled")
+    )
+    return with_details(outcomes, mapping, columns, "left")
 
 
-def headline(orders: DataFrame, mapping: DataFrame) -> DataFrame:
+def headline(region: DataFrame, details: DataFrame) -> DataFrame:
     """One row over the whole region. `ucr` is the share of requesting customers who got a trip."""
-    region = region_orders(orders)
     totals = measure(
         region,
         [],
@@ -29,7 +41,7 @@ def headline(orders: DataFrame, mapping: DataFrame) -> DataFrame:
         completed_gmv=Sum("total_fee_display", is_completed()),
         net_revenue=Sum("total_pay_display", is_completed()),
     )
-    return add_up([], totals, customers_served(region, mapping, [])).select(
+    return add_up([], totals, measure(details, [], **customer_counts())).select(
         *outcome_counts(),
         "gmv",
         minus(F.col("gmv"), F.col("paid")).alias("discount_amount"),
@@ -39,64 +51,54 @@ def headline(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def gmv_by_hour(orders: DataFrame) -> DataFrame:
+def gmv_by_hour(region: DataFrame) -> DataFrame:
     """Requests and gross value per hour of day. Unreadable create times form a null hour."""
-    hourly = region_orders(orders).withColumn("hour_of_day", F.hour("created_at"))
+    hourly = region.withColumn("hour_of_day", F.hour("created_at"))
     totals = measure(hourly, ["hour_of_day"], requests=Distinct("order_id"), gmv=Sum("total_fee_display"))
     return with_share(checkpoint(totals), "gmv", "gmv_share")
 
 
-def requests_by_cancel_reason(orders: DataFrame, mapping: DataFrame) -> DataFrame:
+def requests_by_cancel_reason(details: DataFrame) -> DataFrame:
     """Cancelled orders per reason, ranked. An order counts under each of its reasons, or under null."""
-    cancelled = region_orders(orders).where(is_cancelled()).select("order_id")
-    reasons = with_details(cancelled, mapping, ["cancel_reason"], "left")
-    counts = checkpoint(reasons.groupBy("cancel_reason").agg(F.count("*").alias("requests")))
+    counts = checkpoint(measure(details.where("cancelled"), ["cancel_reason"], requests=Distinct("order_id")))
     return with_rank(with_share(counts, "requests", "share"), [], "requests", "reason_rank")
 
 
-def payment_method_share(orders: DataFrame) -> DataFrame:
+def payment_method_share(region: DataFrame) -> DataFrame:
     """Requests and cancellations per payment method. An order counts under each of its methods."""
     counts = measure(
-        region_orders(orders),
-        ["payment_method"],
-        requests=Distinct("order_id"),
-        cancelled_orders=Distinct("order_id", is_cancelled()),
+        region, ["payment_method"], requests=Distinct("order_id"), cancelled_orders=Distinct("order_id", is_cancelled())
     )
     return with_share(checkpoint(counts), "requests", "share").selectExpr(
         "payment_method", "requests", "share", "cancelled_orders", "cancelled_orders / requests AS cancel_rate"
     )
 
 
-def platform_share(orders: DataFrame, mapping: DataFrame) -> DataFrame:
+def platform_share(details: DataFrame) -> DataFrame:
     """Requests and customers per booking platform. Orders without mapping form the null platform."""
-    ids = region_orders(orders).select("order_id")
-    counts = measure(
-        with_details(ids, mapping, ["platform", "customer_phone_number"], "left"),
-        ["platform"],
-        requests=Distinct("order_id"),
-        customers=Distinct("customer_phone_number"),
-    )
+    counts = measure(details, ["platform"], requests=Distinct("order_id"), customers=Distinct("customer_phone_number"))
     return with_share(checkpoint(counts), "requests", "share").select("platform", "requests", "share", "customers")
 
 
-EXTRACTS = {
-    "headline": headline,
-    "gmv_by_hour": lambda orders, _: gmv_by_hour(orders),
-    "requests_by_cancel_reason": requests_by_cancel_reason,
-    "payment_method_share": lambda orders, _: payment_method_share(orders),
-    "platform_share": platform_share,
-}
-
-
-def refresh(warehouse: Warehouse, orders: DataFrame, mapping: DataFrame) -> None:
+def refresh(warehouse: Warehouse, region: DataFrame, mapping: DataFrame) -> None:
     """Store all extracts as one release, so that readers never get a mix of two refreshes.
 
-    They also agree with each other, because a DataFrame keeps the list of files that it was opened on.
+    They also agree with each other, because all stem from one reading of the orders and one join.
     """
+    amounts = ("total_fee_display", "total_pay_display")
+    region = stage(region.select("order_id", "status", "payment_method", "created_at", *amounts))
+    details = stage(order_details(region, mapping, "platform", "customer_phone_number", "cancel_reason"))
+    plans = {
+        "headline": partial(headline, region, details),
+        "gmv_by_hour": partial(gmv_by_hour, region),
+        "requests_by_cancel_reason": partial(requests_by_cancel_reason, details),
+        "payment_method_share": partial(payment_method_share, region),
+        "platform_share": partial(platform_share, details),
+    }
     with warehouse.release("dashboard") as release:
 
         def write(name: str) -> None:
-            release.table(name).replace(EXTRACTS[name](orders, mapping))
+            release.table(name).replace(plans[name]())
 
         run_all(warehouse.spark, {name: partial(write, name) for name in EXTRACTS})
 

@@ -10,7 +10,7 @@ from fareline.functions.times import week_start
 from fareline.operators.measures import Distinct, Sum, at_levels, measure, trailing_distinct
 from fareline.operators.unions import add_up
 from fareline.plans.staging import region_orders, staged_orders, with_details
-from fareline.reports.common import customers_served, dated, outcome_counts
+from fareline.reports.common import customer_counts, dated, outcome_counts
 
 FILTER_LEVELS = {
     "province_hour": ("province", "hour_of_day"),
@@ -63,8 +63,11 @@ def kpi_rolling_week(orders: DataFrame) -> DataFrame:
 
 def unique_completed_rate(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     """Per day, the share of the region's requesting customers who got at least one completed trip."""
-    rows = region_orders(orders).withColumn("order_date", F.to_date("created_at"))
-    return customers_served(rows, mapping, ["order_date"]).selectExpr(
+    requests = region_orders(orders).select(
+        "order_id", F.to_date("created_at").alias("order_date"), is_completed().alias("completed")
+    )
+    phones = with_details(requests, mapping, ["customer_phone_number"], "left")
+    return measure(phones, ["order_date"], **customer_counts()).selectExpr(
         "*", "requesters - served AS unserved", "try_divide(served, requesters) AS ucr"
     )
 

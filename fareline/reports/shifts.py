@@ -7,6 +7,7 @@ from fareline.functions.statuses import is_completed
 from fareline.operators.measures import Distinct, Sum, measure
 from fareline.operators.unions import add_up
 from fareline.plans.staging import staged_orders
+from fareline.reports.common import dated
 
 SHIFT = ("shift_date", "shift_code")
 
@@ -21,7 +22,8 @@ def in_shifts(staged: DataFrame, shifts: DataFrame) -> DataFrame:
         "explode(sequence(start_hour, end_hour - 1 + if(end_hour > start_hour, 0, 24))) AS shift_hour",
     ).selectExpr("shift_code", "shift_hour % 24 AS hour_of_day", "int(shift_hour div 24) AS days_in")
     return (
-        staged.withColumn("hour_of_day", F.hour("created_at"))
+        dated(staged)
+        .withColumn("hour_of_day", F.hour("created_at"))
         .join(hours, "hour_of_day")
         .withColumn("shift_date", F.date_sub(F.to_date("created_at"), "days_in"))
         .drop("hour_of_day", "days_in")

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fareline.operators.dedupe import keep_last
 from fareline.sources.tables import StoredTable
+from fareline.workspace import stage
 
 
 class KeyedTable:
@@ -45,8 +47,16 @@ class KeyedTable:
 
     def compact(self, max_pending: int = 0) -> None:
         """Store only the current rows if more than `max_pending` merges have piled up on the first one."""
-        if len(self.stored.version().folders) > 1 + max_pending:
-            self.stored.replace(self.read())
+        version = self.stored.version()
+        if len(version.folders) <= 1 + max_pending:
+            return
+        settled = self.stored.read(version._replace(folders=version.folders[:1]))
+        pending = self.stored.read(version._replace(folders=version.folders[1:]))
+        # While the merged keys are few, the rows of all other keys are copied without a shuffle.
+        merged = stage(pending.select(F.col(self.key).alias("_merged")).distinct())
+        same_key = F.col(self.key).eqNullSafe(F.col("_merged"))
+        contested = settled.join(merged, same_key, "semi").union(pending)
+        self.stored.replace(settled.join(merged, same_key, "anti").union(self._winners(contested)))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return keep_last(rows, [self.key], self.precedence)

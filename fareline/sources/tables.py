@@ -75,6 +75,11 @@ class StoredTable:
         rows = reader.option("basePath", self._data).parquet(*paths) if paths else reader.parquet()
         return rows.select(*(name for name, _ in version.columns))
 
+    def read_days(self, days: Iterable[date | None]) -> DataFrame:
+        """The current rows of some days. Unlike a filter, this does not even list the other days' files."""
+        version, endings = self.version(), self._folder_endings(days)
+        return self.read(version._replace(folders=[folder for folder in version.folders if folder.endswith(endings)]))
+
     def replace(self, rows: DataFrame, batch_id: BatchId | None = None) -> "StoredTable":
         """Make `rows` the whole content of the table."""
         version = self.version()
@@ -109,10 +114,7 @@ class StoredTable:
 
     def replace_days(self, rows: DataFrame, days: Iterable[date | None]) -> "StoredTable":
         """Make `rows` the content of `days`. A listed day without rows ends up empty; others are kept."""
-        if not self.day_column:
-            raise ValueError(f"the table at {self.path} is not stored by day")
-        version = self._version_accepting(rows)
-        endings = tuple(f"/{self.day_column}={day or NULL_DAY}" for day in days)
+        version, endings = self._version_accepting(rows), self._folder_endings(days)
         written = self._write(rows)
         if strays := [folder for folder in written if not folder.endswith(endings)]:
             raise ValueError(f"rows lie outside the days being replaced: {strays}")
@@ -151,6 +153,11 @@ class StoredTable:
             raise SchemaMismatchError(f"the table at {self.path} has {version.columns}, not {offered}")
         return version
 
+    def _folder_endings(self, days: Iterable[date | None]) -> tuple[str, ...]:
+        if not self.day_column:
+            raise ValueError(f"the table at {self.path} is not stored by day")
+        return tuple(f"/{self.day_column}={day or NULL_DAY}" for day in days)
+
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write_id=w{uuid.uuid4().hex}"
         if self.day_column:

@@ -8,13 +8,11 @@ from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fareline.concurrency import run_all
-from fareline.functions.times import on_days
 from fareline.incremental.rebuilds import refresh_mart
 from fareline.ingest.conform import conform
-from fareline.ingest.feeds import identified_records
+from fareline.ingest.feeds import as_raw_orders, identified_records
 from fareline.operators.days import distinct_days
 from fareline.operators.joins import band_join
 from fareline.operators.unions import union_all
@@ -52,8 +50,7 @@ class OrderMappingJoin(TableStream):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         new_orders, new_mapping = _log_both(batch, batch_no, self.orders, self.mapping)
         days = distinct_days(new_orders, "export_date") | _around(distinct_days(new_mapping, "export_date"))
-        orders = self.orders.read().where(on_days(F.col("export_date"), days))
-        mapping = self.mapping.read().where(on_days(F.col("export_date"), _around(days)))
+        orders, mapping = self.orders.read_days(days), self.mapping.read_days(_around(days))
 
         pairs = band_join(orders, mapping.drop("export_date"), "order_id", "exported_at", ONE_DAY)
         unmatched = orders.join(pairs.select("order_record_id").distinct(), "order_record_id", "anti")
@@ -87,7 +84,7 @@ class LiveDailyMart(TableStream):
 
     def transform(self, order_feed: DataFrame, mapping_feed: DataFrame) -> DataFrame:
         customers = conform(mapping_feed, MAPPING).select(*CUSTOMER_COLUMNS)
-        return _interleave(mart_orders(conform(order_feed, ORDERS)), customers)
+        return _interleave(mart_orders(as_raw_orders(order_feed)), customers)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         new_orders, new_mapping = _log_both(batch, batch_no, self.orders, self.mapping)

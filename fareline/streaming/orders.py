@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.statuses import is_cancelled, is_completed, is_open
-from fareline.functions.times import on_days, parse_time, seconds_between
+from fareline.functions.times import parse_time, seconds_between
 from fareline.ingest.conform import conform
 from fareline.ingest.feeds import EXPORT_ORDER, clean_feed, identified_records
 from fareline.operators.days import distinct_days
@@ -116,7 +116,7 @@ class HourlyGmv(TableStream):
         changed = stage(batch.withColumn("batch_no", F.lit(batch_no)))
         days = distinct_days(changed.select(F.inline("days")), "order_date")
         self.log.append(changed.drop("days"), batch_no)
-        earlier = self.log.read().where(on_days(F.col("order_date"), days) & (F.col("batch_no") < batch_no))
+        earlier = self.log.read_days(days).where(F.col("batch_no") < batch_no)
         replaced = keep_last(earlier.join(changed, "order_id", "semi"), ["order_id"], ["batch_no"])
 
         parts = [self._contribution(replaced, F.negative), self._contribution(changed, F.positive)]

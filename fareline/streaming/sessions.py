@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fareline.functions.statuses import is_completed
 from fareline.functions.times import on_days, parse_time, seconds_between
 from fareline.ingest.conform import conform
+from fareline.operators.barriers import computed_once
 from fareline.operators.days import distinct_days
-from fareline.operators.measures import Distinct, measure
 from fareline.operators.sessions import with_sessions
 from fareline.sources.layouts import ORDERS
 from fareline.sources.warehouse import Warehouse
@@ -38,9 +38,9 @@ class DriverSessions(TableStream):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         ordered_at = parse_time(F.col("order_time")).alias("ordered_at")
+        assignments = conform(feed, ORDERS).select("sap_id", "order_id", ordered_at, is_completed().alias("completed"))
         return (
-            conform(feed, ORDERS)
-            .select("sap_id", "order_id", ordered_at, is_completed().alias("completed"))
+            computed_once(assignments, "sap_id", "ordered_at")
             .where("sap_id != '' AND ordered_at IS NOT NULL")
             .withColumn("order_date", F.to_date("ordered_at"))
         )
@@ -78,10 +78,15 @@ class DriverSessions(TableStream):
         )
 
     def _sessions_of(self, assignments: DataFrame) -> DataFrame:
-        placed = with_sessions(assignments, ["sap_id"], "ordered_at", self.gap_seconds)
-        return measure(
-            placed.withColumnsRenamed({"session_start": "first_order_at", "session_end": "last_order_at"}),
-            ["sap_id", "first_order_at", "last_order_at"],
-            n_orders=Distinct("order_id"),
-            completed_trips=Distinct("order_id", F.col("completed")),
-        ).withColumn("start_date", F.to_date("first_order_at"))
+        return (
+            with_sessions(assignments, ["sap_id"], "ordered_at", self.gap_seconds)
+            .groupBy("sap_id", F.col("session_start").alias("first_order_at"), "order_id")
+            .agg(F.max("ordered_at").alias("ordered_at"), F.bool_or("completed").alias("completed"))
+            .groupBy("sap_id", "first_order_at")
+            .agg(
+                F.max("ordered_at").alias("last_order_at"),
+                F.count("*").alias("n_orders"),
+                F.count_if("completed").alias("completed_trips"),
+            )
+            .withColumn("start_date", F.to_date("first_order_at"))
+        )

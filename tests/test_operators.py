@@ -21,8 +21,10 @@ from fareline.operators.regression import within_slope
 from fareline.operators.sequences import Sequences
 from fareline.operators.sessions import with_sessions
 from fareline.operators.unions import add_up
+from fareline.session import temporary_settings
 from tests.comparing import assert_rows, assert_same_rows, tuples
 from tests.rows import at
+from tests.sessions import LARGE_DATA_SETTINGS
 
 
 @pytest.fixture(scope="module")
@@ -104,7 +106,8 @@ def test_percentiles_are_the_least_values_that_cover_their_share(rows):
     assert_rows(exact_percentiles(rows, ["key"], "value", {"low": 10, "median": 50, "top": 100}), expected)
 
 
-def test_only_a_gap_beyond_the_limit_ends_a_session(spark):
+@pytest.mark.parametrize("settings", [{}, LARGE_DATA_SETTINGS])
+def test_only_a_gap_beyond_the_limit_ends_a_session(spark, settings):
     random, expected = Random(2), []
     for key in "ab":
         sessions = [[-500]]
@@ -113,10 +116,11 @@ def test_only_a_gap_beyond_the_limit_ends_a_session(spark):
             if gap > 60:
                 sessions.append([])
             sessions[-1].append(second)
-        expected += [(key, second, session[0], session[-1]) for session in sessions for second in session]
+        expected += [(key, second, session[0]) for session in sessions for second in session]
     times = [(key, at("1970-01-01") + timedelta(seconds=second)) for key, second, *_ in expected]
-    placed = with_sessions(spark.createDataFrame(times, "key string, time timestamp"), ["key"], "time", 60)
-    assert_rows(placed.select("key", *map(F.unix_seconds, ("time", "session_start", "session_end"))), expected)
+    with temporary_settings(spark, settings):
+        placed = with_sessions(spark.createDataFrame(times, "key string, time timestamp"), ["key"], "time", 60)
+        assert_rows(placed.select("key", F.unix_seconds("time"), F.unix_seconds("session_start")), expected)
 
 
 @pytest.mark.parametrize("single_task_edges", [0, 30, 1000])
