@@ -37,7 +37,7 @@ def merge_staged_mapping(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def daily_mart_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the stored daily mart by recomputing only the days that new and late exports touch."""
-    mart = Warehouse(spark, output_dir).table("daily_mart_by_day", day_column="order_date")
+    mart = Warehouse(spark, output_dir).table("daily_mart_by_day", day_column="order_date", small_days=True)
     rows, mapping = mart_orders(raw_orders(spark, data_dir)), raw_mapping(spark, data_dir)
     if not mart.exists():
         mart.replace(summarise_days(rows, mapping))

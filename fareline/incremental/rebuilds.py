@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.times import on_days, parse_time
+from fareline.operators.barriers import computed_once
 from fareline.operators.days import distinct_days
-from fareline.operators.joins import semi_join
 from fareline.plans.daily_mart import CUSTOMER_COLUMNS, summarise_days
 from fareline.plans.fact import order_fact
 from fareline.sources.tables import StoredTable
@@ -22,12 +22,12 @@ def refresh_mart(
     `rows` (from `mart_orders`) and `mapping` hold everything so far, the new rows included. Days are
     recomputed whole, so distinct counts stay exact and a repeated refresh changes nothing.
     """
-    remapped = semi_join(rows, new_mapping, "order_id")
+    remapped = rows.join(computed_once(new_mapping, "order_id"), "order_id", "semi")
     days = distinct_days(remapped.unionByName(new_rows), "order_date")
     if days or not mart.exists():
         touched = stage(rows.where(on_days(F.col("order_date"), days)))
         # The mapping has no date to prune by. It is scanned once, and only these days' part goes further.
-        customers = stage(semi_join(mapping.select(*CUSTOMER_COLUMNS), touched, "order_id"))
+        customers = stage(mapping.select(*CUSTOMER_COLUMNS).join(touched, "order_id", "semi"))
         mart.replace_days(summarise_days(touched, customers), days)
     return days
 

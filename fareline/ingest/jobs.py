@@ -32,16 +32,16 @@ def dedupe_mapping_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_order_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the order feed into sound and quarantined records, and list the rules that were broken."""
-    warehouse = Warehouse(spark, output_dir)
-    quarantine = warehouse.table("quarantined_orders")
     feed = read_source(spark, data_dir, "order_feed")
-    validation.validate_orders(feed, warehouse.table("sound_orders"), quarantine)
+    with Warehouse(spark, output_dir).release("validated_orders") as release:
+        quarantine = release.table("quarantined")
+        validation.validate_orders(feed, release.table("sound"), quarantine)
     return validation.broken_rules(quarantine.read())
 
 
 def append_order_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each day's order exports to a stored copy of the raw orders, and no day twice."""
-    table = Warehouse(spark, output_dir).table("appended_orders")
+    table = Warehouse(spark, output_dir).table("appended_orders").create(ORDERS.schema)
     table.append(raw_orders(spark, data_dir), batch_id=ORDERS.table)
     feeds.append_by_export_date(table, read_source(spark, data_dir, "order_feed"), ORDERS)
     return table.read()

@@ -18,11 +18,11 @@ def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_
 
     In each pass every node joins the neighbour with the lowest hash. That shrinks any graph by a
     constant factor on average, so long chains take a logarithmic number of passes. A hub is only ever
-    aggregated over or on the splittable side of a join.
+    aggregated over or on the splittable side of a join. Only a remainder of checked size goes to one task.
     """
     edges = stage(edges.select("a", "b"))
     merges = []
-    while edges.count() > single_task_edges:
+    while not merges or edges.count() > single_task_edges:
         merge = stage(_lowest_neighbours(edges, seed=len(merges)))
         edges = stage(_contract(edges, merge))
         merges.append(merge)

@@ -76,23 +76,28 @@ def semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return lookup_join(rows, wanted.select(key).distinct(), key, "semi")
 
 
-def band_join(left: DataFrame, right: DataFrame, key: str, time: str, within: timedelta) -> DataFrame:
-    """The pairs of rows with the same `key` whose `time` is at most `within` apart; the left time is kept.
+def band_join(
+    left: DataFrame, right: DataFrame, key: str, time: str, within: timedelta, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of rows with the same `key` whose `time` is at most `within` apart.
 
     Time is cut into slots twice that long, and a right row can reach only two of them. Joining on the
-    slot as well spreads a busy key over time and never compares rows that lie far apart.
+    slot as well spreads a busy key over time and never compares rows that lie far apart. The left time is kept.
     """
     reach = within // timedelta(microseconds=1)
-    micros = F.unix_micros(time)
+    micros, right_micros = F.unix_micros(time), F.col("_micros")
 
     def slot(instant: Column) -> Column:
         return instant - F.pmod(instant, F.lit(2 * reach))
 
-    reaching = right.withColumns(
-        {"_micros": micros, "_slot": F.explode(F.array(slot(micros - reach), slot(micros + reach)))}
+    reaching = (
+        right.withColumnRenamed(key, "_key")
+        .withColumn("_micros", micros)
+        .withColumn("_slot", F.explode(F.array(slot(right_micros - reach), slot(right_micros + reach))))
+        .drop(time)
     )
-    pairs = left.withColumn("_slot", slot(micros)).join(reaching.drop(time), [key, "_slot"])
-    return pairs.where(F.abs(micros - F.col("_micros")) <= reach).drop("_slot", "_micros")
+    meet = (F.col(key) == F.col("_key")) & (slot(micros) == F.col("_slot")) & (F.abs(micros - right_micros) <= reach)
+    return left.join(reaching, meet, how).drop("_key", "_micros", "_slot")
 
 
 def as_of_join(

@@ -12,8 +12,6 @@ REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 TUNING_SETTINGS = {
     # Split an oversized join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing instead of sorting once every partition of one side has proved to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM never compiles a longer method, and cleaning sixteen columns in one would exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

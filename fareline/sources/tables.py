@@ -6,6 +6,7 @@ is overwritten or removed. A table takes one writer at a time and any number of
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -18,6 +19,9 @@ from fareline.sources import files
 
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# A day that has been appended to more often than this is rewritten in one piece.
+MAX_FOLDERS_PER_DAY = 48
+
 # The name of a batch, or the number of a stream's micro-batch.
 BatchId = str | int
 
@@ -45,13 +49,15 @@ class StoredTable:
     """A table at `path`. With `day_column`, each date has its own folders and can be replaced alone.
 
     Every write may carry a `batch_id`. A batch that the table has already taken is skipped, which makes
-    it harmless to repeat a job or a micro-batch after a stop.
+    it harmless to repeat a job or a micro-batch after a stop. `small_days` promises that any one day fits
+    into a task, as in an aggregate.
     """
 
-    def __init__(self, spark: SparkSession, path: str, day_column: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, day_column: str | None = None, small_days: bool = False):
         self.spark = spark
         self.path = path
         self.day_column = day_column
+        self.small_days = small_days
         self._data = files.join(path, "data")
         self._versions = files.join(path, "_versions")
 
@@ -121,6 +127,12 @@ class StoredTable:
         self._commit(version, rows, [folder for folder in version.folders if not folder.endswith(endings)] + written)
         return self
 
+    def compact_days(self, max_folders: int = MAX_FOLDERS_PER_DAY) -> "StoredTable":
+        """Rewrite the days that appends have scattered over more than `max_folders` folders."""
+        counts = Counter(folder.rsplit("=", 1)[1] for folder in self.version().folders if self.day_column)
+        days = [None if day == NULL_DAY else date.fromisoformat(day) for day in counts if counts[day] > max_folders]
+        return self.replace_days(self.read_days(days), days) if days else self
+
     def create(self, schema: StructType | str) -> "StoredTable":
         """Start the table empty, unless it exists."""
         version = self.version()
@@ -160,14 +172,17 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write_id=w{uuid.uuid4().hex}"
-        if self.day_column:
-            # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-            writer = rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
-        else:
-            writer = rows.write
+        writer = self._by_day(rows).write.partitionBy(self.day_column) if self.day_column else rows.write
         writer.parquet(files.join(self._data, write))
         return self._folders_of(write)
 
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        if self.small_days:
+            # Opening the files is the whole cost here, and by their size Spark would give them all to one task.
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.day_column)
+        # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
+        return rows.hint("rebalance", self.day_column)
+
     def _folders_of(self, write: str) -> list[str]:
         if not self.day_column:
             return [write]

@@ -23,9 +23,9 @@ class Warehouse:
         """A path inside the warehouse."""
         return files.join(self.folder, *names)
 
-    def table(self, name: str, day_column: str | None = None) -> StoredTable:
+    def table(self, name: str, day_column: str | None = None, small_days: bool = False) -> StoredTable:
         """The table of this name, whether or not it has been written yet."""
-        return StoredTable(self.spark, self.path(name), day_column)
+        return StoredTable(self.spark, self.path(name), day_column, small_days)
 
     @contextmanager
     def release(self, name: str) -> Iterator["Warehouse"]:

@@ -64,9 +64,9 @@ class TableStream(ABC):
         with temporary_settings(spark, {**STATE_STORE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
             return writer.outputMode("update").start()
 
-    def table(self, name: str, day_column: str | None = None) -> StoredTable:
+    def table(self, name: str, day_column: str | None = None, small_days: bool = False) -> StoredTable:
         """One of the stream's own tables."""
-        return self.warehouse.table(f"{self.name}/{name}", day_column)
+        return self.warehouse.table(f"{self.name}/{name}", day_column, small_days)
 
     def _take(self, batch: DataFrame, batch_no: int) -> None:
         with short_lived_stages(self.warehouse.spark):

@@ -14,6 +14,7 @@ from fareline.incremental.rebuilds import refresh_mart
 from fareline.ingest.conform import conform
 from fareline.ingest.feeds import as_raw_orders, identified_records
 from fareline.operators.days import distinct_days
+from fareline.operators.hot_keys import hot_keys
 from fareline.operators.joins import band_join
 from fareline.operators.unions import union_all
 from fareline.plans.daily_mart import CUSTOMER_COLUMNS, mart_orders
@@ -51,10 +52,7 @@ class OrderMappingJoin(TableStream):
         new_orders, new_mapping = _log_both(batch, batch_no, self.orders, self.mapping)
         days = distinct_days(new_orders, "export_date") | _around(distinct_days(new_mapping, "export_date"))
         orders, mapping = self.orders.read_days(days), self.mapping.read_days(_around(days))
-
-        pairs = band_join(orders, mapping.drop("export_date"), "order_id", "exported_at", ONE_DAY)
-        unmatched = orders.join(pairs.select("order_record_id").distinct(), "order_record_id", "anti")
-        rows = union_all([pairs, unmatched]).select(
+        rows = _with_nearby_mapping(orders, mapping.drop("export_date")).select(
             "order_record_id",
             "mapping_record_id",
             "order_id",
@@ -80,7 +78,7 @@ class LiveDailyMart(TableStream):
         super().__init__(warehouse)
         self.orders = self.table("orders", day_column="order_date")
         self.mapping = self.table("mapping")
-        self.mart = self.table("mart", day_column="order_date")
+        self.mart = self.table("mart", day_column="order_date", small_days=True)
 
     def transform(self, order_feed: DataFrame, mapping_feed: DataFrame) -> DataFrame:
         customers = conform(mapping_feed, MAPPING).select(*CUSTOMER_COLUMNS)
@@ -94,6 +92,14 @@ class LiveDailyMart(TableStream):
         return self.mart.read()
 
 
+def _with_nearby_mapping(orders: DataFrame, mapping: DataFrame) -> DataFrame:
+    if not hot_keys(mapping, "order_id"):
+        return band_join(orders, mapping, "order_id", "exported_at", ONE_DAY, "left")
+    # Spark can split the right side of an inner join, but not that of a left one.
+    pairs = band_join(orders, mapping, "order_id", "exported_at", ONE_DAY)
+    return union_all([pairs, orders.join(pairs.select("order_record_id").distinct(), "order_record_id", "anti")])
+
+
 def _interleave(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     """Both streams as one, so that one checkpoint records how far each has been read."""
     return union_all([orders.selectExpr("struct(*) AS order_row"), mapping.selectExpr("struct(*) AS mapping_row")])
@@ -107,8 +113,8 @@ def _log_both(
     run_all(
         batch.sparkSession,
         {
-            "orders": lambda: orders.append(new_orders, batch_no),
-            "mapping": lambda: mapping.append(new_mapping, batch_no),
+            "orders": lambda: orders.append(new_orders, batch_no).compact_days(),
+            "mapping": lambda: mapping.append(new_mapping, batch_no).compact_days(),
         },
     )
     return new_orders, new_mapping

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareline.concurrency import run_all
 from fareline.functions.statuses import is_cancelled, is_completed, is_open
 from fareline.functions.times import parse_time, seconds_between
 from fareline.ingest.conform import conform
@@ -113,9 +114,21 @@ class HourlyGmv(TableStream):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        changed = stage(batch.withColumn("batch_no", F.lit(batch_no)))
+        # A stateful stream has a session of its own without adaptive execution, which the next steps rely on.
+        changed = stage(batch.withColumn("batch_no", F.lit(batch_no)), read_with=self.warehouse.spark)
+        contributions = changed.drop("days")
+        self.log.create(contributions.schema)
+        steps = {
+            "log": lambda: self.log.append(contributions, batch_no).compact_days(),
+            "hours": lambda: self._update_hours(changed, batch_no),
+        }
+        run_all(self.warehouse.spark, steps)
+
+    def read(self) -> DataFrame:
+        return self.hours.read()
+
+    def _update_hours(self, changed: DataFrame, batch_no: int) -> None:
         days = distinct_days(changed.select(F.inline("days")), "order_date")
-        self.log.append(changed.drop("days"), batch_no)
         earlier = self.log.read_days(days).where(F.col("batch_no") < batch_no)
         replaced = keep_last(earlier.join(changed, "order_id", "semi"), ["order_id"], ["batch_no"])
 
@@ -124,9 +137,6 @@ class HourlyGmv(TableStream):
             parts.append(self.hours.read())
         self.hours.replace(add_up(self.keys, *parts).where("requests > 0"), batch_no)
 
-    def read(self) -> DataFrame:
-        return self.hours.read()
-
     def _contribution(self, orders: DataFrame, signed: Callable[[Column], Column]) -> DataFrame:
         return orders.select(
             *self.keys,

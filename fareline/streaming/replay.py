@@ -1,10 +1,12 @@
 """Feeds as streams: watching an inbox of Parquet files, and replaying stored feeds through one."""
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.concurrency import run_all
 from fareline.operators.unions import union_all
 from fareline.sources import files
 from fareline.sources.declared import SCHEMAS, read_source
@@ -34,7 +36,7 @@ def replay(stream: TableStream, data_dir: str, *feeds: str, waves: int = 3) -> D
     bounds = [F.timestamp_micros(F.lit(first + (last + 1 - first) * wave // waves)) for wave in range(waves + 1)]
     for start, end in pairwise(bounds):
         due = (F.col("exported_at") >= start) & (F.col("exported_at") < end)
-        for feed, records in stored.items():
-            records.where(due).write.mode("append").parquet(inboxes[feed])
+        writers = {feed: records.where(due).write.mode("append") for feed, records in stored.items()}
+        run_all(spark, {feed: partial(writer.parquet, inboxes[feed]) for feed, writer in writers.items()})
         stream.start(*(watch_feed(spark, inboxes[feed], feed) for feed in feeds)).awaitTermination()
     return stream.read()

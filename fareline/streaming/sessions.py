@@ -46,7 +46,8 @@ class DriverSessions(TableStream):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.assignments.append(batch, batch_no)
+        batch = stage(batch)
+        self.assignments.append(batch, batch_no).compact_days()
         stored = self.sessions.create(SESSION_SCHEMA).read()
         spans = stage(self._spans_to_recompute(stored, batch))
         first_day, last_day = spans.agg(F.to_date(F.min("since")), F.to_date(F.max("through"))).first()

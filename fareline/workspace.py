@@ -31,13 +31,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """Write `rows` to a scratch table that lasts until the application ends, and read them back.
 
     Unlike a checkpoint it is compressed, has a known size and can be read by column, which suits
-    row-level data.
+    row-level data. `read_with` hands the rows over to another session.
     """
-    spark = rows.sparkSession
+    spark = read_with or rows.sparkSession
     path = files.join(files.make_scratch_folder(spark, _stage_parent.get() or shared_folder(spark)), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(files.literal(path))

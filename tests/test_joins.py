@@ -104,13 +104,14 @@ def test_a_band_join_finds_each_pair_within_reach_once(spark):
         offsets = (timedelta(hours=random.randint(-12, 12), microseconds=random.randint(0, 1)) for _ in range(80))
         return [(random.choice("aab"), at("1970-01-01") + offset, number) for number, offset in enumerate(offsets)]
 
-    left, right = events(), events()
+    left, right = [*events(), ("a", at("1970-01-01 15:00:01"), -1)], events()
     frames = [
         spark.createDataFrame(rows, f"key string, time timestamp, {name} int")
         for rows, name in ((left, "x"), (right, "y"))
     ]
     expected = [(a[2], b[2]) for a in left for b in right if a[0] == b[0] and abs(a[1] - b[1]) <= reach]
     assert_rows(band_join(*frames, "key", "time", reach).select("x", "y"), expected)
+    assert_rows(band_join(*frames, "key", "time", reach, "left").select("x", "y"), [*expected, (-1, None)])
 
 
 @pytest.mark.parametrize("short_history", [0, 1000])

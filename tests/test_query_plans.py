@@ -70,6 +70,12 @@ def test_top_routes_filters_in_the_scan_and_limits_before_ranking(spark, small_d
     assert operators(plan).count("WindowGroupLimit") == 2
 
 
+def test_a_filter_on_parsed_times_does_not_parse_them_again(spark, small_dir, plan_of):
+    plan = plan_of(all_jobs()["driver_utilisation"](spark, small_dir))
+    assert plan.count("RLIKE(order_time") == plan.count("RLIKE(completed_time") == 1
+    assert re.search(r"PushedFilters: .*EqualTo\(status,COMPLETED\)", plan)
+
+
 def test_a_filter_on_the_day_prunes_a_tables_folders(spark, warehouse, plan_of):
     table = warehouse.table("days", "day").replace(spark.sql("SELECT DATE '2026-03-02' AS day, 1 AS id"))
     assert re.search(r"PartitionFilters: .*= 2026-03-02", plan_of(table.read().where("day = '2026-03-02'")))

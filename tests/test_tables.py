@@ -97,6 +97,16 @@ def test_days_are_replaced_alone(spark, warehouse):
         table.replace_days(on(spark, (MONDAY, 10)), [TUESDAY])
 
 
+def test_compaction_gathers_scattered_days_only_and_forgets_no_batch(spark, warehouse):
+    table = warehouse.table("days", "day").append(on(spark, (MONDAY, 0)), 0)
+    for batch_no in (1, 2):
+        table.append(on(spark, (TUESDAY, batch_no), (None, batch_no)), batch_no)
+    before, mondays = table.read(), table.read_days([MONDAY]).inputFiles()
+    table.compact_days(max_folders=1).append(on(spark, (TUESDAY, 2)), 2)
+    assert_same_rows(table.read(), before)
+    assert (len(table.version().folders), table.read_days([MONDAY]).inputFiles()) == (3, mondays)
+
+
 def test_of_two_writers_only_the_first_commits(spark, tmp_path):
     for number in (9, 10):
         files.publish(spark, str(tmp_path), number, "first")

@@ -48,10 +48,11 @@ def test_running_again_on_the_same_tables_changes_nothing(spark, warehouse, awkw
 def test_every_record_is_either_sound_and_cleaned_or_quarantined_as_exported(spark, warehouse, awkward_dir):
     failing = list({row[0] for row in tuples(ingest.validate_order_feed(spark, awkward_dir, warehouse.folder))})
     feed, cleaned = read_source(spark, awkward_dir, "order_feed"), ingest.clean_order_fields(spark, awkward_dir)
-    quarantined = warehouse.table("quarantined_orders").read()
+    release = warehouse.latest_release("validated_orders")
+    quarantined = release.table("quarantined").read()
     assert_same_rows(quarantined.select(feed.columns), feed.where(feed.record_id.isin(failing)))
     sound = cleaned.where(~cleaned.record_id.isin(failing)).select(ORDERS.columns)
-    assert_same_rows(warehouse.table("sound_orders").read(), sound)
+    assert_same_rows(release.table("sound").read(), sound)
 
 
 def test_json_lines_carry_every_value_and_refuse_what_does_not_fit(spark, tmp_path):
