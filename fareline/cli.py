@@ -2,13 +2,14 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from fareline.catalog import JOB_PACKAGES, Job, all_jobs, jobs_of
-from fareline.ingest.folders import load_exports, load_report
+from fareline.ingest.folders import MalformedExportError, load_exports, load_report
 from fareline.operators.checks import run_tests
 from fareline.plans.project import MODEL_TESTS, build_models, describe_models, publish_models, refresh_from_exports
 from fareline.session import build_session
@@ -25,7 +26,11 @@ SHOWN_ROWS = 25
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(argv)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except* MalformedExportError as errors:
+        print(*errors.exceptions, sep="\n", file=sys.stderr)
+    return 1
 
 
 def list_jobs(_: argparse.Namespace) -> None:

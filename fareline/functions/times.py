@@ -27,5 +27,6 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def on_days(day: Column, days: Collection[date | None]) -> Column:
     """Whether `day` is one of `days`, where None stands for the rows without a date."""
-    dated = day.isin([each for each in days if each is not None])
+    # As numbers, because PySpark cannot pass a date with a mistyped year such as 0226 to the JVM.
+    dated = F.unix_date(day).isin([(each - date(1970, 1, 1)).days for each in days if each is not None])
     return dated | day.isNull() if None in days else dated

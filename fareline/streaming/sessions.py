@@ -50,7 +50,7 @@ class DriverSessions(TableStream):
         self.assignments.append(batch, batch_no).compact_days()
         stored = self.sessions.create(SESSION_SCHEMA).read()
         spans = stage(self._spans_to_recompute(stored, batch))
-        first_day, last_day = spans.agg(F.to_date(F.min("since")), F.to_date(F.max("through"))).first()
+        first_day, last_day = spans.selectExpr("string(date(min(since)))", "string(date(max(through)))").first()
 
         assignments = self.assignments.read().where(F.col("order_date").between(first_day, last_day))
         affected = assignments.join(spans, "sap_id").where("ordered_at BETWEEN since AND through")

@@ -26,8 +26,10 @@ BAD_TIMES = (
     "2026-03-01 10:00:00.5", "01/03/2026 10:00", "2026-03-01  10:00:00", "2026-03-01 10:00:00\n",
     "02026-03-01 10:00:00", "2026-003-01 10:00:00", "2026-03-01 10:00:00Z", "２０２６-03-01 10:00:00",
 )
-DAYS = (date(2025, 12, 31), date(2026, 2, 16), date(2026, 2, 22), date(2026, 2, 23), date(2026, 3, 1),
-        date(2026, 3, 2), date(2026, 3, 8), date(2026, 3, 15), date(2026, 3, 16))
+DAYS = (
+    date(226, 3, 2), date(2025, 12, 31), date(2026, 2, 16), date(2026, 2, 22), date(2026, 2, 23), date(2026, 3, 1),
+    date(2026, 3, 2), date(2026, 3, 8), date(2026, 3, 15), date(2026, 3, 16),
+)
 SECONDS_OF_DAY = (0, 1, 900, 1800, 1801, 2701, 5401, 9002, 17_999, 18_000, 39_600, 79_200, 85_500, 86_399)
 AMOUNTS = (
     "0", "0.000000001", "12.5", "999.999999999", "1049.999999999", "-5000", "24000", "24000", "999950",
@@ -190,7 +192,7 @@ def _feed(random: Random, layout: ExportLayout, rows: Sequence[dict]) -> list[di
 
 
 def _profile_entry(random: Random, number: int) -> dict:
-    updated_at = datetime.fromordinal(random.choice(DAYS[1:]).toordinal()) + timedelta(
+    updated_at = datetime.fromordinal(random.choice(DAYS[2:]).toordinal()) + timedelta(
         seconds=random.choice(SECONDS_OF_DAY), microseconds=random.choice((0, 0, 1))
     )
     return {

@@ -46,6 +46,12 @@ def test_a_job_runs_on_a_refreshed_warehouse_with_its_own_options(spark, warehou
     assert_rows(spark.read.parquet(result).where("forecast > 0").selectExpr("hour(hour_start)"), [(8,), (9,)])
 
 
+def test_a_damaged_file_is_named_and_fails_the_command(folders, tmp_path, capsys):
+    write_exports(tmp_path / "exports", {"raw_orders/damaged.csv": ["Order ID", "A3,surplus"]})
+    assert main(["load", *folders, "--target", "raw_orders_all"]) == 1
+    assert "damaged.csv (surplus fields): A3,surplus" in capsys.readouterr().err
+
+
 def test_archived_exports_can_be_audited(warehouse, folders, capsys):
     assert main(["archive", *folders]) == 0
     assert main(["run", "csv_record_quarantine", "--data", warehouse.folder]) == 0

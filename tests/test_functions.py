@@ -93,8 +93,8 @@ def test_weeks_start_on_monday(spark):
     assert_maps(spark, week_start, cases, "date")
 
 
-def test_the_null_date_can_be_chosen_as_a_day(spark):
-    chosen = {date(2026, 1, 5), None}
+def test_ancient_and_null_dates_can_be_chosen_as_days(spark):
+    chosen = {date(2026, 1, 5), date(226, 1, 5), date(1582, 10, 10), None}
     cases = dict.fromkeys(chosen, True) | {date(2026, 1, 6): False}
     assert_maps(spark, lambda day: on_days(day, chosen), cases, "date")
 
