@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,9 +18,17 @@ from fareline.sources.csv_blocks import numbered_records
 from fareline.sources.declared import raw_sources
 from fareline.sources.layouts import LAYOUTS, layout_for
 from fareline.sources.warehouse import Warehouse
+from fareline.streaming import replay
 from fareline.streaming.folder_loads import FolderLoad, watch_csv_files
+from fareline.streaming.jobs import FEED_STREAMS
 
 SHOWN_ROWS = 25
+STREAMS = {stream.name: stream for stream in FEED_STREAMS}
+FOLDER_HELP = {
+    "exports": "folder that holds raw_orders/ and raw_mapping/ with CSV files",
+    "inbox": "folder that holds order_feed/ and mapping_feed/ with Parquet files",
+    "warehouse": "folder of the stored tables",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -54,6 +62,12 @@ def watch(options: argparse.Namespace) -> None:
     FolderLoad(warehouse, layout).start(landed, interval=options.every).awaitTermination()
 
 
+def follow(options: argparse.Namespace) -> None:
+    """Keep the tables of one stream current with the feed files that land in an inbox."""
+    stream = STREAMS[options.stream](_warehouse(options))
+    replay.follow(stream, options.inbox, options.every).awaitTermination()
+
+
 def archive(options: argparse.Namespace) -> None:
     """Store every record of every export file as the table csv_exports, which the CSV audits read."""
     warehouse = _warehouse(options)
@@ -95,32 +109,38 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Job) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=_summary(command), description=_summary(command))
+    def add(command: Callable, *folders: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(command.__name__, help=_summary(command), description=_summary(command))
         subparser.set_defaults(command=command)
+        for folder in folders:
+            subparser.add_argument(f"--{folder}", required=True, help=FOLDER_HELP[folder])
         return subparser
 
-    add("list", list_jobs)
-    stored = {command: add(command.__name__, command) for command in (load, watch, archive, refresh, build)}
-    for command, subparser in stored.items():
-        subparser.add_argument("--warehouse", required=True, help="folder of the stored tables")
-        if command is not build:
-            subparser.add_argument("--exports", required=True, help="folder that holds raw_orders/ and raw_mapping/")
-    stored[load].add_argument("--target", action="append", choices=LAYOUTS, help="load only this table")
-    stored[load].add_argument("--across-files", action="store_true", help="also drop repeats between files")
-    stored[watch].add_argument("--target", required=True, choices=LAYOUTS)
-    stored[watch].add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    stored[build].add_argument("--data", help="folder of the raw tables; by default the warehouse")
-    stored[build].add_argument(
+    commands.add_parser("list", help=_summary(list_jobs)).set_defaults(command=list_jobs)
+    loading = add(load, "exports", "warehouse")
+    loading.add_argument("--target", action="append", choices=LAYOUTS, help="load only this table")
+    loading.add_argument("--across-files", action="store_true", help="also drop repeats between files")
+
+    building = add(build, "warehouse")
+    building.add_argument("--data", help="folder of the raw tables; by default the warehouse")
+    building.add_argument("--publish", metavar="DATABASE", help="point this database's views at the new tables")
+    building.add_argument(
         "--require",
         action="append",
         default=[],
         choices=sorted({test.model for test in MODEL_TESTS}),
         help="exit with status 1, and publish nothing, if a test of this model fails",
     )
-    stored[build].add_argument("--publish", metavar="DATABASE", help="point this database's views at the new tables")
+    add(refresh, "exports", "warehouse")
+    add(archive, "exports", "warehouse")
+
+    watching, following = add(watch, "exports", "warehouse"), add(follow, "inbox", "warehouse")
+    watching.add_argument("--target", required=True, choices=LAYOUTS)
+    following.add_argument("stream", choices=STREAMS)
+    for streaming in (watching, following):
+        streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
-    jobs = add("run", run).add_subparsers(required=True, metavar="JOB", help="see the list command")
+    jobs = add(run).add_subparsers(required=True, metavar="JOB", help="see the list command")
     for name, job in all_jobs().items():
         _add_job_options(jobs.add_parser(name, description=_summary(job)), job)
     return parser
@@ -140,7 +160,7 @@ def _own_parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _summary(function: Job) -> str:
+def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 

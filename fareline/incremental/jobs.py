@@ -37,7 +37,7 @@ def merge_staged_mapping(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def daily_mart_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the stored daily mart by recomputing only the days that new and late exports touch."""
-    mart = Warehouse(spark, output_dir).table("daily_mart_by_day", day_column="order_date", small_days=True)
+    mart = Warehouse(spark, output_dir).day_table("daily_mart_by_day", "order_date", small_days=True)
     rows, mapping = mart_orders(raw_orders(spark, data_dir)), raw_mapping(spark, data_dir)
     if not mart.exists():
         mart.replace(summarise_days(rows, mapping))
@@ -56,7 +56,7 @@ def fact_date_backfill(
     last: date = date(2026, 3, 15),
 ) -> DataFrame:
     """Rebuild a range of dates of the stored fact after late exports, and describe every date."""
-    fact = Warehouse(spark, output_dir).table("fact_orders_by_day", day_column="order_date")
+    fact = Warehouse(spark, output_dir).day_table("fact_orders_by_day", "order_date")
     orders, mapping = raw_orders(spark, data_dir), raw_mapping(spark, data_dir)
     if not fact.exists():
         fact.replace(rebuilds.dated_fact(orders, mapping))

@@ -18,7 +18,7 @@ class MergedOrders:
     """Raw orders into which corrections are merged. Stored by create date, which merges touch few of."""
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("merged_orders", day_column="order_date")
+        self.table = warehouse.day_table("merged_orders", "order_date")
 
     def start_from(self, orders: DataFrame) -> None:
         """Fill the table with raw orders, unless an earlier run has."""

@@ -10,12 +10,12 @@ from fareline.operators.barriers import computed_once
 from fareline.operators.days import distinct_days
 from fareline.plans.daily_mart import CUSTOMER_COLUMNS, summarise_days
 from fareline.plans.fact import order_fact
-from fareline.sources.tables import StoredTable
+from fareline.sources.day_tables import DayTable
 from fareline.workspace import stage
 
 
 def refresh_mart(
-    mart: StoredTable, rows: DataFrame, mapping: DataFrame, new_rows: DataFrame, new_mapping: DataFrame
+    mart: DayTable, rows: DataFrame, mapping: DataFrame, new_rows: DataFrame, new_mapping: DataFrame
 ) -> set[date | None]:
     """Recompute the days that gained an order row, or whose orders gained a mapping row, and return them.
 
@@ -37,7 +37,7 @@ def dated_fact(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     return order_fact(orders, mapping).withColumn("order_date", F.to_date("created_at"))
 
 
-def backfill_fact(fact: StoredTable, orders: DataFrame, mapping: DataFrame, first: date, last: date) -> None:
+def backfill_fact(fact: DayTable, orders: DataFrame, mapping: DataFrame, first: date, last: date) -> None:
     """Rebuild the dates from `first` through `last` of a fact that is stored by `order_date`."""
     if last < first:
         raise ValueError(f"the range ends on {last}, before it starts on {first}")

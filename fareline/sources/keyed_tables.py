@@ -25,20 +25,16 @@ class KeyedTable:
         self.max_pending = max_pending
 
     def merge(self, rows: DataFrame) -> None:
-        """Merge a batch. Neither the order of the batches nor repeating one changes the outcome."""
-        self.add_winners(self._winners(rows))
+        """Merge a batch with one row per key. Neither the order of the batches nor repeating one matters."""
+        self.stored.append(rows)
+        self.compact(self.max_pending)
 
     def merge_batches(self, rows: DataFrame, batch_column: str) -> list[str]:
-        """Merge each batch named in `batch_column` that was not merged before, and return the names of those."""
+        """Merge any rows, by batch as named in `batch_column`. Returns the batches that were not merged before."""
         merged = self.stored.append_batches(rows, batch_column, self._winners)
         self.compact(self.max_pending)
         return merged
 
-    def add_winners(self, rows: DataFrame) -> None:
-        """Merge a batch that is known to have one row per key, which saves its shuffle."""
-        self.stored.append(rows)
-        self.compact(self.max_pending)
-
     def read(self) -> DataFrame:
         """The current row of every key."""
         version = self.stored.version()

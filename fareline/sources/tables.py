@@ -6,22 +6,15 @@ is overwritten or removed. A table takes one writer at a time and any number of
 """
 
 import uuid
-from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareline.sources import files
 
-NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-
-# A day that has been appended to more often than this is rewritten in one piece.
-MAX_FOLDERS_PER_DAY = 48
-
 # The name of a batch, or the number of a stream's micro-batch.
 BatchId = str | int
 
@@ -46,18 +39,15 @@ class Version(NamedTuple):
 
 
 class StoredTable:
-    """A table at `path`. With `day_column`, each date has its own folders and can be replaced alone.
+    """A table at `path`.
 
     Every write may carry a `batch_id`. A batch that the table has already taken is skipped, which makes
-    it harmless to repeat a job or a micro-batch after a stop. `small_days` promises that any one day fits
-    into a task, as in an aggregate.
+    it harmless to repeat a job or a micro-batch after a stop.
     """
 
-    def __init__(self, spark: SparkSession, path: str, day_column: str | None = None, small_days: bool = False):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.day_column = day_column
-        self.small_days = small_days
         self._data = files.join(path, "data")
         self._versions = files.join(path, "_versions")
 
@@ -81,19 +71,14 @@ class StoredTable:
         rows = reader.option("basePath", self._data).parquet(*paths) if paths else reader.parquet()
         return rows.select(*(name for name, _ in version.columns))
 
-    def read_days(self, days: Iterable[date | None]) -> DataFrame:
-        """The current rows of some days. Unlike a filter, this does not even list the other days' files."""
-        version, endings = self.version(), self._folder_endings(days)
-        return self.read(version._replace(folders=[folder for folder in version.folders if folder.endswith(endings)]))
-
-    def replace(self, rows: DataFrame, batch_id: BatchId | None = None) -> "StoredTable":
+    def replace(self, rows: DataFrame, batch_id: BatchId | None = None) -> Self:
         """Make `rows` the whole content of the table."""
         version = self.version()
         if not version.has_batch(batch_id):
             self._commit(version, rows, self._write(rows), [batch_id])
         return self
 
-    def append(self, rows: DataFrame, batch_id: BatchId | None = None) -> "StoredTable":
+    def append(self, rows: DataFrame, batch_id: BatchId | None = None) -> Self:
         """Add `rows` without touching the stored ones."""
         version = self._version_accepting(rows)
         if not version.has_batch(batch_id):
@@ -118,22 +103,7 @@ class StoredTable:
             self._commit(version, added, version.folders + self._write(added), new)
         return new
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date | None]) -> "StoredTable":
-        """Make `rows` the content of `days`. A listed day without rows ends up empty; others are kept."""
-        version, endings = self._version_accepting(rows), self._folder_endings(days)
-        written = self._write(rows)
-        if strays := [folder for folder in written if not folder.endswith(endings)]:
-            raise ValueError(f"rows lie outside the days being replaced: {strays}")
-        self._commit(version, rows, [folder for folder in version.folders if not folder.endswith(endings)] + written)
-        return self
-
-    def compact_days(self, max_folders: int = MAX_FOLDERS_PER_DAY) -> "StoredTable":
-        """Rewrite the days that appends have scattered over more than `max_folders` folders."""
-        counts = Counter(folder.rsplit("=", 1)[1] for folder in self.version().folders if self.day_column)
-        days = [None if day == NULL_DAY else date.fromisoformat(day) for day in counts if counts[day] > max_folders]
-        return self.replace_days(self.read_days(days), days) if days else self
-
-    def create(self, schema: StructType | str) -> "StoredTable":
+    def create(self, schema: StructType | str) -> Self:
         """Start the table empty, unless it exists."""
         version = self.version()
         if not version.number:
@@ -146,7 +116,7 @@ class StoredTable:
         That is how other applications and BI tools find the table. They switch over in one step.
         """
         folders = self.version().folders
-        if self.day_column or len(folders) != 1:
+        if len(folders) != 1 or "/" in folders[0]:
             raise ValueError(f"the table at {self.path} was not written in one piece")
         location = files.literal(files.qualified(self.spark, files.join(self._data, folders[0]))).replace("`", "``")
         name = ".".join(f"`{part}`" for part in view.replace("`", "``").split("."))
@@ -165,29 +135,16 @@ class StoredTable:
             raise SchemaMismatchError(f"the table at {self.path} has {version.columns}, not {offered}")
         return version
 
-    def _folder_endings(self, days: Iterable[date | None]) -> tuple[str, ...]:
-        if not self.day_column:
-            raise ValueError(f"the table at {self.path} is not stored by day")
-        return tuple(f"/{self.day_column}={day or NULL_DAY}" for day in days)
-
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write_id=w{uuid.uuid4().hex}"
-        writer = self._by_day(rows).write.partitionBy(self.day_column) if self.day_column else rows.write
-        writer.parquet(files.join(self._data, write))
+        self._writer(rows).parquet(files.join(self._data, write))
         return self._folders_of(write)
 
-    def _by_day(self, rows: DataFrame) -> DataFrame:
-        if self.small_days:
-            # Opening the files is the whole cost here, and by their size Spark would give them all to one task.
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.day_column)
-        # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-        return rows.hint("rebalance", self.day_column)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
     def _folders_of(self, write: str) -> list[str]:
-        if not self.day_column:
-            return [write]
-        names = files.list_names(self.spark, files.join(self._data, write))
-        return [f"{write}/{name}" for name in names if name.startswith(f"{self.day_column}=")]
+        return [write]
 
     def _commit(self, base: Version, rows: DataFrame, folders: list[str], taken: Sequence[BatchId | None] = ()) -> None:
         names = [batch for batch in (*base.batches, *taken) if isinstance(batch, str)]

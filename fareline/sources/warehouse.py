@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from fareline.session import configure
 from fareline.sources import files
+from fareline.sources.day_tables import DayTable
 from fareline.sources.tables import StoredTable
 from fareline.workspace import shared_folder
 
@@ -23,9 +24,13 @@ class Warehouse:
         """A path inside the warehouse."""
         return files.join(self.folder, *names)
 
-    def table(self, name: str, day_column: str | None = None, small_days: bool = False) -> StoredTable:
+    def table(self, name: str) -> StoredTable:
         """The table of this name, whether or not it has been written yet."""
-        return StoredTable(self.spark, self.path(name), day_column, small_days)
+        return StoredTable(self.spark, self.path(name))
+
+    def day_table(self, name: str, day_column: str, small_days: bool = False) -> DayTable:
+        """The table of this name, stored by date."""
+        return DayTable(self.spark, self.path(name), day_column, small_days)
 
     @contextmanager
     def release(self, name: str) -> Iterator["Warehouse"]:

@@ -26,12 +26,13 @@ class SystemCancelAlerts(TableStream):
     """
 
     name = "system_cancel_alerts"
+    feeds = ("mapping_feed",)
     stateful = True
 
     def __init__(self, warehouse: Warehouse, max_lateness: str | None = None):
         super().__init__(warehouse)
         self.max_lateness = max_lateness
-        self.windows = KeyedTable(self.table("windows"), "window_start", ["batch_no"])
+        self.windows = KeyedTable(self.home.table("windows"), "window_start", ["batch_no"])
 
     def transform(self, feed: DataFrame) -> DataFrame:
         records = identified_records(feed, MAPPING)
@@ -49,7 +50,7 @@ class SystemCancelAlerts(TableStream):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.windows.add_winners(batch.withColumn("batch_no", F.lit(batch_no)))
+        self.windows.merge(batch.withColumn("batch_no", F.lit(batch_no)))
 
     def read(self) -> DataFrame:
         return self.windows.read().drop("batch_no")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fareline.session import temporary_settings
-from fareline.sources.tables import StoredTable
 from fareline.sources.warehouse import Warehouse
 from fareline.workspace import short_lived_stages
 
@@ -22,14 +21,17 @@ STATE_STORE_SETTINGS = {
 class TableStream(ABC):
     """A stream that maintains tables in the folder `name` of a warehouse, and resumes from there.
 
-    If it is `stateful`, its plan aggregates, and each batch holds the aggregates that have changed.
+    `feeds` names the declared sources that it takes, in order. If it is `stateful`, its plan aggregates,
+    and each batch holds the aggregates that have changed.
     """
 
     name: str
+    feeds: tuple[str, ...] = ()
     stateful = False
 
     def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
+        self.spark = warehouse.spark
+        self.home = Warehouse(self.spark, warehouse.path(self.name))
 
     @abstractmethod
     def transform(self, *sources: DataFrame) -> DataFrame:
@@ -51,23 +53,18 @@ class TableStream(ABC):
         Spark fixes the number of state partitions at the first start and never adapts it, so it
         defaults to the cluster's cores and not to the session's shuffle partitions.
         """
-        spark = self.warehouse.spark
         writer = (
             self.transform(*sources)
             .writeStream.foreachBatch(self._take)
-            .option("checkpointLocation", self.warehouse.path(self.name, "checkpoint"))
+            .option("checkpointLocation", self.home.path("checkpoint"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
         if not self.stateful:
             return writer.start()
-        partitions = str(state_partitions or spark.sparkContext.defaultParallelism)
-        with temporary_settings(spark, {**STATE_STORE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
+        partitions = str(state_partitions or self.spark.sparkContext.defaultParallelism)
+        with temporary_settings(self.spark, {**STATE_STORE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
             return writer.outputMode("update").start()
 
-    def table(self, name: str, day_column: str | None = None, small_days: bool = False) -> StoredTable:
-        """One of the stream's own tables."""
-        return self.warehouse.table(f"{self.name}/{name}", day_column, small_days)
-
     def _take(self, batch: DataFrame, batch_no: int) -> None:
-        with short_lived_stages(self.warehouse.spark):
+        with short_lived_stages(self.spark):
             self.store(batch, batch_no)

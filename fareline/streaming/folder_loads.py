@@ -30,10 +30,10 @@ class FolderLoad(TableStream):
     """Appends each file's cleaned records, without its own repeats and with the `file_path` they came from."""
 
     def __init__(self, warehouse: Warehouse, layout: ExportLayout):
-        super().__init__(warehouse)
         self.name = f"{layout.folder}_load"
+        super().__init__(warehouse)
         self.layout = layout
-        self.loaded = self.table("records")
+        self.loaded = self.home.table("records")
 
     def transform(self, landed: DataFrame) -> DataFrame:
         return landed
@@ -41,7 +41,7 @@ class FolderLoad(TableStream):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         # The batch holds file names only, and no more than `max_files` of them.
         csv_files = [FileInfo(*file) for file in batch.collect()]
-        records = drop_repeats(read_csv_files(self.warehouse.spark, csv_files, self.layout))
+        records = drop_repeats(read_csv_files(self.spark, csv_files, self.layout))
         records = records.withColumn("file_path", F.concat(F.lit(f"{self.layout.folder}/"), "file_name"))
         self.loaded.append(conform(records, self.layout, keep=["file_path"]), batch_no)
 

@@ -9,37 +9,47 @@ from fareline.streaming.orders import DistinctOrders, HourlyGmv, OpenOrders
 from fareline.streaming.replay import replay
 from fareline.streaming.sessions import DriverSessions
 
+FEED_STREAMS = (
+    DistinctOrders,
+    OpenOrders,
+    HourlyGmv,
+    OrderMappingJoin,
+    LiveDailyMart,
+    SystemCancelAlerts,
+    DriverSessions,
+)
+
 
 def stream_dedupe_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass on each distinct cleaned order record once, however often it is exported."""
-    return replay(DistinctOrders(Warehouse(spark, output_dir)), data_dir, "order_feed")
+    return replay(DistinctOrders(Warehouse(spark, output_dir)), data_dir)
 
 
 def stream_open_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track each order's latest state, and list the open ones with how long they have been silent."""
-    return replay(OpenOrders(Warehouse(spark, output_dir)), data_dir, "order_feed")
+    return replay(OpenOrders(Warehouse(spark, output_dir)), data_dir)
 
 
 def stream_hourly_gmv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep hourly figures per service, in which a correction replaces what its order added before."""
-    return replay(HourlyGmv(Warehouse(spark, output_dir)), data_dir, "order_feed")
+    return replay(HourlyGmv(Warehouse(spark, output_dir)), data_dir)
 
 
 def stream_order_mapping_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Attach customer and cancellation details to order records while both arrive."""
-    return replay(OrderMappingJoin(Warehouse(spark, output_dir)), data_dir, "order_feed", "mapping_feed")
+    return replay(OrderMappingJoin(Warehouse(spark, output_dir)), data_dir)
 
 
 def stream_daily_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the region's daily mart current as order and mapping exports arrive."""
-    return replay(LiveDailyMart(Warehouse(spark, output_dir)), data_dir, "order_feed", "mapping_feed")
+    return replay(LiveDailyMart(Warehouse(spark, output_dir)), data_dir)
 
 
 def stream_system_cancel_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flag the sliding hours in which the system itself cancels a tenth of the orders or more."""
-    return replay(SystemCancelAlerts(Warehouse(spark, output_dir)), data_dir, "mapping_feed")
+    return replay(SystemCancelAlerts(Warehouse(spark, output_dir)), data_dir)
 
 
 def stream_driver_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow drivers' working sessions, which end after an hour without an order."""
-    return replay(DriverSessions(Warehouse(spark, output_dir)), data_dir, "order_feed")
+    return replay(DriverSessions(Warehouse(spark, output_dir)), data_dir)

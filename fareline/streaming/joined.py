@@ -30,12 +30,13 @@ class OrderMappingJoin(TableStream):
     """Pairs each order record with its mapping records exported within a day of it, or with nulls."""
 
     name = "order_mapping_join"
+    feeds = ("order_feed", "mapping_feed")
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.orders = self.table("orders", day_column="export_date")
-        self.mapping = self.table("mapping", day_column="export_date")
-        self.joined = self.table("joined", day_column="export_date")
+        self.orders = self.home.day_table("orders", "export_date")
+        self.mapping = self.home.day_table("mapping", "export_date")
+        self.joined = self.home.day_table("joined", "export_date")
 
     def transform(self, order_feed: DataFrame, mapping_feed: DataFrame) -> DataFrame:
         shared = ("order_id", "exported_at", "date(exported_at) AS export_date")
@@ -64,6 +65,8 @@ class OrderMappingJoin(TableStream):
             "export_date",
         )
         self.joined.replace_days(rows, days)
+        self.orders.compact_days()
+        self.mapping.compact_days()
 
     def read(self) -> DataFrame:
         return self.joined.read().drop("export_date")
@@ -73,12 +76,13 @@ class LiveDailyMart(TableStream):
     """The daily mart over all records so far, each of which counts as one raw row."""
 
     name = "live_daily_mart"
+    feeds = ("order_feed", "mapping_feed")
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.orders = self.table("orders", day_column="order_date")
-        self.mapping = self.table("mapping")
-        self.mart = self.table("mart", day_column="order_date", small_days=True)
+        self.orders = self.home.day_table("orders", "order_date")
+        self.mapping = self.home.table("mapping")
+        self.mart = self.home.day_table("mart", "order_date", small_days=True)
 
     def transform(self, order_feed: DataFrame, mapping_feed: DataFrame) -> DataFrame:
         customers = conform(mapping_feed, MAPPING).select(*CUSTOMER_COLUMNS)
@@ -87,6 +91,7 @@ class LiveDailyMart(TableStream):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         new_orders, new_mapping = _log_both(batch, batch_no, self.orders, self.mapping)
         refresh_mart(self.mart, self.orders.read(), self.mapping.read(), new_orders, new_mapping)
+        self.orders.compact_days()
 
     def read(self) -> DataFrame:
         return self.mart.read()
@@ -113,8 +118,8 @@ def _log_both(
     run_all(
         batch.sparkSession,
         {
-            "orders": lambda: orders.append(new_orders, batch_no).compact_days(),
-            "mapping": lambda: mapping.append(new_mapping, batch_no).compact_days(),
+            "orders": lambda: orders.append(new_orders, batch_no),
+            "mapping": lambda: mapping.append(new_mapping, batch_no),
         },
     )
     return new_orders, new_mapping

@@ -24,11 +24,12 @@ class DistinctOrders(TableStream):
     """Passes on each distinct cleaned order record once, however often it is exported again."""
 
     name = "distinct_orders"
+    feeds = ("order_feed",)
     stateful = True
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.records = self.table("records")
+        self.records = self.home.table("records")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         # Unlike `dropDuplicates`, an aggregation collapses a flood of copies before the shuffle. A stream's
@@ -55,11 +56,12 @@ class OpenOrders(TableStream):
     """Keeps each order's latest state, and lists the orders that are still open."""
 
     name = "order_states"
+    feeds = ("order_feed",)
     stateful = True
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.states = KeyedTable(self.table("states"), "order_id", ["batch_no"])
+        self.states = KeyedTable(self.home.table("states"), "order_id", ["batch_no"])
 
     def transform(self, feed: DataFrame) -> DataFrame:
         # Records without an id share one row, which is never listed but does advance the feed's clock.
@@ -73,7 +75,7 @@ class OpenOrders(TableStream):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.states.add_winners(batch.withColumn("batch_no", F.lit(batch_no)))
+        self.states.merge(batch.withColumn("batch_no", F.lit(batch_no)))
 
     def read(self) -> DataFrame:
         """The open orders, with the seconds from their last record to the feed's last."""
@@ -91,13 +93,14 @@ class HourlyGmv(TableStream):
     """
 
     name = "hourly_gmv"
+    feeds = ("order_feed",)
     stateful = True
     keys = ("hour_start", "service_name")
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.log = self.table("contributions", day_column="order_date")
-        self.hours = self.table("hours")
+        self.log = self.home.day_table("contributions", "order_date")
+        self.hours = self.home.table("hours")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         created_at = parse_time(F.col("create_time"))
@@ -115,14 +118,14 @@ class HourlyGmv(TableStream):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         # A stateful stream has a session of its own without adaptive execution, which the next steps rely on.
-        changed = stage(batch.withColumn("batch_no", F.lit(batch_no)), read_with=self.warehouse.spark)
+        changed = stage(batch.withColumn("batch_no", F.lit(batch_no)), read_with=self.spark)
         contributions = changed.drop("days")
         self.log.create(contributions.schema)
         steps = {
             "log": lambda: self.log.append(contributions, batch_no).compact_days(),
             "hours": lambda: self._update_hours(changed, batch_no),
         }
-        run_all(self.warehouse.spark, steps)
+        run_all(self.spark, steps)
 
     def read(self) -> DataFrame:
         return self.hours.read()

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fareline.concurrency import run_all
 from fareline.operators.unions import union_all
@@ -19,24 +20,29 @@ def watch_feed(spark: SparkSession, inbox: str, feed: str, max_files: int = 10_0
     return reader.parquet(files.literal(inbox))
 
 
-def replay(stream: TableStream, data_dir: str, *feeds: str, waves: int = 3) -> DataFrame:
-    """Bring a new stream up to date with the stored `feeds` of a data folder, and return its result.
+def follow(stream: TableStream, inbox: str, interval: str | None = None) -> StreamingQuery:
+    """Start or resume a stream on the files that land in `inbox`, which has a folder for each of its feeds."""
+    sources = (watch_feed(stream.spark, files.join(inbox, feed), feed) for feed in stream.feeds)
+    return stream.start(*sources, interval=interval)
 
-    The export period is cut into `waves` of equal length. Each lands in the stream's inboxes, and the
-    stream resumes from its checkpoint, takes it and stops. It can go on watching those inboxes afterwards.
+
+def replay(stream: TableStream, data_dir: str, waves: int = 3) -> DataFrame:
+    """Bring a new stream up to date with the stored feeds of a data folder, and return its result.
+
+    The export period is cut into `waves` of equal length. Each lands in the stream's own inbox, and the
+    stream resumes from its checkpoint, takes it and stops. It can go on following that inbox afterwards.
     """
-    spark = stream.warehouse.spark
-    inboxes = {feed: stream.warehouse.path(stream.name, "inbox", feed) for feed in feeds}
-    if any(files.list_names(spark, inbox) for inbox in inboxes.values()):
-        raise FileExistsError(f"{stream.name} has records in {stream.warehouse.folder}; a replay would repeat them")
+    spark, inbox = stream.spark, stream.home.path("inbox")
+    if files.list_names(spark, stream.home.folder):
+        raise FileExistsError(f"a stream has already run in {stream.home.folder}; a replay would repeat its records")
 
-    stored = {feed: read_source(spark, data_dir, feed) for feed in feeds}
+    stored = {feed: read_source(spark, data_dir, feed) for feed in stream.feeds}
     exported = F.unix_micros("exported_at")
     first, last = union_all(stored.values()).agg(F.min(exported), F.max(exported)).fillna(0).first()
     bounds = [F.timestamp_micros(F.lit(first + (last + 1 - first) * wave // waves)) for wave in range(waves + 1)]
     for start, end in pairwise(bounds):
         due = (F.col("exported_at") >= start) & (F.col("exported_at") < end)
         writers = {feed: records.where(due).write.mode("append") for feed, records in stored.items()}
-        run_all(spark, {feed: partial(writer.parquet, inboxes[feed]) for feed, writer in writers.items()})
-        stream.start(*(watch_feed(spark, inboxes[feed], feed) for feed in feeds)).awaitTermination()
+        run_all(spark, {feed: partial(writer.parquet, files.join(inbox, feed)) for feed, writer in writers.items()})
+        follow(stream, inbox).awaitTermination()
     return stream.read()

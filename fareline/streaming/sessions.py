@@ -29,12 +29,13 @@ class DriverSessions(TableStream):
     """
 
     name = "driver_sessions"
+    feeds = ("order_feed",)
 
     def __init__(self, warehouse: Warehouse, gap_seconds: int = 3600):
         super().__init__(warehouse)
         self.gap_seconds = gap_seconds
-        self.assignments = self.table("assignments", day_column="order_date")
-        self.sessions = self.table("sessions", day_column="start_date")
+        self.assignments = self.home.day_table("assignments", "order_date")
+        self.sessions = self.home.day_table("sessions", "start_date")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         ordered_at = parse_time(F.col("order_time")).alias("ordered_at")

@@ -4,8 +4,9 @@ import pytest
 
 from fareline.catalog import all_jobs
 from fareline.cli import main
+from fareline.sources.declared import read_source
 from tests.comparing import assert_rows
-from tests.rows import write_exports
+from tests.rows import ORDER, feed_of, write_exports, write_tables
 
 EXPORTS = {
     "raw_orders/week.csv": [
@@ -62,3 +63,10 @@ def test_watching_loads_what_has_landed_and_stops(warehouse, folders):
     assert main(["watch", *folders, "--target", "raw_mapping_all"]) == 0
     loaded = warehouse.table("raw_mapping_load/records").read()
     assert_rows(loaded.select("file_path", "order_id"), [("raw_mapping/week.csv", "A1")])
+
+
+def test_following_an_inbox_keeps_a_streams_table(spark, warehouse, tmp_path):
+    records = read_source(spark, write_tables(tmp_path, order_feed=feed_of(ORDER, {}, {})), "order_feed")
+    records.write.parquet(str(tmp_path / "inbox" / "order_feed"))
+    assert main(["follow", "distinct_orders", "--inbox", str(tmp_path / "inbox"), "--warehouse", warehouse.folder]) == 0
+    assert_rows(warehouse.table("distinct_orders/records").read().select("order_id"), [("A1",)])

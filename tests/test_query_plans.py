@@ -77,5 +77,5 @@ def test_a_filter_on_parsed_times_does_not_parse_them_again(spark, small_dir, pl
 
 
 def test_a_filter_on_the_day_prunes_a_tables_folders(spark, warehouse, plan_of):
-    table = warehouse.table("days", "day").replace(spark.sql("SELECT DATE '2026-03-02' AS day, 1 AS id"))
+    table = warehouse.day_table("days", "day").replace(spark.sql("SELECT DATE '2026-03-02' AS day, 1 AS id"))
     assert re.search(r"PartitionFilters: .*= 2026-03-02", plan_of(table.read().where("day = '2026-03-02'")))

@@ -14,28 +14,27 @@ from fareline.streaming.alerts import SystemCancelAlerts
 from fareline.streaming.base import TableStream
 from fareline.streaming.joined import LiveDailyMart, OrderMappingJoin
 from fareline.streaming.orders import DistinctOrders, HourlyGmv, OpenOrders
-from fareline.streaming.replay import watch_feed
+from fareline.streaming.replay import follow
 from fareline.streaming.sessions import DriverSessions
 from tests.comparing import assert_rows, stated_rows
 from tests.rows import DETAILS, ORDER, at, feed_of, write_tables
 
 STREAMS = {
-    "stream_dedupe_orders": (DistinctOrders, ["order_feed"]),
-    "stream_open_orders": (OpenOrders, ["order_feed"]),
-    "stream_hourly_gmv": (HourlyGmv, ["order_feed"]),
-    "stream_driver_sessions": (DriverSessions, ["order_feed"]),
-    "stream_system_cancel_alerts": (SystemCancelAlerts, ["mapping_feed"]),
-    "stream_order_mapping_join": (OrderMappingJoin, ["order_feed", "mapping_feed"]),
-    "stream_daily_mart": (LiveDailyMart, ["order_feed", "mapping_feed"]),
+    "stream_dedupe_orders": DistinctOrders,
+    "stream_open_orders": OpenOrders,
+    "stream_hourly_gmv": HourlyGmv,
+    "stream_driver_sessions": DriverSessions,
+    "stream_system_cancel_alerts": SystemCancelAlerts,
+    "stream_order_mapping_join": OrderMappingJoin,
+    "stream_daily_mart": LiveDailyMart,
 }
 
 
 def deliver(stream: TableStream, **feeds: DataFrame) -> None:
-    """Land records in the inboxes, and run the stream from its checkpoint until it has taken them."""
-    inboxes = {name: stream.warehouse.path("inbox", name) for name in feeds}
+    """Land records in the inbox, and run the stream from its checkpoint until it has taken them."""
     for name, records in feeds.items():
-        records.write.mode("append").parquet(inboxes[name])
-    stream.start(*(watch_feed(stream.warehouse.spark, inboxes[name], name) for name in feeds)).awaitTermination()
+        records.write.mode("append").parquet(stream.home.path("inbox", name))
+    follow(stream, stream.home.path("inbox")).awaitTermination()
 
 
 def dying_after_first_call(function: Callable) -> Callable:
@@ -51,11 +50,11 @@ def dying_after_first_call(function: Callable) -> Callable:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_disorder_and_crashes_change_nothing(spark, warehouse, awkward_dir, monkeypatch, name):
-    kind, feeds = STREAMS[name]
+    kind = STREAMS[name]
 
     def deliver_third(number: int) -> None:
         part = f"pmod(record_id, 3) = {number}"
-        deliver(kind(warehouse), **{feed: read_source(spark, awkward_dir, feed).where(part) for feed in feeds})
+        deliver(kind(warehouse), **{feed: read_source(spark, awkward_dir, feed).where(part) for feed in kind.feeds})
 
     deliver_third(0)
     # One run dies after its first table has changed, and one after all have, before Spark notes the batch.

@@ -88,7 +88,7 @@ def test_rows_of_another_schema_are_refused(spark, warehouse, columns):
 
 
 def test_days_are_replaced_alone(spark, warehouse):
-    table = warehouse.table("days", "day").replace(on(spark, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3), (None, 4)))
+    table = warehouse.day_table("days", "day").replace(on(spark, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3), (None, 4)))
     mondays = [path for path in table.read().inputFiles() if str(MONDAY) in path]
     table.replace_days(on(spark, (TUESDAY, 20), (None, 40)), [TUESDAY, WEDNESDAY, None])
     assert_rows(table.read(), [(MONDAY, 1), (TUESDAY, 20), (None, 40)])
@@ -98,7 +98,7 @@ def test_days_are_replaced_alone(spark, warehouse):
 
 
 def test_compaction_gathers_scattered_days_only_and_forgets_no_batch(spark, warehouse):
-    table = warehouse.table("days", "day").append(on(spark, (MONDAY, 0)), 0)
+    table = warehouse.day_table("days", "day").append(on(spark, (MONDAY, 0)), 0)
     for batch_no in (1, 2):
         table.append(on(spark, (TUESDAY, batch_no), (None, batch_no)), batch_no)
     before, mondays = table.read(), table.read_days([MONDAY]).inputFiles()
@@ -118,7 +118,7 @@ def test_of_two_writers_only_the_first_commits(spark, tmp_path):
 def test_a_keyed_table_holds_the_winners_before_and_after_it_compacts(spark, warehouse):
     table = KeyedTable(warehouse.table("keyed"), "key", ["rank"], max_pending=2)
     winners = {}
-    for batch in ([("a", 2), ("a", 1)], [("a", 1), (None, 5)], [("b", 1)], [("a", 3), (None, 4)]):
+    for batch in ([("a", 2), ("c", 1)], [("a", 1), (None, 5)], [("b", 1)], [("a", 3), (None, 4)]):
         table.merge(spark.createDataFrame(batch, "key string, rank int"))
         for key, rank in batch:
             winners[key] = max(rank, winners.get(key, rank))

@@ -98,7 +98,7 @@ def test_mapping_batches_may_come_in_any_order_and_a_blank_reason_erases_none(sp
 
 def test_a_refresh_recomputes_the_days_of_new_orders_and_of_new_mapping_only(spark, warehouse):
     orders, mapping = orders_of(spark, *created_on(10, 11, 12)), mapping_of(spark, {"order_id": "A10"})
-    mart = warehouse.table("mart", "order_date").replace(daily_mart(orders, mapping))
+    mart = warehouse.day_table("mart", "order_date").replace(daily_mart(orders, mapping))
     before = mart.read().inputFiles()
     new_orders, new_mapping = orders_of(spark, *created_on(12)), mapping_of(spark, {"order_id": "A10"}, {})
     orders, mapping = orders.union(new_orders), mapping.union(new_mapping)
@@ -110,7 +110,7 @@ def test_a_refresh_recomputes_the_days_of_new_orders_and_of_new_mapping_only(spa
 
 def test_a_backfill_rewrites_no_date_outside_its_range(spark, warehouse):
     mapping = mapping_of(spark)
-    fact = warehouse.table("fact", "order_date")
+    fact = warehouse.day_table("fact", "order_date")
     fact.replace(rebuilds.dated_fact(orders_of(spark, *created_on(10, 11, 12, 14), {"create_time": ""}), mapping))
     before = fact.read().inputFiles()
     corrected = orders_of(spark, *(row | {"total_fee_display": "0.5"} for row in created_on(10, 11, 13, 14)))
