@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from fareline.functions.money import times
 from fareline.functions.places import REGION_NAME
 from fareline.functions.statuses import is_cancelled, is_completed
-from fareline.operators.hot_keys import hot_keys
-from fareline.operators.joins import placed_for_join, salted_join
 from fareline.operators.measures import Distinct, Sum, measure
 from fareline.operators.unions import add_up
-from fareline.plans.staging import preferred_mapping, region_orders
+from fareline.plans.staging import customer_links, preferred_mapping, region_orders
 
 GRAIN = ("order_date", "service_name")
 CUSTOMER_COLUMNS = ("order_id", "customer_phone_number")
@@ -36,18 +34,26 @@ def daily_mart(orders: DataFrame, mapping: DataFrame) -> DataFrame:
 def deduped_daily_mart(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     """The mart over `deduped_order_fact`, in which repeated mapping rows do not inflate gross value."""
     customers = preferred_mapping(mapping).select(*CUSTOMER_COLUMNS, F.lit(1).alias("copies"))
-    return _summarise(mart_orders(orders), customers, hot={})
+    rows = mart_orders(orders)
+    return _summarise(rows, _fees_per_order(rows).join(customers, "order_id", "left"))
 
 
 def summarise_days(rows: DataFrame, mapping: DataFrame) -> DataFrame:
-    """The mart rows of the days in `rows`, which must hold all `mart_orders` of those days."""
-    hot = hot_keys(mapping, "order_id")
-    customers = placed_for_join(mapping, "order_id", hot).groupBy(*CUSTOMER_COLUMNS).agg(F.count("*").alias("copies"))
-    return _summarise(rows, customers, hot)
+    """The mart rows of the days in `rows`, which must hold all `mart_orders` of those days.
 
+    The fact's pairs are never formed: both sides are aggregated, and fees are multiplied by `copies`.
+    """
+    links = customer_links(mapping)
+    joined = links.attach(_fees_per_order(rows), "left")
+    return _summarise(rows, joined, *links.left_out(rows.where(is_completed()), GRAIN, "customers"))
 
-def _summarise(rows: DataFrame, customers: DataFrame, hot: dict) -> DataFrame:
-    """The fact's pairs are never formed: both sides are aggregated, and fees are multiplied by `copies`."""
+
+def _fees_per_order(rows: DataFrame) -> DataFrame:
+    per_order = rows.groupBy("order_id", *GRAIN, is_completed().alias("completed"))
+    return per_order.agg(F.sum("total_fee_display").alias("fee"))
+
+
+def _summarise(rows: DataFrame, joined: DataFrame, *more_customers: DataFrame) -> DataFrame:
     counts = measure(
         rows,
         GRAIN,
@@ -56,10 +62,6 @@ def _summarise(rows: DataFrame, customers: DataFrame, hot: dict) -> DataFrame:
         cancellations=Distinct("order_id", is_cancelled()),
         drivers=Distinct("sap_id", is_completed()),
     )
-    fees = rows.groupBy("order_id", *GRAIN, is_completed().alias("completed")).agg(
-        F.sum("total_fee_display").alias("fee")
-    )
-    joined = salted_join(fees, customers, "order_id", "left", right_hot=hot)
     values = measure(
         joined.withColumn("fee", times(F.col("fee"), F.coalesce("copies", F.lit(1)))),
         GRAIN,
@@ -67,7 +69,7 @@ def _summarise(rows: DataFrame, customers: DataFrame, hot: dict) -> DataFrame:
         gmv=Sum("fee"),
         completed_gmv=Sum("fee", F.col("completed")),
     )
-    return add_up(GRAIN, counts, values).select(
+    return add_up(GRAIN, counts, values, *more_customers).select(
         "order_date",
         F.lit(REGION_NAME).alias("pickup_city"),
         "service_name",

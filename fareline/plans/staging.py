@@ -10,6 +10,7 @@ from fareline.functions.times import parse_time
 from fareline.operators.dedupe import keep_last
 from fareline.operators.hot_keys import hot_keys
 from fareline.operators.joins import placed_for_join, salted_join
+from fareline.operators.links import Links
 
 # The raw time texts, and the timestamps that are read from them.
 TIME_COLUMNS = {"create_time": "created_at", "order_time": "ordered_at", "completed_time": "completed_at"}
@@ -72,6 +73,11 @@ def with_details(
     return salted_join(orders.distinct(), details, "order_id", how, left_hot=hot_orders, right_hot=hot)
 
 
+def customer_links(mapping: DataFrame) -> Links:
+    """The phones of each order, for counting the distinct customers of groups of orders."""
+    return Links(mapping, "order_id", "customer_phone_number")
+
+
 def known_customers(mapping: DataFrame) -> DataFrame:
     """The mapping rows that name both an order and a customer."""
     return mapping.where("order_id != '' AND customer_phone_number != ''")

@@ -10,8 +10,8 @@ from fareline.functions.places import province
 from fareline.functions.statuses import is_cancelled, is_completed
 from fareline.functions.times import week_start
 from fareline.operators.hot_keys import frequent_values
-from fareline.operators.unions import add_up
-from fareline.plans.staging import region_orders, staged_orders, with_details
+from fareline.operators.unions import add_up, union_all
+from fareline.plans.staging import customer_links, region_orders, staged_orders
 from fareline.reports.common import dated
 from fareline.workspace import stage
 
@@ -105,6 +105,12 @@ def _sketch(column: str, where: Column | None = None) -> Column:
 
 
 def _customer_sketches(rows: DataFrame, mapping: DataFrame, keys: Sequence[str]) -> DataFrame:
-    trips = rows.where(is_completed()).select("order_id", *keys)
-    phones = with_details(trips, mapping, ["customer_phone_number"], "inner")
-    return phones.groupBy(*keys).agg(_sketch("customer_phone_number").alias("sketch"))
+    trips = rows.where(is_completed()).select("order_id", *keys).distinct()
+    links = customer_links(mapping)
+    sketch = _sketch(links.member, F.isnotnull(links.member)).alias("sketch")
+    sketches = links.attach(trips, "inner").groupBy(*keys).agg(sketch)
+    if not links.placeholders:
+        return sketches
+    # The phones of a placeholder id are sketched once, and merged into every group that has the id.
+    shared = trips.join(links.rows.where(links.is_placeholder).groupBy("order_id").agg(sketch), "order_id")
+    return union_all([sketches, shared]).groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))

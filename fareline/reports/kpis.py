@@ -9,7 +9,7 @@ from fareline.functions.statuses import is_cancelled, is_completed
 from fareline.functions.times import week_start
 from fareline.operators.measures import Distinct, Sum, at_levels, measure, trailing_distinct
 from fareline.operators.unions import add_up
-from fareline.plans.staging import region_orders, staged_orders, with_details
+from fareline.plans.staging import customer_links, region_orders, staged_orders, with_details
 from fareline.reports.common import customer_counts, dated, outcome_counts
 
 FILTER_LEVELS = {
@@ -34,9 +34,12 @@ def kpi_by_hour_and_province(orders: DataFrame, mapping: DataFrame) -> DataFrame
         gmv=Sum("total_fee_display"),
     )
     trips = rows.where(is_completed()).select("order_id", "province", "hour_of_day")
-    phones = with_details(trips, mapping, ["customer_phone_number"], "inner")
-    customers = measure(at_levels(phones, FILTER_LEVELS), keys, customers_served=Distinct("customer_phone_number"))
-    return add_up(keys, totals, customers).select(*keys, *outcome_counts(), "drivers", "customers_served", "gmv")
+    links = customer_links(mapping)
+    phones = at_levels(links.attach(trips.distinct(), "inner"), FILTER_LEVELS)
+    customers = measure(phones, keys, customers_served=Distinct("customer_phone_number"))
+    more_customers = links.left_out(at_levels(trips, FILTER_LEVELS), keys, "customers_served")
+    figures = add_up(keys, totals, customers, *more_customers)
+    return figures.select(*keys, *outcome_counts(), "drivers", "customers_served", "gmv")
 
 
 def kpi_rolling_week(orders: DataFrame) -> DataFrame:
@@ -66,10 +69,14 @@ def unique_completed_rate(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     requests = region_orders(orders).select(
         "order_id", F.to_date("created_at").alias("order_date"), is_completed().alias("completed")
     )
-    phones = with_details(requests, mapping, ["customer_phone_number"], "left")
-    return measure(phones, ["order_date"], **customer_counts()).selectExpr(
-        "*", "requesters - served AS unserved", "try_divide(served, requesters) AS ucr"
+    links = customer_links(mapping)
+    counts = add_up(
+        ["order_date"],
+        measure(links.attach(requests.distinct(), "left"), ["order_date"], **customer_counts()),
+        *links.left_out(requests, ["order_date"], "requesters"),
+        *links.left_out(requests.where("completed"), ["order_date"], "served"),
     )
+    return counts.selectExpr("*", "requesters - served AS unserved", "try_divide(served, requesters) AS ucr")
 
 
 def cancellations_by_party(orders: DataFrame, mapping: DataFrame) -> DataFrame:

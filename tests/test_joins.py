@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from fareline.operators.copies import pack_copies, unpack_copies
 from fareline.operators.hot_keys import hot_keys
 from fareline.operators.joins import as_of_join, band_join, lookup_join, salted_join, semi_join
+from fareline.operators.links import Links
+from fareline.operators.unions import add_up
 from fareline.plans.fact import deduped_order_fact, order_fact
 from fareline.session import temporary_settings
 from tests.comparing import assert_rows, assert_same_rows, tuples
@@ -92,6 +94,24 @@ def test_a_lookup_join_lets_spark_split_the_dominant_key(spark):
         assert largest_task_share(lookup_join(rows, totals, "key")) < 0.1
 
 
+@pytest.mark.parametrize("max_placeholders", [0, 1, 3])
+def test_members_are_counted_exactly_although_those_of_placeholders_are_not_joined(spark, max_placeholders):
+    random = Random(8)
+
+    def key() -> str:
+        return random.choice(("", "", "0", "n/a")) if random.random() < 0.4 else str(random.randrange(1, 200))
+
+    linked = [(key(), random.choice((None, *range(150)))) for _ in range(600)]
+    rows = [(key(), random.choice((None, *range(40)))) for _ in range(150)]
+    links = Links(spark.createDataFrame(linked, "key string, member int"), "key", "member", max_placeholders)
+    groups = spark.createDataFrame(rows, "key string, day int")
+    assert len(links.placeholders) == max_placeholders
+
+    attached = links.attach(groups, "left").groupBy("day").agg(F.count_distinct("member").alias("members"))
+    expected = groups.join(links.rows, "key", "left").groupBy("day").agg(F.count_distinct("member").alias("members"))
+    assert_same_rows(add_up(["day"], attached, *links.left_out(groups, ["day"], "members")), expected)
+
+
 def test_a_semi_join_keeps_repeats_and_multiplies_nothing(spark):
     rows, wanted = skewed(spark, "x", 4, 100), skewed(spark, "y", 5, 20)
     assert_same_rows(semi_join(rows, wanted, "key"), rows.join(wanted, "key", "semi"))

@@ -53,11 +53,11 @@ def test_the_mart_by_hand(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_the_mart_never_forms_the_pairs_of_an_id_that_floods_both_tables(spark):
-    numbers = F.explode(F.sequence(F.lit(1), F.lit(100_000)).cast("array<string>"))
-    orders = orders_of(spark, {}).withColumn("sap_id", numbers)
+    numbers = F.explode(F.sequence(F.lit(100_000), F.lit(199_999)).cast("array<string>"))
+    orders = orders_of(spark, {}).withColumn("sap_id", numbers).withColumn("service_name", F.right("sap_id", F.lit(4)))
     mapping = mapping_of(spark, {}).withColumn("customer_phone_number", numbers)
-    figures = daily_mart(orders, mapping).select("total_requests", "unique_completed_requests", "total_gmv")
-    assert_rows(figures, [(1, 100_000, 100 * 100_000**2)])
+    figures = daily_mart(orders, mapping).groupBy("total_requests", "unique_completed_requests", "total_gmv").count()
+    assert_rows(figures, [(1, 100_000, 100 * 10 * 100_000, 10_000)])
 
 
 def test_a_second_build_replaces_every_model(spark, warehouse):
