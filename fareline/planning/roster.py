@@ -6,7 +6,7 @@ are dealt out three times in proportion to past requests: to days, to a day's sh
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.operators.apportion import deal, line_up
@@ -21,6 +21,9 @@ WEEKLY_LIMITS = {"Toàn thời gian": 6, "Bán thời gian": 4}
 DEFAULT_WEEKLY_LIMIT = 3
 MIN_REST_HOURS = 8
 
+# In the expected demand, each past week counts this much of the week after it.
+WEEKLY_DECAY = 0.8
+
 # Sorting cells like this keeps neighbours mostly together, so a driver who is moved is not moved far.
 MAP_ORDER = ("hex_q", "hex_r", "hex_id")
 
@@ -39,31 +42,26 @@ def plan_shifts(
     driver_info: DataFrame,
     cells: DataFrame,
     first_day: date,
-    history_weeks: int = 4,
+    active_weeks: int = 4,
 ) -> DataFrame:
     """One row per driver and planned shift in the week from `first_day`, with the cell to start in.
 
     Nobody gets two shifts on a day, more than their contract allows, or less than `MIN_REST_HOURS`
     between shifts. `expected_requests` and `planned_drivers` describe the shift in the whole province.
-    Drivers who were idle in the `history_weeks`, or whom neither orders nor a depot place, are not planned.
+    Drivers who were idle in the last `active_weeks`, or whom neither orders nor a depot place, are not planned.
     """
-    is_recent = F.datediff(F.lit(first_day), "shift_date").between(1, 7 * history_weeks)
-    located = with_cell(in_shifts(staged_orders(orders), shifts).where(is_recent), cells, "pickup_address")
+    weeks_ago = _weeks_before(first_day)
+    located = with_cell(in_shifts(staged_orders(orders), shifts).where(weeks_ago >= 0), cells, "pickup_address")
     requests = stage(located.select("order_id", "sap_id", *SHIFT, "hex_id"))
-    same_weekday = F.date_add(F.lit(first_day), F.pmod(F.datediff("shift_date", F.lit(first_day)), F.lit(7)))
-    demand = checkpoint(
-        requests.groupBy(same_weekday.alias("shift_date"), "shift_code", "hex_id")
-        .agg(F.count_distinct("order_id").alias("weight"))
-        .join(cells, "hex_id")
-        .join(shifts, "shift_code")
-    )
+    demand = checkpoint(_expected_demand(requests, first_day).join(cells, "hex_id").join(shifts, "shift_code"))
 
     def demand_by(*columns: str) -> DataFrame:
         return demand.groupBy("province", *columns).agg(F.sum("weight").alias("weight"))
 
+    is_recent = weeks_ago.between(0, active_weeks - 1)
     signed_up = sign_ups(registrations, shifts).where(is_recent)
     profiles = driver_info.where(F.to_date("updated_at") < first_day)
-    drivers = _available_drivers(requests, signed_up, profiles, history_weeks)
+    drivers = _available_drivers(requests.where(is_recent), signed_up, profiles, active_weeks)
     homes = cells.select(F.col("hex_id").alias("home_hex_id"), "province", F.struct(*MAP_ORDER).alias("home"))
     habits = shifts.selectExpr("shift_code AS usual_shift_code", "start_hour AS usual_start")
     drivers = drivers.join(homes, "home_hex_id").join(habits, "usual_shift_code")
@@ -99,11 +97,31 @@ def plan_shifts(
         "contract_type",
         "usual_shift_code",
         "home_hex_id",
-        (F.col("weight") / history_weeks).alias("expected_requests"),
+        F.col("weight").cast("double").alias("expected_requests"),
         "planned_drivers",
     )
 
 
+def _weeks_before(first_day: date) -> Column:
+    return F.floor((F.datediff(F.lit(first_day), "shift_date") - 1) / 7)
+
+
+def _expected_demand(requests: DataFrame, first_day: date) -> DataFrame:
+    """Per shift of the planned week and cell, the recency-weighted mean of its past requests as `weight`."""
+    weeks_ago = _weeks_before(first_day)
+    weeks = requests.agg(F.max(weeks_ago) + 1).scalar()
+    week_share = F.pow(WEEKLY_DECAY, weeks_ago) * (1 - WEEKLY_DECAY) / (1 - F.pow(WEEKLY_DECAY, weeks))
+    # Decimals add up exactly, so the ranges that drivers are dealt to have neither gaps nor overlaps.
+    return (
+        requests.groupBy(*SHIFT, "hex_id")
+        .agg(F.count_distinct("order_id").alias("requests"))
+        .withColumn("weight", (F.col("requests") * week_share).cast("decimal(18,6)"))
+        .withColumn("shift_date", F.date_add("shift_date", 7 * (weeks_ago + 1).cast("int")))
+        .groupBy(*SHIFT, "hex_id")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
 def _available_drivers(requests: DataFrame, signed_up: DataFrame, profiles: DataFrame, weeks: int) -> DataFrame:
     """Per recently active driver: depot, contract, usual shift, home cell and the `days` to plan."""
     assigned = requests.where("sap_id != ''")

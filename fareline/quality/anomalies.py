@@ -18,6 +18,7 @@ def mart_anomalies(mart: DataFrame, tolerance: float = 0.4) -> DataFrame:
 
     The usual value is the median of the earlier weeks, so one bad day does not spoil those after it.
     `unusual` marks a relative `change` beyond `tolerance` in a service that is large enough to tell.
+    A day on which a service has no order at all has no mart row, and is not listed.
     """
     earlier = (
         Window.partitionBy("service_name", "figure", F.weekday("order_date"))

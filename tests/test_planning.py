@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fareline.functions.times import parse_time
 from fareline.planning import cancel_risk, demand, fares, jobs, pricing, roster, segments
 from fareline.plans.staging import staged_orders
 from fareline.sources.declared import SCHEMAS, raw_orders, read_source
@@ -47,6 +48,14 @@ def test_cancel_risk_is_accurate_on_later_orders_and_the_saved_model_takes_unsee
     assert 0 < cancel_risk.score(cancel_risk.load(warehouse), staged_orders(unseen)).first().risk < 1
 
 
+def test_the_outcomes_of_the_scored_orders_do_not_inform_their_risk(spark, warehouse, small_dir):
+    is_later = parse_time(F.col("create_time")) >= str(jobs.TRAIN_BEFORE)
+    opposite = F.expr("CASE status WHEN 'COMPLETED' THEN 'CANCELLED' WHEN 'CANCELLED' THEN 'COMPLETED' ELSE status END")
+    flipped = raw_orders(spark, small_dir).withColumn("status", F.when(is_later, opposite).otherwise(F.col("status")))
+    warehouse.table("raw_orders_all").replace(flipped)
+    assert_same_rows(*(jobs.cancel_risk_model(spark, data).drop("cancelled") for data in (small_dir, warehouse.folder)))
+
+
 def test_only_settled_orders_get_a_risk(spark, awkward_dir):
     scored = jobs.cancel_risk_model(spark, awkward_dir).where("risk BETWEEN 0 AND 1")
     assert_rows(scored.drop("risk"), stated_rows(awkward_dir, "orders_to_score"))
@@ -146,6 +155,7 @@ def test_the_roster_follows_demand_and_not_habit(spark):
         plan.groupBy(F.day("shift_date"), "shift_code", "hex_id").count(),
         [(10, "EARLY", "h0", 10), (10, "LATE", "h0", 10), (10, "LATE", "h1", 20)],
     )
+    assert_rows(plan.select("expected_requests", "planned_drivers").distinct(), [(60.0, 10), (180.0, 30)])
 
 
 def test_planted_pricing_effects_are_recovered_although_peak_trips_are_longer(spark):
