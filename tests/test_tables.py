@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -161,6 +162,15 @@ def test_stages_lie_in_the_shared_folder_and_short_lived_ones_are_removed(spark)
     assert tuples(lasting) == [(0,)]
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
+    cluster.conf = {}
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.conf = {"spark.checkpoint.dir": "hdfs:///scratch"}
+    assert shared_folder(cluster) == "hdfs:///scratch"
+
+
 def test_a_session_keeps_its_own_tuning_but_not_its_time_zone(spark):
     session, limit = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
     with temporary_settings(session, {"spark.sql.session.timeZone": "Asia/Tokyo", limit: "9000"}):
