@@ -64,6 +64,12 @@ def test_the_mart_reads_only_its_columns_and_does_not_expand_rows(spark, small_d
     assert not {"Expand", "BroadcastExchange"} & set(operators(plan))
 
 
+def test_the_mart_shuffles_the_mapping_once_for_both_its_count_and_its_join(spark, small_dir, plan_of):
+    plan = plan_of(daily_mart(raw_orders(spark, small_dir), raw_mapping(spark, small_dir)))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert sum("customer_phone_number" in columns for columns in shuffled) == 1
+
+
 def test_top_routes_filters_in_the_scan_and_limits_before_ranking(spark, small_dir, plan_of):
     plan = plan_of(all_jobs()["top_routes"](spark, small_dir))
     assert re.search(r"PushedFilters: .*EqualTo\(status,COMPLETED\)", plan)
