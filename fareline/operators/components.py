@@ -1,44 +1,39 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.workspace import stage
 
-# A graph that has shrunk to this many edges takes one task a moment; another Spark pass would take longer.
-SINGLE_TASK_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) -> DataFrame:
-    """Label the nodes of an undirected graph, given as text columns `a` and `b`, by component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label the nodes of an undirected graph, given as columns `a` and `b`, by component.
 
     Returns `node` and `component`. The label is some node of the component, the same for all of them.
 
-    In each pass every node joins the neighbour with the lowest hash. That shrinks any graph by a
-    constant factor on average, so long chains take a logarithmic number of passes. A hub is only ever
-    aggregated over or on the splittable side of a join. Only a remainder of checked size goes to one task.
+    In each pass every node joins its lowest neighbour, until no edge is left. Passes take turns between the
+    nodes' own order, which folds a star at once, and a hash, which shrinks any graph by a constant factor on
+    average. A hub is only ever aggregated over or on the splittable side of a join.
     """
     edges = stage(edges.select("a", "b"))
     merges = []
-    while not merges or edges.count() > single_task_edges:
-        merge = stage(_lowest_neighbours(edges, seed=len(merges)))
-        edges = stage(_contract(edges, merge))
-        merges.append(merge)
+    while not merges or not edges.isEmpty():
+        merges.append(stage(_lowest_neighbours(edges, turn=len(merges))))
+        edges = stage(_contract(edges, merges[-1]))
 
-    labels = _label_small_graph(edges)
+    labels = merges.pop().toDF("node", "component")
     for merge in reversed(merges):
         inherited = merge.join(labels.withColumnRenamed("node", "merged_into"), "merged_into", "left")
         labels = inherited.select("node", F.coalesce("component", "merged_into").alias("component"))
-    return stage(labels)
+    return stage(labels) if merges else labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(
-        *(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab")
-    )
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
+def _lowest_neighbours(edges: DataFrame, turn: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(turn), end) if turn % 2 else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("merged_into"))
 
 
@@ -50,17 +45,3 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    def label(frame: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(pd.concat([frame["a"], frame["b"]]))
-        a, b = codes.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    return edges.groupBy().applyInPandas(label, "node string, component string")

@@ -123,13 +123,12 @@ def test_only_a_gap_beyond_the_limit_ends_a_session(spark, settings):
         assert_rows(placed.select("key", F.unix_seconds("time"), F.unix_seconds("session_start")), expected)
 
 
-@pytest.mark.parametrize("single_task_edges", [0, 30, 1000])
-def test_components_follow_long_chains_hubs_and_loops(spark, single_task_edges):
+def test_components_follow_long_chains_hubs_and_loops(spark):
     chain = [f"link {number}" for number in Random(3).sample(range(1000), 100)]
     spokes = [f"spoke {number}" for number in range(60)]
     edges = [*pairwise(chain), *(("hub", spoke) for spoke in spokes), ("", "x"), ("x", ""), ("alone", "alone")]
     members = defaultdict(set)
-    for node, label in tuples(connected_components(spark.createDataFrame(edges, ["a", "b"]), single_task_edges)):
+    for node, label in tuples(connected_components(spark.createDataFrame(edges, ["a", "b"]))):
         members[label].add(node)
     assert sorted(members.values(), key=len) == [{"alone"}, {"", "x"}, {"hub", *spokes}, set(chain)]
 
