@@ -65,15 +65,21 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> lis
     return sorted(found)
 
 
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 def publish(spark: SparkSession, folder: str, number: int, note: object) -> None:
     """Add a numbered JSON note to `folder`. It appears whole or not at all, and never replaces another."""
     system, target = _locate(spark, join(folder, f"{number:012d}.json"))
     _, draft = _locate(spark, join(folder, f".draft-{uuid.uuid4().hex}"))
-    stream = system.create(draft, False)
-    try:
-        stream.write(bytearray(json.dumps(note).encode()))
-    finally:
-        stream.close()
+    write_new(spark, draft.toString(), json.dumps(note).encode())
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(f"another writer has published {target.toString()}")
 
