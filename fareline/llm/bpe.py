@@ -9,71 +9,50 @@ walking backwards, and no entry depends on later bytes, so appends and edits kee
 import base64
 import math
 import os
-from array import array
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 from pathlib import Path
 
-import regex
-
-# How the vocabularies cut a text into pieces, each of which is encoded alone.
-PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-
-# Places where a piece ends whatever lies beyond the two adjacent characters. Both sides can be encoded apart.
-_FIRM_CUT = r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})|(?<=\S)(?=\s)"
-_NEXT_CUT, _PREVIOUS_CUT = regex.compile(_FIRM_CUT), regex.compile(_FIRM_CUT, regex.REVERSE)
+from fareline.llm.pieces import PIECE
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
-ID_BYTES = 4
-
-# A worker remembers the ids of so many short pieces, in about 80 MB.
-REMEMBERED_PIECES = 500_000
-REMEMBERED_LENGTH = 32
-
-
-def cut_after(text: str, position: int) -> int:
-    """The first firm cut beyond `position`, or the end of the text."""
-    cut = _NEXT_CUT.search(text, position + 1)
-    return cut.start() if cut else len(text)
 
-
-def cut_before(text: str, position: int) -> int:
-    """The last firm cut before `position`, or the start of the text."""
-    cut = _PREVIOUS_CUT.search(text, 0, position)
-    return cut.start() if cut else 0
+# A vocabulary is broadcast, and takes about half a kilobyte for each token in a worker.
+MAX_TOKENS = 500_000
 
 
 class Tokenizer:
-    """Encodes texts by merge ranks: a token's rank is its id, and lower ranks merge first, from the left."""
+    """Encodes texts by merge ranks: a token's rank is its id, and lower ranks merge first, from the left.
+
+    `halves[token]` are the two tokens that it is merged from, and None for a single byte. `endings` holds every
+    end part of a token, with the longest token in which that part ends.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self.ranks = {token: rank for token, rank in ranks.items() if token}
-        if any(bytes([byte]) not in self.ranks for byte in range(256)):
-            raise ValueError("a byte-level vocabulary needs a token for every byte")
+        if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= MAX_TOKENS:
+            raise ValueError(f"a vocabulary needs a token for every byte, and ranks below {MAX_TOKENS}")
         self.tokens = [b""] * (max(ranks.values()) + 1)
-        self._halves: list[tuple[int, int] | None] = [None] * len(self.tokens)
-        self._longest_ending_in = [1] * 256
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-            if len(token) > 1:
-                self._halves[rank] = self._last_merge(token, rank)
-                self._longest_ending_in[token[-1]] = max(self._longest_ending_in[token[-1]], len(token))
-        self._remembered: dict[str, bytes] = {}
+        self.halves = [self._last_merge(token) if len(token) > 1 else None for token in self.tokens]
+        self.endings: dict[bytes, int] = {}
+        for ending in sorted({token[start:] for token in self.ranks for start in range(len(token))}, key=len):
+            self.endings[ending] = self.ranks[ending] if ending in self.ranks else self.endings[ending[1:]]
 
-    @classmethod
-    def from_file(cls, path: str | None = None) -> "Tokenizer":
+    @staticmethod
+    def from_file(path: str | None = None) -> "Tokenizer":
         """Read lines of a base64 token and its rank; by default `DEFAULT_RANKS` in the folder `TOKENIZER_DIR`."""
-        if path is None:
-            if "TOKENIZER_DIR" not in os.environ:
-                raise ValueError("name a ranks file, or set TOKENIZER_DIR to the folder that holds the default one")
-            path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)
-        lines = map(bytes.split, Path(path).read_bytes().splitlines())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
-
-    def _last_merge(self, token: bytes, rank: int) -> tuple[int, int]:
-        parts = [token[at : at + 1] for at in range(len(token))]
+        if path is None and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError("name a ranks file, or set TOKENIZER_DIR to the folder that holds the default one")
+        return _parse(Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)).read_bytes())
+
+    def _last_merge(self, token: bytes) -> tuple[int, int]:
+        rank, parts = self.ranks[token], [token[at : at + 1] for at in range(len(token))]
         while len(parts) > 2:
-            lowest, at = min((self.ranks.get(parts[at] + parts[at + 1], rank), at) for at in range(len(parts) - 1))
-            if lowest >= rank:
+            merges = [self.ranks.get(left + right, rank) for left, right in zip(parts, parts[1:])]
+            at = merges.index(min(merges))
+            if merges[at] >= rank:
                 raise ValueError(f"token {rank} is not made by merges of lower rank")
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return self.ranks[parts[0]], self.ranks[parts[1]]
@@ -82,7 +61,7 @@ class Tokenizer:
         """Whether two tokens stay apart. Their merges are undone, latest first, to see if one across came sooner."""
         limit = math.inf
         while self.ranks.get(self.tokens[left] + self.tokens[right], limit) >= limit:
-            left_halves, right_halves = self._halves[left], self._halves[right]
+            left_halves, right_halves = self.halves[left], self.halves[right]
             if left_halves and (left > right or not right_halves):
                 limit, left = left, left_halves[1]
             elif right_halves:
@@ -93,13 +72,15 @@ class Tokenizer:
 
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The last token of each prefix of a piece, continuing after the entries that are `known`."""
-        table, rank_of = list(known), self.ranks.get
+        table = list(known)
         for end in range(len(table) + 1, len(piece) + 1):
-            for start in range(max(end - self._longest_ending_in[piece[end - 1]], 0), end):
-                token = rank_of(piece[start:end])
-                if token is not None and (start == 0 or self._fit(table[start - 1], token)):
-                    table.append(token)
-                    break
+            start = end - 1
+            while start and piece[start - 1 : end] in self.endings:
+                start -= 1
+            last = self.endings[piece[start:end]]
+            while (before := end - len(self.tokens[last])) and not self._fit(table[before - 1], last):
+                last = self.endings[self.tokens[last][1:]]
+            table.append(last)
         return table
 
     def ids_of(self, table: Sequence[int]) -> list[int]:
@@ -110,19 +91,11 @@ class Tokenizer:
             end -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, packed as 32-bit integers."""
-        recall = self._remembered.get
-        return b"".join([recall(piece) or self._encode_piece(piece) for piece in PIECE.findall(text)])
-
-    def count(self, text: str) -> int:
-        """The number of tokens of a text."""
-        return len(self.encode(text)) // ID_BYTES
-
-    def _encode_piece(self, piece: str) -> bytes:
-        ids = array("i", self.ids_of(self.last_tokens(piece.encode()))).tobytes()
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self._remembered) >= REMEMBERED_PIECES:
-                self._remembered.clear()
-            self._remembered[piece] = ids
-        return ids
+    def encode(self, text: str) -> list[int]:
+        """The ids of one text. For many, `BatchEncoder` is far quicker."""
+        return [token for piece in PIECE.findall(text) for token in self.ids_of(self.last_tokens(piece.encode()))]
+
+
+@lru_cache(maxsize=2)
+def _parse(content: bytes) -> Tokenizer:
+    return Tokenizer({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())})

@@ -8,16 +8,19 @@ turn attends to its own earlier tokens and the intervals of its ancestors.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, takewhile
+from itertools import takewhile
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.bpe import Tokenizer
+from fareline.llm.bpe_batches import BatchEncoder
 from fareline.llm.chat_template import TURN_END, TURN_START, escape_role, escape_text, parse_turns, unescape_text
 from fareline.llm.columns import or_empty
-from fareline.llm.workers import map_rows
+from fareline.llm.workers import map_to_rows
 
 LEARNED_ROLE = "assistant"
 PACK_COLUMNS = (
@@ -27,32 +30,43 @@ PACK_COLUMNS = (
 )
 
 
+class _Turn(NamedTuple):
+    """The tokens of a formatted turn, and the range of them that is learned."""
+
+    ids: np.ndarray
+    learned: slice
+
+
+def _tokenised(batch: pa.RecordBatch, encoder: BatchEncoder) -> Iterator[tuple[int, list[_Turn]]]:
+    """The id and turns of each conversation in a batch. A text that several of them share is encoded once."""
+    conversations = batch["turns"].to_pylist()
+    parts = list({"\n", *(part for turns in conversations for turn in turns for part in (turn["header"], turn["text"]))})
+    ids = {part: tokens.values.to_numpy() for part, tokens in zip(parts, encoder.encode(parts))}
+    start_id = len(encoder.tokenizer.tokens)
+
+    def formatted(header: str, text: str) -> _Turn:
+        first = 1 + len(ids[header])
+        learned = slice(first, first + len(ids[text]) * (header == f"{LEARNED_ROLE}\n"))
+        return _Turn(np.concatenate([[start_id], ids[header], ids[text], [start_id + 1], ids["\n"]]), learned)
+
+    for conv_id, turns in zip(batch["conv_id"].to_pylist(), conversations):
+        yield conv_id, [formatted(**turn) for turn in turns]
+
+
 @dataclass
 class _Node:
-    """A turn of the tree: its tokens, the range of them that is learned, and its place once it is in a pack."""
+    """A turn in a pack: its number, first token and first position there, and the intervals of its ancestors."""
 
-    turn: dict
-    ids: list[int]
-    learned: range
-    start: int = 0
+    turn: _Turn
+    number: int
+    start: int
     position: int = 0
     ancestors: tuple[tuple[int, int], ...] = ()
     conversations: int = 0
-    number: int = 0
-
-    @classmethod
-    def of(cls, turn: dict, tokenizer: Tokenizer) -> "_Node":
-        header, text, line_end = (
-            np.frombuffer(tokenizer.encode(part), np.int32).tolist() for part in (turn["role"] + "\n", turn["text"], "\n")
-        )
-        start_id, end_id = len(tokenizer.tokens), len(tokenizer.tokens) + 1
-        first = 1 + len(header)
-        learned = range(first, first + len(text) * (turn["role"] == LEARNED_ROLE))
-        return cls(turn, [start_id, *header, *text, end_id, *line_end], learned)
 
     @property
     def end(self) -> int:
-        return self.start + len(self.ids)
+        return self.start + len(self.turn.ids)
 
     def lineage(self) -> tuple[tuple[int, int], ...]:
         """The intervals of this turn and its ancestors, joined where they touch."""
@@ -73,16 +87,20 @@ class _Pack:
     def size(self) -> int:
         return self.nodes[-1].end if self.nodes else 0
 
-    def shared_path(self, turns: list[dict]) -> list[_Node]:
-        return [node for node, _ in takewhile(lambda pair: pair[0].turn == pair[1], zip(self.path, turns))]
+    def count_shared(self, turns: list[_Turn]) -> int:
+        return sum(takewhile(bool, (np.array_equal(node.turn.ids, turn.ids) for node, turn in zip(self.path, turns))))
+
+    def has_room(self, turns: list[_Turn], limit: int) -> bool:
+        new_tokens = sum(len(turn.ids) for turn in turns[self.count_shared(turns) :])
+        return not self.members or (len(self.members) < limit and (not new_tokens or self.size + new_tokens <= limit))
 
-    def add(self, conv_id: int, shared: list[_Node], new: list[_Node]) -> None:
-        self.path = shared
-        for node in new:
-            node.start, node.number = self.size, len(self.nodes)
+    def add(self, conv_id: int, turns: list[_Turn]) -> None:
+        del self.path[self.count_shared(turns) :]
+        for turn in turns[len(self.path) :]:
+            node = _Node(turn, len(self.nodes), self.size)
             if self.path:
                 parent = self.path[-1]
-                node.position, node.ancestors = parent.position + len(parent.ids), parent.lineage()
+                node.position, node.ancestors = parent.position + len(parent.turn.ids), parent.lineage()
             self.nodes.append(node)
             self.path.append(node)
         for node in self.path:
@@ -92,9 +110,9 @@ class _Pack:
     def row(self) -> tuple:
         ids, positions, weights = np.zeros((3, self.size), np.int32)
         for node in self.nodes:
-            ids[node.start : node.end] = node.ids
-            positions[node.start : node.end] = node.position + np.arange(len(node.ids))
-            weights[node.start + node.learned.start : node.start + node.learned.stop] = node.conversations
+            place = slice(node.start, node.end)
+            ids[place], positions[place] = node.turn.ids, node.position + np.arange(len(node.turn.ids))
+            weights[place][node.turn.learned] = node.conversations
         return ids, positions, weights, [(node.start, node.end, node.ancestors) for node in self.nodes], self.members
 
 
@@ -111,35 +129,34 @@ def pack_conversations(turns: DataFrame, tokenizer: Tokenizer, pack_tokens: int
     document, and one that exceeds `pack_tokens` gets a longer pack. An empty table gives no packs. Other columns
     are ignored.
     """
-    shared = turns.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = turns.sparkSession.sparkContext.broadcast(BatchEncoder(tokenizer))
 
-    def pack_in_order(conversations: Iterator[dict]) -> Iterator[tuple]:
+    def pack_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         pack = _Pack()
-        for conversation in conversations:
-            path = pack.shared_path(conversation["turns"])
-            new = [_Node.of(turn, shared.value) for turn in conversation["turns"][len(path) :]]
-            too_long = new and pack.size + sum(len(node.ids) for node in new) > pack_tokens
-            if pack.members and (too_long or len(pack.members) >= pack_tokens):
-                yield pack.row()
-                pack, path, new = _Pack(), [], [*(_Node(node.turn, node.ids, node.learned) for node in path), *new]
-            pack.add(conversation["conv_id"], path, new)
+        for batch in batches:
+            for conv_id, tokenised in _tokenised(batch, shared.value):
+                if not pack.has_room(tokenised, pack_tokens):
+                    yield pack.row()
+                    pack = _Pack()
+                pack.add(conv_id, tokenised)
         if pack.members:
             yield pack.row()
 
-    return map_rows(_depth_first(turns), pack_in_order, PACK_COLUMNS)
+    return map_to_rows(_depth_first(turns), pack_in_order, PACK_COLUMNS)
 
 
 def _depth_first(turns: DataFrame) -> DataFrame:
     """Conversations with their escaped turns, sorted so that those with the same initial turns are neighbours."""
     entry = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    escaped = F.transform(
-        F.sort_array(F.collect_list(entry)),
-        lambda turn: F.struct(escape_role(turn["role"]).alias("role"), escape_text(turn["text"]).alias("text")),
-    )
+
+    def escaped(turn: Column) -> Column:
+        header = F.concat(escape_role(turn["role"]), F.lit("\n"))
+        return F.struct(header.alias("header"), escape_text(turn["text"]).alias("text"))
+
     return (
         turns.where(F.col("conv_id").isNotNull())
         .groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(escaped.alias("turns"))
+        .agg(F.transform(F.sort_array(F.collect_list(entry)), escaped).alias("turns"))
         .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
         .repartitionByRange("path", "conv_id")
         .sortWithinPartitions("path", "conv_id")
@@ -152,22 +169,25 @@ def unpack_conversations(packs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Gives `conv_id`, the `formatted` text, its original `turns` (role, text), and the `learned_texts` under the loss.
     """
-    shared = packs.sparkSession.sparkContext.broadcast([*tokenizer.tokens, TURN_START.encode(), TURN_END.encode()])
-
-    def read(rows: Iterator[dict]) -> Iterator[tuple]:
-        for pack in rows:
-            tokens = [shared.value[token] for token in pack["input_ids"]]
-            is_learned = [weight > 0 for weight in pack["loss_weights"]]
-            for member in pack["conversations"]:
-                last = pack["segments"][member["last_segment"]]
-                visible = [at for part in (*last["ancestors"], last) for at in range(part["start"], part["end"])]
-                runs = [
-                    (learned, b"".join(tokens[at] for at in run).decode())
-                    for learned, run in groupby(visible, is_learned.__getitem__)
-                ]
-                yield member["conv_id"], "".join(text for _, text in runs), [text for learned, text in runs if learned]
-
-    texts = map_rows(packs.drop("position_ids"), read, "conv_id long, formatted string, learned_texts array<string>")
+    vocabulary = np.array([*tokenizer.tokens, TURN_START.encode(), TURN_END.encode()], object)
+    shared = packs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def read_pack(ids: pa.Array, weights: pa.Array, segments: pa.Array, members: pa.Array) -> Iterator[tuple]:
+        tokens, is_learned = shared.value[ids.to_numpy()], weights.to_numpy() > 0
+        for member in members.to_pylist():
+            last = segments[member["last_segment"]].as_py()
+            visible = np.concatenate([np.arange(part["start"], part["end"]) for part in (*last["ancestors"], last)])
+            switches = np.flatnonzero(np.diff(is_learned[visible], prepend=False))
+            runs = [b"".join(run).decode() for run in np.split(tokens[visible], switches)]
+            yield member["conv_id"], "".join(runs), runs[1::2]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for pack in zip(*batch.columns):
+                yield from read_pack(*(cell.values for cell in pack))
+
+    needed = packs.select("input_ids", "loss_weights", "segments", "conversations")
+    texts = map_to_rows(needed, read, "conv_id long, formatted string, learned_texts array<string>")
     return texts.withColumns(
         {"turns": parse_turns(F.col("formatted")), "learned_texts": F.transform("learned_texts", unescape_text)}
     )

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.llm.arrays import text_blocks
 from fareline.llm.columns import or_empty
 from fareline.llm.qgram_filter import Tolerance, WindowIndex
-from fareline.llm.workers import text_blocks, with_batch_results, with_row_results
+from fareline.llm.workers import with_batch_results, with_row_results
 from fareline.workspace import stage
 
 LEAK_ARRAY = "array<struct<item_id:long,start:int,end:int,edits:int>>"

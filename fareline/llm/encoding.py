@@ -9,26 +9,26 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.bpe import ID_BYTES, PIECE, Tokenizer, cut_after, cut_before
+from fareline.llm.arrays import offsets_of
+from fareline.llm.bpe import Tokenizer
+from fareline.llm.bpe_batches import BatchEncoder
 from fareline.llm.columns import or_empty
 from fareline.llm.edits import EDIT_ARRAY, Edit, checked_edits, edited, touched_regions
-from fareline.llm.workers import offsets_of, with_batch_results, with_row_results
+from fareline.llm.pieces import PIECE, cut_after, cut_before
+from fareline.llm.workers import with_batch_results, with_row_results
 
 EDITABLE_COLUMNS = "text string, last_tokens array<int>, ids array<int>, recomputed_bytes long"
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") -> DataFrame:
     """Add `ids`, the tokens of each text. The strings of special tokens are ordinary text."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(BatchEncoder(tokenizer))
 
     def compute(texts: pa.Array) -> pa.Array:
-        packed = [shared.value.encode(text) for text in texts.to_pylist()]
-        offsets = offsets_of([len(ids) // ID_BYTES for ids in packed])
-        ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-        return pa.StructArray.from_arrays([ids], ["ids"])
+        return pa.StructArray.from_arrays([shared.value.encode(texts.to_pylist())], ["ids"])
 
     return with_batch_results(docs, compute, "ids array<int>", or_empty(text_column))
 
@@ -53,23 +53,25 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def encode_editable(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Encode `text` and keep `last_tokens`, the last token of each byte prefix, for later appends and edits."""
-    blank = docs.withColumns({"appended": F.col("text"), "text": F.lit(""), "last_tokens": F.lit(None)})
-    return append_text(blank, tokenizer).drop("appended")
+    return _with_edits(docs.drop("last_tokens").withColumn("last_tokens", F.lit(None)), tokenizer, F.lit(None))
 
 
-def append_text(rows: DataFrame, tokenizer: Tokenizer, appended_column: str = "appended") -> DataFrame:
+def append_text(rows: DataFrame, tokenizer: Tokenizer, appended_column: str) -> DataFrame:
     """Extend the texts of `encode_editable`. The result equals the encoding of the whole new text."""
     end = F.length(or_empty("text"))
-    appends = rows.withColumn("edits", F.array(F.struct(end, end, appended_column)).cast(EDIT_ARRAY))
-    return edit_text(appends, tokenizer).drop("edits")
+    return _with_edits(rows, tokenizer, F.array(F.struct(end, end, appended_column)))
 
 
 def edit_text(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Apply each row's `edits` (see `checked_edits`) to the result of `encode_editable`.
 
     Gives the new `text`, `last_tokens` and `ids`, and in `recomputed_bytes` how many entries could not be kept:
-    those from an edit to the end of its piece. A table that does not fit its text's length is computed anew.
+    those from an edit to the next firm cut. A table that does not fit its text's length is computed anew.
     """
+    return _with_edits(rows, tokenizer, F.col("edits"))
+
+
+def _with_edits(rows: DataFrame, tokenizer: Tokenizer, wanted: Column) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
     def compute(text: str, table: list[int] | None, changes: list[dict] | None) -> tuple:
@@ -80,7 +82,7 @@ def edit_text(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         new_table, recomputed = _edited_table(shared.value, text, table, edits)
         return new_text, new_table, shared.value.ids_of(new_table), recomputed
 
-    inputs = or_empty("text"), F.col("last_tokens").cast("array<int>"), F.col("edits")
+    inputs = or_empty("text"), F.col("last_tokens").cast("array<int>"), wanted.cast(EDIT_ARRAY)
     return with_row_results(rows, compute, EDITABLE_COLUMNS, *inputs)
 
 

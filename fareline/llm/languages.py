@@ -14,9 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.llm.arrays import concatenated_ranges, offsets_of, text_blocks
 from fareline.llm.columns import or_empty
 from fareline.llm.corpus import drawn
-from fareline.llm.workers import concatenated_ranges, map_batches, offsets_of, text_blocks, with_batch_results
+from fareline.llm.workers import map_batches, with_batch_results
 
 UNDETERMINED = "und"
 RESULT_COLUMNS = "lang_pred string, score double, familiarity double, languages array<struct<lang:string,share:double>>"

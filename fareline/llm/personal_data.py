@@ -5,6 +5,7 @@ kind are mapped back to the source characters, so redaction changes nothing else
 """
 
 import re
+import string
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -18,6 +19,10 @@ from fareline.llm.workers import with_row_results
 
 SPAN_ARRAY = "array<struct<kind:string,start:int,end:int,plain:boolean>>"
 
+_MAILBOX_CHARS = string.ascii_letters + string.digits + "._%+-"
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
+_DIGIT_OR_AT = re.compile("[0-9@]")
+
 
 class Span(NamedTuple):
     """An identifier in code points, end excluded. It is `plain` if its pattern finds it in the text as it stands."""
@@ -29,14 +34,27 @@ class Span(NamedTuple):
 
 
 class Detector(NamedTuple):
-    """Leftmost matches of a pattern that do not overlap, without those that are not `valid`."""
+    """A kind of identifier, and the function that gives its leftmost places in a text that do not overlap."""
 
     kind: str
-    pattern: re.Pattern
-    valid: Callable[[str], bool]
+    find: Callable[[str], list[tuple[int, int]]]
+
+
+def _matching(pattern: str, valid: Callable[[str], bool]) -> Callable[[str], list[tuple[int, int]]]:
+    compiled = re.compile(pattern)
+    return lambda text: [match.span() for match in compiled.finditer(text) if valid(match[0])]
 
-    def find(self, text: str) -> list[tuple[int, int]]:
-        return [match.span() for match in self.pattern.finditer(text) if self.valid(match[0])]
+
+def _emails(text: str) -> list[tuple[int, int]]:
+    """Go from each domain back over its mailbox. Trying every start would take quadratic time in a long word."""
+    places, earliest = [], 0
+    for domain in _DOMAIN.finditer(text):
+        start = earliest + len(text[earliest : domain.start()].rstrip(_MAILBOX_CHARS))
+        earliest = domain.start()
+        if start < domain.start():
+            places.append((start, domain.end()))
+            earliest = domain.end()
+    return places
 
 
 def _digits(number: str) -> list[int]:
@@ -53,23 +71,15 @@ def _is_card(number: str) -> bool:
     return 13 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
-# The first two consume or skip a run that leads nowhere. Retrying inside it would take quadratic time.
-EMAIL = Detector(
-    "email", re.compile(r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++)?"), lambda run: "@" in run
-)
-IP = Detector("ip", re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_ip)
-CARD = Detector("card", re.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card)
-PHONE = Detector("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda number: 9 <= len(_digits(number)) <= 15)
+EMAIL = Detector("email", _emails)
+IP = Detector("ip", _matching(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ip))
+CARD = Detector("card", _matching(r"[0-9](?:[ -]?[0-9])++", _is_card))
+PHONE = Detector("phone", _matching(r"\+[0-9][ ().0-9-]+[0-9]", lambda number: 9 <= len(_digits(number)) <= 15))
 KINDS = tuple(detector.kind for detector in (EMAIL, IP, CARD, PHONE))
 
-# A card in one of its printed layouts, which can be told from a number right beside it.
-PRINTED_CARD = Detector(
-    "card",
-    re.compile(r"(?<![0-9+])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])"),
-    _is_card,
-)
-
-_DIGIT_OR_AT = re.compile("[0-9@]")
+# A card in one of its printed layouts can be told from a number right beside it.
+_CARD_LAYOUTS = "[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
+PRINTED_CARD = Detector("card", _matching(f"(?=[0-9])(?<![0-9+])(?:{_CARD_LAYOUTS})(?![0-9])", _is_card))
 
 
 def _plain_spans(text: str) -> Iterator[Span]:

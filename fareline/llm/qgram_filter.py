@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from fareline.llm.workers import concatenated_ranges, offsets_of
+from fareline.llm.arrays import code_points, concatenated_ranges, offsets_of
 
 _GAP, _SPACE = 0, ord(" ")
 # Bounds on the work arrays, which repetitive texts would otherwise blow up.
@@ -63,14 +63,10 @@ def _folding() -> np.ndarray:
     return np.fromiter((ord(char.lower()[0]) if char.isalnum() else _SPACE for char in chars), np.uint32)
 
 
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
-
-
 def normalise(texts: Sequence[str], gap: int) -> Stream:
     """Lower the case and turn each run of anything but letters and digits into one space."""
     text_starts = gap + offsets_of([len(text) + gap for text in texts])
-    codes = _folding().take(_code_points((" " * gap).join(["", *texts, ""])))
+    codes = _folding().take(code_points((" " * gap).join(["", *texts, ""])))
     codes[text_starts[:, None] - np.arange(1, gap + 1)] = _GAP
     origins = np.flatnonzero((codes != _SPACE) | (np.roll(codes, 1) > _SPACE))
     return Stream(codes[origins], origins, text_starts)
@@ -95,7 +91,7 @@ class WindowIndex:
         self._lengths = np.array([len(window) for window in windows], np.int64)
         self._budgets = np.array([tolerance.edit_budget(len(window)) for window in windows], np.int64)
         self._needed = self._lengths + 1 - self._q * (self._budgets + 1)
-        codes = _code_points("".join(window.ljust(self._width) for window in windows))
+        codes = code_points("".join(window.ljust(self._width) for window in windows))
         self._codes = codes.reshape(len(windows), self._width)
 
         places = concatenated_ranges(np.arange(len(windows)) * self._width, self._lengths + 1 - self._q)

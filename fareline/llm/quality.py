@@ -32,12 +32,21 @@ def _surplus(items: Column) -> Column:
     return let(items, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
 
+def _window_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash of each run of `width` words, a power of two, made from those of its two halves."""
+    if width == 1:
+        return words
+
+    def joined(halves: Column) -> Column:
+        count = F.size(halves) - width // 2
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, -count, count), lambda a, b: F.xxhash64(a, b))
+
+    return let(_window_hashes(words, width // 2), joined)
+
+
 def _repeat_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice or more. Only a text that has such a window is sorted."""
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, start + step) for step in range(REPEAT_WINDOW)))
-
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
             return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
@@ -52,8 +61,7 @@ def _repeat_words(words: Column) -> Column:
         entries = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
         return F.when(_surplus(windows) > 0, let(let(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(_window_hashes(words, REPEAT_WINDOW), count)).otherwise(0)
 
 
 # What rules can ask about a document, each as a function of its text and its words.

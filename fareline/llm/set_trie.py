@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from fareline.llm.workers import offsets_of
+from fareline.llm.arrays import offsets_of
 
 
 class Block(NamedTuple):

@@ -17,8 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.llm.arrays import offsets_of
 from fareline.llm.corpus import drawn
-from fareline.llm.workers import map_batches, offsets_of
+from fareline.llm.workers import map_batches
 
 # Shingles are counted in hash buckets, each of which is sorted in a worker's memory.
 BUCKET_SHINGLES = 1 << 20

@@ -9,16 +9,24 @@ In both operators a null text counts as empty, texts of any length are counted w
 result, an empty table gives no rows, and input columns with the name of a result column are replaced.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.bpe import Tokenizer, cut_after
+from fareline.llm.bpe import Tokenizer
+from fareline.llm.bpe_batches import BatchEncoder
 from fareline.llm.columns import or_empty
-from fareline.llm.edits import checked_edits, edited, touched_regions
-from fareline.llm.workers import with_row_results
+from fareline.llm.edits import Edit, checked_edits, edited, touched_regions
+from fareline.llm.pieces import cut_after
+from fareline.llm.workers import with_batch_results
 
 TREE_COLUMNS = "n_tokens long, token_tree struct<chars:array<int>,tokens:array<int>>"
 LEAF_CHARS = 256
+# Leaves may grow to so many times their size before later ones have to move.
+MAX_SWELLING = 4
 
 Leaf = tuple[int, int]
 
@@ -81,24 +89,59 @@ class SegmentTree:
                 sums[low : high + 1] = [sums[2 * node] + sums[2 * node + 1] for node in range(low, high + 1)]
 
 
-def _leaves(tokenizer: Tokenizer, text: str, leaf_chars: int) -> list[Leaf]:
+def _leaf_texts(text: str, leaf_chars: int) -> list[str]:
     leaves, start = [], 0
     while start < len(text):
         end = cut_after(text, start + leaf_chars - 1)
-        leaves.append((end - start, tokenizer.count(text[start:end])))
+        leaves.append(text[start:end])
         start = end
     return leaves
 
 
+class _Patch(NamedTuple):
+    """The texts of the leaves that take the place of those from `first` up to `end` in a tree."""
+
+    tree: SegmentTree
+    first: int
+    end: int
+    texts: list[str]
+
+
+def _patches(tree: SegmentTree, text: str, edits: list[Edit], leaf_chars: int) -> Iterator[_Patch]:
+    reaches = [(tree.leaf_at(edit.start - 1), tree.leaf_at(edit.end) + 1) for edit in edits]
+    for first, end, group in touched_regions(edits, reaches):
+        region = edited(text, group, tree.chars_before(first), tree.chars_before(end))
+        even_share = -(-len(region) // (end - first))
+        swells = text and even_share <= MAX_SWELLING * leaf_chars
+        yield _Patch(tree, first, end, _leaf_texts(region, max(even_share, leaf_chars) if swells else leaf_chars))
+
+
+def follow_edits(changes: list[tuple[SegmentTree, str, list[Edit]]], encoder: BatchEncoder, leaf_chars: int) -> list[int]:
+    """Update each tree for the checked edits of its text, and return the characters encoded for each."""
+    patches = [list(_patches(*change, leaf_chars)) for change in changes]
+    # From the back, so that the leaves of the remaining patches stay where they are.
+    in_order = [patch for own in patches for patch in reversed(own)]
+    encoded = encoder.encode([text for patch in in_order for text in patch.texts])
+    counts = iter(encoded.value_lengths().to_numpy().tolist())
+    for tree, first, end, texts in in_order:
+        tree.replace(first, end, [(len(text), next(counts)) for text in texts])
+    return [sum(len(text) for patch in own for text in patch.texts) for own in patches]
+
+
+def _from_nothing(text: str) -> tuple[SegmentTree, str, list[Edit]]:
+    return SegmentTree.over([]), "", [Edit(0, 0, text)]
+
+
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, leaf_chars: int = LEAF_CHARS) -> DataFrame:
     """Add `n_tokens` and the `token_tree` of each `text`, whose leaves hold `leaf_chars` characters or a few more."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(BatchEncoder(tokenizer))
 
-    def compute(text: str) -> tuple:
-        tree = SegmentTree.over(_leaves(shared.value, text, leaf_chars))
-        return tree.tokens[1], (tree.chars, tree.tokens)
+    def compute(texts: pa.Array) -> list[tuple]:
+        changes = [_from_nothing(text) for text in texts.to_pylist()]
+        follow_edits(changes, shared.value, leaf_chars)
+        return [(tree.tokens[1], (tree.chars, tree.tokens)) for tree, _, _ in changes]
 
-    return with_row_results(docs, compute, TREE_COLUMNS, or_empty("text"))
+    return with_batch_results(docs, compute, TREE_COLUMNS, or_empty("text"))
 
 
 def recount_edited(counted: DataFrame, tokenizer: Tokenizer, leaf_chars: int = LEAF_CHARS) -> DataFrame:
@@ -107,24 +150,20 @@ def recount_edited(counted: DataFrame, tokenizer: Tokenizer, leaf_chars: int = L
     `reencoded_chars` says how much text had to be encoded for that. The result can be edited again. A tree that is
     null or does not fit its text's length is built anew.
     """
-    shared = counted.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = counted.sparkSession.sparkContext.broadcast(BatchEncoder(tokenizer))
 
-    def compute(text: str, stored: dict | None, changes: list[dict] | None) -> tuple:
+    def change_of(text: str, stored: dict | None, wanted: list[dict] | None) -> tuple[SegmentTree, str, list[Edit]]:
+        edits = checked_edits(wanted, len(text))
         if stored and stored["chars"][1] == len(text):
-            tree, reencoded = SegmentTree(**stored), 0
-        else:
-            tree, reencoded = SegmentTree.over(_leaves(shared.value, text, leaf_chars)), len(text)
-        edits = checked_edits(changes, len(text))
-        reaches = [(tree.leaf_at(edit.start - 1), tree.leaf_at(edit.end) + 1) for edit in edits]
-        # From the back, so that the offsets and leaves of the remaining edits stay as they are.
-        for first, end, group in reversed(touched_regions(edits, reaches)):
-            region = edited(text, group, tree.chars_before(first), tree.chars_before(end))
-            # Leaves may swell to four times their size before others have to move.
-            even_share = -(-len(region) // (end - first))
-            size = max(even_share, leaf_chars) if even_share <= 4 * leaf_chars else leaf_chars
-            tree.replace(first, end, _leaves(shared.value, region, size))
-            reencoded += len(region)
-        return edited(text, edits), tree.tokens[1], (tree.chars, tree.tokens), reencoded
+            return SegmentTree(**stored), text, edits
+        return _from_nothing(edited(text, edits))
+
+    def compute(*columns: pa.Array) -> list[tuple]:
+        changes = list(map(change_of, *(column.to_pylist() for column in columns)))
+        return [
+            (edited(text, edits), tree.tokens[1], (tree.chars, tree.tokens), reencoded)
+            for (tree, text, edits), reencoded in zip(changes, follow_edits(changes, shared.value, leaf_chars))
+        ]
 
     schema = f"text string, {TREE_COLUMNS}, reencoded_chars long"
-    return with_row_results(counted, compute, schema, or_empty("text"), F.col("token_tree"), F.col("edits"))
+    return with_batch_results(counted, compute, schema, or_empty("text"), F.col("token_tree"), F.col("edits"))

@@ -7,9 +7,7 @@ from functools import cache
 from itertools import islice
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -77,31 +75,12 @@ def map_batches(rows: DataFrame, compute: Callable[[Iterator], Iterator], schema
     return rows.mapInArrow(lambda batches: (pa.record_batch(list(c), layout) for c in compute(batches)), record)
 
 
-def map_rows(rows: DataFrame, compute: Callable[[Iterator[dict]], Iterator[tuple]], schema: str) -> DataFrame:
-    """Let `compute` turn the stream of a partition's rows into other rows, which may be large."""
+def map_to_rows(rows: DataFrame, compute: Callable[[Iterator], Iterator[tuple]], schema: str) -> DataFrame:
+    """Let `compute` turn the stream of a partition's Arrow batches into rows, which may be large."""
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator]:
-        results = compute(row for batch in batches for row in batch.to_pylist())
+        results = compute(batches)
         while some := list(islice(results, 64)):
             yield zip(*some)
 
     return map_batches(rows, in_batches, schema)
-
-
-def text_blocks(texts: pa.Array, block_bytes: int) -> Iterator[pa.Array]:
-    """Cut a batch between texts into blocks of about `block_bytes`, so that work arrays fit the processor's cache."""
-    lengths = pc.binary_length(texts).to_numpy() + 1
-    _, firsts = np.unique((lengths.cumsum() - lengths) // block_bytes, return_index=True)
-    for first, end in zip(firsts, [*firsts[1:], len(texts)]):
-        yield texts[first:end]
-
-
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where runs of the given lengths start when they follow each other, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges with the given starts and lengths, one range after the other."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
