@@ -8,16 +8,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fareline.sources.declared import SCHEMAS
 from fareline.statements import PACKAGE_FOLDER, read_statements
 
 
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB in which each source table of a data folder is a view."""
+    """An in-memory DuckDB in which each table of a data folder is a view."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
