@@ -34,7 +34,8 @@ def similar(overlap, first_size, second_size, percent: int):
 def read_blocks(*blocks: pa.StructArray) -> list[Block]:
     """Unpack blocks and number their elements jointly, rarest first."""
     parts = [block.field("elements").flatten() for block in blocks]
-    frequencies, elements, weights = (field.to_numpy() for field in pa.concat_arrays(parts).flatten())
+    joined = pa.concat_arrays(parts)
+    frequencies, elements, weights = (joined.field(name).to_numpy() for name in ("frequency", "element", "weight"))
     _, firsts, numbers = np.unique(elements, return_index=True, return_inverse=True)
     ranks = np.argsort(np.argsort(frequencies[firsts], kind="stable"))[numbers]
     return [
