@@ -1,4 +1,4 @@
-"""Cuts CSV text into records and fields. Quotes enclose commas, line breaks and doubled quotes."""
+"""Looks at a CSV record as it was written, for the checks that a parser's result cannot answer."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,7 +8,6 @@ from fareline.functions.cleaning import strip
 BYTE_ORDER_MARK = "\ufeff"
 
 # The groups repeat possessively, so matching takes linear time and no stack however long a field is.
-_RECORD = r'(?!\r(?:\n|\z))(?:[^"\n]+|"[^"]*"?)++'
 _FIELD = r',("(?:[^"]+|"")*+"[^,\n]*|[^",\n][^,\n]*|)'
 
 
@@ -22,21 +21,17 @@ def without_line_end(record: Column) -> Column:
     return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
 
 
-def quote_parity(line: Column) -> Column:
-    """1 if a line has an odd number of quotes, and so opens or closes a field that spans lines; else 0."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
-
-
-def split_records(text: Column) -> Column:
-    """The records of a file's text in order, without empty lines."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
-
-
 def split_fields(record: Column) -> Column:
     """The fields of a record as written, quotes included. Empty fields count, trailing ones too."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
 
 
+def written_field(value: Column) -> Column:
+    """A value as a field, in quotes only if it starts with one or holds a comma or a line break."""
+    enclosed = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.rlike(r'\A"|[,\r\n]'), enclosed).otherwise(value)
+
+
 def unquote(field: Column) -> Column:
     """A field's value: without enclosing quotes, and with doubled quotes made single."""
     inner = F.when(field.endswith('"'), F.substr(field, F.lit(2), F.length(field) - 2)).otherwise(

@@ -50,11 +50,14 @@ def drop_repeats(records: DataFrame, across_files: bool = False) -> DataFrame:
     return keep_first(keyed, ["order_id", "scope", "all_fields"], ["file_name", "position"], "copies")
 
 
-def load_folder(folder: str, target: str, table: StoredTable, across_files: bool = False) -> Load:
+def load_folder(
+    folder: str, target: str, table: StoredTable, across_files: bool = False, with_file_names: bool = False
+) -> Load:
     """Replace the content of `table` with the cleaned records of the CSV files in `folder`.
 
     `target` names the raw table, and so the headers and schema. A folder without CSV files leaves the
     table untouched, as does a load that fails or is stopped; running it again needs no clean-up.
+    `with_file_names` puts each record's `file_name` before the declared columns.
     """
     layout = layout_for(target)
     csv_files = list_csv_files(table.spark, folder)
@@ -65,7 +68,8 @@ def load_folder(folder: str, target: str, table: StoredTable, across_files: bool
     read = Observation()
     kept = drop_repeats(read_csv_files(table.spark, csv_files, layout), across_files)
     try:
-        table.replace(conform(kept.observe(read, or_zero(F.sum("copies")).alias("records")), layout))
+        counted = kept.observe(read, or_zero(F.sum("copies")).alias("records"))
+        table.replace(conform(counted, layout, keep=["file_name"] if with_file_names else []))
     except SparkRuntimeException as error:
         message = (error.getMessageParameters() or {}).get("errorMessage", "")
         if message.startswith(MALFORMED):

@@ -1,39 +1,56 @@
-"""Reads CSV exports, each by its own header, in parallel even when one file holds most of the data.
+"""Reads CSV exports with Spark's CSV source, one scan for each header that occurs.
 
-Spark's CSV source does not fit these files. It applies one header to all files by position, cannot tell
-a surplus empty field from none, and gives a whole file to one task once quoted line breaks are allowed.
-So files are read as text and cut into records and fields by column expressions.
+A field may hold line breaks, so each file is streamed by one task. Lines may end in LF, CRLF or CR, and a quote is
+plain text unless it opens a field.
 """
 
+import csv
+import io
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import cache
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions import csv_text
-from fareline.functions.cleaning import null_if_missing
+from fareline.functions.cleaning import WHITE_SPACE, null_if_missing
+from fareline.operators.barriers import computed_once
+from fareline.operators.unions import union_all
 from fareline.sources import files
-from fareline.sources.csv_blocks import block_records, decoded
-from fareline.sources.files import FileInfo
 from fareline.sources.layouts import ExportLayout
 from fareline.workspace import stage
 
-SPLIT_ABOVE_BYTES = 16 * 1024 * 1024
 MALFORMED = "malformed CSV record"
+MAX_HEADER_BYTES = 16 * 1024
 
+# This stops a quote that is never closed from gathering the rest of a large file into one field.
+MAX_FIELD_CHARS = 1 << 24
 
-def list_csv_files(spark: SparkSession, folder: str) -> list[FileInfo]:
-    """The `*.csv` files directly inside `folder`."""
-    found = [file for file in files.list_files(spark, folder) if file.name.endswith(".csv")]
-    if skipped := [file.path for file in found if file.name.startswith("_")]:
-        raise ValueError(f"Spark skips files whose name starts with an underscore; rename {skipped}")
-    return found
+# Joins the values of a record without adding to the commas in them.
+_JOINT = "\x1f"
 
 
-def read_csv_files(
-    spark: SparkSession, csv_files: Sequence[FileInfo], layout: ExportLayout, split_above_bytes: int = SPLIT_ABOVE_BYTES
-) -> DataFrame:
+class _Form(NamedTuple):
+    """What a file's first record tells: the stripped header names, and where its lines are to be cut."""
+
+    header: tuple[str, ...] = ()
+    line_end: str = "\n"
+
+    @property
+    def fields(self) -> list[str]:
+        """One more than the header has, because Spark keeps the text of just the records that do not fit."""
+        return [f"field_{at}" for at in range(len(self.header) + 1)]
+
+
+def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the `*.csv` files directly inside `folder`."""
+    return [path for path in files.list_files(spark, folder) if path.endswith(".csv")]
+
+
+def read_csv_files(spark: SparkSession, paths: Sequence[str], layout: ExportLayout) -> DataFrame:
     """One row per record of the files, with the layout's columns as uncleaned text, null where absent.
 
     Three more columns describe the record: `file_name`; `position`, which sorts records within a file;
@@ -42,83 +59,102 @@ def read_csv_files(
 
     Evaluation fails on a record with surplus fields or with a quote that is never closed.
     """
-    records = _records_of_small_files(spark, [path for path, size in csv_files if size <= split_above_bytes], layout)
-    if large := [path for path, size in csv_files if size > split_above_bytes]:
-        records = records.unionByName(_records_of_large_files(spark, large, layout))
-    return (
-        records.withColumn("fields", csv_text.split_fields(F.col("text")))
-        .withColumn("fields", _checked_fields())
-        .select("file_name", "position", *_declared_columns(layout))
-    )
+    scans = (_by_name(_scan(spark, own, form), form, layout) for form, own in _by_form(spark, paths).items())
+    # Spark would otherwise copy the checks into every scan and compile them once for each.
+    return computed_once(union_all(scans), "text").select(*_checked_columns(layout))
 
 
-def _records_of_small_files(spark: SparkSession, paths: list[str], layout: ExportLayout) -> DataFrame:
-    """Files of a checked, small size are cut up by the task that reads them, without a shuffle."""
-    whole = spark.read.text([files.literal(path) for path in paths], wholetext=True).select(
-        decoded(F.col("_metadata.file_name")).alias("file_name"),
-        csv_text.split_records(csv_text.without_byte_order_mark(F.col("value"))).alias("records"),
-    )
-    return (
-        whole.withColumn("text", F.get("records", 0))
-        .withColumn("header", _header(layout))
-        .select("file_name", "header", F.posexplode_outer("records").alias("record_no", "text"))
-        .where("record_no > 0")
-        .select(
-            "file_name",
-            "header",
-            F.expr("struct(0L AS block, bigint(record_no) AS record_no) AS position"),
-            csv_text.without_line_end(F.col("text")).alias("text"),
+def numbered_records(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """All files at any depth of a folder, as rows of `file_path`, `record_no` (from 0) and `record_text`.
+
+    This is the form in which exports are archived and audited. Line ends and empty lines are not kept.
+    """
+    groups = _by_form(spark, files.list_files(spark, exports_dir, recursive=True))
+    lone = csv_text.without_line_end(F.col("field_0"))
+    records = stage(
+        union_all(_scan(spark, paths, form._replace(header=())) for form, paths in groups.items()).select(
+            F.substr("path", F.lit(len(files.qualified(spark, exports_dir)) + 2)).alias("file_path"),
+            "position",
+            F.coalesce("text", csv_text.written_field(lone), F.lit('""')).alias("record_text"),
         )
     )
-
-
-def _records_of_large_files(spark: SparkSession, paths: list[str], layout: ExportLayout) -> DataFrame:
-    """Large files are cut up block by block. Their headers are staged, so Spark knows how few they are."""
-    records = block_records(spark, paths).withColumn("text", csv_text.without_line_end(F.col("text")))
-    records = records.where("text != ''")
-    headers = stage(
-        records.where("block = 0")
-        .groupBy("file")
-        .agg(F.min("record_no").alias("header_no"), F.min_by("text", "record_no").alias("text"))
-        .withColumns({"file_name": decoded(F.substring_index("file", "/", -1)), "header": _header(layout)})
-        .drop("text")
+    starts = records.groupBy("file_path").agg(F.min("position").alias("start"))
+    return records.join(starts, "file_path").selectExpr("file_path", "position - start AS record_no", "record_text")
+
+
+def _form_of(spark: SparkSession, path: str) -> _Form:
+    start = files.read_start(spark, path, MAX_HEADER_BYTES).decode("utf-8-sig", "replace")
+    lines = io.StringIO(start, newline="")
+    header = tuple(name.strip(WHITE_SPACE) for name in next(filter(None, csv.reader(lines)), []))
+    if start[: lines.tell()].endswith("\r"):
+        return _Form(header, "\r")
+    # Cutting at LF also suits CRLF and a mix of both, unless the CR of an empty first line would pass for the header.
+    return _Form(header, "\r\n" if start.startswith("\r\n") else "\n")
+
+
+def _by_form(spark: SparkSession, paths: Sequence[str]) -> dict[_Form, list[str]]:
+    groups = defaultdict(list)
+    with ThreadPoolExecutor() as pool:
+        for path, form in zip(paths, pool.map(partial(_form_of, spark), paths)):
+            groups[form].append(path)
+    return groups or {_Form(): []}
+
+
+def _scan(spark: SparkSession, paths: list[str], form: _Form) -> DataFrame:
+    readable, options = files.visible_paths(paths)
+    reader = spark.read.schema(", ".join(f"{column} string" for column in ("text", *form.fields))).options(**options)
+    records = reader.csv(
+        readable,
+        header=bool(form.header),
+        lineSep=form.line_end,
+        multiLine=True,
+        escape='"',
+        maxCharsPerColumn=MAX_FIELD_CHARS,
+        columnNameOfCorruptRecord="text",
     )
-    return (
-        records.join(headers, "file")
-        .where("block > 0 OR record_no > header_no")
-        .selectExpr("file_name", "header", "struct(block, record_no) AS position", "text")
+    return records.where(r"coalesce(text, field_0, 'kept') NOT IN ('', '\r')").selectExpr(
+        f"{files.SOURCE_PATH} AS path", "monotonically_increasing_id() AS position", "*"
     )
 
 
-@cache
-def _header(layout: ExportLayout) -> Column:
-    """The number of fields in the header `text`, and the index of each declared header (-1 if absent)."""
-    names = csv_text.header_names(F.col("text"))
-    indexes = F.transform(F.lit(layout.headers), lambda header: F.array_position(names, header) - 1)
-    return F.struct(F.size(names).alias("width"), indexes.cast("array<int>").alias("indexes"))
+def _by_name(scan: DataFrame, form: _Form, layout: ExportLayout) -> DataFrame:
+    declared = (form.fields[form.header.index(name)] if name in form.header else "NULL" for name in layout.headers)
+    return scan.selectExpr(
+        "path",
+        "position",
+        "text",
+        f"{len(form.header)} AS width",
+        f"concat_ws('{_JOINT}', {', '.join(form.fields)}) AS content",
+        f"coalesce({', '.join(reversed(form.fields))}) AS last_field",
+        f"if({layout.headers[0] in form.header}, NULL, array({', '.join(form.fields)})) AS all_fields",
+        *(f"string({field}) AS {column}" for field, column in zip(declared, layout.columns)),
+    )
 
 
 @cache
-def _checked_fields() -> Column:
-    def refuse(problem: str) -> Column:
-        return F.raise_error(F.format_string(f"{MALFORMED} in %s ({problem}): %.200s", "file_name", "text"))
+def _checked_columns(layout: ExportLayout) -> list[Column]:
+    """Spark takes an empty field for an absent one, and lets the end of a file close a quote. The text tells."""
+    text, last_field = F.col("text"), F.col("last_field")
 
-    return (
-        F.when(F.array_join("fields", ",") != F.col("text"), refuse("unbalanced quotes"))
-        .when(F.size("fields") > F.col("header.width"), refuse("surplus fields"))
-        .otherwise(F.col("fields"))
-    )
+    def refuse(problem: str) -> Column:
+        record = F.coalesce(text, F.translate("content", _JOINT, ","))
+        return F.raise_error(F.format_string(f"{MALFORMED} in %s ({problem}): %.200s", "path", record))
 
+    def commas(column: str) -> Column:
+        return F.octet_length(column) - F.octet_length(F.replace(column, F.lit(",")))
 
-@cache
-def _declared_columns(layout: ExportLayout) -> list[Column]:
-    def field_at(index: Column) -> Column:
-        return csv_text.unquote(F.get("fields", index))
+    def value(field: Column) -> Column:
+        return F.when(field == last_field, csv_text.without_line_end(field)).otherwise(field)
 
-    indexes = F.col("header.indexes")
-    every_index = F.sequence(F.lit(0), F.col("header.width") - 1)
-    all_fields = F.transform(every_index, lambda index: null_if_missing(field_at(index)))
+    spans_lines = last_field.contains("\n") | csv_text.without_line_end(last_field).contains("\r")
+    position = (
+        F.when(text.isNull() | (commas("text") - commas("content") >= F.col("width")), refuse("surplus fields"))
+        .when(spans_lines & (F.array_join(csv_text.split_fields(text), ",") != text), refuse("unbalanced quotes"))
+        .otherwise(F.col("position"))
+    )
     return [
-        F.when(indexes[0] < 0, all_fields).alias("all_fields"),
-        *(field_at(indexes[place]).alias(column) for place, column in enumerate(layout.columns)),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        position.alias("position"),
+        F.transform("all_fields", lambda field: null_if_missing(value(field))).alias("all_fields"),
+        *(value(F.col(column)).alias(column) for column in layout.columns),
     ]

@@ -3,27 +3,33 @@
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any, NamedTuple
+from itertools import count
+from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 
-class FileInfo(NamedTuple):
-    """A file and its length in bytes."""
+SOURCE_PATH = """if(
+    startswith(_metadata.file_path, 'viewfs://aliases/'),
+    string(unhex(_metadata.file_name)),
+    url_decode(replace(_metadata.file_path, '+', '%2B'))
+)"""
 
-    path: str
-    size: int
+# Hadoop's usual local file system cannot name the checksum file of a file with a colon in its name.
+WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
-    @property
-    def name(self) -> str:
-        return self.path.rsplit("/", 1)[-1]
+# Each read has aliases of its own, so Hadoop must not reuse the file system of another.
+_ALIAS_OPTIONS = {"fs.viewfs.impl.disable.cache": "true", "fs.viewfs.enable.inner.cache": "false", **WITHOUT_CHECKSUMS}
 
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    is_local_with_colon = path.startswith("file:") and ":" in path.rsplit("/", 1)[-1]
+    return system.getRawFileSystem() if is_local_with_colon else system, location
 
 
 def join(folder: str, *names: str) -> str:
@@ -36,6 +42,24 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def visible_paths(paths: Sequence[str]) -> tuple[list[str], dict[str, str]]:
+    """Paths and reader options with which Spark reads exactly these qualified files, whatever their names.
+
+    Spark passes over names that start with an underscore. Hadoop's view file system shows such a file, and one
+    with a colon, under an alias without copying it. `SOURCE_PATH` gives the real path of a row's file either way.
+    """
+    readable, options = [], {}
+    for path in paths:
+        name = path.rsplit("/", 1)[-1]
+        if name.startswith("_") or ":" in name:
+            readable.append(f"viewfs://aliases/{path.encode().hex()}")
+            options[f"fs.viewfs.mounttable.aliases.link./{path.encode().hex()}"] = quote(path, safe="/:@")
+            options |= _ALIAS_OPTIONS
+        else:
+            readable.append(literal(path))
+    return readable, options
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path in the absolute form, with its scheme, in which listings report it."""
     system, location = _locate(spark, path)
@@ -50,21 +74,37 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> list[FileInfo]:
-    """The files in `folder` that are not hidden, sorted by path; none if it does not exist."""
+def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> list[str]:
+    """The sorted paths of the files in `folder` that are not hidden; none if it does not exist."""
     system, location = _locate(spark, folder)
     found = []
     for entry in system.listStatus(location) if system.exists(location) else []:
-        file = FileInfo(entry.getPath().toString(), entry.getLen())
-        if file.name.startswith("."):
+        path = entry.getPath().toString()
+        if path.rsplit("/", 1)[-1].startswith("."):
             continue
         if entry.isFile():
-            found.append(file)
+            found.append(path)
         elif recursive:
-            found.extend(list_files(spark, file.path, recursive))
+            found.extend(list_files(spark, path, recursive))
     return sorted(found)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first `size` bytes of a file, or all if it has fewer."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return stream.readNBytes(size)
+    finally:
+        stream.close()
+
+
 def write_new(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file that must not exist yet."""
     system, location = _locate(spark, path)
@@ -118,3 +158,22 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system, location = _locate(spark, path)
         system.cancelDeleteOnExit(location)
         system.delete(location, True)
+
+
+class OwnFolders:
+    """Hands out new folder names inside `parent`, and can remove no folder that it has not named itself."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark, self._parent = spark, parent
+        self._prefix = f"{prefix}{uuid.uuid4().hex}"
+        self._numbers = count()
+
+    def new_name(self) -> str:
+        return f"{self._prefix}n{next(self._numbers)}"
+
+    def remove(self, name: str) -> bool:
+        """Remove a folder whose name starts with one from `new_name`. Returns whether it was removed."""
+        if not name.startswith(self._prefix):
+            return False
+        system, location = _locate(self._spark, join(self._parent, name))
+        return system.delete(location, True)

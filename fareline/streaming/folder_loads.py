@@ -1,49 +1,72 @@
 """Loads each CSV export once, as it lands in a drop folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.ingest.conform import conform
 from fareline.ingest.folders import drop_repeats
+from fareline.operators.unions import union_all
 from fareline.sources import files
-from fareline.sources.csv_files import read_csv_files
-from fareline.sources.files import FileInfo
+from fareline.sources.csv_files import list_csv_files, read_csv_files
 from fareline.sources.layouts import ExportLayout
 from fareline.sources.warehouse import Warehouse
 from fareline.streaming.base import TableStream
 
-
-def watch_csv_files(spark: SparkSession, folder: str, max_files: int = 1000) -> DataFrame:
-    """The `path` and `length` of each CSV file that lands directly in `folder`. Files must land whole."""
-    landed = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        # A copied file may keep an old modification time, and by default Spark ignores it after a week.
-        .options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
-        .load(files.join(files.literal(folder), "*.csv"))
-    )
-    parent = F.regexp_replace("path", "/[^/]*$", "")
-    return landed.where(parent == files.qualified(spark, folder)).select("path", "length")
+FILES_PER_BATCH = 1000
+SECONDS_BETWEEN_NOTICES = 30
 
 
 class FolderLoad(TableStream):
-    """Appends each file's cleaned records, without its own repeats and with the `file_path` they came from."""
+    """Appends each file's cleaned records, without its own repeats and with the `file_path` they came from.
+
+    Files must land whole, directly in `folder`. Spark's file streams never see a name that starts with an
+    underscore and has no equals sign, so such a file gets a notice in a folder of the warehouse, which is streamed too.
+    """
 
-    def __init__(self, warehouse: Warehouse, layout: ExportLayout):
+    def __init__(self, warehouse: Warehouse, layout: ExportLayout, folder: str):
         self.name = f"{layout.folder}_load"
         super().__init__(warehouse)
         self.layout = layout
+        self.folder = files.qualified(self.spark, folder)
+        self.notices = files.qualified(self.spark, self.home.path("notices"))
         self.loaded = self.home.table("records")
 
-    def transform(self, landed: DataFrame) -> DataFrame:
-        return landed
+    def run(self, interval: str | None = None) -> None:
+        """Load new files every `interval` until the stream is stopped, or without one, those that have landed."""
+        self._give_notice()
+        query = self.start(self._names_in(self.folder), self._names_in(self.notices, "_"), interval=interval)
+        while not query.awaitTermination(SECONDS_BETWEEN_NOTICES):
+            self._give_notice()
+
+    def transform(self, *landed: DataFrame) -> DataFrame:
+        return union_all(landed)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        # The batch holds file names only, and no more than `max_files` of them.
-        csv_files = [FileInfo(*file) for file in batch.collect()]
-        records = drop_repeats(read_csv_files(self.spark, csv_files, self.layout))
+        # The batch holds file names only, no more than `FILES_PER_BATCH` from each of the two folders.
+        paths = [files.join(self.folder, name) for (name,) in batch.collect()]
+        records = drop_repeats(read_csv_files(self.spark, paths, self.layout))
         records = records.withColumn("file_path", F.concat(F.lit(f"{self.layout.folder}/"), "file_name"))
         self.loaded.append(conform(records, self.layout, keep=["file_path"]), batch_no)
 
     def read(self) -> DataFrame:
         return self.loaded.create(f"file_path string, {self.layout.schema.toDDL()}").read()
+
+    def _give_notice(self) -> None:
+        """A notice has the name of its file, with a dash in place of the underscore."""
+        given = set(files.list_names(self.spark, self.notices))
+        for name in (path.rsplit("/", 1)[-1] for path in list_csv_files(self.spark, self.folder)):
+            if name.startswith("_") and "=" not in name and f"-{name[1:]}" not in given:
+                files.write_new(self.spark, files.join(self.notices, f"-{name[1:]}"), b"\n")
+
+    def _names_in(self, folder: str, first_char: str = "") -> DataFrame:
+        files.make_folder(self.spark, folder)
+        landed = (
+            self.spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            # A copied file may keep an old modification time, and by default Spark ignores it after a week.
+            .options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")
+            .options(pathGlobFilter="*.csv", recursiveFileLookup=True, **files.WITHOUT_CHECKSUMS)
+            .load(files.literal(folder))
+        )
+        name = F.overlay(F.substring_index("path", "/", -1), F.lit(first_char), 1)
+        return landed.where(F.regexp_replace("path", "/[^/]*$", "") == folder).select(name.alias("name"))

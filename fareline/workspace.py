@@ -31,6 +31,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is written there lasts as long as a `stage`."""
+    return files.join(files.make_scratch_folder(spark, _stage_parent.get() or shared_folder(spark)), "rows")
+
+
 def stage(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """Write `rows` to a scratch table that lasts until the application ends, and read them back.
 
@@ -38,7 +43,7 @@ def stage(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     row-level data. `read_with` hands the rows over to another session.
     """
     spark = read_with or rows.sparkSession
-    path = files.join(files.make_scratch_folder(spark, _stage_parent.get() or shared_folder(spark)), "rows")
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(files.literal(path))
 

@@ -8,16 +8,17 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from fareline.functions.cleaning import MISSING_TOKENS, NULL_WORDS
 from fareline.ingest.conform import conform
 from fareline.ingest.folders import MalformedExportError, drop_repeats, load_exports, load_folder, load_report
 from fareline.plans.project import refresh_from_exports
 from fareline.session import temporary_settings
-from fareline.sources.csv_blocks import numbered_records
-from fareline.sources.csv_files import list_csv_files, read_csv_files
+from fareline.sources.csv_files import list_csv_files, numbered_records, read_csv_files
 from fareline.sources.layouts import MAPPING, ORDERS, ExportLayout
-from fareline.streaming.folder_loads import FolderLoad, watch_csv_files
+from fareline.sources.tables import StoredTable
+from fareline.streaming.folder_loads import FolderLoad
 from tests.awkward_tables import awkward_files
 from tests.comparing import assert_rows, tuples
 from tests.rows import write_exports
@@ -76,21 +77,55 @@ def test_a_load_equals_reading_each_file_by_hand(warehouse, exports_dir, layout,
     assert_rows(loaded, read_by_hand(folder, layout, across_files))
 
 
-def test_files_that_are_read_in_blocks_give_the_same_rows(spark, exports_dir):
+def write_irregular_files(folder: Path) -> None:
+    """Files with odd names and every kind of line end, whose fields are quoted only where they must be."""
+    random = Random(3)
+
+    def field() -> str:
+        value = "".join(random.choices(['"', '"', ",", "\r", "\n", "\r\n", " ", "\\", "#", "x", "é🛵"], k=random.randrange(6)))
+        return '"' + value.replace('"', '""') + '"' if re.search(r'\A"|[,\r\n]', value) else value
+
+    folder.mkdir()
+    names = {"_late.csv": ["\n"], "_a=b.csv": ["\r\n"], "export 08:00.csv": ["\r"], "-late.csv": ["\n", "\r\n"]}
+    for name, ends in (names | {"_[1] 9:00 +5%.csv": ["\r"]}).items():
+        records = [",".join([str(number), *(field() for _ in range(random.choice((0, 2, 7, 7))))]) for number in range(150)]
+        lines = ["", ",".join(MAPPING.headers), 'A1,Pizza 12" Hut', "", *records]
+        (folder / name).write_bytes("".join(line + random.choice(ends) for line in lines).encode())
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_bare_quotes_any_line_end_and_any_file_name_lose_nothing(warehouse, tmp_path, streamed):
+    folder = tmp_path / "drop"
+    write_irregular_files(folder)
+    if streamed:
+        loaded = FolderLoad(warehouse, MAPPING, str(folder))
+        loaded.run()
+        loaded.run()
+    else:
+        loaded = load_folder(str(folder), MAPPING.table, warehouse.table("loaded")).table
+    assert_rows(loaded.read().drop("file_path"), read_by_hand(folder, MAPPING))
+    assert loaded.read().where("""platform = 'Pizza 12" Hut'""").count() == 5
+
+
+def test_files_larger_than_a_block_give_the_same_rows_without_a_shuffle(spark, exports_dir, capsys):
     folder = Path(exports_dir, MAPPING.folder)
     with temporary_settings(spark, TINY_BLOCKS):
-        records = read_csv_files(spark, list_csv_files(spark, str(folder)), MAPPING, split_above_bytes=0)
+        records = read_csv_files(spark, list_csv_files(spark, str(folder)), MAPPING)
         assert_rows(conform(drop_repeats(records), MAPPING), read_by_hand(folder, MAPPING))
+        records.explain()
+    assert "Exchange" not in capsys.readouterr().out
 
 
 def test_archiving_gives_back_every_record_even_one_that_spans_blocks(spark, tmp_path, exports):
     files = {
         "deep/er/long + note.csv": ["a,b", '1,"' + 'line ""of"" a note\n' * 400 + '"', "", '"2\n","\n3"'],
-        "plain.csv": [record.removeprefix("\ufeff") for record in exports["raw_mapping/plain.csv"]],
+        "_odd.txt": ["alone", '"one, quoted"', '12" pizza,x,y'],
+        "plain.csv": [record.removeprefix("\ufeff") for record in exports["raw_mapping/plain.csv"] if "," in record],
     }
+    kept = {path: [record.removesuffix("\r") for record in records if record] for path, records in files.items()}
     with temporary_settings(spark, TINY_BLOCKS):
         archived = numbered_records(spark, write_exports(tmp_path, files))
-        assert_rows(archived, [(path, *record) for path, records in files.items() for record in enumerate(records)])
+        assert_rows(archived, [(path, *record) for path, records in kept.items() for record in enumerate(records)])
 
 
 def test_repeats_are_told_by_the_uncleaned_id(warehouse, tmp_path):
@@ -104,7 +139,11 @@ def test_repeats_are_told_by_the_uncleaned_id(warehouse, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("record", "problem"), [("A2,x,y", "surplus fields"), ("A2,x,", "surplus fields"), ('A2,"x', "unbalanced quotes")]
+    ("record", "problem"),
+    [
+        *((record, "surplus fields") for record in ("A2,x,y", "A2,x,", '"A,2",x,,\r')),
+        *((record, "unbalanced quotes") for record in ('A2,"x', '"A2,x\nA4,y')),
+    ],
 )
 def test_a_malformed_record_fails_the_load_and_the_next_needs_no_clean_up(warehouse, tmp_path, record, problem):
     load_orders(warehouse, tmp_path, {"a.csv": ["Order ID,Status", "A1,old"]})
@@ -114,6 +153,21 @@ def test_a_malformed_record_fails_the_load_and_the_next_needs_no_clean_up(wareho
     assert load_orders(warehouse, tmp_path, {"b.csv": ["Order ID"]}) == [("A3", "")]
 
 
+def test_a_load_that_dies_inside_its_write_leaves_the_old_rows_and_can_run_again(warehouse, tmp_path, monkeypatch):
+    old = load_orders(warehouse, tmp_path, {"a.csv": ["Order ID,Status", "A1,old"]})
+    files, write = {"a.csv": ["Order ID", *(f"B{number:03}" for number in range(500))]}, StoredTable._write
+
+    def dying_write(table: StoredTable, rows):
+        return write(table, rows.where("monotonically_increasing_id() != 300 OR raise_error('power cut') IS NULL"))
+
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="power cut"):
+        patch.setattr(StoredTable, "_write", dying_write)
+        load_orders(warehouse, tmp_path, files)
+    table = warehouse.table("orders")
+    assert tuples(table.read().select("order_id", "status")) == old and len(table.unused_folders()) == 1
+    assert load_orders(warehouse, tmp_path, files) == [(order_id, "") for order_id in files["a.csv"][1:]]
+
+
 def test_no_csv_files_leave_the_table_alone_but_empty_ones_empty_it(warehouse, tmp_path):
     loaded = load_orders(warehouse, tmp_path / "full", {"a.csv": ["Order ID,Status", "A1,old"]})
     assert load_orders(warehouse, tmp_path / "absent", {}) == loaded
@@ -152,11 +206,11 @@ def test_one_failed_load_stops_the_models_but_not_the_other_load(warehouse, tmp_
     assert_rows(models["daily_mart"].select("total_requests", "total_gmv"), [(1, 14)])
 
 
-def test_a_watched_folder_is_loaded_once_however_often_the_stream_restarts(spark, warehouse, tmp_path, exports):
+def test_a_watched_folder_is_loaded_once_however_often_the_stream_restarts(warehouse, tmp_path, exports):
     folder, paths = tmp_path / MAPPING.folder, sorted(exports)
     for wave in (paths[::2], [], paths[1::2], []):
         write_exports(tmp_path, {path: exports[path] for path in wave})
-        FolderLoad(warehouse, MAPPING).start(watch_csv_files(spark, str(folder))).awaitTermination()
-    loaded = FolderLoad(warehouse, MAPPING).read()
+        FolderLoad(warehouse, MAPPING, str(folder)).run()
+    loaded = FolderLoad(warehouse, MAPPING, str(folder)).read()
     assert_rows(loaded.drop("file_path"), read_by_hand(folder, MAPPING))
     assert {path for (path,) in tuples(loaded.select("file_path"))} <= set(paths)
