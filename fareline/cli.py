@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame
 from fareline.catalog import JOB_PACKAGES, Job, all_jobs, jobs_of
 from fareline.ingest.folders import MalformedExportError, load_exports, load_report
 from fareline.operators.checks import run_tests
-from fareline.plans.project import MODEL_TESTS, build_models, describe_models, publish_models, refresh_from_exports
+from fareline.plans.project import MODEL_TESTS, build_models, describe_models, refresh_from_exports
+from fareline.plans.publishing import publish_models
 from fareline.session import build_session
 from fareline.sources import files
-from fareline.sources.csv_blocks import numbered_records
+from fareline.sources.csv_files import numbered_records
 from fareline.sources.declared import raw_sources
-from fareline.sources.layouts import LAYOUTS, layout_for
+from fareline.sources.layouts import LAYOUTS, ORDERS, layout_for
+from fareline.sources.order_tables import OrderTable
 from fareline.sources.warehouse import Warehouse
 from fareline.streaming import replay
-from fareline.streaming.folder_loads import FolderLoad, watch_csv_files
+from fareline.streaming.folder_loads import FolderLoad
 from fareline.streaming.jobs import FEED_STREAMS
 
 SHOWN_ROWS = 25
@@ -57,9 +59,8 @@ def load(options: argparse.Namespace) -> None:
 
 def watch(options: argparse.Namespace) -> None:
     """Load each CSV file of one drop folder once, as it lands."""
-    warehouse, layout = _warehouse(options), layout_for(options.target)
-    landed = watch_csv_files(warehouse.spark, files.join(options.exports, layout.folder))
-    FolderLoad(warehouse, layout).start(landed, interval=options.every).awaitTermination()
+    layout = layout_for(options.target)
+    FolderLoad(_warehouse(options), layout, files.join(options.exports, layout.folder)).run(options.every)
 
 
 def follow(options: argparse.Namespace) -> None:
@@ -82,18 +83,32 @@ def refresh(options: argparse.Namespace) -> None:
 
 
 def build(options: argparse.Namespace) -> int:
-    """Rebuild all models from the raw tables and run their tests."""
+    """Rebuild all models from the raw tables, run their tests and publish them."""
     warehouse = _warehouse(options)
     models = build_models(warehouse, raw_sources(warehouse.spark, options.data or warehouse.folder))
     results = warehouse.table("model_tests").replace(run_tests(models, MODEL_TESTS)).read()
     _show(results.orderBy("model", "column_name", "test"))
     if not results.where(results.model.isin(options.require) & ~results.passed).isEmpty():
         return 1
-    if options.publish:
-        publish_models(warehouse, options.publish)
+    publish_models(warehouse, options.publish)
     return 0
 
 
+def compact(options: argparse.Namespace) -> None:
+    """Merge the small files that appends have left in the raw orders."""
+    warehouse = _warehouse(options)
+    OrderTable(warehouse.spark, warehouse.path(ORDERS.table)).reorganise()
+
+
+def unused(options: argparse.Namespace) -> None:
+    """List the folders of replaced table versions, which may be expired once no job reads them."""
+    warehouse = _warehouse(options)
+    for name in files.list_names(warehouse.spark, warehouse.folder):
+        if warehouse.table(name).exists():
+            for folder in warehouse.table(name).unused_folders():
+                print(folder)
+
+
 def run(options: argparse.Namespace) -> None:
     """Run a job on the tables of a data folder."""
     arguments = {parameter.name: getattr(options, parameter.name) for parameter in _own_parameters(options.job)}
@@ -123,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
 
     building = add(build, "warehouse")
     building.add_argument("--data", help="folder of the raw tables; by default the warehouse")
-    building.add_argument("--publish", metavar="DATABASE", help="point this database's views at the new tables")
+    building.add_argument("--publish", metavar="DATABASE", help="also make the models views of this database")
     building.add_argument(
         "--require",
         action="append",
@@ -133,6 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(refresh, "exports", "warehouse")
     add(archive, "exports", "warehouse")
+    add(compact, "warehouse")
+    add(unused, "warehouse")
 
     watching, following = add(watch, "exports", "warehouse"), add(follow, "inbox", "warehouse")
     watching.add_argument("--target", required=True, choices=LAYOUTS)

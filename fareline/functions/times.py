@@ -15,6 +15,11 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_LAYOUT), text.try_cast("timestamp"))
 
 
+def parse_time_sql(column: str) -> str:
+    """`parse_time` of a column as Spark SQL."""
+    return f"if({column} RLIKE r'{TIME_LAYOUT}', try_cast({column} AS timestamp), NULL)"
+
+
 def week_start(time: Column | str) -> Column:
     """The Monday on or before a date or timestamp."""
     return F.trunc(F.to_date(time), "week")

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from fareline.incremental import history, rebuilds
 from fareline.incremental.merges import MergedMapping, MergedOrders
 from fareline.ingest.conform import conform
-from fareline.ingest.feeds import as_raw_orders
+from fareline.ingest.feeds import append_by_export_date, as_raw_orders
 from fareline.operators.joins import lookup_join
 from fareline.operators.measures import Distinct, Sum, measure
 from fareline.plans.daily_mart import mart_orders, summarise_days
-from fareline.sources.declared import raw_mapping, raw_orders, read_source
-from fareline.sources.layouts import MAPPING
+from fareline.sources.declared import prunable_orders, raw_mapping, raw_orders, read_source
+from fareline.sources.layouts import MAPPING, ORDERS
+from fareline.sources.order_tables import PLACES, OrderTable
 from fareline.sources.warehouse import Warehouse
 from fareline.workspace import stage
 
@@ -62,7 +63,8 @@ def fact_date_backfill(
         fact.replace(rebuilds.dated_fact(orders, mapping))
 
     late = as_raw_orders(read_source(spark, data_dir, "order_feed"))
-    rebuilds.backfill_fact(fact, orders.union(late), mapping, first, last)
+    in_range = rebuilds.created_between(prunable_orders(spark, data_dir), first, last)
+    rebuilds.backfill_fact(fact, in_range.union(late), mapping, first, last)
     return measure(
         fact.read().withColumn("one", F.lit(1)),
         ["order_date"],
@@ -76,3 +78,24 @@ def order_status_history(spark: SparkSession, data_dir: str, output_dir: str | N
     """Turn the repeated exports of each order into a history of its status, driver and fee."""
     versions = history.order_versions(read_source(spark, data_dir, "order_feed"))
     return Warehouse(spark, output_dir).table("order_status_history").replace(versions).read()
+
+
+def compact_raw_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append the feed to the stored raw orders, merge their files by day and region, and describe the result.
+
+    The versions that this run wrote and replaced are removed at the end.
+    """
+    table = OrderTable(spark, Warehouse(spark, output_dir).path(ORDERS.table))
+    if not table.exists():
+        table.replace(raw_orders(spark, data_dir))
+    append_by_export_date(table, read_source(spark, data_dir, "order_feed"), ORDERS)
+    table.reorganise()
+    table.remove_replaced()
+    return measure(
+        table.read_placed().withColumns({"one": F.lit(1), "file": F.col("_metadata.file_path")}),
+        list(PLACES),
+        row_count=Sum("one"),
+        requests=Distinct("order_id"),
+        gmv=Sum("total_fee_display"),
+        data_files=Distinct("file"),
+    )

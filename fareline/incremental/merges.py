@@ -61,11 +61,11 @@ class MergedMapping:
         self.table.stored.append(rows, batch_id=MAPPING.table)
 
     def merge(self, feed: DataFrame) -> list[str]:
-        """Merge each export date of an uncleaned feed as a batch, and return the dates that were new.
+        """Merge each export date of an uncleaned feed as a batch, and return the dates that brought news.
 
-        Batches may come in any order, and more than once.
+        Batches may come in any order and more than once, also with records that they lacked before.
         """
-        return self.table.merge_batches(with_export_date(clean_feed(feed, MAPPING)), "export_date")
+        return self.table.merge_batches(with_export_date(clean_feed(feed, MAPPING)), "export_date", "record_id")
 
     def read(self) -> DataFrame:
         rows = self.table.read().select(*MAPPING.columns, "record_id")

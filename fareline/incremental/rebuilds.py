@@ -11,6 +11,7 @@ from fareline.operators.days import distinct_days
 from fareline.plans.daily_mart import CUSTOMER_COLUMNS, summarise_days
 from fareline.plans.fact import order_fact
 from fareline.sources.day_tables import DayTable
+from fareline.sources.layouts import ORDERS
 from fareline.workspace import stage
 
 
@@ -37,10 +38,15 @@ def dated_fact(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     return order_fact(orders, mapping).withColumn("order_date", F.to_date("created_at"))
 
 
+def created_between(orders: DataFrame, first: date, last: date) -> DataFrame:
+    """The raw orders of a range of dates. A stored `order_date` spares reading all others."""
+    day = F.col("order_date") if "order_date" in orders.columns else F.to_date(parse_time(F.col("create_time")))
+    return orders.where(day.between(first, last)).select(ORDERS.columns)
+
+
 def backfill_fact(fact: DayTable, orders: DataFrame, mapping: DataFrame, first: date, last: date) -> None:
     """Rebuild the dates from `first` through `last` of a fact that is stored by `order_date`."""
     if last < first:
         raise ValueError(f"the range ends on {last}, before it starts on {first}")
-    in_range = orders.where(F.to_date(parse_time(F.col("create_time"))).between(first, last))
     days = [first + timedelta(offset) for offset in range((last - first).days + 1)]
-    fact.replace_days(dated_fact(in_range, mapping), days)
+    fact.replace_days(dated_fact(created_between(orders, first, last), mapping), days)

@@ -54,8 +54,9 @@ def with_export_date(feed: DataFrame) -> DataFrame:
 
 
 def append_by_export_date(table: StoredTable, feed: DataFrame, layout: ExportLayout) -> list[str]:
-    """Append the cleaned records of each export date that the table has not taken yet; return those dates.
+    """Append the cleaned records that the table has not taken yet, by export date; return the dates that had any.
 
-    A date is taken once, so it should be offered only after all of its records have arrived.
+    Records are told apart by their id, so a date may be offered while it is still filling up, and again later.
     """
-    return table.append_batches(conform(with_export_date(feed), layout, keep=["export_date"]), "export_date")
+    cleaned = conform(with_export_date(feed), layout, keep=["export_date", "record_id"])
+    return table.create(layout.schema).append_batches(cleaned, "export_date", "record_id")

@@ -40,7 +40,7 @@ def validate_order_feed(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def append_order_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append each day's order exports to a stored copy of the raw orders, and no day twice."""
+    """Append each day's order exports to a stored copy of the raw orders, and no record twice."""
     table = Warehouse(spark, output_dir).table("appended_orders").create(ORDERS.schema)
     table.append(raw_orders(spark, data_dir), batch_id=ORDERS.table)
     feeds.append_by_export_date(table, read_source(spark, data_dir, "order_feed"), ORDERS)

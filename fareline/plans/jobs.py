@@ -1,14 +1,20 @@
 """Jobs that build models from the raw tables of a data folder. Tables are kept in `output_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fareline.ingest.feeds import append_by_export_date
 from fareline.operators.checks import run_tests
+from fareline.operators.unions import union_all
 from fareline.plans.daily_mart import deduped_daily_mart
 from fareline.plans.fact import deduped_order_fact, order_fact
-from fareline.plans.project import MODEL_TESTS, build_model, build_models, describe_models
+from fareline.plans.project import MODEL_TESTS, build_model, build_models, describe_models, stored_sources
+from fareline.plans.publishing import control_totals, publish_models
 from fareline.plans.star_schema import build_star_schema
-from fareline.sources.declared import raw_mapping, raw_orders, raw_sources
+from fareline.sources.declared import raw_mapping, raw_orders, raw_sources, read_source
+from fareline.sources.layouts import LAYOUTS, MAPPING, ORDERS
 from fareline.sources.warehouse import Warehouse
+from fareline.workspace import stage
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +64,28 @@ def star_schema_build(spark: SparkSession, data_dir: str, output_dir: str | None
     """Split the order fact into six dimensions and a keyed fact, and report each member's use."""
     fact = order_fact(raw_orders(spark, data_dir), raw_mapping(spark, data_dir))
     return build_star_schema(fact, Warehouse(spark, output_dir))
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the models, load the feeds and rebuild, and report what a dashboard sees after each of the three.
+
+    The views follow the load at once, and the tables only with the rebuild.
+    """
+    warehouse = Warehouse(spark, output_dir)
+
+    def seen_by_new_session(phase: str) -> DataFrame:
+        return stage(control_totals(spark.newSession(), warehouse.folder), spark).select(F.lit(phase).alias("phase"), "*")
+
+    for name in LAYOUTS:
+        if not warehouse.table(name).exists():
+            warehouse.table(name).replace(read_source(spark, data_dir, name))
+    build_models(warehouse, stored_sources(warehouse))
+    publish_models(warehouse)
+    published = seen_by_new_session("published")
+
+    for feed, layout in (("order_feed", ORDERS), ("mapping_feed", MAPPING)):
+        append_by_export_date(warehouse.table(layout.table), read_source(spark, data_dir, feed), layout)
+    loaded = seen_by_new_session("loaded")
+
+    build_models(warehouse, stored_sources(warehouse))
+    return union_all([published, loaded, seen_by_new_session("rebuilt")])

@@ -15,6 +15,7 @@ from fareline.operators.unions import union_all
 from fareline.plans.daily_mart import daily_mart
 from fareline.plans.fact import order_fact
 from fareline.plans.staging import staged_mapping, staged_orders
+from fareline.sources.declared import raw_sources
 from fareline.sources.layouts import LAYOUTS, MAPPING, ORDERS
 from fareline.sources.warehouse import Warehouse
 
@@ -75,13 +76,6 @@ def build_models(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> dict
     return {name: built[name] for name in MODELS}
 
 
-def publish_models(warehouse: Warehouse, database: str) -> None:
-    """Make the built tables available to dashboards, under their names in a database of Spark's catalog."""
-    for name, model in MODELS.items():
-        if model.stored_as == "table":
-            warehouse.table(name).publish(f"{database}.{name}")
-
-
 def describe_models(spark: SparkSession) -> DataFrame:
     """One row per model with its size, read back under its published name."""
     return union_all(
@@ -97,7 +91,9 @@ def describe_models(spark: SparkSession) -> DataFrame:
 
 def stored_sources(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The raw tables of a warehouse by name. One that was never loaded is empty."""
-    return {name: warehouse.table(name).create(layout.schema).read() for name, layout in LAYOUTS.items()}
+    for name, layout in LAYOUTS.items():
+        warehouse.table(name).create(layout.schema)
+    return raw_sources(warehouse.spark, warehouse.folder)
 
 
 def refresh_from_exports(warehouse: Warehouse, exports_dir: str) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.places import in_region
-from fareline.functions.times import parse_time
+from fareline.functions.times import parse_time, parse_time_sql
 from fareline.operators.dedupe import keep_last
 from fareline.operators.hot_keys import hot_keys
 from fareline.operators.joins import placed_for_join, salted_join
@@ -20,30 +20,32 @@ MAPPING_PRECEDENCE = (
     "cancel_reason", "platform", "customer_phone_number", "discount", "tip_amount", "cancel_key", "cancel_by",
 )
 
+TEXT_COLUMNS = (
+    "order_id", "sap_contract_type", "sap_id", "status", "service_type", "service_name", "payment_method",
+    "pickup_city", "store_name", "pickup_address", "dropoff_address",
+)
+
+# `staged_orders` and `staged_mapping` as Spark SQL, the form in which a view can be stored. `$name` is a raw table.
+STAGED_ORDERS_VIEW = f"""
+    SELECT {", ".join(TEXT_COLUMNS)},
+        {", ".join(f"{parse_time_sql(text)} AS {timestamp}" for text, timestamp in TIME_COLUMNS.items())},
+        total_fee_display, total_pay_display
+    FROM $raw_orders_all"""
+STAGED_MAPPING_VIEW = f"""
+    SELECT order_id, best.platform, best.customer_phone_number, best.discount AS discount_amount, best.tip_amount,
+        best.cancel_reason, best.cancel_key, best.cancel_by, 1L AS rn
+    FROM (SELECT order_id, max(struct({", ".join(MAPPING_PRECEDENCE)})) AS best FROM $raw_mapping_all GROUP BY order_id)"""
+
 
 def staged_orders(orders: DataFrame) -> DataFrame:
     """All raw order rows, with their three times as timestamps. An unreadable time becomes null."""
-    return orders.select(
-        "order_id",
-        "sap_contract_type",
-        "sap_id",
-        "status",
-        "service_type",
-        "service_name",
-        "payment_method",
-        "pickup_city",
-        "store_name",
-        "pickup_address",
-        "dropoff_address",
-        *(parse_time(F.col(text)).alias(timestamp) for text, timestamp in TIME_COLUMNS.items()),
-        "total_fee_display",
-        "total_pay_display",
-    )
+    times = (parse_time(F.col(text)).alias(timestamp) for text, timestamp in TIME_COLUMNS.items())
+    return orders.select(*TEXT_COLUMNS, *times, "total_fee_display", "total_pay_display")
 
 
 def region_orders(orders: DataFrame) -> DataFrame:
-    """The staged orders that were picked up in the region."""
-    return staged_orders(orders.where(in_region(F.col("pickup_city"))))
+    """The staged orders that were picked up in the region. A stored `in_region` spares reading all others."""
+    return staged_orders(orders.where("in_region" if "in_region" in orders.columns else in_region(F.col("pickup_city"))))
 
 
 def preferred_mapping(mapping: DataFrame) -> DataFrame:

@@ -48,14 +48,14 @@ class DayTable(StoredTable):
     def _folder_endings(self, days: Iterable[date | None]) -> tuple[str, ...]:
         return tuple(f"/{self.day_column}={day or NULL_DAY}" for day in days)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, *partitions: str) -> DataFrameWriter:
         if self.small_days:
             # Opening the files is the whole cost here, and by their size Spark would give them all to one task.
             placed = rows.repartition(self.spark.sparkContext.defaultParallelism, self.day_column)
         else:
             # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
             placed = rows.hint("rebalance", self.day_column)
-        return placed.write.partitionBy(self.day_column)
+        return placed.write.partitionBy(*partitions, self.day_column)
 
     def _folders_of(self, write: str) -> list[str]:
         names = files.list_names(self.spark, files.join(self._data, write))

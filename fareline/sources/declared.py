@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from fareline.session import configure
 from fareline.sources import files
-from fareline.sources.layouts import LAYOUTS, MAPPING, ORDERS, ExportLayout
+from fareline.sources.layouts import MAPPING, ORDERS, ExportLayout
+from fareline.sources.order_tables import OrderTable
 from fareline.sources.tables import StoredTable
 
 
@@ -33,6 +34,11 @@ SCHEMAS: dict[str, StructType | str] = {
     ),
     "shift_data": "shift_code string, shift_name string, start_hour int, end_hour int",
     "hex_code": "hex_id string, ward string, province string, hex_q int, hex_r int",
+    "price_rules": "rule_id bigint, ward string, hour_start timestamp, lever string, percent int, holdout boolean",
+    "trial_requests": (
+        "request_id bigint, ward string, service_name string, requested_at timestamp, matched_at timestamp, "
+        "picked_up_at timestamp, cancelled_at timestamp, cancel_by string"
+    ),
 }
 
 
@@ -51,6 +57,12 @@ def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, ORDERS.table)
 
 
+def prunable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded orders; from a warehouse also with `order_date` and `in_region`, by which filters skip files."""
+    stored = OrderTable(configure(spark), files.join(data_dir, ORDERS.table))
+    return stored.read_placed() if stored.exists() else raw_orders(spark, data_dir)
+
+
 def raw_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded customer and cancellation details of the orders."""
     return read_source(spark, data_dir, MAPPING.table)
@@ -58,4 +70,4 @@ def raw_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Both raw tables by name."""
-    return {name: read_source(spark, data_dir, name) for name in LAYOUTS}
+    return {ORDERS.table: prunable_orders(spark, data_dir), MAPPING.table: raw_mapping(spark, data_dir)}

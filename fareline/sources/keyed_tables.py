@@ -29,9 +29,10 @@ class KeyedTable:
         self.stored.append(rows)
         self.compact(self.max_pending)
 
-    def merge_batches(self, rows: DataFrame, batch_column: str) -> list[str]:
-        """Merge any rows, by batch as named in `batch_column`. Returns the batches that were not merged before."""
-        merged = self.stored.append_batches(rows, batch_column, self._winners)
+    def merge_batches(self, rows: DataFrame, batch_column: str, id_column: str) -> list[str]:
+        """Merge any rows, one batch after the other. Returns the batches that had a winner not stored before."""
+        winners = keep_last(rows, [self.key, batch_column], self.precedence)
+        merged = self.stored.append_batches(winners, batch_column, id_column)
         self.compact(self.max_pending)
         return merged
 

@@ -2,11 +2,10 @@
 
 Spark's own overwrite empties the target before it writes, so a stopped job leaves half a table. Here
 every write goes to a new folder, and takes effect when a small version file names that folder. Nothing
-is overwritten or removed. A table takes one writer at a time and any number of readers.
+is overwritten. A table takes one writer at a time and any number of readers.
 """
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,6 +17,9 @@ from fareline.sources import files
 # The name of a batch, or the number of a stream's micro-batch.
 BatchId = str | int
 
+# A write's folder is named like a partition. That of a single batch ends in a dash and the batch's name in hex.
+WRITE = "write_id"
+
 
 class SchemaMismatchError(ValueError):
     """Rows were offered to a table whose columns or types differ from theirs."""
@@ -50,6 +52,7 @@ class StoredTable:
         self.path = path
         self._data = files.join(path, "data")
         self._versions = files.join(path, "_versions")
+        self._own_writes = files.OwnFolders(spark, self._data, f"{WRITE}=w")
 
     def version(self) -> Version:
         """The current state; number 0 if nothing was written yet."""
@@ -63,13 +66,7 @@ class StoredTable:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of `version`, by default the current one. Later writes do not change the result."""
         version = version or self.version()
-        if not version.number:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in version.columns)
-        paths = [files.literal(files.join(self._data, folder)) for folder in version.folders]
-        reader = self.spark.read.schema(schema)
-        rows = reader.option("basePath", self._data).parquet(*paths) if paths else reader.parquet()
-        return rows.select(*(name for name, _ in version.columns))
+        return self._scan(version).select(*(name for name, _ in version.columns))
 
     def replace(self, rows: DataFrame, batch_id: BatchId | None = None) -> Self:
         """Make `rows` the whole content of the table."""
@@ -85,23 +82,35 @@ class StoredTable:
             self._commit(version, rows, version.folders + self._write(rows), [batch_id])
         return self
 
-    def append_batches(
-        self, rows: DataFrame, batch_column: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> list[str]:
-        """Append each batch of `rows` that the table has not taken yet, and return the names of those.
+    def append_batches(self, rows: DataFrame, batch_column: str, id_column: str) -> list[str]:
+        """Append, batch by batch, the rows that the table has not taken yet. Returns the batches that had any.
 
-        The text in `batch_column` names a row's batch and is not stored. However many batches are new,
-        such as the days of a backlog, their rows go through `prepare` and are written in one pass.
+        The text in `batch_column` names a row's batch, and `id_column` tells it from all other rows. A batch may
+        thus come again, whole or with late rows. An id that is no column of the table is kept in the files only.
+        However many batches there are, one job writes them; each then takes effect by a commit of its own.
         """
-        version = self._version_accepting(rows.drop(batch_column))
+        version = self.version()
+        hidden = [id_column] if version.number and id_column not in dict(version.columns) else []
+        visible = rows.drop(batch_column, *hidden)
+        self._version_accepting(visible)
         offered = {name for (name,) in rows.select(batch_column).distinct().collect()}
         if None in offered:
             raise ValueError(f"some rows have no {batch_column}")
-        new = sorted(offered - set(version.batches))
-        if new:
-            added = prepare(rows.where(F.col(batch_column).isin(new)).drop(batch_column))
-            self._commit(version, added, version.folders + self._write(added), new)
-        return new
+        endings = {name: f"-{name.encode().hex().upper()}" for name in sorted(offered)}
+
+        if offered & set(version.batches):
+            folders = [each for each in version.folders if "-" not in each or each.endswith(tuple(endings.values()))]
+            taken = self.read(version._replace(columns=rows.select(id_column).dtypes, folders=folders))
+            rows = rows.join(taken, id_column, "anti").select(rows.columns)
+        write = self._own_writes.new_name()
+        folder = F.concat(F.lit(f"{write.removeprefix(f'{WRITE}=')}-"), F.hex(batch_column))
+        self._writer(rows.withColumn(WRITE, folder).drop(batch_column), WRITE).mode("append").parquet(self._data)
+
+        written = set(files.list_names(self.spark, self._data))
+        added = [name for name, ending in endings.items() if write + ending in written]
+        for name in added:
+            version = self._commit(version, visible, [*version.folders, write + endings[name]], [name])
+        return added
 
     def create(self, schema: StructType | str) -> Self:
         """Start the table empty, unless it exists."""
@@ -115,19 +124,37 @@ class StoredTable:
 
         That is how other applications and BI tools find the table. They switch over in one step.
         """
-        folders = self.version().folders
-        if len(folders) != 1 or "/" in folders[0]:
-            raise ValueError(f"the table at {self.path} was not written in one piece")
-        location = files.literal(files.qualified(self.spark, files.join(self._data, folders[0]))).replace("`", "``")
-        name = ".".join(f"`{part}`" for part in view.replace("`", "``").split("."))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location}`")
+        version = self.version()
+        if any("/" in folder for folder in version.folders):
+            raise ValueError(f"the table at {self.path} is stored by day, which a view cannot name")
+        locations = (files.literal(files.qualified(self.spark, files.join(self._data, f))) for f in version.folders)
+        columns = ", ".join(quoted(name) for name, _ in version.columns)
+        no_rows = ", ".join(f"CAST(NULL AS {data_type}) AS {quoted(name)}" for name, data_type in version.columns)
+        rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.{quoted(location)}" for location in locations)
+        name = ".".join(map(quoted, view.split(".")))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows or f'SELECT {no_rows} WHERE false'}")
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or stopped writes, which housekeeping may expire once no job reads them."""
-        writes = files.list_names(self.spark, self._data)
+        writes = [name for name in files.list_names(self.spark, self._data) if name.startswith(WRITE)]
         present = {folder for write in writes for folder in self._folders_of(write) or [write]}
         return [files.join(self._data, folder) for folder in sorted(present - set(self.version().folders))]
 
+    def remove_replaced(self) -> list[str]:
+        """Remove those `unused_folders` that this very object wrote, and return the ones that are left.
+
+        Call it only when nothing reads an earlier version any more. What other runs wrote is never removed.
+        """
+        unused = self.unused_folders()
+        return [path for path in unused if not self._own_writes.remove(path.removeprefix(f"{self._data}/"))]
+
+    def _scan(self, version: Version) -> DataFrame:
+        if not version.number:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        paths = [files.literal(files.join(self._data, folder)) for folder in version.folders]
+        reader = self.spark.read.schema(", ".join(f"{quoted(name)} {data_type}" for name, data_type in version.columns))
+        return reader.option("basePath", self._data).parquet(*paths) if paths else reader.parquet()
+
     def _version_accepting(self, rows: DataFrame) -> Version:
         version = self.version()
         offered = [list(column) for column in rows.dtypes]
@@ -136,18 +163,24 @@ class StoredTable:
         return version
 
     def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write_id=w{uuid.uuid4().hex}"
+        write = self._own_writes.new_name()
         self._writer(rows).parquet(files.join(self._data, write))
         return self._folders_of(write)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write
+    def _writer(self, rows: DataFrame, *partitions: str) -> DataFrameWriter:
+        return rows.write.partitionBy(list(partitions))
 
     def _folders_of(self, write: str) -> list[str]:
         return [write]
 
-    def _commit(self, base: Version, rows: DataFrame, folders: list[str], taken: Sequence[BatchId | None] = ()) -> None:
-        names = [batch for batch in (*base.batches, *taken) if isinstance(batch, str)]
+    def _commit(self, base: Version, rows: DataFrame, folders: list[str], taken: Sequence[BatchId | None] = ()) -> Version:
+        names = list(dict.fromkeys(batch for batch in (*base.batches, *taken) if isinstance(batch, str)))
         numbers = [batch for batch in (*base.batches, *taken) if isinstance(batch, int)]
         note = {"columns": rows.dtypes, "folders": folders, "batches": names + numbers[-1:]}
         files.publish(self.spark, self._versions, base.number + 1, note)
+        return Version(base.number + 1, **note)
+
+
+def quoted(name: str) -> str:
+    """A name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"

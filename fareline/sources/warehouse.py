@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 from fareline.session import configure
 from fareline.sources import files
 from fareline.sources.day_tables import DayTable
+from fareline.sources.layouts import ORDERS
+from fareline.sources.order_tables import OrderTable
 from fareline.sources.tables import StoredTable
 from fareline.workspace import shared_folder
 
@@ -18,7 +20,12 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = configure(spark)
-        self.folder = folder or files.join(shared_folder(spark), f"fareline-output-{uuid.uuid4().hex}")
+        self._folder, self._default_name = folder, f"fareline-output-{uuid.uuid4().hex}"
+
+    @property
+    def folder(self) -> str:
+        """Where the tables lie. A job that stores nothing never asks, and so needs no shared folder."""
+        return self._folder or files.join(shared_folder(self.spark), self._default_name)
 
     def path(self, *names: str) -> str:
         """A path inside the warehouse."""
@@ -26,7 +33,7 @@ class Warehouse:
 
     def table(self, name: str) -> StoredTable:
         """The table of this name, whether or not it has been written yet."""
-        return StoredTable(self.spark, self.path(name))
+        return (OrderTable if name == ORDERS.table else StoredTable)(self.spark, self.path(name))
 
     def day_table(self, name: str, day_column: str, small_days: bool = False) -> DayTable:
         """The table of this name, stored by date."""

@@ -4,8 +4,9 @@ import pytest
 
 from fareline.catalog import all_jobs
 from fareline.cli import main
+from fareline.plans.publishing import open_published
 from fareline.sources.declared import read_source
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, assert_same_rows
 from tests.rows import ORDER, feed_of, write_exports, write_tables
 
 EXPORTS = {
@@ -39,6 +40,19 @@ def test_models_are_published_only_if_the_required_tests_pass(spark, warehouse,
     assert main([*build, "daily_mart"]) == 0
     assert_rows(spark.sql("SELECT total_requests, total_gmv FROM marts.daily_mart"), [(2, 24_000)])
 
+    dashboard = spark.newSession()
+    open_published(dashboard, warehouse.folder)
+    for view in ("stg_orders", "stg_mapping"):
+        assert_same_rows(dashboard.table(view), spark.table(view))
+        assert_same_rows(dashboard.table(f"marts.{view}"), spark.table(view))
+
+
+def test_compacting_leaves_the_replaced_folder_to_housekeeping(warehouse, folders, capsys):
+    assert main(["load", *folders]) == main(["compact", "--warehouse", warehouse.folder]) == 0
+    capsys.readouterr()
+    main(["unused", "--warehouse", warehouse.folder])
+    assert capsys.readouterr().out.split() == warehouse.table("raw_orders_all").unused_folders() != []
+
 
 def test_a_job_runs_on_a_refreshed_warehouse_with_its_own_options(spark, warehouse, folders, tmp_path):
     result = str(tmp_path / "result")

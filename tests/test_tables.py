@@ -71,14 +71,24 @@ def test_only_the_last_micro_batch_number_is_remembered(spark, warehouse):
     assert (ids(table.read()), table.version().batches) == ([0, 1, 2], [2])
 
 
-def test_only_the_new_batches_of_a_backlog_are_appended(spark, warehouse):
+def test_only_the_new_rows_of_a_backlog_are_appended(spark, warehouse):
     table, backlog = warehouse.table("numbers"), spark.range(6).selectExpr("id", "string(id div 2) AS batch")
-    assert table.append_batches(backlog.where("batch = '1'"), "batch") == ["1"]
-    assert table.append_batches(backlog, "batch") == ["0", "2"]
-    assert table.append_batches(backlog, "batch") == []
+    assert table.append_batches(backlog.where("batch = '1' OR id = 4"), "batch", "id") == ["1", "2"]
+    assert table.append_batches(backlog, "batch", "id") == ["0", "2"]
+    assert table.append_batches(backlog, "batch", "id") == []
     assert ids(table.read()) == list(range(6))
     with pytest.raises(ValueError, match="no batch"):
-        table.append_batches(backlog.selectExpr("id", "nullif(batch, '0') AS batch"), "batch")
+        table.append_batches(backlog.selectExpr("id", "nullif(batch, '0') AS batch"), "batch", "id")
+
+
+def test_only_replaced_folders_that_the_same_object_wrote_are_removed(spark, warehouse):
+    warehouse.table("numbers").replace(spark.range(1))
+    table = warehouse.table("numbers").replace(spark.range(2))
+    of_another_run = table.unused_folders()
+    table.replace(spark.range(3)).append(spark.range(3, 4))
+    assert len(table.unused_folders()) == 2
+    assert table.remove_replaced() == of_another_run == table.unused_folders()
+    assert ids(table.read()) == [0, 1, 2, 3]
 
 
 @pytest.mark.parametrize("columns", [["string(id) AS id"], ["id AS other"], ["id", "1 AS extra"]])

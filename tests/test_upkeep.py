@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,12 +12,13 @@ from fareline.incremental import jobs as incremental
 from fareline.incremental import rebuilds
 from fareline.incremental.merges import MergedMapping, MergedOrders
 from fareline.ingest import jobs as ingest
+from fareline.ingest.feeds import append_by_export_date
 from fareline.plans.daily_mart import daily_mart, mart_orders
-from fareline.sources.declared import read_source
+from fareline.sources.declared import prunable_orders, read_source
 from fareline.sources.json_lines import read_json_lines, write_json_lines
 from fareline.sources.layouts import MAPPING, ORDERS
 from fareline.sources.tables import StoredTable
-from tests.comparing import assert_rows, assert_same_rows, tuples
+from tests.comparing import assert_rows, assert_same_rows, stated_rows, tuples
 from tests.rows import DETAILS, ORDER, feed_of, mapping_of, orders_of, write_tables
 
 
@@ -123,3 +125,40 @@ def test_a_backfill_rewrites_no_date_outside_its_range(spark, warehouse):
     )
     with pytest.raises(ValueError, match="before it starts"):
         rebuilds.backfill_fact(fact, corrected, mapping, date(2026, 3, 13), date(2026, 3, 11))
+
+
+@pytest.mark.parametrize("kind", ["append", "merge"])
+def test_half_days_a_stop_between_two_batches_and_a_replay_equal_one_run(spark, warehouse, awkward_dir, monkeypatch, kind):
+    if kind == "append":
+        table = warehouse.table("orders").replace(read_source(spark, awkward_dir, ORDERS.table))
+        feed, take = read_source(spark, awkward_dir, "order_feed"), partial(append_by_export_date, table, layout=ORDERS)
+    else:
+        table = MergedMapping(warehouse)
+        table.start_from(read_source(spark, awkward_dir, MAPPING.table))
+        feed, take = read_source(spark, awkward_dir, "mapping_feed"), table.merge
+    days, commit = [f"2026-03-{day:02}" for day in range(9, 13)], StoredTable._commit
+
+    def commit_and_die(*arguments):
+        commit(*arguments)
+        raise KeyboardInterrupt
+
+    assert take(feed.where("record_id % 2 = 0")) == days
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(StoredTable, "_commit", commit_and_die)
+        take(feed)
+    assert [take(feed), take(feed)] == [days[1:], []]
+    assert_rows(table.read(), stated_rows(awkward_dir, "append_order_feed" if kind == "append" else "merge_staged_mapping"))
+
+
+def test_compaction_keeps_every_row_in_one_file_per_day_and_region(spark, warehouse, awkward_dir):
+    expected = [(*row, 1) for row in stated_rows(awkward_dir, "orders_by_day_and_region")]
+    table = warehouse.table(ORDERS.table)
+    for left_by_earlier_runs in (0, 1):
+        assert_rows(incremental.compact_raw_orders(spark, awkward_dir, warehouse.folder), expected)
+        assert len(table.unused_folders()) == left_by_earlier_runs
+    assert_rows(table.read(), stated_rows(awkward_dir, "append_order_feed"))
+    assert len(prunable_orders(spark, warehouse.folder).inputFiles()) == len(expected)
+
+
+def test_compacting_no_orders_gives_no_rows(spark, empty_dir):
+    assert incremental.compact_raw_orders(spark, empty_dir).isEmpty()
