@@ -2,33 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.operators.hot_keys import hot_keys
+MICROS = 1_000_000
 
 
 def with_sessions(events: DataFrame, keys: Sequence[str], time: str, gap_seconds: int) -> DataFrame:
-    """Add `session_start`, the first time of each event's session. `events` is read several times.
+    """Add `session_start`, the first time of each event's session. `events` is read twice.
 
     A gap of more than `gap_seconds` starts a new session. Keys and times must not be null.
 
-    If a key is too hot for one task, time is cut into slots as long as the gap, so that a slot's events
-    always share a session. Only the slots are then sorted, and a key has no more than the calendar holds.
+    Time is cut into slots as long as the gap, so that a slot's events always share a session. Only the
+    slots are sorted, and even the hottest key has no more of them than the calendar holds.
     """
-    gap = gap_seconds * 1_000_000
-    if not hot_keys(events.select(F.xxhash64(*keys).alias("key")), "key"):
-        return _with_session_start(events, keys, F.col(time), F.col(time), gap)
-
     micros = F.unix_micros(time)
-    slotted = events.withColumn("_slot", micros - F.pmod(micros, F.lit(gap)))
+    slotted = events.withColumn("_slot", micros - F.pmod(micros, F.lit(gap_seconds * MICROS)))
     slots = slotted.groupBy(*keys, "_slot").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-    sessions = _with_session_start(slots, keys, F.col("_first"), F.col("_last"), gap)
+    sessions = with_joined_spans(slots, keys, "_first", "_last", gap_seconds)
     return slotted.join(sessions, [*keys, "_slot"]).select(*events.columns, "session_start")
 
 
-def _with_session_start(spans: DataFrame, keys: Sequence[str], first: Column, last: Column, gap: int) -> DataFrame:
+def with_joined_spans(spans: DataFrame, keys: Sequence[str], first: str, last: str, gap_seconds: int) -> DataFrame:
+    """Add `session_start` to each key's spans of time, which must not overlap."""
     in_order = Window.partitionBy(*keys).orderBy(first)
-    continues = F.unix_micros(first) - F.unix_micros(F.lag(last).over(in_order)) <= gap
-    opening = spans.withColumn("session_start", F.when(continues, None).otherwise(first))
+    continues = F.unix_micros(first) - F.unix_micros(F.lag(last).over(in_order)) <= gap_seconds * MICROS
+    opening = spans.withColumn("session_start", F.when(continues, None).otherwise(F.col(first)))
     return opening.withColumn("session_start", F.max("session_start").over(in_order))

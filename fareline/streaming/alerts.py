@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.ingest.feeds import identified_records
+from fareline.operators.days import distinct_days
 from fareline.sources.keyed_tables import KeyedTable
 from fareline.sources.layouts import MAPPING
 from fareline.sources.warehouse import Warehouse
 from fareline.streaming.base import TableStream
+from fareline.workspace import stage
 
 # Which records make an order count towards each figure of a window.
 COUNTED_WHEN = {
@@ -17,10 +19,15 @@ COUNTED_WHEN = {
 }
 ALERT_WHEN = "system_cancels >= 2 AND system_cancels * 10 >= n_orders"
 
+WINDOW_STARTS = "explode(sequence(quarter - INTERVAL 45 MINUTES, quarter, INTERVAL 15 MINUTES)) AS window_start"
+
 
 class SystemCancelAlerts(TableStream):
     """Counts distinct orders in one-hour windows of export time that start every quarter hour.
 
+    Records are aggregated by order and quarter hour, so a flood of one order collapses before the shuffle. A batch
+    then recounts the windows that it touches, from the logged quarters of their days.
+
     By default a record counts however late it is. `max_lateness`, such as '5 days', lets Spark forget
     older windows and ignore their records, which bounds the state.
     """
@@ -32,25 +39,34 @@ class SystemCancelAlerts(TableStream):
     def __init__(self, warehouse: Warehouse, max_lateness: str | None = None):
         super().__init__(warehouse)
         self.max_lateness = max_lateness
+        self.sightings = self.home.day_table("sightings", "export_date")
         self.windows = KeyedTable(self.home.table("windows"), "window_start", ["batch_no"])
 
     def transform(self, feed: DataFrame) -> DataFrame:
         records = identified_records(feed, MAPPING)
         if self.max_lateness:
             records = records.withWatermark("exported_at", self.max_lateness)
-        figures = F.array(*(F.when(F.expr(condition), name) for name, condition in COUNTED_WHEN.items()))
         return (
-            records.withColumn("figure", F.explode(figures))
-            .where("figure IS NOT NULL")
-            .select(F.window("exported_at", "1 hour", "15 minutes"), "figure", "order_id")
-            .dropDuplicates()
-            .groupBy("window")
-            .agg(*(F.count_if(F.col("figure") == name).alias(name) for name in COUNTED_WHEN))
-            .selectExpr("window.start AS window_start", *COUNTED_WHEN, f"{ALERT_WHEN} AS alert")
+            records.groupBy(F.window("exported_at", "15 minutes"), "order_id")
+            .agg(*(F.bool_or(F.expr(condition)).alias(name) for name, condition in COUNTED_WHEN.items()))
+            .selectExpr("window.start AS quarter", "order_id", *COUNTED_WHEN, "date(window.start) AS export_date")
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.windows.merge(batch.withColumn("batch_no", F.lit(batch_no)))
+        batch = stage(batch, self.spark)
+        self.sightings.append(batch, batch_no).compact_days()
+        touched = stage(batch.selectExpr(WINDOW_STARTS).distinct())
+        ends = touched.selectExpr("explode(array(date(window_start), date(window_start + INTERVAL 59 MINUTES))) AS day")
+        windows = (
+            self.sightings.read_days(distinct_days(ends, "day"))
+            .selectExpr("*", WINDOW_STARTS)
+            .join(touched, "window_start", "semi")
+            .groupBy("window_start", "order_id")
+            .agg(*(F.bool_or(name).alias(name) for name in COUNTED_WHEN))
+            .groupBy("window_start")
+            .agg(*(F.count_if(name).alias(name) for name in COUNTED_WHEN))
+        )
+        self.windows.merge(windows.withColumns({"alert": F.expr(ALERT_WHEN), "batch_no": F.lit(batch_no)}))
 
     def read(self) -> DataFrame:
         return self.windows.read().drop("batch_no")

@@ -3,8 +3,10 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fareline.operators.unions import union_all
 from fareline.session import temporary_settings
 from fareline.sources.warehouse import Warehouse
 from fareline.workspace import short_lived_stages
@@ -68,3 +70,13 @@ class TableStream(ABC):
     def _take(self, batch: DataFrame, batch_no: int) -> None:
         with short_lived_stages(self.spark):
             self.store(batch, batch_no)
+
+
+def interleave(**strands: DataFrame) -> DataFrame:
+    """Several streams as one, each in a struct column of its name, so that one checkpoint covers them all."""
+    return union_all(rows.selectExpr(f"struct(*) AS {name}") for name, rows in strands.items())
+
+
+def strand(batch: DataFrame, name: str) -> DataFrame:
+    """The rows that one of the interleaved streams has in a batch."""
+    return batch.where(F.isnotnull(name)).select(f"{name}.*")

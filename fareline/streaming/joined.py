@@ -8,20 +8,21 @@ from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fareline.concurrency import run_all
-from fareline.incremental.rebuilds import refresh_mart
-from fareline.ingest.conform import conform
-from fareline.ingest.feeds import as_raw_orders, identified_records
+from fareline.functions.times import on_days
+from fareline.ingest.feeds import as_raw_orders, clean_feed, identified_records
 from fareline.operators.days import distinct_days
 from fareline.operators.hot_keys import hot_keys
 from fareline.operators.joins import band_join
 from fareline.operators.unions import union_all
-from fareline.plans.daily_mart import CUSTOMER_COLUMNS, mart_orders
+from fareline.plans.daily_mart import CUSTOMER_COLUMNS, mart_orders, summarise_days
 from fareline.sources.layouts import MAPPING, ORDERS
 from fareline.sources.tables import StoredTable
 from fareline.sources.warehouse import Warehouse
-from fareline.streaming.base import TableStream
+from fareline.streaming.base import TableStream, interleave, strand
+from fareline.workspace import stage
 
 ONE_DAY = timedelta(days=1)
 
@@ -40,11 +41,11 @@ class OrderMappingJoin(TableStream):
 
     def transform(self, order_feed: DataFrame, mapping_feed: DataFrame) -> DataFrame:
         shared = ("order_id", "exported_at", "date(exported_at) AS export_date")
-        return _interleave(
-            identified_records(order_feed, ORDERS).selectExpr(
+        return interleave(
+            orders=identified_records(order_feed, ORDERS).selectExpr(
                 "record_id AS order_record_id", *shared, "status", "total_fee_display"
             ),
-            identified_records(mapping_feed, MAPPING).selectExpr(
+            mapping=identified_records(mapping_feed, MAPPING).selectExpr(
                 "record_id AS mapping_record_id", *shared, "platform", "customer_phone_number", "cancel_reason"
             ),
         )
@@ -73,25 +74,46 @@ class OrderMappingJoin(TableStream):
 
 
 class LiveDailyMart(TableStream):
-    """The daily mart over all records so far, each of which counts as one raw row."""
+    """The daily mart over all records so far, each of which counts as one raw row.
+
+    The stream's state holds, for each order, the days of its rows and the export dates of its mapping. It tells a
+    batch which days to recompute, and the small table `reach` in which days of the mapping log their customers lie.
+    """
 
     name = "live_daily_mart"
     feeds = ("order_feed", "mapping_feed")
+    stateful = True
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.orders = self.home.day_table("orders", "order_date")
-        self.mapping = self.home.table("mapping")
+        self.mapping = self.home.day_table("mapping", "export_date")
+        self.reach = self.home.table("reach")
         self.mart = self.home.day_table("mart", "order_date", small_days=True)
 
     def transform(self, order_feed: DataFrame, mapping_feed: DataFrame) -> DataFrame:
-        customers = conform(mapping_feed, MAPPING).select(*CUSTOMER_COLUMNS)
-        return _interleave(mart_orders(as_raw_orders(order_feed)), customers)
+        orders = mart_orders(as_raw_orders(order_feed))
+        mapping = clean_feed(mapping_feed, MAPPING).selectExpr(*CUSTOMER_COLUMNS, "date(exported_at) AS export_date")
+        # The struct keeps the null date of an unreadable create time in the set.
+        sightings = union_all([orders.selectExpr("order_id", "struct(order_date) AS day"), mapping])
+        places = sightings.groupBy("order_id").agg(
+            F.collect_set("day").alias("days"), F.collect_set("export_date").alias("export_dates")
+        )
+        return interleave(orders=orders, mapping=mapping, places=places.where("size(days) > 0").drop("order_id"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        new_orders, new_mapping = _log_both(batch, batch_no, self.orders, self.mapping)
-        refresh_mart(self.mart, self.orders.read(), self.mapping.read(), new_orders, new_mapping)
+        batch = stage(batch, self.spark)
+        _log_both(batch, batch_no, self.orders, self.mapping)
+        pairs = strand(batch, "places").selectExpr("inline(days)", "export_dates").distinct()
+        pairs = pairs.selectExpr("order_date", "explode_outer(export_dates) AS export_date")
+        reach = self.reach.replace(self.reach.create(pairs.schema).read().union(pairs).distinct()).read()
+
+        days = distinct_days(pairs, "order_date")
+        rows = self.orders.read_days(days)
+        nearby = self.mapping.read_days(distinct_days(reach.where(on_days(F.col("order_date"), days)), "export_date"))
+        self.mart.replace_days(summarise_days(rows, nearby), days)
         self.orders.compact_days()
+        self.mapping.compact_days()
 
     def read(self) -> DataFrame:
         return self.mart.read()
@@ -105,16 +127,10 @@ def _with_nearby_mapping(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     return union_all([pairs, orders.join(pairs.select("order_record_id").distinct(), "order_record_id", "anti")])
 
 
-def _interleave(orders: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Both streams as one, so that one checkpoint records how far each has been read."""
-    return union_all([orders.selectExpr("struct(*) AS order_row"), mapping.selectExpr("struct(*) AS mapping_row")])
-
-
 def _log_both(
     batch: DataFrame, batch_no: int, orders: StoredTable, mapping: StoredTable
 ) -> tuple[DataFrame, DataFrame]:
-    new_orders = batch.where("order_row IS NOT NULL").select("order_row.*")
-    new_mapping = batch.where("mapping_row IS NOT NULL").select("mapping_row.*")
+    new_orders, new_mapping = strand(batch, "orders"), strand(batch, "mapping")
     run_all(
         batch.sparkSession,
         {

@@ -3,92 +3,99 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.concurrency import run_all
 from fareline.functions.statuses import is_completed
-from fareline.functions.times import on_days, parse_time, seconds_between
+from fareline.functions.times import parse_time
 from fareline.ingest.conform import conform
 from fareline.operators.barriers import computed_once
 from fareline.operators.days import distinct_days
-from fareline.operators.sessions import with_sessions
+from fareline.operators.sessions import with_joined_spans, with_sessions
 from fareline.sources.layouts import ORDERS
 from fareline.sources.warehouse import Warehouse
-from fareline.streaming.base import TableStream
+from fareline.streaming.base import TableStream, interleave, strand
 from fareline.workspace import stage
 
-SESSION_SCHEMA = (
-    "sap_id string, first_order_at timestamp, last_order_at timestamp, n_orders bigint, completed_trips bigint, "
-    "start_date date"
-)
+ORDER = ["sap_id", "order_id"]
 
 
 class DriverSessions(TableStream):
     """One row per stretch of a driver's orders without a pause of more than `gap_seconds`.
 
-    Spark's session windows need a watermark and cannot count distinct orders. Here a late record may
-    still merge two old sessions: each batch recomputes, for each of its drivers, the span of time
-    that its records and the sessions they touch cover.
+    Spark's session windows need a watermark and cannot count distinct orders. Here sessions are stored cut at
+    midnight and joined up when they are read, so a batch recomputes only its own days, even if a session never ends.
+    The stream's state holds the days of each order. One that occurs on several is a *rover* and gets stored rows of
+    its own, so that a session which spans those days counts it once.
     """
 
     name = "driver_sessions"
     feeds = ("order_feed",)
+    stateful = True
 
     def __init__(self, warehouse: Warehouse, gap_seconds: int = 3600):
         super().__init__(warehouse)
         self.gap_seconds = gap_seconds
         self.assignments = self.home.day_table("assignments", "order_date")
-        self.sessions = self.home.day_table("sessions", "start_date")
+        self.rovers = self.home.day_table("rovers", "order_date")
+        self.sessions = self.home.day_table("sessions", "order_date")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         ordered_at = parse_time(F.col("order_time")).alias("ordered_at")
-        assignments = conform(feed, ORDERS).select("sap_id", "order_id", ordered_at, is_completed().alias("completed"))
-        return (
+        assignments = conform(feed, ORDERS).select(*ORDER, ordered_at, is_completed().alias("completed"))
+        assignments = (
             computed_once(assignments, "sap_id", "ordered_at")
             .where("sap_id != '' AND ordered_at IS NOT NULL")
             .withColumn("order_date", F.to_date("ordered_at"))
         )
+        order_days = assignments.groupBy(ORDER).agg(F.collect_set("order_date").alias("days"))
+        return interleave(assignments=assignments, order_days=order_days.where("size(days) > 1"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        batch = stage(batch)
-        self.assignments.append(batch, batch_no).compact_days()
-        stored = self.sessions.create(SESSION_SCHEMA).read()
-        spans = stage(self._spans_to_recompute(stored, batch))
-        first_day, last_day = spans.selectExpr("string(date(min(since)))", "string(date(max(through)))").first()
-
-        assignments = self.assignments.read().where(F.col("order_date").between(first_day, last_day))
-        affected = assignments.join(spans, "sap_id").where("ordered_at BETWEEN since AND through")
-        marked = stored.where(F.col("start_date").between(first_day, last_day)).join(spans, "sap_id", "left")
-        is_stale = F.expr("coalesce(first_order_at BETWEEN since AND through, false)")
-
-        # A recomputed session starts either where a stale one did or at a new record.
-        starts = marked.where(is_stale).select("start_date").union(batch.select("order_date"))
-        days = distinct_days(starts, "start_date")
-        kept = marked.where(on_days(F.col("start_date"), days) & ~is_stale).select(stored.columns)
-        self.sessions.replace_days(kept.unionByName(self._sessions_of(affected)), days)
+        batch = stage(batch, self.spark)
+        arrived = strand(batch, "assignments")
+        rovers = stage(_unmarked_rovers(arrived, strand(batch, "order_days")))
+        steps = {
+            "assignments": lambda: self.assignments.append(arrived, batch_no).compact_days(),
+            "rovers": lambda: self.rovers.append(rovers, batch_no).compact_days(),
+            "days": lambda: distinct_days(arrived.select(rovers.columns).union(rovers), "order_date"),
+        }
+        days = run_all(self.spark, steps)["days"]
+        self.sessions.replace_days(self._by_day(self.assignments.read_days(days), self.rovers.read_days(days)), days)
 
     def read(self) -> DataFrame:
-        return self.sessions.read().drop("start_date")
-
-    def _spans_to_recompute(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        arrived = batch.groupBy("sap_id").agg(F.min("ordered_at").alias("since"), F.max("ordered_at").alias("through"))
-        distance = F.greatest(seconds_between("last_order_at", "since"), seconds_between("through", "first_order_at"))
+        parts = self.sessions.read()
+        spans = parts.groupBy("sap_id", "first_order_at").agg(F.max("last_order_at").alias("last_order_at"))
+        starts = with_joined_spans(spans, ["sap_id"], "first_order_at", "last_order_at", self.gap_seconds)
+        counts = ("n_orders", "completed_trips")
         return (
-            stored.join(arrived, "sap_id")
-            .where(distance <= self.gap_seconds)
-            .selectExpr("sap_id", "first_order_at AS since", "last_order_at AS through")
-            .unionByName(arrived)
-            .groupBy("sap_id")
-            .agg(F.min("since").alias("since"), F.max("through").alias("through"))
+            parts.join(starts.drop("last_order_at"), ["sap_id", "first_order_at"])
+            .groupBy("sap_id", F.col("session_start").alias("first_order_at"), "rover_id")
+            .agg(
+                F.max("last_order_at").alias("last_order_at"),
+                *(F.expr(f"if(rover_id IS NULL, sum({name}), max({name})) AS {name}") for name in counts),
+            )
+            .groupBy("sap_id", "first_order_at")
+            .agg(F.max("last_order_at").alias("last_order_at"), *(F.sum(name).alias(name) for name in counts))
         )
 
-    def _sessions_of(self, assignments: DataFrame) -> DataFrame:
+    def _by_day(self, assignments: DataFrame, rovers: DataFrame) -> DataFrame:
+        """Per session within a day, a row for each rover and one for all other orders."""
+        session = ["sap_id", "order_date", "first_order_at"]
         return (
-            with_sessions(assignments, ["sap_id"], "ordered_at", self.gap_seconds)
-            .groupBy("sap_id", F.col("session_start").alias("first_order_at"), "order_id")
+            with_sessions(assignments, ["sap_id", "order_date"], "ordered_at", self.gap_seconds)
+            .withColumnRenamed("session_start", "first_order_at")
+            .groupBy(*session, "order_id")
             .agg(F.max("ordered_at").alias("ordered_at"), F.bool_or("completed").alias("completed"))
-            .groupBy("sap_id", "first_order_at")
+            .join(rovers.distinct().withColumn("rover_id", F.col("order_id")), [*ORDER, "order_date"], "left")
+            .groupBy(*session, "rover_id")
             .agg(
                 F.max("ordered_at").alias("last_order_at"),
                 F.count("*").alias("n_orders"),
                 F.count_if("completed").alias("completed_trips"),
             )
-            .withColumn("start_date", F.to_date("first_order_at"))
         )
+
+
+def _unmarked_rovers(arrived: DataFrame, order_days: DataFrame) -> DataFrame:
+    """The rovers of a batch on its own days, and on their one other day. Of several others, all are marked already."""
+    own_days = arrived.join(order_days, ORDER).groupBy(*ORDER, "days").agg(F.collect_set("order_date").alias("own"))
+    return own_days.selectExpr(*ORDER, "explode(if(size(days) = size(own) + 1, days, own)) AS order_date")

@@ -1,6 +1,8 @@
 """Streams give the stated result although records come out of order and a run dies at a bad moment."""
 
+import re
 from collections.abc import Callable
+from datetime import timedelta
 from itertools import count
 
 import pytest
@@ -101,3 +103,35 @@ def test_a_replay_into_a_stream_that_has_records_is_refused(spark, warehouse, em
     jobs.stream_open_orders(spark, empty_dir, warehouse.folder)
     with pytest.raises(FileExistsError):
         jobs.stream_open_orders(spark, empty_dir, warehouse.folder)
+
+
+@pytest.mark.parametrize("kind", [LiveDailyMart, DriverSessions, SystemCancelAlerts])
+def test_a_batch_of_one_record_reads_no_day_that_it_does_not_touch(spark, warehouse, tmp_path, monkeypatch, kind):
+    # One driver takes an order every hour for four days, so the session never ends.
+    hours = [at("2026-03-09") + timedelta(hours=hour) for hour in range(96)]
+    records = [
+        {"order_id": f"{time:%d %H}", "exported_at": time, "create_time": f"{time:%F %T}", "order_time": f"{time:%F %T}"}
+        for time in (*hours, at("2026-03-10 12:30"))
+    ]
+    data_dir = write_tables(tmp_path, order_feed=feed_of(ORDER, *records), mapping_feed=feed_of(DETAILS, *records))
+    feeds = {feed: read_source(spark, data_dir, feed) for feed in kind.feeds}
+    deliver(kind(warehouse), **{name: feed.where("record_id <= 96") for name, feed in feeds.items()})
+
+    scan, days_read = StoredTable._scan, set()
+
+    def noting_days(table, version):
+        days_read.update(folder.rsplit("=", 1)[1] for folder in version.folders if "/" in folder)
+        return scan(table, version)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "_scan", noting_days)
+        for name, feed in feeds.items():
+            deliver(kind(warehouse), **{name: feed.where("record_id > 96")})
+    assert days_read == {"2026-03-10"}
+    (name,) = (name for name, stream in STREAMS.items() if stream is kind)
+    assert_rows(kind(warehouse).read(), stated_rows(data_dir, name))
+
+
+def test_a_flood_of_one_order_is_aggregated_before_the_alerts_shuffle(spark, warehouse, awkward_dir, capsys):
+    SystemCancelAlerts(warehouse).transform(read_source(spark, awkward_dir, "mapping_feed")).explain()
+    assert re.search(r"Exchange .*\n.*Aggregate.*partial_", capsys.readouterr().out)
