@@ -1,9 +1,10 @@
 """Declared column tests. A test reports its failures as data; it never raises."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators.unions import union_all
@@ -28,19 +29,31 @@ def not_null_violations(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.isnull(column))
 
 
-VIOLATIONS = {"unique": unique_violations, "not_null": not_null_violations}
-
-
 def run_tests(models: Mapping[str, DataFrame], declared: Iterable[ColumnTest]) -> DataFrame:
-    """One row per model, column and test with its number of `failures`. All run as a single query."""
+    """One row per model, column and test with its number of `failures`. Each model is scanned once."""
+    by_model = defaultdict(list)
+    for model, column, tests in declared:
+        by_model[model] += [(column, test) for test in tests]
     results = union_all(
-        VIOLATIONS[test](models[model], column).agg(
-            F.lit(model).alias("model"),
-            F.lit(column).alias("column_name"),
-            F.lit(test).alias("test"),
-            F.count("*").alias("failures"),
-        )
-        for model, column, tests in declared
-        for test in tests
+        _failures(models[model], tests).select(F.lit(model).alias("model"), "*") for model, tests in by_model.items()
     )
     return results.withColumn("passed", F.col("failures") == 0)
+
+
+def _failures(rows: DataFrame, tests: list[tuple[str, str]]) -> DataFrame:
+    """Group by the values of the columns that must be unique, and count the nulls of all others on the way."""
+    unique = [column for column, test in tests if test == "unique"]
+    values = [F.col(column).cast("string") for column in unique] or [F.lit("")]
+    nulls = [F.count_if(F.isnull(column)).alias(f"_nulls_{at}") for at, (column, _) in enumerate(tests)]
+    groups = rows.select("*", F.posexplode(F.array(*values)).alias("_column", "_value")).groupBy("_column", "_value")
+
+    def failures(at: int, column: str, test: str) -> Column:
+        if test == "unique":
+            return F.expr(f"count_if(_column = {unique.index(column)} AND _value IS NOT NULL AND _rows > 1)")
+        if test == "not_null":
+            return F.expr(f"coalesce(sum(_nulls_{at}) FILTER (WHERE _column = 0), 0)")
+        raise ValueError(f"unknown test {test!r}")
+
+    found = (F.struct(F.lit(column), F.lit(test), failures(at, column, test)) for at, (column, test) in enumerate(tests))
+    totals = groups.agg(F.count("*").alias("_rows"), *nulls).agg(F.array(*found).alias("found"))
+    return totals.select(F.inline("found").alias("column_name", "test", "failures"))

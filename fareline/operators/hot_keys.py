@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 # A sketch of this size overcounts by under 0.025% of the rows, and misses no value with twice that share.
 TRACKED_VALUES = 10_000
 
+# With more tasks a share is smaller, so the sketch grows with them, up to the largest that Spark offers.
+TRACKED_PER_TASK = 5
+MAX_TRACKED_VALUES = 1_000_000
+
 # Bounds the number of sketches that meet in the task which merges them.
 MAX_SKETCHES = 2048
 
@@ -15,9 +19,9 @@ MIN_HOT_ROWS = 2000
 MIN_HOT_ROWS_SETTING = "spark.fareline.minHotRows"
 
 
-def frequent_values(rows: DataFrame, column: str) -> DataFrame:
-    """At most `TRACKED_VALUES` frequent values, with `estimated_rows` and the exact non-null `total_rows`."""
-    sketch = F.expr(f"approx_top_k(`{column}`, {TRACKED_VALUES}, {TRACKED_VALUES}) AS top")
+def frequent_values(rows: DataFrame, column: str, tracked: int = TRACKED_VALUES) -> DataFrame:
+    """At most `tracked` frequent values, with `estimated_rows` and the exact non-null `total_rows`."""
+    sketch = F.expr(f"approx_top_k(`{column}`, {tracked}, {tracked}) AS top")
     return (
         rows.select(column)
         .dropna()
@@ -33,5 +37,6 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
     shuffle_tasks = max(int(settings.get("spark.sql.shuffle.partitions")), MIN_TASKS)
     min_rows = int(settings.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
     fair_share = f"greatest(total_rows / {shuffle_tasks}, {min_rows})"
-    needs = frequent_values(rows, key).select(key, F.expr(f"ceil(estimated_rows / {fair_share}) AS tasks"))
+    tracked = min(max(TRACKED_PER_TASK * shuffle_tasks, TRACKED_VALUES), MAX_TRACKED_VALUES)
+    needs = frequent_values(rows, key, tracked).select(key, F.expr(f"ceil(estimated_rows / {fair_share}) AS tasks"))
     return dict(needs.where("tasks > 1").collect())

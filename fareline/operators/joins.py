@@ -3,15 +3,12 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators.sequences import Sequences
 from fareline.workspace import stage
 
-# Up to this many entries per key, comparing a row with each of them is cheaper than sorting the rows.
-SHORT_HISTORY = 64
-
 
 def salted_join(
     left: DataFrame,
@@ -101,12 +98,7 @@ def band_join(
 
 
 def as_of_join(
-    events: DataFrame,
-    history: DataFrame,
-    key: str,
-    event_time: str,
-    entry_order: Sequence[str],
-    short_history: int = SHORT_HISTORY,
+    events: DataFrame, history: DataFrame, key: str, event_time: str, entry_order: Sequence[str]
 ) -> DataFrame:
     """Give each event the columns of the history entry that held for its key at its time.
 
@@ -119,22 +111,6 @@ def as_of_join(
     entries = history.dropna(subset=[key, entry_time]).select(
         key, F.col(entry_time).alias("_since"), F.struct(*entry_order, *values).alias("_entry")
     )
-    if entries.groupBy(key).count().where(F.col("count") > short_history).isEmpty():
-        matched = _match_by_period(events, entries, key, event_time)
-    else:
-        matched = _match_by_sorting(events, entries, key, event_time)
-    return matched.select(*events.columns, "_entry.*")
-
-
-def _match_by_period(events: DataFrame, entries: DataFrame, key: str, event_time: str) -> DataFrame:
-    following = F.lead("_since").over(Window.partitionBy(key).orderBy("_entry"))
-    periods = entries.withColumn("_until", following).withColumnRenamed(key, "_key")
-    time = F.col(event_time)
-    holds = (time >= F.col("_since")) & (F.col("_until").isNull() | (time < F.col("_until")))
-    return lookup_join(events, periods, (F.col(key) == F.col("_key")) & holds, "left")
-
-
-def _match_by_sorting(events: DataFrame, entries: DataFrame, key: str, event_time: str) -> DataFrame:
     instants = events.select(key, F.col(event_time).alias("_since"), F.lit(True).alias("_asks"))
     timeline = entries.withColumn("_asks", F.lit(False)).unionByName(instants, allowMissingColumns=True)
     answers = (
@@ -143,4 +119,4 @@ def _match_by_sorting(events: DataFrame, entries: DataFrame, key: str, event_tim
         .rows.where("_asks")
         .select(key, F.col("_since").alias(event_time), F.col("_held").alias("_entry"))
     )
-    return events.join(answers, [key, event_time], "left")
+    return events.join(answers, [key, event_time], "left").select(*events.columns, "_entry.*")

@@ -1,70 +1,48 @@
 """The long-run distribution of a random walk with restarts."""
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators.ranking import with_share
-from fareline.workspace import checkpoint
+from fareline.operators.unions import add_up, union_all
+from fareline.workspace import stage
 
-# Up to this many distinct moves the matrix takes a few megabytes, and one task iterates it at once.
-SINGLE_TASK_MOVES = 1_000_000
+# Steps between two looks at the result. Each is a join and an aggregation.
+STEPS_PER_JOB = 12
 
 
-def long_run_shares(
-    moves: DataFrame, follow: float, tolerance: float = 1e-13, single_task_moves: int = SINGLE_TASK_MOVES
-) -> DataFrame:
-    """Where a walker spends its time, given distinct text `source` and `target` pairs with a `weight`.
+def long_run_shares(moves: DataFrame, follow: float, tolerance: float = 1e-12) -> DataFrame:
+    """Where a walker spends its time, given distinct non-null `source` and `target` pairs with a `weight`.
 
     With probability `follow` the walker takes one of its node's moves, in proportion to their weight.
     Otherwise, and always at a node without moves, it restarts at a node drawn by `start_share`, the
     node's share of all outgoing weight. Returns `node`, `start_share` and `share`.
-    """
-    steps = math.ceil(math.log(tolerance / 2) / math.log(follow))
-    moves = checkpoint(moves.select("source", "target", "weight"))
-    if moves.count() <= single_task_moves:
-        return _iterate_in_one_task(moves, follow, steps)
-    return _iterate_with_joins(moves, follow, steps, tolerance)
-
-
-def _iterate_in_one_task(moves: DataFrame, follow: float, steps: int) -> DataFrame:
-    def iterate(frame: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(pd.concat([frame["source"], frame["target"]]))
-        source, target = codes.reshape(2, -1)
-        weight = frame["weight"].to_numpy(float)
-        outgoing = np.bincount(source, weight, len(nodes))
-        chance = follow * weight / outgoing[source]
-        share = start_share = outgoing / outgoing.sum()
-        for _ in range(steps):
-            arriving = np.bincount(target, share[source] * chance, len(nodes))
-            share = arriving + (1 - arriving.sum()) * start_share
-        return pd.DataFrame({"node": nodes, "start_share": start_share, "share": share})
 
-    return moves.groupBy().applyInPandas(iterate, "node string, start_share double, share double")
-
-
-def _iterate_with_joins(moves: DataFrame, follow: float, steps: int, tolerance: float) -> DataFrame:
-    ends = moves.selectExpr("stack(2, source, double(weight), target, 0D) AS (node, weight)")
-    outgoing = checkpoint(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
-    chances = checkpoint(
-        moves.withColumnRenamed("source", "node")
-        .join(outgoing, "node")
-        .select("node", "target", (follow * F.col("weight") / F.col("outgoing")).alias("chance"))
+    Restarts pass through an extra node, the null one, so that no step needs a total over all nodes. Steps are
+    taken until `STEPS_PER_JOB` of them shift less than `tolerance` in all.
+    """
+    moves = stage(moves.selectExpr("source AS node", "target", "double(weight)"))
+    outgoing = stage(moves.groupBy("node").agg(F.sum("weight").alias("outgoing")))
+    starts = with_share(outgoing, "outgoing", "start_share").drop("outgoing")
+    dead_ends = moves.selectExpr("target AS node").distinct().join(outgoing, "node", "anti")
+    chances = stage(
+        union_all(
+            [
+                moves.join(outgoing, "node").selectExpr("node", "target", f"{follow}D * weight / outgoing AS chance"),
+                outgoing.select("node", F.lit(1 - follow).alias("chance")),
+                dead_ends.withColumn("chance", F.lit(1.0)),
+                starts.selectExpr("node AS target", "start_share AS chance"),
+            ]
+        ).withColumnRenamed("node", "source")
     )
-    state = with_share(outgoing, "outgoing", "start_share").withColumn("share", F.col("start_share"))
-    for _ in range(steps):
-        flows = chances.join(state, "node").groupBy(F.col("target").alias("node"))
-        arriving = checkpoint(flows.agg(F.sum(F.col("share") * F.col("chance")).alias("arriving")))
-        restarting = 1 - arriving.agg(F.sum("arriving")).first()[0]
-        share = F.coalesce("arriving", F.lit(0.0)) + restarting * F.col("start_share")
-        state = checkpoint(
-            state.join(arriving, "node", "left").select(
-                "node", "start_share", share.alias("share"), F.abs(share - F.col("share")).alias("change")
-            )
-        )
-        if state.agg(F.sum("change")).first()[0] <= tolerance * (1 - follow):
-            break
-    return state.select("node", "start_share", "share")
+
+    state, shift = starts.withColumnRenamed("start_share", "mass"), 1.0
+    while shift > tolerance:
+        before = state
+        for _ in range(STEPS_PER_JOB):
+            flows = state.join(chances, F.expr("node <=> source"))
+            state = flows.groupBy(F.col("target").alias("node")).agg(F.expr("sum(mass * chance) AS mass"))
+        state = stage(state)
+        changes = add_up(["node"], state, before.withColumn("mass", -F.col("mass")))
+        shift = changes.agg(F.sum(F.abs("mass"))).first()[0] or 0.0
+    return add_up(["node"], starts, with_share(state.dropna(subset="node"), "mass", "share").drop("mass"))

@@ -34,8 +34,7 @@ def daily_mart(orders: DataFrame, mapping: DataFrame) -> DataFrame:
 def deduped_daily_mart(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     """The mart over `deduped_order_fact`, in which repeated mapping rows do not inflate gross value."""
     customers = preferred_mapping(mapping).select(*CUSTOMER_COLUMNS, F.lit(1).alias("copies"))
-    rows = mart_orders(orders)
-    return _summarise(rows, _fees_per_order(rows).join(customers, "order_id", "left"))
+    return _summarise(_fees_per_order(mart_orders(orders)).join(customers, "order_id", "left"))
 
 
 def summarise_days(rows: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -45,31 +44,28 @@ def summarise_days(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """
     links = customer_links(mapping)
     joined = links.attach(_fees_per_order(rows), "left")
-    return _summarise(rows, joined, *links.left_out(rows.where(is_completed()), GRAIN, "customers"))
+    return _summarise(joined, *links.left_out(rows.where(is_completed()), GRAIN, "customers"))
 
 
 def _fees_per_order(rows: DataFrame) -> DataFrame:
-    per_order = rows.groupBy("order_id", *GRAIN, is_completed().alias("completed"))
-    return per_order.agg(F.sum("total_fee_display").alias("fee"))
+    driver = F.when(is_completed(), F.col("sap_id")).alias("driver")
+    per_order = rows.groupBy("order_id", *GRAIN, is_completed().alias("completed"), driver)
+    return per_order.agg(F.sum("total_fee_display").alias("fee"), F.bool_or(is_cancelled()).alias("cancelled"))
 
 
-def _summarise(rows: DataFrame, joined: DataFrame, *more_customers: DataFrame) -> DataFrame:
-    counts = measure(
-        rows,
-        GRAIN,
-        requests=Distinct("order_id"),
-        trips=Distinct("order_id", is_completed()),
-        cancellations=Distinct("order_id", is_cancelled()),
-        drivers=Distinct("sap_id", is_completed()),
-    )
-    values = measure(
+def _summarise(joined: DataFrame, *more_customers: DataFrame) -> DataFrame:
+    figures = measure(
         joined.withColumn("fee", times(F.col("fee"), F.coalesce("copies", F.lit(1)))),
         GRAIN,
+        requests=Distinct("order_id"),
+        trips=Distinct("order_id", F.col("completed")),
+        cancellations=Distinct("order_id", F.col("cancelled")),
         customers=Distinct("customer_phone_number", F.col("completed")),
+        drivers=Distinct("driver"),
         gmv=Sum("fee"),
         completed_gmv=Sum("fee", F.col("completed")),
     )
-    return add_up(GRAIN, counts, values, *more_customers).select(
+    return add_up(GRAIN, figures, *more_customers).select(
         "order_date",
         F.lit(REGION_NAME).alias("pickup_city"),
         "service_name",

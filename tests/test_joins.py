@@ -134,8 +134,7 @@ def test_a_band_join_finds_each_pair_within_reach_once(spark):
     assert_rows(band_join(*frames, "key", "time", reach, "left").select("x", "y"), [*expected, (-1, None)])
 
 
-@pytest.mark.parametrize("short_history", [0, 1000])
-def test_an_as_of_join_takes_the_latest_entry_that_is_not_later(spark, short_history):
+def test_an_as_of_join_takes_the_latest_entry_that_is_not_later(spark):
     random = Random(7)
     events = [(random.choice(("a", "a", "b", "c", None)), random.choice((*range(12), None))) for _ in range(150)]
     history = [
@@ -153,6 +152,5 @@ def test_an_as_of_join_takes_the_latest_entry_that_is_not_later(spark, short_his
         "key",
         "time",
         ["since", "number"],
-        short_history,
     )
     assert_rows(joined.select("key", "time", "value"), [(*event, held(*event)) for event in events])

@@ -133,15 +133,14 @@ def test_components_follow_long_chains_hubs_and_loops(spark):
     assert sorted(members.values(), key=len) == [{"alone"}, {"", "x"}, {"hub", *spokes}, set(chain)]
 
 
-@pytest.mark.parametrize("single_task_moves", [0, 1000])
-def test_a_random_walk_reaches_the_solution_of_its_equations(spark, single_task_moves):
+def test_a_random_walk_reaches_the_solution_of_its_equations(spark):
     weights, follow = np.array([[1, 3, 0, 0], [0, 0, 2, 5], [4, 0, 0, 1], [0, 0, 0, 0]]), 0.2
     moves = [(str(a), str(b), int(weight)) for (a, b), weight in np.ndenumerate(weights) if weight]
     start = weights.sum(1) / weights.sum()
     visits = np.linalg.solve(np.eye(4) - follow * (weights / np.maximum(weights.sum(1, keepdims=True), 1)).T, start)
 
     frame = spark.createDataFrame(moves, ["source", "target", "weight"])
-    found = sorted(tuples(long_run_shares(frame, follow, 1e-5, single_task_moves)))
+    found = sorted(tuples(long_run_shares(frame, follow, 1e-5)))
     assert [row[1] for row in found] == pytest.approx(start)
     assert [row[2] for row in found] == pytest.approx(visits / visits.sum(), abs=1e-5)
 

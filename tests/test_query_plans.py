@@ -1,14 +1,23 @@
 """The physical plans have the shape that large tables need."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 
 from fareline.catalog import all_jobs
+from fareline.incremental.rebuilds import created_between
+from fareline.operators.checks import ColumnTest, not_null_violations, run_tests, unique_violations
+from fareline.operators.hot_keys import hot_keys
 from fareline.plans.daily_mart import daily_mart
 from fareline.plans.fact import deduped_order_fact, order_fact
-from fareline.sources.declared import raw_mapping, raw_orders
+from fareline.plans.staging import region_orders
+from fareline.session import temporary_settings
+from fareline.sources.declared import prunable_orders, raw_mapping, raw_orders
+from fareline.sources.layouts import ORDERS
+from tests.comparing import assert_rows
+from tests.rows import orders_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -85,3 +94,32 @@ def test_a_filter_on_parsed_times_does_not_parse_them_again(spark, small_dir, pl
 def test_a_filter_on_the_day_prunes_a_tables_folders(spark, warehouse, plan_of):
     table = warehouse.day_table("days", "day").replace(spark.sql("SELECT DATE '2026-03-02' AS day, 1 AS id"))
     assert re.search(r"PartitionFilters: .*= 2026-03-02", plan_of(table.read().where("day = '2026-03-02'")))
+
+
+def test_the_mart_scans_each_table_once(spark, small_dir, plan_of):
+    steps = operators(plan_of(daily_mart(raw_orders(spark, small_dir), raw_mapping(spark, small_dir))))
+    assert steps.count("Scan") == 2 and steps.count("Exchange") <= 5
+
+
+def test_the_suite_scans_a_model_once_and_counts_what_the_single_tests_list(spark, awkward_dir, plan_of):
+    orders, listing = raw_orders(spark, awkward_dir), {"unique": unique_violations, "not_null": not_null_violations}
+    columns = ("order_id", "pickup_city")
+    results = run_tests({"orders": orders}, [ColumnTest("orders", column, tuple(listing)) for column in columns])
+    assert operators(plan_of(results)).count("Scan") == 1
+    expected = [(column, test, listing[test](orders, column).count()) for column in columns for test in listing]
+    assert_rows(results.select("column_name", "test", "failures"), expected)
+
+
+def test_reads_of_the_stored_orders_skip_other_regions_and_days(spark, warehouse, plan_of):
+    rows = orders_of(spark, {}, {"pickup_city": None}, {"create_time": "2026-03-05 08:00:00", "pickup_city": "Huế"})
+    warehouse.table(ORDERS.table).replace(rows)
+    stored = prunable_orders(spark, warehouse.folder)
+    later = created_between(stored, date(2026, 3, 3), date(2026, 3, 9))
+    for selection, column in ((region_orders(stored), "in_region"), (later, "order_date")):
+        assert re.search(rf"PartitionFilters: .*{column}", plan_of(selection)) and selection.count() == 1
+
+
+def test_a_key_of_twenty_shares_is_found_among_very_many_partitions(spark):
+    keys = spark.range(3_000_000, numPartitions=2).selectExpr("if(id % 10000 = 0, -1, id) AS key")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "200000"}):
+        assert list(hot_keys(keys, "key")) == [-1]
