@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.workspace import checkpoint
+
 WATCHED_FIGURES = ("total_requests", "pct_orders_completed", "aov_completed")
 
 # A day is compared with the same weekday of this many earlier weeks, of which some must be in the mart.
@@ -18,7 +20,7 @@ def mart_anomalies(mart: DataFrame, tolerance: float = 0.4) -> DataFrame:
 
     The usual value is the median of the earlier weeks, so one bad day does not spoil those after it.
     `unusual` marks a relative `change` beyond `tolerance` in a service that is large enough to tell.
-    A day on which a service has no order at all has no mart row, and is not listed.
+    A day on which a service has no order at all has no mart row, and counts as 0 requests.
     """
     earlier = (
         Window.partitionBy("service_name", "figure", F.weekday("order_date"))
@@ -29,7 +31,7 @@ def mart_anomalies(mart: DataFrame, tolerance: float = 0.4) -> DataFrame:
     median = "(history[(size(history) - 1) div 2] + history[size(history) div 2]) / 2"
     is_unusual = (F.col("usual_requests") >= MIN_USUAL_REQUESTS) & (F.abs("change") > tolerance)
     return (
-        mart.where("order_date IS NOT NULL")
+        _with_missing_days(checkpoint(mart.where("order_date IS NOT NULL")))
         .select("order_date", "service_name", F.col("total_requests").alias("requests"), *figures)
         .unpivot(["order_date", "service_name", "requests"], None, "figure", "value")
         .withColumn("history", F.sort_array(F.collect_list("value").over(earlier)))
@@ -40,3 +42,17 @@ def mart_anomalies(mart: DataFrame, tolerance: float = 0.4) -> DataFrame:
         .withColumn("unusual", F.coalesce(is_unusual, F.lit(False)))
         .drop("requests", "history", "usual_requests")
     )
+
+
+def _with_missing_days(mart: DataFrame) -> DataFrame:
+    """Add the days that a service's history lets one expect, if the mart goes on after them.
+
+    It must go on within `HISTORY_WEEKS`, so that one mistyped year does not make the whole future missing.
+    """
+    span = 7 * HISTORY_WEEKS
+    expected = mart.selectExpr(
+        f"explode(sequence(order_date, order_date + {span}, INTERVAL 7 DAYS)) AS order_date", "service_name"
+    )
+    passed = mart.select("order_date").distinct().selectExpr(f"explode(sequence(order_date - {span}, order_date)) AS day")
+    calendar = expected.distinct().join(passed, F.expr("order_date = day"), "semi")
+    return calendar.join(mart, ["order_date", "service_name"], "left").fillna(0, "total_requests")

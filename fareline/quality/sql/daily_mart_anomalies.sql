@@ -1,8 +1,16 @@
-WITH figures AS (
+WITH mart AS (FROM ${daily_mart} WHERE order_date IS NOT NULL),
+calendar AS (
+    SELECT DISTINCT order_date + 7 * weeks::INTEGER AS order_date, service_name
+    FROM mart, range(5) AS later(weeks)
+    WHERE EXISTS (
+        FROM mart AS other WHERE other.order_date - (mart.order_date + 7 * weeks::INTEGER) BETWEEN 0 AND 28
+    )
+),
+figures AS (
     FROM (
-        SELECT order_date, service_name, total_requests AS requests, total_requests::DOUBLE AS total_requests,
+        SELECT order_date, service_name, coalesce(total_requests, 0) AS requests, requests::DOUBLE AS total_requests,
                pct_orders_completed, aov_completed::DOUBLE AS aov_completed
-        FROM ${daily_mart}
+        FROM calendar LEFT JOIN mart USING (order_date, service_name)
     ) UNPIVOT INCLUDE NULLS (value FOR figure IN (total_requests, pct_orders_completed, aov_completed))
 )
 SELECT today.order_date, service_name, figure, today.value, median(past.value) AS usual,

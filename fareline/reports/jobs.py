@@ -4,44 +4,56 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline.functions.statuses import is_cancelled
 from fareline.plans.staging import region_orders
-from fareline.reports import cells, customers, dashboard, drivers, estimates, kpis, revenue, rings, shifts, trips
-from fareline.sources.declared import raw_mapping, raw_orders, read_source
+from fareline.reports import (
+    cells,
+    customers,
+    dashboard,
+    drivers,
+    estimates,
+    kpis,
+    revenue,
+    rings,
+    shifts,
+    trips,
+    waiting,
+)
+from fareline.sources.declared import prunable_orders, raw_mapping, raw_orders, read_source
 from fareline.sources.warehouse import Warehouse
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the dashboard's headline figures and chart extracts together, and return the headline."""
     warehouse = Warehouse(spark, output_dir)
-    dashboard.refresh(warehouse, region_orders(raw_orders(spark, data_dir)), raw_mapping(spark, data_dir))
+    dashboard.refresh(warehouse, region_orders(prunable_orders(spark, data_dir)), raw_mapping(spark, data_dir))
     return dashboard.read_extracts(warehouse)["headline"]
 
 
 def gmv_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross value and requests of the region by hour of day, to find the peak hours."""
-    return dashboard.gmv_by_hour(region_orders(raw_orders(spark, data_dir)))
+    return dashboard.gmv_by_hour(region_orders(prunable_orders(spark, data_dir)))
 
 
 def requests_by_cancel_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the reasons for which the region's orders are cancelled."""
-    cancelled = region_orders(raw_orders(spark, data_dir)).where(is_cancelled())
+    cancelled = region_orders(prunable_orders(spark, data_dir)).where(is_cancelled())
     details = dashboard.order_details(cancelled, raw_mapping(spark, data_dir), "cancel_reason")
     return dashboard.requests_by_cancel_reason(details)
 
 
 def payment_method_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, share and cancellation rate of each payment method in the region."""
-    return dashboard.payment_method_share(region_orders(raw_orders(spark, data_dir)))
+    return dashboard.payment_method_share(region_orders(prunable_orders(spark, data_dir)))
 
 
 def platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, share and customers of each booking platform in the region."""
-    region, mapping = region_orders(raw_orders(spark, data_dir)), raw_mapping(spark, data_dir)
+    region, mapping = region_orders(prunable_orders(spark, data_dir)), raw_mapping(spark, data_dir)
     return dashboard.platform_share(dashboard.order_details(region, mapping, "platform", "customer_phone_number"))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region's gross value, discount and net revenue by service and day, with totals."""
-    return revenue.revenue_rollup(raw_orders(spark, data_dir))
+    return revenue.revenue_rollup(prunable_orders(spark, data_dir))
 
 
 def format_amount_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +101,11 @@ def pickup_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.pickup_wait_times(raw_orders(spark, data_dir), read_source(spark, data_dir, "hex_code"))
 
 
+def cancellation_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers' readiness to cancel grows with each minute of waiting, for a match and then for the pickup."""
+    return waiting.cancellation_by_wait(read_source(spark, data_dir, "trial_requests"))
+
+
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most travelled routes of each province."""
     return trips.top_routes(raw_orders(spark, data_dir))

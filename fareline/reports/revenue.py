@@ -1,16 +1,13 @@
 """Gross value, discounts and net revenue, and the stores and drivers that they pass through."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.money import amount_label, minus, or_zero
-from fareline.functions.statuses import is_cash, is_completed
+from fareline.functions.statuses import is_cancelled, is_cash, is_completed
 from fareline.functions.times import week_start
-from fareline.operators.dedupe import keep_last
-from fareline.operators.measures import Sum, measure
 from fareline.operators.ranking import with_rank
 from fareline.plans.staging import region_orders, staged_orders
-from fareline.reports.common import driven_trips, outcome_counts
 from fareline.workspace import checkpoint
 
 ROLLUP_COLUMNS = ("order_month", "order_date", "service_name")
@@ -61,12 +58,25 @@ def labelled_totals(orders: DataFrame) -> DataFrame:
 
 
 def store_performance(orders: DataFrame) -> DataFrame:
-    """Per store of the food service: its orders, how many were cancelled, what was paid, and its rank."""
-    stores = measure(
-        orders.where("store_name != ''"),
-        ["store_name"],
-        **outcome_counts(),
-        net_revenue=Sum("total_pay_display", is_completed()),
+    """Per store of the food service: its orders, how many were cancelled, what was paid, and its rank.
+
+    An order counts once however often it is repeated, with the least payment among its completed rows.
+    """
+    stores = (
+        orders.where("store_name != ''")
+        .groupBy("store_name", "order_id")
+        .agg(
+            F.bool_or(is_completed()).alias("completed"),
+            F.bool_or(is_cancelled()).alias("cancelled"),
+            F.min(F.when(is_completed(), F.col("total_pay_display"))).alias("paid"),
+        )
+        .groupBy("store_name")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if("completed").alias("completed_trips"),
+            F.count_if("cancelled").alias("cancelled_orders"),
+            or_zero(F.sum("paid")).alias("net_revenue"),
+        )
     )
     rated = checkpoint(stores).withColumn("cancel_rate", F.expr("cancelled_orders / requests"))
     return with_rank(rated, [], "completed_trips", "store_rank")
@@ -75,21 +85,35 @@ def store_performance(orders: DataFrame) -> DataFrame:
 def driver_cash_settlement(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     """Per week and driver: the fares earned, the cash taken for them, and the rest, which the company owes.
 
-    Money must not be paid twice, so an order counts once: by its latest completed row, and among those by
-    the greatest fee, payment, driver and method. Tips, the greatest recorded per order, are listed apart.
+    Every completed order with a driver counts once, in the week of its latest create time, or under a null week if
+    it has none. The raw rows do not say which of them is the correction. So an order is not paid but counted in
+    `disputed_trips` if it is also cancelled, if its rows disagree on driver, amounts or cash, or if it has no id.
+    Tips, the greatest recorded per order, are listed apart.
     """
-    precedence = ["created_at", "total_fee_display", "total_pay_display", "sap_id", "payment_method"]
-    trips = driven_trips(staged_orders(orders)).where("order_id != ''").select("order_id", *precedence)
+    terms = F.struct("sap_id", "total_fee_display", "total_pay_display", is_cash().alias("cash"))
+    claim = F.when(is_completed() & (F.col("sap_id") != ""), F.struct("created_at", terms.alias("terms")))
+    trips = (
+        staged_orders(orders.where(is_completed() | is_cancelled()))
+        .groupBy("order_id")
+        .agg(F.max(claim).alias("claim"), (F.bool_and(is_completed()) & (F.min(terms) == F.max(terms))).alias("agreed"))
+        .where("claim IS NOT NULL")
+        .selectExpr("order_id", "claim.created_at", "claim.terms.*", "agreed AND order_id != '' AS settled")
+    )
     tips = mapping.where("tip_amount > 0").groupBy("order_id").agg(F.max("tip_amount").alias("tip"))
+
+    def settled(amount: str, condition: str = "true") -> Column:
+        return or_zero(F.expr(f"sum({amount}) FILTER (WHERE settled AND {condition})"))
+
+    fares, cash_taken = settled("total_fee_display"), settled("total_pay_display", "cash")
     return (
-        keep_last(trips, ["order_id"], precedence)
-        .join(tips, "order_id", "left")
+        trips.join(tips, "order_id", "left")
         .groupBy(week_start("created_at").alias("week_start"), "sap_id")
         .agg(
-            F.count("*").alias("trips"),
-            F.sum("total_fee_display").alias("fares"),
-            or_zero(F.sum("tip")).alias("tips"),
-            or_zero(F.sum(F.when(is_cash(), F.col("total_pay_display")))).alias("cash_taken"),
+            F.count_if("settled").alias("trips"),
+            fares.alias("fares"),
+            settled("tip").alias("tips"),
+            cash_taken.alias("cash_taken"),
+            minus(fares, cash_taken).alias("owed_to_driver"),
+            F.expr("count_if(NOT settled) AS disputed_trips"),
         )
-        .withColumn("owed_to_driver", minus(F.col("fares"), F.col("cash_taken")))
     )

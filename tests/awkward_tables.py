@@ -68,6 +68,8 @@ def write_awkward_tables(folder: Path, seed: int = 7, size: int = 400) -> str:
                 zip((*WARDS[:7], "Unvisited"), ((0, 0), (1, -1), (2, -1), (2, -1), (1, 1), (9, 9), (9, 10), (0, 1)))
             )
         ],
+        price_rules=[_price_rule(random, number) for number in range(size)],
+        trial_requests=_with_copies(random, [_trial_request(random, number) for number in range(size)]),
     )
 
 
@@ -215,6 +217,38 @@ def _registration(random: Random, number: int) -> dict:
     }
 
 
+def _trial_time(random: Random) -> datetime:
+    return datetime(2026, 4, 1 + random.randrange(3)) + timedelta(seconds=random.choice(SECONDS_OF_DAY))
+
+
+def _price_rule(random: Random, number: int) -> dict:
+    return {
+        "rule_id": number,
+        "ward": _skewed(random, WARDS[0], WARDS),
+        "hour_start": _trial_time(random),
+        "lever": random.choice(("SURCHARGE", "DISCOUNT", "DRIVER_BONUS", None)),
+        "percent": random.choice((20, 20, 0, 100, None)),
+        "holdout": random.choice((True, False, False, None)),
+    }
+
+
+def _trial_request(random: Random, number: int) -> dict:
+    requested_at = _trial_time(random)
+
+    def some_time_later() -> datetime | None:
+        seconds = random.choice((None, None, -3600, 0, 59.999999, 60, 60, 121, 90_000))
+        return None if seconds is None else requested_at + timedelta(seconds=seconds)
+
+    return {
+        "request_id": number,
+        "ward": _skewed(random, WARDS[0], (*WARDS, "ward 1", None)),
+        "service_name": random.choice(("Bike", "Bike", "bike", None)),
+        "requested_at": None if random.random() < 0.1 else requested_at,
+        **{column: some_time_later() for column in ("matched_at", "picked_up_at", "cancelled_at")},
+        "cancel_by": random.choice(("CUSTOMER", "CUSTOMER", "customer", "DRIVER", None)),
+    }
+
+
 def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
     rows = rows + random.choices(rows, k=len(rows) // 5)
     random.shuffle(rows)

@@ -1,6 +1,5 @@
 """One Spark session for all tests, and the folders of tables that they read."""
 
-import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,7 +9,7 @@ from pyspark.sql import SparkSession
 from fareline.session import temporary_settings
 from fareline.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
-from tests.rows import write_tables
+from tests.rows import sample_dir, write_tables
 from tests.sessions import LARGE_DATA_SETTINGS, start_session
 
 
@@ -21,12 +20,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

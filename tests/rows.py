@@ -3,6 +3,7 @@
 All orders, drivers, addresses and phone numbers here and in the tests are made up.
 """
 
+import os
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -10,6 +11,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.sources.declared import SCHEMAS
@@ -47,12 +49,20 @@ ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us"),
     "decimal(38,9)": pa.decimal128(38, 9),
 }
 
 
+def sample_dir(size: str) -> str:
+    """One of the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 def at(text: str) -> datetime:
     """A time that Spark takes as UTC, whatever the zone of this machine."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

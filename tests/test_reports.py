@@ -67,17 +67,41 @@ def test_three_shared_orders_make_a_link_and_links_make_a_ring(spark):
     assert_rows(rings.discount_rings(orders, mapping), [(*member, "D1", 2, 2) for member in members])
 
 
-def test_a_settlement_pays_each_order_once(spark):
+def test_a_settlement_pays_each_order_once_and_holds_back_the_disputed(spark):
     orders = orders_of(
         spark,
         {},
         {},
-        {"order_id": "A2", "payment_method": "Card"},
-        {"order_id": "A2", "sap_id": "D2", "create_time": "2026-03-01 08:00:00"},
-        {"order_id": "A3", "status": "CANCELLED"},
+        {"status": "FINDING_DRIVER", "sap_id": ""},
+        {"order_id": "by card", "payment_method": "Card"},
+        {"order_id": "undated", "create_time": "30/02/2026"},
+        {"order_id": "never driven", "status": "CANCELLED"},
+        *({"order_id": "corrected", "status": status} for status in ("COMPLETED", "CANCELLED")),
+        *({"order_id": "two fees", "total_fee_display": fee} for fee in (100, 100_000)),
+        {"order_id": "two drivers"},
+        {"order_id": "two drivers", "sap_id": "D2", "create_time": "2026-03-01 08:00:00"},
     )
     settled = revenue.driver_cash_settlement(orders, mapping_of(spark, {"tip_amount": "5"}, {"tip_amount": "5"}))
-    assert_rows(settled, [(date(2026, 3, 2), "D1", 2, 200, 5, 90, 110)])
+    assert_rows(settled, [(date(2026, 3, 2), "D1", 2, 200, 5, 90, 110, 3), (None, "D1", 1, 100, 0, 90, 10, 0)])
+
+
+def test_settled_and_disputed_trips_are_all_completed_orders_with_a_driver(spark, medium_dir):
+    counted = jobs.driver_cash_settlement(spark, medium_dir).selectExpr("sum(trips + disputed_trips)")
+    query = "SELECT count(DISTINCT order_id) FROM stated WHERE completed AND sap_id != ''"
+    assert_rows(counted, stated_rows(medium_dir, "typed_orders", query))
+
+
+def test_a_repeated_order_adds_to_its_stores_revenue_once(spark):
+    rows = [{}, {}, {"total_pay_display": 9000}, {"order_id": "A2", "status": "CANCELLED"}]
+    stores = revenue.store_performance(orders_of(spark, *(row | {"store_name": "Noodles"} for row in rows), {}))
+    assert_rows(stores, [("Noodles", 2, 1, 1, 90, 0.5, 1)])
+
+
+def test_a_missing_day_is_an_anomaly_but_a_mistyped_year_makes_none(spark):
+    days = ("2026-02-02", "2026-02-09", "2026-02-23", "2062-02-23")
+    rows = ({"order_id": f"{day} {number}", "create_time": f"{day} 08:00:00"} for day in days for number in range(30))
+    found = mart_anomalies(daily_mart(orders_of(spark, *rows), mapping_of(spark))).where("unusual")
+    assert_rows(found, [(date(2026, 2, 16), "Bike", "total_requests", 0.0, 30.0, -1.0, True)])
 
 
 def test_a_day_whose_amounts_were_zeroed_is_an_anomaly_and_the_week_after_is_not(spark):
