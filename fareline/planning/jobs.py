@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.planning import cancel_risk, demand, fares, pricing, roster, segments
+from fareline.planning import cancel_risk, demand, fares, pricing, roster, segments, trial
 from fareline.sources.declared import raw_mapping, raw_orders, read_source
 from fareline.sources.warehouse import Warehouse
 from fareline.workspace import stage
@@ -42,7 +42,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shift_allocation_plan(spark: SparkSession, data_dir: str, first_day: date | None = None) -> DataFrame:
-    """Assign drivers to next week's shifts and map cells in proportion to expected demand."""
+    """Assign drivers to next week's shifts and map cells by expected demand, and say who is left out and why."""
     orders = raw_orders(spark, data_dir)
     return roster.plan_shifts(
         orders,
@@ -57,3 +57,8 @@ def shift_allocation_plan(spark: SparkSession, data_dir: str, first_day: date |
 def peak_pricing_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how peak-hour prices and discounts go with demand and cancellations, per service."""
     return pricing.pricing_effects(raw_orders(spark, data_dir), raw_mapping(spark, data_dir))
+
+
+def price_trial_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what surcharges, discounts and driver bonuses cause, from the hours in which they were withheld."""
+    return trial.trial_effects(read_source(spark, data_dir, "price_rules"), read_source(spark, data_dir, "trial_requests"))

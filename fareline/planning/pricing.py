@@ -2,12 +2,13 @@
 
 The orders come from no experiment. Each estimate compares like with like, but peak hours also bring
 traffic and scarce drivers, so the peak's effect on cancellations is an upper bound for its price's.
+`trial` measures the same levers where they were withheld at random.
 """
 
 import statistics
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.money import ratio
@@ -46,32 +47,29 @@ ORDER_EFFECTS = (
     Effect("log_fare", "cancelled", (*ROUTE, "peak")),
     Effect("discount_rate", "cancelled", ("hour_of_day", "payment_method")),
 )
+HOUR_OF_WEEK = ("weekday", "hour_of_day")
 HOURLY_EFFECTS = (
-    Effect("peak", "log_requests", ("order_date",)),
-    Effect("log_fare", "log_requests", ("weekday", "hour_of_day")),
-    Effect("discount_rate", "log_requests", ("weekday", "hour_of_day")),
+    Effect("log_fare", "relative_requests", HOUR_OF_WEEK),
+    Effect("discount_rate", "relative_requests", HOUR_OF_WEEK),
 )
 
 
 def pricing_effects(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     """Per service, lever and outcome: the change in the outcome per unit of the lever, with its 95% range.
 
-    Peak on log_fare is the surcharge now in force, and log_fare on log_requests the price elasticity of
+    Peak on log_fare is the surcharge now in force, and log_fare on relative_requests the price elasticity of
     demand. Peak on lost_fare is the extra fare that a peak request loses to cancellation, and so the most
-    that an incentive per request could win back.
+    that an incentive per request could win back. What the peak does to demand cannot be told from the rush
+    hour itself, and is not estimated.
+
+    `finding` is 'not_identified' where the lever never varies among like rows, 'no_signal' where the range
+    includes 0, and otherwise 'effect'. `excluded_fares` counts the service's orders with an implausible fare.
     """
     priced = stage(_with_route_premium(stage(_priced_orders(orders, mapping))))
     hours = surcharged_hours(priced)
-    priced = priced.withColumn("peak", F.col("hour_of_day").isin(hours).cast("double"))
-    hourly = checkpoint(
-        priced.withColumn("weekday", F.weekday("order_date"))
-        .groupBy("service_name", "order_date", "weekday", "hour_of_day", "peak")
-        .agg(
-            F.ln(F.count("*")).alias("log_requests"),
-            F.avg("premium").alias("log_fare"),
-            F.avg("discount_rate").alias("discount_rate"),
-        )
-    )
+    peak = F.col("hour_of_day").isin(hours).cast("double")
+    priced = priced.withColumn("peak", peak)
+    hourly = checkpoint(_hourly_demand(priced, peak))
     effects = union_all(
         within_slope(rows, ["service_name"], effect.compared_within, effect.lever, effect.outcome).withColumns(
             {"lever": F.lit(effect.lever), "outcome": F.lit(effect.outcome)}
@@ -79,8 +77,10 @@ def pricing_effects(orders: DataFrame, mapping: DataFrame) -> DataFrame:
         for rows, declared in ((priced, ORDER_EFFECTS), (hourly, HOURLY_EFFECTS))
         for effect in declared
     )
+    excluded = priced.groupBy("service_name").agg(F.expr("count_if(log_fare IS NULL) AS excluded_fares"))
     margin = Z_95 * F.col("std_error")
-    return effects.select(
+    finding = F.when(margin.isNull(), "not_identified").when(F.abs("estimate") <= margin, "no_signal")
+    return effects.join(excluded, "service_name").select(
         "service_name",
         "lever",
         "outcome",
@@ -89,7 +89,30 @@ def pricing_effects(orders: DataFrame, mapping: DataFrame) -> DataFrame:
         "std_error",
         (F.col("estimate") - margin).alias("low_95"),
         (F.col("estimate") + margin).alias("high_95"),
+        finding.otherwise("effect").alias("finding"),
         F.lit(",".join(map(str, hours))).alias("peak_hours"),
+        "excluded_fares",
+    )
+
+
+def _hourly_demand(priced: DataFrame, peak: Column) -> DataFrame:
+    """A service's requests in each hour, empty ones too, relative to the usual ones in that hour of the week.
+
+    An hour without requests shows no price, so each hour takes the mean of its day's peak or off-peak orders.
+    """
+    day = ["service_name", "order_date"]
+    counts = priced.groupBy(*day, "hour_of_day").agg(F.count("*").alias("requests"))
+    prices = priced.groupBy(*day, "peak").agg(
+        F.avg("premium").alias("log_fare"), F.avg("discount_rate").alias("discount_rate")
+    )
+    usual = F.avg("requests").over(Window.partitionBy("service_name", *HOUR_OF_WEEK))
+    return (
+        prices.withColumn("hour_of_day", F.expr("explode(sequence(0, 23))"))
+        .where(F.col("peak") == peak)
+        .join(counts, [*day, "hour_of_day"], "left")
+        .fillna(0, "requests")
+        .withColumn("weekday", F.weekday("order_date"))
+        .withColumn("relative_requests", F.try_divide("requests", usual))
     )
 
 

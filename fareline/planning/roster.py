@@ -4,6 +4,7 @@ Drivers stay in their home province and work as many days as they usually do. Wi
 are dealt out three times in proportion to past requests: to days, to a day's shifts, and to a shift's cells.
 """
 
+import statistics
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators.apportion import deal, line_up
 from fareline.operators.dedupe import keep_last
+from fareline.operators.unions import union_all
 from fareline.plans.staging import staged_orders
 from fareline.reports.cells import with_cell
 from fareline.reports.shifts import SHIFT, in_shifts, sign_ups
@@ -21,17 +23,36 @@ WEEKLY_LIMITS = {"Toàn thời gian": 6, "Bán thời gian": 4}
 DEFAULT_WEEKLY_LIMIT = 3
 MIN_REST_HOURS = 8
 
+# Profiles under which a whole fleet books its trips, and which are no one person.
+SHARED_PROFILES = ("69000001",)
+
 # In the expected demand, each past week counts this much of the week after it.
 WEEKLY_DECAY = 0.8
 
 # Sorting cells like this keeps neighbours mostly together, so a driver who is moved is not moved far.
 MAP_ORDER = ("hex_q", "hex_r", "hex_id")
 
+# A pause of this length separates two stretches of days with orders.
+STRAY_GAP = timedelta(weeks=4)
+
 
-def next_week(orders: DataFrame) -> date:
-    """The Monday after the last orders. The latest 1% are ignored, as a mistyped year would mislead."""
-    day = F.percentile_approx(F.to_date("created_at"), 0.99)
-    last = staged_orders(orders).agg(day).first()[0] or date.today()
+def next_week(orders: DataFrame) -> date | None:
+    """The Monday after the last real day with orders; None if no order has a date.
+
+    Mistyped years make far-off stretches of thinly spread orders. So after the stretch with the most orders,
+    another counts only if at least two of its days reach a tenth of that one's median day.
+    """
+    counts = dict(staged_orders(orders).groupBy(F.to_date("created_at")).count().collect())
+    stretches: list[dict[date, int]] = []
+    for day in sorted(counts.keys() - {None}):
+        if not stretches or day - next(reversed(stretches[-1])) > STRAY_GAP:
+            stretches.append({})
+        stretches[-1][day] = counts[day]
+    if not stretches:
+        return None
+    main = max(stretches, key=lambda days: sum(days.values()))
+    busy = statistics.median(main.values()) / 10
+    last = max(max(days) for days in stretches if days is main or sum(count >= busy for count in days.values()) > 1)
     return last + timedelta(days=7 - last.weekday())
 
 
@@ -41,54 +62,45 @@ def plan_shifts(
     shifts: DataFrame,
     driver_info: DataFrame,
     cells: DataFrame,
-    first_day: date,
+    first_day: date | None,
     active_weeks: int = 4,
 ) -> DataFrame:
     """One row per driver and planned shift in the week from `first_day`, with the cell to start in.
 
     Nobody gets two shifts on a day, more than their contract allows, or less than `MIN_REST_HOURS`
     between shifts. `expected_requests` and `planned_drivers` describe the shift in the whole province.
-    Drivers who were idle in the last `active_weeks`, or whom neither orders nor a depot place, are not planned.
+
+    Every other known driver gets one row without a shift, whose `unplanned_reason` is 'shared_profile', 'idle' (in
+    the last `active_weeks`), 'no_home_cell' (neither orders nor a depot place them) or 'no_demand'.
     """
     weeks_ago = _weeks_before(first_day)
     located = with_cell(in_shifts(staged_orders(orders), shifts).where(weeks_ago >= 0), cells, "pickup_address")
-    requests = stage(located.select("order_id", "sap_id", *SHIFT, "hex_id"))
+    per_order = located.groupBy("order_id", *SHIFT, "hex_id").agg(F.max("sap_id").alias("sap_id"))
+    requests = stage(per_order.groupBy("sap_id", *SHIFT, "hex_id").agg(F.count("*").alias("requests")))
     demand = checkpoint(_expected_demand(requests, first_day).join(cells, "hex_id").join(shifts, "shift_code"))
 
-    def demand_by(*columns: str) -> DataFrame:
-        return demand.groupBy("province", *columns).agg(F.sum("weight").alias("weight"))
-
     is_recent = weeks_ago.between(0, active_weeks - 1)
-    signed_up = sign_ups(registrations, shifts).where(is_recent)
-    profiles = driver_info.where(F.to_date("updated_at") < first_day)
-    drivers = _available_drivers(requests.where(is_recent), signed_up, profiles, active_weeks)
+    signed_up = sign_ups(registrations, shifts)
+    profiles = driver_info.where(F.to_date("updated_at") < F.lit(first_day))
     homes = cells.select(F.col("hex_id").alias("home_hex_id"), "province", F.struct(*MAP_ORDER).alias("home"))
     habits = shifts.selectExpr("shift_code AS usual_shift_code", "start_hour AS usual_start")
-    drivers = drivers.join(homes, "home_hex_id").join(habits, "usual_shift_code")
-
-    # A driver with k days takes k evenly spaced points of the week, from an offset of their own.
-    turns = (
-        line_up(drivers, ["province", "days"], ["sap_id"])
-        .withColumn("turn", F.expr("explode(sequence(0, days - 1))"))
-        .withColumn("position", F.expr("(turn + position) / days"))
-        .drop("turn")
-    )
-    by_day = deal(turns, demand_by("shift_date"), ["province"], ["shift_date"]).distinct()
-    by_shift = deal(
-        line_up(by_day, ["province", "shift_date"], ["usual_start", "sap_id"]),
-        demand_by(*SHIFT, "start_hour", "end_hour"),
-        ["province", "shift_date"],
-        ["start_hour", "shift_code"],
+    drivers = stage(
+        _available_drivers(requests.where(is_recent), signed_up.where(is_recent), profiles, active_weeks)
+        .join(homes, "home_hex_id", "left")
+        .join(habits, "usual_shift_code")
     )
-    rested = stage(_with_enough_rest(by_shift))
-    by_cell = deal(
-        line_up(rested, ["province", *SHIFT], ["home", "sap_id"]),
-        demand_by("shift_code", *MAP_ORDER),
-        ["province", "shift_code"],
-        MAP_ORDER,
+    is_shared = F.col("sap_id").isin(*SHARED_PROFILES)
+    turns = stage(_deal_shifts(drivers.where(~is_shared & F.isnotnull("home_hex_id")), demand))
+
+    reason = F.when(is_shared, "shared_profile").when(F.isnull("days"), "idle")
+    known = union_all(rows.select("sap_id") for rows in (requests, signed_up, driver_info)).where("sap_id != ''")
+    unplanned = (
+        known.distinct()
+        .join(turns, "sap_id", "anti")
+        .join(drivers, "sap_id", "left")
+        .withColumn("unplanned_reason", reason.when(F.isnull("home_hex_id"), "no_home_cell").otherwise("no_demand"))
     )
-    staffing = rested.groupBy("province", *SHIFT).agg(F.count("*").alias("planned_drivers"))
-    return by_cell.join(staffing.join(demand_by(*SHIFT), ["province", *SHIFT]), ["province", *SHIFT]).select(
+    return union_all([_deal_cells(turns, demand), unplanned]).select(
         "sap_id",
         *SHIFT,
         "province",
@@ -99,14 +111,42 @@ def plan_shifts(
         "home_hex_id",
         F.col("weight").cast("double").alias("expected_requests"),
         "planned_drivers",
+        "unplanned_reason",
+    )
+
+
+def _demand_by(demand: DataFrame, *columns: str) -> DataFrame:
+    return demand.groupBy("province", *columns).agg(F.sum("weight").alias("weight"))
+
+
+def _deal_shifts(drivers: DataFrame, demand: DataFrame) -> DataFrame:
+    # A driver with k days takes k evenly spaced points of the week, from an offset of their own.
+    turns = (
+        line_up(drivers, ["province", "days"], ["sap_id"])
+        .withColumn("turn", F.expr("explode(sequence(0, days - 1))"))
+        .withColumn("position", F.expr("(turn + position) / days"))
+        .drop("turn")
     )
+    by_day = deal(turns, _demand_by(demand, "shift_date"), ["province"], ["shift_date"]).distinct()
+    options = _demand_by(demand, *SHIFT, "start_hour", "end_hour")
+    day = ["province", "shift_date"]
+    dealt = deal(line_up(by_day, day, ["usual_start", "sap_id"]), options, day, ["start_hour", "shift_code"])
+    return _with_enough_rest(dealt.selectExpr("sap_id", *day, "shift_code AS dealt"), options).join(drivers, "sap_id")
+
+
+def _deal_cells(turns: DataFrame, demand: DataFrame) -> DataFrame:
+    shift = ["province", *SHIFT]
+    options = _demand_by(demand, "shift_code", *MAP_ORDER)
+    by_cell = deal(line_up(turns, shift, ["home", "sap_id"]), options, ["province", "shift_code"], MAP_ORDER)
+    staffing = turns.groupBy(shift).agg(F.count("*").alias("planned_drivers"))
+    return by_cell.join(staffing.join(_demand_by(demand, *SHIFT), shift), shift)
 
 
-def _weeks_before(first_day: date) -> Column:
+def _weeks_before(first_day: date | None) -> Column:
     return F.floor((F.datediff(F.lit(first_day), "shift_date") - 1) / 7)
 
 
-def _expected_demand(requests: DataFrame, first_day: date) -> DataFrame:
+def _expected_demand(requests: DataFrame, first_day: date | None) -> DataFrame:
     """Per shift of the planned week and cell, the recency-weighted mean of its past requests as `weight`."""
     weeks_ago = _weeks_before(first_day)
     weeks = requests.agg(F.max(weeks_ago) + 1).scalar()
@@ -114,7 +154,7 @@ def _expected_demand(requests: DataFrame, first_day: date) -> DataFrame:
     # Decimals add up exactly, so the ranges that drivers are dealt to have neither gaps nor overlaps.
     return (
         requests.groupBy(*SHIFT, "hex_id")
-        .agg(F.count_distinct("order_id").alias("requests"))
+        .agg(F.sum("requests").alias("requests"))
         .withColumn("weight", (F.col("requests") * week_share).cast("decimal(18,6)"))
         .withColumn("shift_date", F.date_add("shift_date", 7 * (weeks_ago + 1).cast("int")))
         .groupBy(*SHIFT, "hex_id")
@@ -148,8 +188,22 @@ def _most_common(rows: DataFrame, key: str, column: str, name: str) -> DataFrame
     return keep_last(counts, [key], ["count"]).select(key, F.col(column).alias(name))
 
 
-def _with_enough_rest(planned: DataFrame) -> DataFrame:
+def _with_enough_rest(dealt: DataFrame, options: DataFrame) -> DataFrame:
+    """Go through each driver's days. A shift that starts too soon gives way to the busiest one that does not."""
     start = F.unix_date("shift_date") * 24 + F.col("start_hour")
-    end = start + F.expr("pmod(end_hour - start_hour - 1, 24) + 1")
-    rest = start - F.lag(end).over(Window.partitionBy("sap_id").orderBy("shift_date"))
-    return planned.withColumn("rest", rest).where(f"rest IS NULL OR rest >= {MIN_REST_HOURS}").drop("rest")
+    rested = start + F.expr("pmod(end_hour - start_hour - 1, 24) + 1") + MIN_REST_HOURS
+    preference = F.col("shift_code") != F.col("dealt"), -F.col("weight")
+    choice = F.struct("shift_date", *preference, "shift_code", start.alias("start"), rested.alias("rested"))
+
+    def take_if_possible(taken: Column, shift: Column) -> Column:
+        last = F.try_element_at(taken, F.lit(-1))
+        fits = last.isNull() | ((shift["shift_date"] > last["shift_date"]) & (shift["start"] >= last["rested"]))
+        return F.when(fits, F.concat(taken, F.array(shift))).otherwise(taken)
+
+    return (
+        dealt.join(options, ["province", "shift_date"])
+        .groupBy("sap_id")
+        .agg(F.sort_array(F.collect_list(choice)).alias("choices"))
+        .select("sap_id", F.inline(F.aggregate("choices", F.slice("choices", 1, 0), take_if_possible)))
+        .select("sap_id", *SHIFT)
+    )

@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareline.functions.times import parse_time
-from fareline.planning import cancel_risk, demand, fares, jobs, pricing, roster, segments
+from fareline.planning import cancel_risk, demand, fares, jobs, pricing, roster, segments, trial
 from fareline.plans.staging import staged_orders
 from fareline.sources.declared import SCHEMAS, raw_orders, read_source
 from tests.comparing import assert_rows, assert_same_rows, stated_rows, tuples
-from tests.rows import mapping_of, orders_of
+from tests.rows import at, mapping_of, orders_of, source_table
 
 
 def area_under_curve(scored) -> float:
@@ -124,7 +124,7 @@ def test_the_roster_keeps_to_contracts_and_rest(spark, request, tables):
     hours = {code: (start, end) for code, _, start, end in tuples(read_source(spark, data_dir, "shift_data"))}
     provinces = dict(tuples(read_source(spark, data_dir, "hex_code").select("hex_id", "province")))
     weeks = defaultdict(list)
-    for turn in jobs.shift_allocation_plan(spark, data_dir, monday).collect():
+    for turn in jobs.shift_allocation_plan(spark, data_dir, monday).where("unplanned_reason IS NULL").collect():
         assert provinces[turn.hex_id] == provinces[turn.home_hex_id] == turn.province
         day, (start, end) = (turn.shift_date - monday).days, hours[turn.shift_code]
         weeks[turn.sap_id, turn.contract_type].append((day, 24 * day + start, 24 * (day + (end <= start)) + end))
@@ -182,3 +182,84 @@ def test_planted_pricing_effects_are_recovered_although_peak_trips_are_longer(sp
     planted = {("peak", "log_fare"): math.log(1.25), ("peak", "cancelled"): 0.2, ("discount_rate", "cancelled"): -0.4}
     for name, size in planted.items():
         assert abs(effects[name].estimate - size) < 3 * effects[name].std_error < abs(size) / 3
+
+
+def test_a_planted_elasticity_is_recovered_although_many_hours_are_empty(spark):
+    random, orders = np.random.default_rng(1), []
+    for day in (date(2025, 6, 2) + timedelta(offset) for offset in range(210)):
+        price = random.choice((0.8, 1, 1.25))
+        for hour in np.repeat(range(24), random.poisson(0.7 * price**-1.2, 24)):
+            orders.append({"create_time": f"{day} {hour}:00:00", "total_fee_display": round(10_000 * price)})
+    orders[0]["total_fee_display"], orders[1]["total_fee_display"] = 0, 10**9
+    rows = (order | {"order_id": str(number)} for number, order in enumerate(orders))
+    mapping = mapping_of(spark, *({"order_id": str(number), "discount": 0} for number in range(len(orders))))
+
+    found = pricing.pricing_effects(orders_of(spark, *rows), mapping).where("outcome = 'relative_requests'")
+    effects = {effect.lever: effect for effect in found.collect()}
+    elasticity = effects["log_fare"]
+    assert (elasticity.observations, elasticity.finding, elasticity.excluded_fares) == (210 * 24, "effect", 2)
+    assert abs(elasticity.estimate + 1.2) < 3 * elasticity.std_error < 0.35
+    assert effects["discount_rate"].finding == "not_identified"
+
+
+def test_the_trial_recovers_an_effect_that_the_choice_of_busy_hours_would_hide(spark):
+    random, rules, requests = np.random.default_rng(2), [], []
+    for number in range(28 * 24 * 4):
+        place = {"ward": f"Ward {number % 4}", "hour_start": at("2026-03-30") + timedelta(hours=number // 4)}
+        busy, holdout = place["hour_start"].hour >= 12, bool(random.random() < 0.4)
+        if busy:
+            rules.append(place | {"rule_id": -number, "lever": "DISCOUNT", "percent": 50, "holdout": False})
+            rules.append(place | {"rule_id": number, "lever": "SURCHARGE", "percent": 50, "holdout": holdout})
+        expected = (1 + number % 4) * (2 * (1 if holdout else 1.5**-0.8) if busy else 0.2)
+        requests += [{"ward": place["ward"], "requested_at": place["hour_start"]}] * random.poisson(expected)
+    requests = [request | {"request_id": number} for number, request in enumerate(requests)]
+    tables = source_table("price_rules", rules), source_table("trial_requests", requests + requests[:900])
+
+    (effect,) = trial.trial_effects(*map(spark.createDataFrame, tables)).where("outcome = 'demand'").collect()
+    assert (effect.lever, effect.hours_applied + effect.hours_withheld) == ("SURCHARGE", 28 * 12 * 4)
+    assert abs(effect.change - (1.5**-0.8 - 1)) < 3 * effect.std_error < 0.08
+    assert effect.elasticity == pytest.approx(-0.8, abs=0.2)
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_the_trial_has_one_row_per_rule_and_outcome(spark, request, tables):
+    keys = [row[:3] for row in tuples(jobs.price_trial_effects(spark, request.getfixturevalue(tables)))]
+    assert len(keys) == len(trial.OUTCOMES) * len({key[:2] for key in keys})
+
+
+def test_next_week_follows_a_long_history_and_ignores_a_mistyped_year(spark):
+    days = [date(2026, 3, 8) - timedelta(offset) for offset in range(3 * 365)] + [date(2062, 3, 8)]
+    assert roster.next_week(orders_of(spark, *({"create_time": f"{day} 08:00:00"} for day in days))) == date(2026, 3, 9)
+    assert roster.next_week(orders_of(spark, {"create_time": ""})) is None
+
+
+def test_a_shift_without_enough_rest_is_dealt_again_and_the_unplanned_are_listed(spark):
+    trips = [
+        ("D1", "03-02 20", "Ward 0"),
+        ("D1", "03-03 04", "Ward 0"),
+        ("", "03-03 04", "Ward 0"),
+        (roster.SHARED_PROFILES[0], "03-03 20", "Ward 0"),
+        ("D2", "01-05 20", "Elsewhere"),
+        ("D3", "03-02 20", "Elsewhere"),
+    ]
+    rows = (
+        {"order_id": str(number), "sap_id": driver, "create_time": f"2026-{hour}:00:00", "pickup_address": ward}
+        for number, (driver, hour, ward) in enumerate(trips)
+    )
+    supply = {
+        "shift_registration": [],
+        "shift_data": [("EARLY", "", 3, 11), ("LATE", "", 15, 23)],
+        "driver_info": [],
+        "hex_code": [("h0", "Ward 0", "P", 0, 0)],
+    }
+    tables = (spark.createDataFrame(content, SCHEMAS[name]) for name, content in supply.items())
+    plan = roster.plan_shifts(orders_of(spark, *rows), *tables, date(2026, 3, 9), active_weeks=1)
+    unplanned = {roster.SHARED_PROFILES[0]: "shared_profile", "D2": "idle", "D3": "no_home_cell"}
+    assert_rows(
+        plan.select("sap_id", "unplanned_reason", F.day("shift_date"), "shift_code"),
+        [("D1", None, 9, "LATE"), ("D1", None, 10, "LATE"), *((*entry, None, None) for entry in unplanned.items())],
+    )
+
+
+def test_without_orders_there_is_no_week_to_plan(spark, empty_dir):
+    assert jobs.shift_allocation_plan(spark, empty_dir).isEmpty()
