@@ -22,6 +22,9 @@ from fareline.llm.workers import map_batches
 from fareline.operators.components import connected_components
 from fareline.workspace import stage
 
+# Up to so many dropped ids are broadcast, in about 100 MB, which spares shuffling the texts.
+MAX_BROADCAST_IDS = 2_000_000
+
 # A set with more elements counts as several when blocks are filled.
 ELEMENTS_PER_SET = 256
 
@@ -82,6 +85,8 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, tex
     """Keep of each component the rows of its smallest `doc_id`, with all columns. Rows without an id stay."""
     components = similarity_components(docs, percent, width, text_column=text_column)
     surplus = stage(components.where("doc_id != component_id").select("doc_id"))
+    if surplus.count() <= MAX_BROADCAST_IDS:
+        surplus = F.broadcast(surplus)
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
