@@ -40,7 +40,7 @@ class _Turn(NamedTuple):
 def _tokenised(batch: pa.RecordBatch, encoder: BatchEncoder) -> Iterator[tuple[int, list[_Turn]]]:
     """The id and turns of each conversation in a batch. A text that several of them share is encoded once."""
     conversations = batch["turns"].to_pylist()
-    parts = list({"\n", *(part for turns in conversations for turn in turns for part in (turn["header"], turn["text"]))})
+    parts = list({"\n", *(part for turns in conversations for turn in turns for part in turn.values())})
     ids = {part: tokens.values.to_numpy() for part, tokens in zip(parts, encoder.encode(parts))}
     start_id = len(encoder.tokenizer.tokens)
 

@@ -127,7 +127,7 @@ def _on_document(text: Column, report: Sequence[str], use: Callable[[Document],
 
     def with_words(words: Column) -> Column:
         values = F.array(*(Document(text, words, {})[name] for name in report))
-        return let(values, lambda known: use(Document(text, words, {name: known[at] for at, name in enumerate(report)})))
+        return let(values, lambda got: use(Document(text, words, {name: got[at] for at, name in enumerate(report)})))
 
     return let(F.regexp_extract_all(text, F.lit(WORD), 0), with_words)
 
@@ -138,11 +138,12 @@ def profile_rules(sample: DataFrame, rules: Sequence[Rule], report: Sequence[str
     The executor's clock is read between the rules of each row, so scheduling and reading do not blur the costs.
     """
 
-    def timed_verdicts(document: Document) -> Column:
-        def clock(name: str) -> Column:
-            return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long").alias(name)
+    def clock(name: str) -> Column:
+        return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long").alias(name)
 
-        return F.array(*(F.struct(clock("begin"), rule.rejects(document).alias("fails"), clock("end")) for rule in rules))
+    def timed_verdicts(document: Document) -> Column:
+        verdicts = (rule.rejects(document).alias("fails") for rule in rules)
+        return F.array(*(F.struct(clock("begin"), verdict, clock("end")) for verdict in verdicts))
 
     runs = F.col("runs")
     patterns = (

@@ -40,14 +40,13 @@ KNOWN_FORMATS: Mapping[str, Detector] = {
 def _transitions(token: Column) -> Column:
     """Each pair of neighbouring characters of the alphabet in a token, as its place in a square table."""
 
-    def pairs(codes: Column) -> Column:
-        return F.array_compact(F.transform(codes, lambda code, at: F.get(codes, at - 1) * len(ALPHABET) + code))
+    def place(before: Column, code: Column) -> Column:
+        return F.when((before >= 0) & (code >= 0), before * len(ALPHABET) + code)
 
-    return let(F.transform(F.split(token, ""), lambda char: _code(F.find_in_set(char, F.lit(",".join(ALPHABET))))), pairs)
+    def places(codes: Column) -> Column:
+        return F.array_compact(F.transform(codes, lambda code, at: place(F.get(codes, at - 1), code)))
 
-
-def _code(place: Column) -> Column:
-    return F.get(F.sequence(F.lit(0), F.lit(len(ALPHABET) - 1)), place - 1)
+    return let(F.transform(F.split(token, ""), lambda char: F.position(char, F.lit(ALPHABET)) - 1), places)
 
 
 class RandomnessModel(NamedTuple):
@@ -119,7 +118,8 @@ def label_samples(docs: DataFrame, sample_size: int = 1_000, text_column: str =
         return F.struct(token.alias("token"), F.lit(is_secret).alias("is_secret"))
 
     samples = F.array(labelled(F.array(word), False), labelled(ordinary, False), labelled(secret, True))
-    return pairs.groupBy("word").agg(F.min_by("other", F.xxhash64("word", "other")).alias("other")).select(F.inline(samples))
+    once_per_word = pairs.groupBy("word").agg(F.min_by("other", F.xxhash64("word", "other")).alias("other"))
+    return once_per_word.select(F.inline(samples))
 
 
 def _spans(text: Column, kind: str, detector: Detector) -> Column:

@@ -89,6 +89,10 @@ class SegmentTree:
                 sums[low : high + 1] = [sums[2 * node] + sums[2 * node + 1] for node in range(low, high + 1)]
 
 
+# A tree, the text that it belongs to, and checked edits of that text.
+Change = tuple[SegmentTree, str, list[Edit]]
+
+
 def _leaf_texts(text: str, leaf_chars: int) -> list[str]:
     leaves, start = [], 0
     while start < len(text):
@@ -116,7 +120,7 @@ def _patches(tree: SegmentTree, text: str, edits: list[Edit], leaf_chars: int) -
         yield _Patch(tree, first, end, _leaf_texts(region, max(even_share, leaf_chars) if swells else leaf_chars))
 
 
-def follow_edits(changes: list[tuple[SegmentTree, str, list[Edit]]], encoder: BatchEncoder, leaf_chars: int) -> list[int]:
+def follow_edits(changes: list[Change], encoder: BatchEncoder, leaf_chars: int) -> list[int]:
     """Update each tree for the checked edits of its text, and return the characters encoded for each."""
     patches = [list(_patches(*change, leaf_chars)) for change in changes]
     # From the back, so that the leaves of the remaining patches stay where they are.
@@ -128,7 +132,7 @@ def follow_edits(changes: list[tuple[SegmentTree, str, list[Edit]]], encoder: Ba
     return [sum(len(text) for patch in own for text in patch.texts) for own in patches]
 
 
-def _from_nothing(text: str) -> tuple[SegmentTree, str, list[Edit]]:
+def _from_nothing(text: str) -> Change:
     return SegmentTree.over([]), "", [Edit(0, 0, text)]
 
 
@@ -152,7 +156,7 @@ def recount_edited(counted: DataFrame, tokenizer: Tokenizer, leaf_chars: int = L
     """
     shared = counted.sparkSession.sparkContext.broadcast(BatchEncoder(tokenizer))
 
-    def change_of(text: str, stored: dict | None, wanted: list[dict] | None) -> tuple[SegmentTree, str, list[Edit]]:
+    def change_of(text: str, stored: dict | None, wanted: list[dict] | None) -> Change:
         edits = checked_edits(wanted, len(text))
         if stored and stored["chars"][1] == len(text):
             return SegmentTree(**stored), text, edits

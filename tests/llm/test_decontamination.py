@@ -71,7 +71,7 @@ def test_passages_are_located_in_any_number_of_shards(spark, max_index_chars):
     ]
     benchmark = spark.createDataFrame(items, "item_id int, text string").coalesce(1)
     rows = by_id(find_leaks(documents(spark, texts), benchmark, max_index_chars=max_index_chars))
-    assert [{leak.item_id for leak in row.leaks} for row in rows] == [{1, 2}, {1}, {1}, {1}, {None}, set(), set(), set()]
+    assert [{leak.item_id for leak in row.leaks} for row in rows] == [{1, 2}, {1}, {1}, {1}, {None}] + [set()] * 3
     assert [row.contaminated for row in rows] == [True] * 5 + [False] * 3
     assert [(texts[0][leak.start : leak.end].strip(), leak.edits) for leak in rows[0].leaks] == [(long, 0), (short, 0)]
 

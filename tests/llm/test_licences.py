@@ -38,7 +38,8 @@ def test_matching_statistics_equal_a_search_for_every_suffix(templates, text):
 def test_each_template_is_told_from_its_relatives():
     for label, template in TEMPLATES.items():
         commented = template.replace("\n", "\n * ").upper()
-        assert templates_in(f"{prose(1, 50)} {commented} {prose(2, 50)}") == [(label, 50, 50 + len(words_of(template)), 1)]
+        found = templates_in(f"{prose(1, 50)} {commented} {prose(2, 50)}")
+        assert found == [(label, 50, 50 + len(words_of(template)), 1)]
 
 
 def test_matches_are_chained_across_changes_but_not_across_a_long_gap():

@@ -34,8 +34,9 @@ def test_signals_and_reasons_worked_by_hand(spark):
 
 
 def test_verdicts_agree_with_the_labels(spark, medium_dir):
-    labelled = jobs.quality_verdicts(spark, medium_dir).join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id")
-    kept = dict(labelled.where(~F.col("base_failed")).groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
+    labelled = jobs.quality_verdicts(spark, medium_dir).where(~F.col("base_failed")).join(labels, "doc_id")
+    kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 

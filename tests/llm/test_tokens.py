@@ -101,7 +101,8 @@ def test_stored_trees_and_tables_follow_edits(spark, tokenizer, expected_ids):
         (random_text(chance, 40), [(start, start + chance.randint(0, 5), random_text(chance, 3)) for start in own])
         for own in starts
     ]
-    docs = spark.createDataFrame([(at, *row) for at, row in enumerate(rows)], f"id int, text string, edits {EDIT_ARRAY}")
+    numbered = [(at, *row) for at, row in enumerate(rows)]
+    docs = spark.createDataFrame(numbered, f"id int, text string, edits {EDIT_ARRAY}")
     recounted = by_id(recount_edited(count_tokens(docs.coalesce(1), tokenizer, 4), tokenizer, 4))
     reencoded = by_id(edit_text(encode_editable(docs.coalesce(1), tokenizer), tokenizer))
     for (text, wanted), counted, encoded in zip(rows, recounted, reencoded, strict=True):
@@ -113,7 +114,8 @@ def test_stored_trees_and_tables_follow_edits(spark, tokenizer, expected_ids):
 def test_only_the_surroundings_of_a_change_are_encoded_again(spark, tokenizer, expected_ids):
     text = prose(1, 2000) + " unbelie"
     docs = documents(spark, [text])
-    appended = append_text(encode_editable(docs, tokenizer).withColumn("more", F.lit("vable")), tokenizer, "more").first()
+    editable = encode_editable(docs, tokenizer).withColumn("more", F.lit("vable"))
+    appended = append_text(editable, tokenizer, "more").first()
     assert appended.ids == expected_ids(text + "vable") and appended.recomputed_bytes == 5
 
     counted = count_tokens(docs, tokenizer).withColumn("edits", F.expr("array((5000, 5003, 'x'))").cast(EDIT_ARRAY))
@@ -122,7 +124,7 @@ def test_only_the_surroundings_of_a_change_are_encoded_again(spark, tokenizer, e
 
 
 def test_unknown_ids_decode_to_null(spark, tokenizer):
-    rows = spark.createDataFrame([(0, [64, 65]), (1, None), (2, [64, None]), (3, [-1]), (4, [10**6])], "id int, ids array<int>")
+    rows = spark.createDataFrame(list(enumerate([[64, 65], None, [64, None], [-1], [10**6]])), "id int, ids array<int>")
     assert [row.decoded for row in by_id(decode(rows.coalesce(1), tokenizer))] == [b"ab", b"", None, None, None]
 
 
