@@ -54,6 +54,6 @@ def _failures(rows: DataFrame, tests: list[tuple[str, str]]) -> DataFrame:
             return F.expr(f"coalesce(sum(_nulls_{at}) FILTER (WHERE _column = 0), 0)")
         raise ValueError(f"unknown test {test!r}")
 
-    found = (F.struct(F.lit(column), F.lit(test), failures(at, column, test)) for at, (column, test) in enumerate(tests))
+    found = (F.struct(*map(F.lit, names), failures(at, *names)) for at, names in enumerate(tests))
     totals = groups.agg(F.count("*").alias("_rows"), *nulls).agg(F.array(*found).alias("found"))
     return totals.select(F.inline("found").alias("column_name", "test", "failures"))

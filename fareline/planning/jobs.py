@@ -61,4 +61,5 @@ def peak_pricing_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_trial_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what surcharges, discounts and driver bonuses cause, from the hours in which they were withheld."""
-    return trial.trial_effects(read_source(spark, data_dir, "price_rules"), read_source(spark, data_dir, "trial_requests"))
+    rules = read_source(spark, data_dir, "price_rules")
+    return trial.trial_effects(rules, read_source(spark, data_dir, "trial_requests"))

@@ -7,6 +7,7 @@ which it was applied, and those in which it was withheld at random. Each hour of
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.functions.times import seconds_between
 from fareline.operators.dedupe import keep_last
 
 HOUR = ["ward", "hour"]
@@ -61,7 +62,7 @@ def trial_effects(rules: DataFrame, requests: DataFrame) -> DataFrame:
 def _trial_hours(rules: DataFrame, requests: DataFrame) -> DataFrame:
     """Each ward and hour under a complete standing rule, with the totals of its requests, even if it had none."""
     standing = keep_last(rules.withColumn("hour", F.date_trunc("hour", "hour_start")), HOUR, ["rule_id"])
-    was_matched = "matched_at >= requested_at"
+    wait = F.when(F.col("matched_at") >= F.col("requested_at"), seconds_between("requested_at", "matched_at"))
     totals = (
         requests.select("request_id", "ward", "requested_at", "matched_at", "cancel_by")
         .distinct()
@@ -71,8 +72,8 @@ def _trial_hours(rules: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("requests"),
             F.expr("count_if(cancel_by = 'CUSTOMER') AS customer_cancels"),
-            F.expr(f"count_if({was_matched}) AS matches"),
-            F.expr(f"sum(timestampdiff(SECOND, requested_at, matched_at)) FILTER (WHERE {was_matched}) AS match_seconds"),
+            F.count(wait).alias("matches"),
+            F.sum(wait).alias("match_seconds"),
         )
     )
     other_days = rules.agg(F.datediff(F.max("hour_start"), F.min("hour_start"))).scalar()

@@ -74,7 +74,8 @@ def publish_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None
     warehouse = Warehouse(spark, output_dir)
 
     def seen_by_new_session(phase: str) -> DataFrame:
-        return stage(control_totals(spark.newSession(), warehouse.folder), spark).select(F.lit(phase).alias("phase"), "*")
+        seen = stage(control_totals(spark.newSession(), warehouse.folder), read_with=spark)
+        return seen.select(F.lit(phase).alias("phase"), "*")
 
     for name in LAYOUTS:
         if not warehouse.table(name).exists():

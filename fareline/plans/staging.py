@@ -34,7 +34,9 @@ STAGED_ORDERS_VIEW = f"""
 STAGED_MAPPING_VIEW = f"""
     SELECT order_id, best.platform, best.customer_phone_number, best.discount AS discount_amount, best.tip_amount,
         best.cancel_reason, best.cancel_key, best.cancel_by, 1L AS rn
-    FROM (SELECT order_id, max(struct({", ".join(MAPPING_PRECEDENCE)})) AS best FROM $raw_mapping_all GROUP BY order_id)"""
+    FROM (
+        SELECT order_id, max(struct({", ".join(MAPPING_PRECEDENCE)})) AS best FROM $raw_mapping_all GROUP BY order_id
+    )"""
 
 
 def staged_orders(orders: DataFrame) -> DataFrame:
@@ -45,7 +47,8 @@ def staged_orders(orders: DataFrame) -> DataFrame:
 
 def region_orders(orders: DataFrame) -> DataFrame:
     """The staged orders that were picked up in the region. A stored `in_region` spares reading all others."""
-    return staged_orders(orders.where("in_region" if "in_region" in orders.columns else in_region(F.col("pickup_city"))))
+    is_inside = F.col("in_region") if "in_region" in orders.columns else in_region(F.col("pickup_city"))
+    return staged_orders(orders.where(is_inside))
 
 
 def preferred_mapping(mapping: DataFrame) -> DataFrame:

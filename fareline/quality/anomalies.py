@@ -53,6 +53,7 @@ def _with_missing_days(mart: DataFrame) -> DataFrame:
     expected = mart.selectExpr(
         f"explode(sequence(order_date, order_date + {span}, INTERVAL 7 DAYS)) AS order_date", "service_name"
     )
-    passed = mart.select("order_date").distinct().selectExpr(f"explode(sequence(order_date - {span}, order_date)) AS day")
+    present = mart.select("order_date").distinct()
+    passed = present.selectExpr(f"explode(sequence(order_date - {span}, order_date)) AS day")
     calendar = expected.distinct().join(passed, F.expr("order_date = day"), "semi")
     return calendar.join(mart, ["order_date", "service_name"], "left").fillna(0, "total_requests")

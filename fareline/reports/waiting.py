@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.functions.times import seconds_between
+
 # When each stage of waiting starts, and when it succeeds.
 STAGES = {"match": ("requested_at", "matched_at"), "pickup": ("matched_at", "picked_up_at")}
 
@@ -22,7 +24,7 @@ def cancellation_by_wait(requests: DataFrame) -> DataFrame:
         .selectExpr("*", f"stack({len(STAGES)}, {stages}) AS (stage, began, success)")
         .withColumn("ended", F.least("success", "cancelled_at"))
         .where("ended >= began")
-        .groupBy("service_name", "stage", F.expr("(unix_micros(ended) - unix_micros(began)) div 60000000 AS wait_minute"))
+        .groupBy("service_name", "stage", F.floor(seconds_between("began", "ended") / 60).alias("wait_minute"))
         .agg(
             F.count("*").alias("waiting"),
             F.expr("count_if(ended <=> success) AS succeeded"),

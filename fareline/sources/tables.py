@@ -173,7 +173,9 @@ class StoredTable:
     def _folders_of(self, write: str) -> list[str]:
         return [write]
 
-    def _commit(self, base: Version, rows: DataFrame, folders: list[str], taken: Sequence[BatchId | None] = ()) -> Version:
+    def _commit(
+        self, base: Version, rows: DataFrame, folders: list[str], taken: Sequence[BatchId | None] = ()
+    ) -> Version:
         names = list(dict.fromkeys(batch for batch in (*base.batches, *taken) if isinstance(batch, str)))
         numbers = [batch for batch in (*base.batches, *taken) if isinstance(batch, int)]
         note = {"columns": rows.dtypes, "folders": folders, "batches": names + numbers[-1:]}

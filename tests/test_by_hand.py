@@ -30,7 +30,7 @@ def order(order_id: str, created: str = "03-02 08", **changes) -> dict:
 
 
 def phones(**by_order: str) -> list[dict]:
-    return [{"order_id": order_id, "customer_phone_number": phone} for order_id, own in by_order.items() for phone in own]
+    return [{"order_id": name, "customer_phone_number": phone} for name, own in by_order.items() for phone in own]
 
 
 def test_export_delays_are_whole_minutes_of_the_readable_records(run):
@@ -89,7 +89,8 @@ def test_a_cohort_starts_on_monday_and_an_order_counts_for_each_of_its_phones(ru
     orders = [order("A", "03-01 23"), order("B", "03-09 00"), order("C", "03-02 08", status="CANCELLED")]
     retention = run("customer_retention", orders, phones(A="12", B="113", C="2"))
     assert_rows(
-        retention, [(date(2026, 2, 23), 0, 2, 2, 1.0), (date(2026, 2, 23), 2, 1, 2, 0.5), (date(2026, 3, 9), 0, 1, 1, 1.0)]
+        retention,
+        [(date(2026, 2, 23), 0, 2, 2, 1.0), (date(2026, 2, 23), 2, 1, 2, 0.5), (date(2026, 3, 9), 0, 1, 1, 1.0)],
     )
 
 

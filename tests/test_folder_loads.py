@@ -79,16 +79,16 @@ def test_a_load_equals_reading_each_file_by_hand(warehouse, exports_dir, layout,
 
 def write_irregular_files(folder: Path) -> None:
     """Files with odd names and every kind of line end, whose fields are quoted only where they must be."""
-    random = Random(3)
+    random, parts = Random(3), ['"', '"', ",", "\r", "\n", "\r\n", " ", "\\", "#", "x", "é🛵"]
 
     def field() -> str:
-        value = "".join(random.choices(['"', '"', ",", "\r", "\n", "\r\n", " ", "\\", "#", "x", "é🛵"], k=random.randrange(6)))
+        value = "".join(random.choices(parts, k=random.randrange(6)))
         return '"' + value.replace('"', '""') + '"' if re.search(r'\A"|[,\r\n]', value) else value
 
     folder.mkdir()
     names = {"_late.csv": ["\n"], "_a=b.csv": ["\r\n"], "export 08:00.csv": ["\r"], "-late.csv": ["\n", "\r\n"]}
     for name, ends in (names | {"_[1] 9:00 +5%.csv": ["\r"]}).items():
-        records = [",".join([str(number), *(field() for _ in range(random.choice((0, 2, 7, 7))))]) for number in range(150)]
+        records = [",".join([str(n), *(field() for _ in range(random.choice((0, 2, 7, 7))))]) for n in range(150)]
         lines = ["", ",".join(MAPPING.headers), 'A1,Pizza 12" Hut', "", *records]
         (folder / name).write_bytes("".join(line + random.choice(ends) for line in lines).encode())
 

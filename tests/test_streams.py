@@ -110,7 +110,8 @@ def test_a_batch_of_one_record_reads_no_day_that_it_does_not_touch(spark, wareho
     # One driver takes an order every hour for four days, so the session never ends.
     hours = [at("2026-03-09") + timedelta(hours=hour) for hour in range(96)]
     records = [
-        {"order_id": f"{time:%d %H}", "exported_at": time, "create_time": f"{time:%F %T}", "order_time": f"{time:%F %T}"}
+        {"order_id": f"{time:%d %H}", "exported_at": time}
+        | dict.fromkeys(("create_time", "order_time"), f"{time:%F %T}")
         for time in (*hours, at("2026-03-10 12:30"))
     ]
     data_dir = write_tables(tmp_path, order_feed=feed_of(ORDER, *records), mapping_feed=feed_of(DETAILS, *records))

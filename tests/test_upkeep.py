@@ -127,9 +127,9 @@ def test_a_backfill_rewrites_no_date_outside_its_range(spark, warehouse):
         rebuilds.backfill_fact(fact, corrected, mapping, date(2026, 3, 13), date(2026, 3, 11))
 
 
-@pytest.mark.parametrize("kind", ["append", "merge"])
-def test_half_days_a_stop_between_two_batches_and_a_replay_equal_one_run(spark, warehouse, awkward_dir, monkeypatch, kind):
-    if kind == "append":
+@pytest.mark.parametrize("job", ["append_order_feed", "merge_staged_mapping"])
+def test_half_days_a_stop_between_batches_and_a_replay_equal_one_run(spark, warehouse, awkward_dir, monkeypatch, job):
+    if job == "append_order_feed":
         table = warehouse.table("orders").replace(read_source(spark, awkward_dir, ORDERS.table))
         feed, take = read_source(spark, awkward_dir, "order_feed"), partial(append_by_export_date, table, layout=ORDERS)
     else:
@@ -147,7 +147,7 @@ def test_half_days_a_stop_between_two_batches_and_a_replay_equal_one_run(spark,
         patch.setattr(StoredTable, "_commit", commit_and_die)
         take(feed)
     assert [take(feed), take(feed)] == [days[1:], []]
-    assert_rows(table.read(), stated_rows(awkward_dir, "append_order_feed" if kind == "append" else "merge_staged_mapping"))
+    assert_rows(table.read(), stated_rows(awkward_dir, job))
 
 
 def test_compaction_keeps_every_row_in_one_file_per_day_and_region(spark, warehouse, awkward_dir):
