@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.bpe import Tokenizer
+from fareline.llm.columns import or_empty
 from fareline.llm.corpus import DOCUMENT_COLUMNS, read_table
 from fareline.llm.decontamination import find_leaks
-from fareline.llm.encoding import encode
+from fareline.llm.encoding import decode, encode
 from fareline.llm.jaccard_join import drop_near_duplicates
 from fareline.llm.jobs import held_out
 from fareline.llm.languages import identify_languages, train_model
@@ -52,9 +53,14 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token `ids` of each row and their number `n_tokens`. A null or empty text has none."""
-    encoded = encode(docs.select(*DOCUMENT_COLUMNS), Tokenizer.from_file())
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Add each row's token `ids`, their number, and whether they decode to its text. A null text counts as empty."""
+    tokenizer = Tokenizer.from_file()
+    return decode(encode(docs.select(*DOCUMENT_COLUMNS), tokenizer), tokenizer).select(
+        *DOCUMENT_COLUMNS,
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.col("decoded").eqNullSafe(or_empty("text").cast("binary")).alias("lossless"),
+    )
 
 
 STAGES = [

@@ -37,6 +37,7 @@ def test_each_stage_takes_its_own_cases_and_leaves_the_rest(spark, tmp_path, exp
     final_texts = [texts[0], texts[3], f"{words(5)} [EMAIL]"]
     result = by_id(corpus_pipeline.tokenise(spark, docs, data_dir))
     assert [(row.text, row.n_chars, row.ids) for row in result] == [(t, len(t), expected_ids(t)) for t in final_texts]
+    assert all(row.lossless for row in result)
 
 
 def test_every_stage_copes_with_nulls_and_repeated_rows(spark, tmp_path):
@@ -48,4 +49,4 @@ def test_every_stage_copes_with_nulls_and_repeated_rows(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents_table([])))
-    assert result.columns == [*DOCUMENT_COLUMNS, "ids", "n_tokens"] and result.isEmpty()
+    assert result.columns == [*DOCUMENT_COLUMNS, "ids", "n_tokens", "lossless"] and result.isEmpty()
