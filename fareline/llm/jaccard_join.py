@@ -2,20 +2,20 @@
 
 1. `shingles` turns each document into a short list of weighted elements, ordered globally from rare to common.
 2. Documents with the same size and elements are *twins*, as exact copies are. One stands for all of them.
-3. Similar sets share an element of their prefixes (Chaudhuri, Ganti and Kaushik, ICDE 2006). Each set joins the
-   *family* of its most popular prefix element, and families are cut into blocks of bounded size.
-4. Blocks that share a prefix element are joined by `set_trie`. Each set is in one block, so each link is found once.
-   Links leave a task only as counts and as a spanning forest, whose connected components are the result.
+3. `set_blocks` puts each set into one block of bounded size, and names the blocks that could hold a link.
+4. `set_trie` joins those. Links leave a task only as counts and as a spanning forest, whose connected components
+   are the result.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.columns import or_empty
+from fareline.llm.set_blocks import block_pairs, links_between_close_blocks, place_in_blocks
 from fareline.llm.set_trie import link_summary, read_blocks, similar
 from fareline.llm.shingles import set_sizes, shared_elements
 from fareline.llm.workers import map_batches
@@ -25,9 +25,6 @@ from fareline.workspace import stage
 # Up to so many dropped ids are broadcast, in about 100 MB, which spares shuffling the texts.
 MAX_BROADCAST_IDS = 2_000_000
 
-# A set with more elements counts as several when blocks are filled.
-ELEMENTS_PER_SET = 256
-
 
 def similarity_components(
     docs: DataFrame,
@@ -61,7 +58,8 @@ def similarity_components(
             *(F.first(name).alias(name) for name in ("size", "shared", "elements")),
         )
     )
-    summaries = stage(_join_blocks(twins, stage(_place_in_blocks(twins, percent, block_sets)), percent))
+    placed = stage(place_in_blocks(twins.drop("shape"), percent, block_sets))
+    summaries = stage(_join_blocks(placed, percent).unionByName(links_between_close_blocks(placed)))
 
     twin_links = F.when(similar(F.col("shared"), F.col("size"), F.col("size"), percent), F.col("copies") - 1)
     linked_shapes = (
@@ -110,44 +108,10 @@ def _linkable_sets(elements: DataFrame, sizes: DataFrame, percent: int) -> DataF
     )
 
 
-def _prefix(percent: int) -> Column:
-    """The elements from which on a set still has the overlap that any link needs."""
-
-    def take(state: Column, part: Column) -> Column:
-        taken = state["taken"] + (100 * state["left"] >= percent * F.col("size")).cast("int")
-        return F.struct(taken.alias("taken"), (state["left"] - part["weight"]).alias("left"))
-
-    start = F.struct(F.lit(0), "shared").cast("struct<taken:int,left:long>")
-    return F.slice("elements.element", 1, F.aggregate("elements", start, take)["taken"])
-
-
-def _place_in_blocks(twins: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """The `block` and the contested `prefix` elements of each set whose prefix meets another's."""
-    room = F.greatest(F.size("elements"), F.lit(ELEMENTS_PER_SET)).alias("room")
-    prefixes = twins.select("doc_id", room, F.explode(_prefix(percent)).alias("element"))
-    popularity = prefixes.groupBy("element").count().where("count > 1")
-    members = stage(
-        prefixes.join(popularity, "element")
-        .groupBy("doc_id", "room")
-        .agg(F.max(F.struct("count", "element"))["element"].alias("family"), F.collect_list("element").alias("prefix"))
-    )
-    parts = members.groupBy("family").agg(F.ceil(F.sum("room") / (block_sets * ELEMENTS_PER_SET)).alias("parts"))
-    block = F.struct("family", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
-    return members.join(parts, "family").select("doc_id", block.alias("block"), "prefix")
-
-
-def _join_blocks(twins: DataFrame, places: DataFrame, percent: int) -> DataFrame:
-    """The `link_summary` of every two blocks that share a prefix element, and of each block with itself."""
-    listings = places.select("block", F.explode("prefix").alias("element")).distinct()
-    pairs = (
-        listings.toDF("first", "element")
-        .join(listings.toDF("second", "element"), "element")
-        .where("first <= second")
-        .select("first", "second")
-        .distinct()
-    )
+def _join_blocks(placed: DataFrame, percent: int) -> DataFrame:
+    """The `link_summary` of every two blocks that must meet."""
     content = F.sort_array(F.collect_list(F.struct("doc_id", "size", "copies", "elements")))
-    blocks = stage(places.join(twins, "doc_id").groupBy("block").agg(content.alias("sets")))
+    pairs, blocks = block_pairs(placed), stage(placed.groupBy("block").agg(content.alias("sets")))
     tasks = pairs.join(blocks.toDF("first", "stored"), "first").join(blocks.toDF("second", "probing"), "second")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator]:
@@ -164,4 +128,4 @@ def _components(summaries: DataFrame) -> DataFrame:
     labels = connected_components(summaries.select(F.col("doc_id").alias("a"), F.col("root").alias("b")).distinct())
     smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
     links = summaries.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-    return labels.join(smallest, "component").select(F.col("node").alias("doc_id"), "component_id").join(links, "doc_id")
+    return labels.join(smallest, "component").selectExpr("node AS doc_id", "component_id").join(links, "doc_id")

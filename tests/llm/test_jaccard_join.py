@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fareline.llm import jobs
 from fareline.llm.jaccard_join import similarity_components
+from fareline.llm.set_blocks import block_pairs, place_in_blocks
 from fareline.llm.set_trie import read_blocks, similar_sets
 from fareline.llm.shingles import shingle_sets
 from fareline.llm.statements import NEAR_DUPLICATE_COMPONENTS
@@ -68,6 +69,19 @@ def test_components_and_links_equal_those_of_all_pairs(spark, as_if_large, perce
     assert by_id(result) == all_pairs_result(texts, percent, width)
 
 
+def test_the_blocks_of_a_tight_group_do_not_meet_each_other(spark):
+    # Each set lacks a different few of the same sixty elements.
+    sets = spark.range(400).selectExpr(
+        "id AS doc_id",
+        "filter(sequence(0L, 59L), e -> e NOT IN (id % 60, id div 60)) AS held",
+        "transform(held, e -> struct(1L AS frequency, e AS element, 1L AS weight)) AS elements",
+        "60L AS size",
+        "bigint(size(held)) AS shared",
+    )
+    pairs = block_pairs(place_in_blocks(sets.coalesce(1), percent=75, block_sets=20)).collect()
+    assert len(pairs) == 20 and all(first == second for first, second in pairs)
+
+
 def test_the_job_matches_its_statement(spark, small_dir):
     assert_matches_statement(jobs.near_duplicate_components(spark, small_dir), small_dir, NEAR_DUPLICATE_COMPONENTS)
 
