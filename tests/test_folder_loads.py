@@ -158,7 +158,8 @@ def test_a_load_that_dies_inside_its_write_leaves_the_old_rows_and_can_run_again
     files, write = {"a.csv": ["Order ID", *(f"B{number:03}" for number in range(500))]}, StoredTable._write
 
     def dying_write(table: StoredTable, rows):
-        return write(table, rows.where("monotonically_increasing_id() != 300 OR raise_error('power cut') IS NULL"))
+        status = F.expr("if(monotonically_increasing_id() = 300, raise_error('power cut'), status)")
+        return write(table, rows.withColumn("status", status))
 
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="power cut"):
         patch.setattr(StoredTable, "_write", dying_write)
