@@ -112,6 +112,7 @@ class LiveDailyMart(TableStream):
         rows = self.orders.read_days(days)
         nearby = self.mapping.read_days(distinct_days(reach.where(on_days(F.col("order_date"), days)), "export_date"))
         self.mart.replace_days(summarise_days(rows, nearby), days)
+        self.reach.remove_replaced()
         self.orders.compact_days()
         self.mapping.compact_days()
 
