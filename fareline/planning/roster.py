@@ -74,7 +74,8 @@ def plan_shifts(
     the last `active_weeks`), 'no_home_cell' (neither orders nor a depot place them) or 'no_demand'.
     """
     weeks_ago = _weeks_before(first_day)
-    located = with_cell(in_shifts(staged_orders(orders), shifts).where(weeks_ago >= 0), cells, "pickup_address")
+    past = in_shifts(staged_orders(orders), shifts).where(weeks_ago >= 0)
+    located = with_cell(past, cells, "pickup_address", how="left")
     per_order = located.groupBy("order_id", *SHIFT, "hex_id").agg(F.max("sap_id").alias("sap_id"))
     requests = stage(per_order.groupBy("sap_id", *SHIFT, "hex_id").agg(F.count("*").alias("requests")))
     demand = checkpoint(_expected_demand(requests, first_day).join(cells, "hex_id").join(shifts, "shift_code"))

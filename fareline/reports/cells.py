@@ -17,10 +17,10 @@ from fareline.reports.common import dated
 from fareline.workspace import checkpoint
 
 
-def with_cell(rows: DataFrame, cells: DataFrame, address: str, name: str = "hex_id") -> DataFrame:
-    """The rows whose `address` lies in a cell, with that cell's id as `name`."""
+def with_cell(rows: DataFrame, cells: DataFrame, address: str, name: str = "hex_id", how: str = "inner") -> DataFrame:
+    """The rows whose `address` lies in a cell, with that cell's id as `name`. A 'left' join keeps the others."""
     wards = cells.select(F.col("ward").alias("_ward"), F.col("hex_id").alias(name))
-    return computed_once(rows.withColumn("_ward", ward(address)), "_ward").join(wards, "_ward").drop("_ward")
+    return computed_once(rows.withColumn("_ward", ward(address)), "_ward").join(wards, "_ward", how).drop("_ward")
 
 
 def neighbours(cells: DataFrame) -> DataFrame:

@@ -235,7 +235,7 @@ def test_next_week_follows_a_long_history_and_ignores_a_mistyped_year(spark):
 
 def test_a_shift_without_enough_rest_is_dealt_again_and_the_unplanned_are_listed(spark):
     trips = [
-        ("D1", "03-02 20", "Ward 0"),
+        *[("D1", "03-02 20", "Ward 0")] * 3,
         ("D1", "03-03 04", "Ward 0"),
         ("", "03-03 04", "Ward 0"),
         (roster.SHARED_PROFILES[0], "03-03 20", "Ward 0"),
