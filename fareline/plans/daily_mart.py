@@ -34,7 +34,7 @@ def daily_mart(orders: DataFrame, mapping: DataFrame) -> DataFrame:
 def deduped_daily_mart(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     """The mart over `deduped_order_fact`, in which repeated mapping rows do not inflate gross value."""
     customers = preferred_mapping(mapping).select(*CUSTOMER_COLUMNS, F.lit(1).alias("copies"))
-    return _summarise(_fees_per_order(mart_orders(orders)).join(customers, "order_id", "left"))
+    return _summarise(_orders_and_drivers(mart_orders(orders)).join(customers, "order_id", "left"))
 
 
 def summarise_days(rows: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -43,27 +43,37 @@ def summarise_days(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     The fact's pairs are never formed: both sides are aggregated, and fees are multiplied by `copies`.
     """
     links = customer_links(mapping)
-    joined = links.attach(_fees_per_order(rows), "left")
+    joined = links.attach(_orders_and_drivers(rows), "left")
     return _summarise(joined, *links.left_out(rows.where(is_completed()), GRAIN, "customers"))
 
 
-def _fees_per_order(rows: DataFrame) -> DataFrame:
-    driver = F.when(is_completed(), F.col("sap_id")).alias("driver")
-    per_order = rows.groupBy("order_id", *GRAIN, is_completed().alias("completed"), driver)
-    return per_order.agg(F.sum("total_fee_display").alias("fee"), F.bool_or(is_cancelled()).alias("cancelled"))
+def _orders_and_drivers(rows: DataFrame) -> DataFrame:
+    """Per day and service, the fee of each order, and beside them a row for each driver who completed one.
+
+    A driver's id travels in `order_id`. As a further key it would give a flooded order id a row for every driver.
+    """
+    ids = F.expr("stack(2, true, order_id, false, sap_id) AS (is_order, order_id)")
+    return (
+        rows.select(*GRAIN, "status", "total_fee_display", ids)
+        .where(F.col("is_order") | is_completed())
+        .groupBy("order_id", "is_order", *GRAIN, is_completed().alias("completed"))
+        .agg(F.sum("total_fee_display").alias("fee"), F.bool_or(is_cancelled()).alias("cancelled"))
+    )
 
 
 def _summarise(joined: DataFrame, *more_customers: DataFrame) -> DataFrame:
+    is_order = F.col("is_order")
+    is_trip = is_order & F.col("completed")
     figures = measure(
-        joined.withColumn("fee", times(F.col("fee"), F.coalesce("copies", F.lit(1)))),
+        joined.withColumn("fee", times(F.col("fee"), F.when(is_order, F.coalesce("copies", F.lit(1))))),
         GRAIN,
-        requests=Distinct("order_id"),
-        trips=Distinct("order_id", F.col("completed")),
-        cancellations=Distinct("order_id", F.col("cancelled")),
-        customers=Distinct("customer_phone_number", F.col("completed")),
-        drivers=Distinct("driver"),
-        gmv=Sum("fee"),
-        completed_gmv=Sum("fee", F.col("completed")),
+        requests=Distinct("order_id", is_order),
+        trips=Distinct("order_id", is_trip),
+        cancellations=Distinct("order_id", is_order & F.col("cancelled")),
+        drivers=Distinct("order_id", ~is_order),
+        customers=Distinct("customer_phone_number", is_trip),
+        gmv=Sum("fee", is_order),
+        completed_gmv=Sum("fee", is_trip),
     )
     return add_up(GRAIN, figures, *more_customers).select(
         "order_date",
