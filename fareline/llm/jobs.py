@@ -7,7 +7,7 @@ from fareline.llm import chats, decontamination, encoding, languages, licences,
 from fareline.llm.bpe import Tokenizer
 from fareline.llm.corpus import read_table
 from fareline.llm.jaccard_join import similarity_components
-from fareline.llm.token_counts import count_tokens, recount_edited
+from fareline.llm.token_counts import count_while_editing
 
 # The notices whose places the licence report counts.
 BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
@@ -70,12 +70,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redacted_token_counts(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Count each document's tokens, and what redacting its personal data makes of that count."""
-    tokenizer = Tokenizer.from_file(ranks_file)
-    counted = count_tokens(_texts(spark, data_dir), tokenizer).withColumn("before", F.col("n_tokens"))
-    return recount_edited(personal_data.find_personal_data(counted), tokenizer).select(
+    editors = [lambda text: personal_data.redactions(personal_data.identifiers(text))]
+    return count_while_editing(_texts(spark, data_dir), Tokenizer.from_file(ranks_file), editors).select(
         "doc_id",
-        F.col("before").alias("n_tokens"),
-        _count(F.col("edits")).alias("n_edits"),
+        F.col("n_tokens_before").alias("n_tokens"),
+        "n_edits",
         F.col("n_tokens").alias("n_tokens_after_edits"),
         "reencoded_chars",
     )

@@ -5,13 +5,14 @@ characters and tokens below it. An edit descends by the character sums to the le
 character of context on either side, since a cut depends on its two neighbours. Only those leaves are encoded again,
 and only the sums above them change. The trees are plain array columns, so they can be stored with the documents.
 
-In both operators a null text counts as empty, texts of any length are counted whole, repeated rows get the same
+In all operators a null text counts as empty, texts of any length are counted whole, repeated rows get the same
 result, an empty table gives no rows, and input columns with the name of a result column are replaced.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +25,17 @@ from fareline.llm.pieces import cut_after
 from fareline.llm.workers import with_batch_results
 
 TREE_COLUMNS = "n_tokens long, token_tree struct<chars:array<int>,tokens:array<int>>"
+EDITED_COLUMNS = f"text string, {TREE_COLUMNS}, reencoded_chars long"
+
 LEAF_CHARS = 256
 # Leaves may grow to so many times their size before later ones have to move.
 MAX_SWELLING = 4
 
 Leaf = tuple[int, int]
 
+# Gives the edits of a text in order and without overlaps.
+Editor = Callable[[str], list[Edit]]
+
 
 class SegmentTree:
     """Sums of characters and tokens in heap order: node 1 is the root, and node n has children 2n and 2n + 1."""
@@ -169,5 +175,33 @@ def recount_edited(counted: DataFrame, tokenizer: Tokenizer, leaf_chars: int = L
             for (tree, text, edits), reencoded in zip(changes, follow_edits(changes, shared.value, leaf_chars))
         ]
 
-    schema = f"text string, {TREE_COLUMNS}, reencoded_chars long"
-    return with_batch_results(counted, compute, schema, or_empty("text"), F.col("token_tree"), F.col("edits"))
+    return with_batch_results(counted, compute, EDITED_COLUMNS, or_empty("text"), F.col("token_tree"), F.col("edits"))
+
+
+def count_while_editing(
+    docs: DataFrame, tokenizer: Tokenizer, editors: Sequence[Editor], leaf_chars: int = LEAF_CHARS
+) -> DataFrame:
+    """Build the tree of each `text`, and let it follow one editor after the other.
+
+    Gives the columns of `recount_edited`, `n_tokens_before` and `n_edits`. All steps share one Python worker, where
+    separate operators in a row would each hold one of their own.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(BatchEncoder(tokenizer))
+
+    def compute(column: pa.Array) -> list[tuple]:
+        texts = column.to_pylist()
+        changes = list(map(_from_nothing, texts))
+        follow_edits(changes, shared.value, leaf_chars)
+        trees = [tree for tree, _, _ in changes]
+        before, (reencoded, n_edits) = [tree.tokens[1] for tree in trees], np.zeros((2, len(texts)), np.int64)
+        for editor in editors:
+            edits = list(map(editor, texts))
+            reencoded += follow_edits(list(zip(trees, texts, edits)), shared.value, leaf_chars)
+            n_edits += list(map(len, edits))
+            texts = list(map(edited, texts, edits))
+        return [
+            (text, tree.tokens[1], (tree.chars, tree.tokens), *figures)
+            for text, tree, *figures in zip(texts, trees, reencoded, before, n_edits)
+        ]
+
+    return with_batch_results(docs, compute, f"{EDITED_COLUMNS}, n_tokens_before long, n_edits long", or_empty("text"))
