@@ -11,7 +11,7 @@ from fareline.llm.bpe import Tokenizer
 from fareline.llm.columns import or_empty
 from fareline.llm.corpus import DOCUMENT_COLUMNS, read_table
 from fareline.llm.decontamination import find_leaks
-from fareline.llm.encoding import decode, encode
+from fareline.llm.encoding import encode_and_decode
 from fareline.llm.jaccard_join import drop_near_duplicates
 from fareline.llm.jobs import held_out
 from fareline.llm.languages import identify_languages, train_model
@@ -54,8 +54,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's token `ids`, their number, and whether they decode to its text. A null text counts as empty."""
-    tokenizer = Tokenizer.from_file()
-    return decode(encode(docs.select(*DOCUMENT_COLUMNS), tokenizer), tokenizer).select(
+    return encode_and_decode(docs.select(*DOCUMENT_COLUMNS), Tokenizer.from_file()).select(
         *DOCUMENT_COLUMNS,
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),

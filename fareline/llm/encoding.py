@@ -6,7 +6,6 @@ same result, an empty table gives no rows, and input columns with the name of a
 
 from itertools import accumulate, pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -34,21 +33,42 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") ->
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add `decoded`, the bytes that `ids` stand for, and `packed_ids`, the ids as little-endian 32-bit integers.
+    """Add `decoded`, the bytes that `ids` stand for. It is null if an id is null or not in the vocabulary."""
+    shared = rows.sparkSession.sparkContext.broadcast(_vocabulary(tokenizer))
 
-    `decoded` is null if an id is null or not in the vocabulary; a null id is packed as -1.
+    def compute(lists: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([_decoded(shared.value, lists)], ["decoded"])
+
+    return with_batch_results(rows, compute, "decoded binary", F.col("ids"))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") -> DataFrame:
+    """Add `ids`, `decoded`, and as `packed_ids` the little-endian 32-bit integers that a training file holds.
+
+    Both directions share one Python worker, where `encode` and `decode` in a row would each hold one of their own.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array([token or None for token in tokenizer.tokens]))
+    shared = docs.sparkSession.sparkContext.broadcast((BatchEncoder(tokenizer), _vocabulary(tokenizer)))
 
-    def compute(lists: pa.Array) -> pa.Array:
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        ids = lists.flatten().fill_null(-1).to_numpy().astype("<i4")
-        tokens = shared.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(shared.value))))
-        decoded = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b"")
-        packed = pa.array([ids[start:end].tobytes() for start, end in pairwise(offsets)], pa.binary())
-        return pa.StructArray.from_arrays([decoded, packed], ["decoded", "packed_ids"])
-
-    return with_batch_results(rows, compute, "decoded binary, packed_ids binary", F.col("ids"))
+    def compute(texts: pa.Array) -> pa.Array:
+        encoder, vocabulary = shared.value
+        lists = encoder.encode(texts.to_pylist())
+        ids = lists.values.to_numpy().astype("<u4")
+        packed = pa.array([ids[start:end].tobytes() for start, end in pairwise(lists.offsets.to_numpy())], pa.binary())
+        columns = {"ids": lists, "decoded": _decoded(vocabulary, lists), "packed_ids": packed}
+        return pa.record_batch(columns).to_struct_array()
+
+    return with_batch_results(docs, compute, "ids array<int>, decoded binary, packed_ids binary", or_empty(text_column))
+
+
+def _vocabulary(tokenizer: Tokenizer) -> pa.Array:
+    return pa.array([token or None for token in tokenizer.tokens], pa.binary())
+
+
+def _decoded(vocabulary: pa.Array, lists: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    tokens = vocabulary.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary))))
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b"")
 
 
 def encode_editable(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:

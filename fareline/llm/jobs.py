@@ -126,8 +126,7 @@ def chat_packs(spark: SparkSession, data_dir: str, ranks_file: str | None = None
 
 def token_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Encode and decode each document, and give digests of the ids and of the bytes that came back."""
-    tokenizer = Tokenizer.from_file(ranks_file)
-    return encoding.decode(encoding.encode(_texts(spark, data_dir), tokenizer), tokenizer).select(
+    return encoding.encode_and_decode(_texts(spark, data_dir), Tokenizer.from_file(ranks_file)).select(
         "doc_id",
         _count(F.col("ids")).alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
