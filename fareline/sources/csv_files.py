@@ -119,7 +119,7 @@ def _scan(spark: SparkSession, paths: list[str], form: _Form) -> DataFrame:
 
 def _by_name(scan: DataFrame, form: _Form, layout: ExportLayout) -> DataFrame:
     declared = (form.fields[form.header.index(name)] if name in form.header else "NULL" for name in layout.headers)
-    return scan.selectExpr(
+    named = scan.selectExpr(
         "path",
         "position",
         "text",
@@ -129,6 +129,14 @@ def _by_name(scan: DataFrame, form: _Form, layout: ExportLayout) -> DataFrame:
         f"if({layout.headers[0] in form.header}, NULL, array({', '.join(form.fields)})) AS all_fields",
         *(f"string({field}) AS {column}" for field, column in zip(declared, layout.columns)),
     )
+    if layout.headers[0] in form.header:
+        return named
+    return named.withColumn("all_fields", F.transform("all_fields", lambda field: null_if_missing(_value(field))))
+
+
+def _value(field: Column) -> Column:
+    """Where lines are cut at LF, the CR of a line end stays in the last field."""
+    return F.when(field == F.col("last_field"), csv_text.without_line_end(field)).otherwise(field)
 
 
 @cache
@@ -143,9 +151,6 @@ def _checked_columns(layout: ExportLayout) -> list[Column]:
     def commas(column: str) -> Column:
         return F.octet_length(column) - F.octet_length(F.replace(column, F.lit(",")))
 
-    def value(field: Column) -> Column:
-        return F.when(field == last_field, csv_text.without_line_end(field)).otherwise(field)
-
     spans_lines = last_field.contains("\n") | csv_text.without_line_end(last_field).contains("\r")
     position = (
         F.when(text.isNull() | (commas("text") - commas("content") >= F.col("width")), refuse("surplus fields"))
@@ -155,6 +160,6 @@ def _checked_columns(layout: ExportLayout) -> list[Column]:
     return [
         F.substring_index("path", "/", -1).alias("file_name"),
         position.alias("position"),
-        F.transform("all_fields", lambda field: null_if_missing(value(field))).alias("all_fields"),
-        *(value(F.col(column)).alias(column) for column in layout.columns),
+        F.col("all_fields"),
+        *(_value(F.col(column)).alias(column) for column in layout.columns),
     ]

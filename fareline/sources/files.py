@@ -12,11 +12,11 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 
-SOURCE_PATH = """if(
-    startswith(_metadata.file_path, 'viewfs://aliases/'),
-    string(unhex(_metadata.file_name)),
-    url_decode(replace(_metadata.file_path, '+', '%2B'))
-)"""
+SOURCE_PATH = """CASE
+    WHEN startswith(_metadata.file_path, 'viewfs://aliases/') THEN string(unhex(_metadata.file_name))
+    WHEN contains(_metadata.file_path, '%') THEN url_decode(replace(_metadata.file_path, '+', '%2B'))
+    ELSE _metadata.file_path
+END"""
 
 # Hadoop's usual local file system cannot name the checksum file of a file with a colon in its name.
 WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
