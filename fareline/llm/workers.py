@@ -19,7 +19,7 @@ from fareline.workspace import shared_folder
 
 # Spark's own limit suits short rows: 10,000 documents and their tokens would fill a worker's memory.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = "4m"
+BATCH_BYTES = "2m"
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -43,6 +43,12 @@ def _ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the most that any operator ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def with_batch_results(rows: DataFrame, compute: Callable, schema: str, *inputs: Column) -> DataFrame:
     """Add the columns of `schema`. `compute` gets Arrow arrays of the `inputs` and returns a struct array or tuples.
 
@@ -53,7 +59,9 @@ def with_batch_results(rows: DataFrame, compute: Callable, schema: str, *inputs:
     arrow_type = to_arrow_type(record)
 
     def results(*arrays: pa.Array) -> pa.Array:
-        return pa.array(compute(*arrays), arrow_type)
+        result = pa.array(compute(*arrays), arrow_type)
+        _release_memory()
+        return result
 
     return with_fields(rows, F.arrow_udf(results, record)(*inputs))
 
@@ -72,7 +80,12 @@ def map_batches(rows: DataFrame, compute: Callable[[Iterator], Iterator], schema
     prepare_workers(rows.sparkSession)
     record = StructType.fromDDL(schema)
     layout = to_arrow_schema(record)
-    return rows.mapInArrow(lambda batches: (pa.record_batch(list(c), layout) for c in compute(batches)), record)
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (pa.record_batch(list(columns), layout) for columns in compute(batches))
+        _release_memory()
+
+    return rows.mapInArrow(results, record)
 
 
 def map_to_rows(rows: DataFrame, compute: Callable[[Iterator], Iterator[tuple]], schema: str) -> DataFrame:
