@@ -18,6 +18,7 @@ from fareline.functions.places import REGION_NAME, in_region, province, resemble
 from fareline.functions.times import on_days, parse_time, week_start
 from fareline.ingest.conform import conform
 from fareline.sources.layouts import MAPPING
+from fareline.sources.csv_files import numbered_records
 from tests.awkward_tables import BAD_TIMES
 from tests.comparing import tuples
 
@@ -142,7 +143,7 @@ def test_the_ward_follows_the_last_comma(spark):
     assert_maps(spark, ward, {"Gate 2, Market,\u00a0Ward 1 ": "Ward 1", "Ward 2": "Ward 2", "Market,": "", "": ""})
 
 
-def test_csv_text_is_cut_like_the_standard_library_wrote_it(spark):
+def test_csv_text_is_cut_like_the_standard_library_wrote_it(spark, tmp_path):
     random = Random(3)
     pieces = ("", "a", "ẵ🛵", ",", '"', '""', "\n", "\r\n", "\\", " ")
     records = [["".join(random.choices(pieces, k=3)) for _ in range(random.randint(1, 5))] for _ in range(400)]
@@ -150,8 +151,8 @@ def test_csv_text_is_cut_like_the_standard_library_wrote_it(spark):
     text = io.StringIO()
     csv.writer(text).writerows(records)
 
-    file = spark.createDataFrame([("\n\r\n" + text.getvalue(),)], "text string")
-    cut = file.select(F.explode(csv_text.split_records(F.col("text"))).alias("record"))
+    (tmp_path / "written.csv").write_bytes(("\n\r\n" + text.getvalue()).encode())
+    cut = numbered_records(spark, str(tmp_path)).orderBy("record_no").selectExpr("record_text AS record")
     fields = F.transform(csv_text.split_fields(csv_text.without_line_end(F.col("record"))), csv_text.unquote)
     assert [row[0] for row in cut.select(fields).collect()] == records
 
