@@ -1,10 +1,13 @@
 """Transducers that undo the disguises of personal data and remember where each character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
+from urllib.parse import unquote
 
 from fareline.llm.edits import Edit, edited
 
@@ -23,21 +26,34 @@ DIGIT_NAMES = (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
-DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
+DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
+REPEATS = {"double ": 2, "triple ": 3}
+DIGIT_LOOK_ALIKES = {"O": "0", "o": "0", "I": "1", "l": "1"}
 DOT_NAMES = "dot|punkt|point|punto"
 AT_NAMES = "at|arobase|arroba"
-COMMON_ENDINGS = "com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu|vn"
+# Endings that are English words too are missing, or "at that point in time" would be an address.
+COMMON_ENDINGS = "com|org|net|edu|gov|info|biz|au|br|ca|ch|cn|co|cz|de|dk|es|eu|fi|fr|io|jp|kr|mx|nl|pl|pt|ru|se|uk|vn"
 
 # Accented Latin letters are left alone: they are spelling, not disguise.
 _UNUSUAL_CHAR = re.compile("[^\x00-\x7fÀ-ſ]")
 
-_NAME = rf"(?:{'|'.join(DIGITS)})\b"
-_NUMBER_PART = re.compile(rf"\b(?:(?P<name>{_NAME})|(?P<plus>plus\b ?)|(?P<numeral>[0-9]+))")
+_REFERENCE = re.compile("&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus);|%(?:40|2b|2e)")
+_SPACED_OUT = re.compile(r"(?<!\w)(?:[\w@.+-] ){6,}\w(?!\w)")
+
+_NAME = rf"(?P<repeat>{'|'.join(REPEATS)}|)(?P<name>{'|'.join(DIGITS)})(?![^\W\d])"
+_NUMBER_PART = re.compile(rf"(?<![^\W\d](?![0-9]))(?:{_NAME}|(?P<plus>plus\b ?)|(?P<numeral>[0-9]+))")
 _NUMBER_GAP = re.compile(rf"[ ().-]{{0,3}}| ?[\[({{]?(?:{DOT_NAMES})[\])}}]? ?")
+_NAME_GAP = re.compile(",? |-")
+_STAND_INS = "".join(DIGIT_LOOK_ALIKES)
+_DIGIT_BESIDE_STAND_IN = re.compile(f"[0-9](?:[{_STAND_INS}]|(?<=[{_STAND_INS}].))")
+_DIGIT_LIKE = re.compile(rf"\b[0-9{_STAND_INS}]{{2,}}+\b")
 
 _BRACKETED = re.compile(rf"[\[({{<] ?(?:(?P<at>{AT_NAMES}|@)|{DOT_NAMES}|\.) ?[\])}}>] ?")
-_SPOKEN_DOT = re.compile(rf" (?:{DOT_NAMES}|\.) (?=[a-z0-9])")
-_SPOKEN_AT = re.compile(rf" (?:{AT_NAMES}|@) (?=(?:[a-z0-9-]++\.)+(?:{COMMON_ENDINGS})\b(?![@-]|\.\w))")
+_SPOKEN_DOT = re.compile(rf"([ _-])(?:{DOT_NAMES}|\.)\1(?=[a-z0-9])")
+_MAX_LABEL, _MAX_LABELS = 63, 127
+_HOST = rf"(?:[a-z0-9-]{{1,{_MAX_LABEL}}}+\.){{1,{_MAX_LABELS}}}(?:{COMMON_ENDINGS})\b(?![@-]|\.\w)"
+_SPOKEN_AT = re.compile(rf"(?:([ _-])(?:{AT_NAMES}|@)\1|@ )(?={_HOST})")
+_ADDRESS_LIKE = re.compile(r"(?<![\w.+-])[\w.+-]++@[\w.-]++")
 _MAILBOX_LIKE = re.compile(r"(?:[0-9_]|[a-z]\.[a-z])[a-z]*\Z")
 _MAX_MAILBOX = 64
 
@@ -85,6 +101,11 @@ def _plain_form(char: str) -> str:
     return folded if folded.isascii() else char
 
 
+def character_references(reading: Reading) -> Iterator[Edit]:
+    """Turn the escapes of web pages and links, such as `&#64;` and `%40`, into their characters."""
+    return (Edit(*match.span(), html.unescape(unquote(match[0]))) for match in _REFERENCE.finditer(reading.lowered))
+
+
 def homoglyphs(reading: Reading) -> Iterator[Edit]:
     """Turn look-alike, wide and styled characters and the digits of any script into ASCII; drop invisible ones."""
     for match in _UNUSUAL_CHAR.finditer(reading.text):
@@ -92,23 +113,59 @@ def homoglyphs(reading: Reading) -> Iterator[Edit]:
             yield Edit(*match.span(), plain)
 
 
-def spelled_digits(reading: Reading) -> Iterator[Edit]:
-    """Turn the names of digits, and a `plus` before them, into signs where they are part of a longer number.
+def spaced_letters(reading: Reading) -> Iterator[Edit]:
+    """Close up an address that has a space after every character."""
+    if " @ " in reading.text:
+        for match in _SPACED_OUT.finditer(reading.text):
+            if "@" in match[0]:
+                yield from (Edit(space, space + 1, "") for space in range(match.start() + 1, match.end(), 2))
 
-    A lone name at the edge of a number stays, as it is more likely a word of the sentence.
-    """
+
+def letters_for_digits(reading: Reading) -> Iterator[Edit]:
+    """Turn `O` and `l` into 0 and 1 in a word that otherwise consists of digits."""
+    if _DIGIT_BESIDE_STAND_IN.search(reading.text):
+        for match in _DIGIT_LIKE.finditer(reading.text):
+            if not match[0].isalpha() and not match[0].isdigit():
+                yield Edit(*match.span(), "".join(DIGIT_LOOK_ALIKES.get(char, char) for char in match[0]))
+
+
+def count_digit_names(text: str) -> int:
+    """How many digits a text spells out."""
+    return sum(bool(part["name"]) for part in _NUMBER_PART.finditer(text.lower()))
+
+
+def _dictated(before: re.Match, part: re.Match) -> bool:
+    """Whether two parts are names of digits with nothing but a pause between them."""
+    return bool(before["name"] and part["name"] and _NAME_GAP.fullmatch(part.string, before.end(), part.start()))
+
+
+def _numbers(text: str) -> list[list[re.Match]]:
+    """The runs of numerals and names of digits that belong together, each with the `plus` before it."""
     numbers: list[list[re.Match]] = []
-    for part in _NUMBER_PART.finditer(reading.lowered):
-        if numbers and not part["plus"] and _NUMBER_GAP.fullmatch(reading.lowered, numbers[-1][-1].end(), part.start()):
+    for part in _NUMBER_PART.finditer(text):
+        before = numbers[-1][-1] if numbers and not part["plus"] else None
+        if before and (_NUMBER_GAP.fullmatch(text, before.end(), part.start()) or _dictated(before, part)):
             numbers[-1].append(part)
         else:
             numbers.append([part])
-    for parts in numbers:
-        if len(parts) > 1 and parts[0]["plus"]:
+    return [parts for parts in numbers if len(parts) > 1]
+
+
+def spelled_digits(reading: Reading) -> Iterator[Edit]:
+    """Turn the names of digits, and a `plus` before them, into signs where they are part of a longer number.
+
+    Names in a row become one numeral. A lone name that stands apart at the edge of a number stays, as it is more
+    likely a word of the sentence.
+    """
+    for parts in _numbers(reading.lowered):
+        if parts[0]["plus"]:
             yield Edit(*parts[0].span(), "+")
-        names = [part for part in parts if part["name"]]
-        if any(part["name"] for part in parts[1:-1]):
-            yield from (Edit(*name.span(), DIGITS[name[0]]) for name in names)
+        touching = any(before.end() == part.start() and not before["plus"] for before, part in pairwise(parts))
+        if touching or any(part["name"] for part in parts[1:-1]):
+            for before, part in zip([None, *parts], parts):
+                if part["name"]:
+                    start = before.end() if before and _dictated(before, part) else part.start()
+                    yield Edit(start, part.end(), DIGITS[part["name"]] * REPEATS.get(part["repeat"], 1))
 
 
 def bracketed_marks(reading: Reading) -> Iterator[Edit]:
@@ -121,7 +178,7 @@ def bracketed_marks(reading: Reading) -> Iterator[Edit]:
 
 
 def spoken_dots(reading: Reading) -> Iterator[Edit]:
-    """Turn a bare `dot` between two words into a full stop."""
+    """Turn a bare `dot` between two words, also `_dot_` and `-dot-`, into a full stop."""
     return (Edit(*match.span(), ".") for match in _SPOKEN_DOT.finditer(reading.lowered))
 
 
@@ -132,16 +189,39 @@ def spoken_ats(reading: Reading) -> Iterator[Edit]:
         dot = reading.text.index(".", end)
         dot_start, dot_end = reading.source_span(dot, dot + 1)
         if (
-            reading.text[start:end] != " at "
+            reading.text[start + 1 : end - 1] != "at"
             or dot_end - dot_start > 1
             or _MAILBOX_LIKE.search(reading.lowered, max(start - _MAX_MAILBOX, 0), start)
         ):
             yield Edit(start, end, "@")
 
 
+def accents_in_addresses(reading: Reading) -> Iterator[Edit]:
+    """Take the accents off the letters around an at sign, so that no part of a name is left out of its address."""
+    if "@" in reading.text:
+        for match in _ADDRESS_LIKE.finditer(reading.text):
+            for at, char in enumerate(match[0], match.start()):
+                if (bare := unicodedata.normalize("NFD", char)[0]) != char:
+                    yield Edit(at, at + 1, bare)
+
+
+# Each reads what those before it have written.
+TRANSDUCERS = (
+    character_references,
+    homoglyphs,
+    spaced_letters,
+    letters_for_digits,
+    spelled_digits,
+    bracketed_marks,
+    spoken_dots,
+    spoken_ats,
+    accents_in_addresses,
+)
+
+
 def undisguised(text: str) -> Reading:
     """A text after all transducers."""
     reading = Reading(text)
-    for transducer in (homoglyphs, spelled_digits, bracketed_marks, spoken_dots, spoken_ats):
+    for transducer in TRANSDUCERS:
         reading = reading.through(transducer)
     return reading

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.columns import or_empty
-from fareline.llm.disguises import undisguised
+from fareline.llm.disguises import count_digit_names, undisguised
 from fareline.llm.edits import EDIT_ARRAY, Edit, edited
 from fareline.llm.workers import with_row_results
 
@@ -81,6 +81,18 @@ KINDS = tuple(detector.kind for detector in (EMAIL, IP, CARD, PHONE))
 _CARD_LAYOUTS = "[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
 PRINTED_CARD = Detector("card", _matching(f"(?=[0-9])(?<![0-9+])(?:{_CARD_LAYOUTS})(?![0-9])", _is_card))
 
+# Without a country code, a number passes for a phone number only if so many of its digits were spelled out.
+MIN_DIGIT_NAMES = 3
+
+
+def _is_national_number(number: str) -> bool:
+    """Counting up or down is none, and neither is a chant of one or two words."""
+    digits = "".join(filter(str.isdigit, number))
+    return 9 <= len(digits) <= 15 and len(set(digits)) > 2 and digits not in "01234567890 9876543210"
+
+
+NATIONAL_PHONE = Detector("phone", _matching(r"\(?[0-9](?:[ ().-]{0,3}+[0-9])++", _is_national_number))
+
 
 def _plain_spans(text: str) -> Iterator[Span]:
     if _DIGIT_OR_AT.search(text):
@@ -97,6 +109,9 @@ def _uncovered_spans(text: str) -> Iterator[Span]:
             places = detector.find(rest)
             yield from (Span(detector.kind, *reading.source_span(*place), plain=False) for place in places)
             rest = edited(rest, (Edit(start, end, "\0" * (end - start)) for start, end in places))
+        for start, end in (reading.source_span(*place) for place in NATIONAL_PHONE.find(rest)):
+            if count_digit_names(text[start:end]) >= MIN_DIGIT_NAMES:
+                yield Span(NATIONAL_PHONE.kind, start, end, plain=False)
 
 
 def identifiers(text: str) -> list[Span]:

@@ -17,7 +17,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PARTS = [*"a@._- +(１", "@b.c", "0256", "1.2", "4111111111111111", "+1234567", " one ", "[at]"]
+PARTS = [*"a@._- +(１", "@b.c", "0256", "1.2", "4111111111111111", "+1234567", " one ", "[at]", "%40", "&#1;", "é"]
 
 
 def is_valid(kind: str, found: str) -> bool:
@@ -55,7 +55,20 @@ def test_plain_spans_are_exactly_those_of_the_patterns(parts):
         ("email", "kіm＠ехаmple.соm"),
         ("email", "k​im@exam­ple.com"),
         ("email", "ﬁona@example．ｃｏｍ"),
+        ("email", "kim_at_example_dot_com"),
+        ("email", "kim-at-mail-dot-example-dot-ch"),
+        ("email", "kim@ example.com"),
+        ("email", "&#107;im&#x40;example&period;co&#109;"),
+        ("email", "kim%40example%2Ecom"),
+        ("email", "k i m @ e x a m p l e . c o m"),
+        ("email", "renée.josé@example.com"),
         ("ip", "192[.]0[.]2[.]17"),
+        ("ip", "one nine two dot zero dot two dot one seven"),
+        ("card", "4111 1111 one111 111one"),
+        ("phone", "+1 2O2 555 Ol42"),
+        ("phone", "plus four four double seven oh oh nine oh oh one two three"),
+        ("phone", "two, zero, two, five, five, five, zero, one, four, two"),
+        ("phone", "(202) five five five 0142"),
         ("ip", "192 dot zero dot two dot 17"),
         ("card", "four one one one 1111 １１１１ one one one one"),
         ("card", "٤١١١-١١١١-١١١١-١١١١"),
@@ -69,13 +82,29 @@ def test_a_disguise_is_mapped_back_to_its_source_characters(kind, disguise):
     assert (kind, len(before), len(before) + len(disguise), False) in spans
 
 
-@pytest.mark.parametrize("text", ["look at example.com", "one or two at noon", "un deux trois", "v1.2.3 at 10.30"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "look at example.com",
+        "look-at-example.com",
+        "follow @example.com",
+        "we met at that point in time",
+        "one or two at noon",
+        "un deux trois",
+        "one two three four five six seven eight nine",
+        "nine, eight, seven, six, five, four, three, two, one, zero",
+        "un dos un dos un dos un dos un dos",
+        "order 2025550142, one of two",
+        "v1.2.3 at 10.30",
+    ],
+)
 def test_prose_is_left_alone(text):
     assert identifiers(text) == []
 
 
 def test_long_runs_take_linear_time():
     assert identifiers("a" * 200_000 + "@ " + "7" * 200_000 + " .1" * 20_000 + " at a" * 20_000) == []
+    assert identifiers("a-at-" * 50_000 + " @ " + "b " * 50_000 + "l0" * 50_000 + "x " + "one " * 50_000) == []
 
 
 def test_redaction_separates_neighbouring_numbers_and_changes_nothing_else(spark):
