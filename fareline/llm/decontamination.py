@@ -1,6 +1,7 @@
 """Find passages of benchmark items in documents, even if they were reformatted or slightly reworded."""
 
 import math
+import uuid
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -11,6 +12,8 @@ from fareline.llm.arrays import text_blocks
 from fareline.llm.columns import or_empty
 from fareline.llm.qgram_filter import Tolerance, WindowIndex
 from fareline.llm.workers import with_batch_results, with_row_results
+from fareline.operators.joins import lookup_join
+from fareline.operators.unions import union_all
 from fareline.workspace import stage
 
 LEAK_ARRAY = "array<struct<item_id:long,start:int,end:int,edits:int>>"
@@ -35,8 +38,8 @@ def find_leaks(
     its span in code points with the end excluded, and the fewest edits of a window in it. A window that several
     items share is put down to the smallest id.
 
-    The documents are not shuffled. The benchmark is measured and broadcast in shards of about `max_index_chars`,
-    and the documents pass through one shard after the other.
+    The benchmark is measured and broadcast in shards of about `max_index_chars`. With one shard the documents are
+    read once and not shuffled. Each further shard reads the texts again and stores only its leaks, to be joined on.
 
     A null or empty text has no leaks, and a null or short item matches nothing. Texts of any length are searched
     whole, repeated rows alike. Without documents there are no rows, and without items all are clean. Input columns
@@ -48,14 +51,29 @@ def find_leaks(
     windows = stage(windows.groupBy("passage").agg(F.min("item_id").alias("item_id")))
     shards = max(math.ceil(windows.count() * tolerance.window / max_index_chars), 1)
 
-    rows = docs.drop("leaks", "contaminated").withColumn("leaks", F.array().cast(LEAK_ARRAY))
-    for number in range(shards):
-        shard = windows.where(F.pmod(F.xxhash64("passage"), F.lit(shards)) == number).toArrow().sort_by("passage")
-        rows = _add_leaks(stage(rows) if number else rows, shard, tolerance, text_column)
-    return rows.withColumn("contaminated", F.size("leaks") > 0)
+    first, *further = (windows.where(F.pmod(F.xxhash64("passage"), F.lit(shards)) == at) for at in range(shards))
+    rows = _with_stored_leaks(docs.drop("leaks", "contaminated"), further, tolerance, text_column)
+    return _add_leaks(rows, first, tolerance, text_column).withColumn("contaminated", F.size("leaks") > 0)
 
 
-def _add_leaks(rows: DataFrame, shard: pa.Table, tolerance: Tolerance, text_column: str) -> DataFrame:
+def _with_stored_leaks(docs: DataFrame, shards: list[DataFrame], tolerance: Tolerance, text_column: str) -> DataFrame:
+    """Add the `leaks` from the shards. Each has a job of its own, so that a worker holds one index at a time."""
+    none = F.array().cast(LEAK_ARRAY)
+    unsearched = docs.withColumn("leaks", none)
+    if not shards:
+        return unsearched
+    key, digest = f"digest_{uuid.uuid4().hex}", F.unhex(F.sha2(or_empty(text_column), 256))
+
+    def leaking_texts(shard: DataFrame) -> DataFrame:
+        found = _add_leaks(unsearched, shard, tolerance, text_column).where(F.size("leaks") > 0)
+        return stage(found.select(digest.alias(key), "leaks").distinct())
+
+    known = union_all(map(leaking_texts, shards)).groupBy(key).agg(F.flatten(F.collect_list("leaks")).alias("leaks"))
+    return lookup_join(docs, known, digest == F.col(key), "left").withColumn("leaks", F.nvl("leaks", none)).drop(key)
+
+
+def _add_leaks(rows: DataFrame, windows: DataFrame, tolerance: Tolerance, text_column: str) -> DataFrame:
+    shard = windows.toArrow().sort_by("passage")
     index = WindowIndex(shard["passage"].to_pylist(), tolerance)
     shared = rows.sparkSession.sparkContext.broadcast((index, shard["item_id"].to_pylist()))
 

@@ -25,7 +25,8 @@ BANDS_AT_ONCE = 1 << 11
 class Tolerance:
     """What counts as an occurrence: `window` characters of an item, or all of a shorter one, with a few edits.
 
-    Items under `min_chars` are too short to tell from chance, and are not searched.
+    A verbatim passage of that length is found wherever in the item it starts. Items under `min_chars` are too short
+    to tell from chance, and are not searched.
     """
 
     window: int = 100
@@ -42,10 +43,14 @@ class Tolerance:
         return min(length * self.edit_percent // 100, (length + 1) // self.q - 2)
 
     def windows(self, text: str) -> list[str]:
-        """The distinct windows of a normalised item. They overlap by half, and the last ends with the item."""
+        """The distinct windows of a normalised item. The last ends with the item.
+
+        They start two edit budgets apart, so any passage of a window's length lies within one budget of a window.
+        """
         plain = normalise([text], gap=1).codes[1:-1].tobytes().decode("utf-32-le").strip()
         last = max(len(plain) - self.window, 0)
-        starts = [*range(0, last, self.window // 2), last] if len(plain) >= self.min_chars else []
+        stride = max(2 * self.edit_budget(self.window), 1)
+        starts = [*range(0, last, stride), last] if len(plain) >= self.min_chars else []
         return sorted({plain[start : start + self.window] for start in starts})
 
 

@@ -3,6 +3,7 @@ import random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fareline.llm import jobs, qgram_filter
 from fareline.llm.decontamination import find_leaks
@@ -55,6 +56,25 @@ def test_every_occurrence_within_the_default_budget_is_found():
     assert {hit.text for hit in WindowIndex([window], Tolerance()).search(texts)} == set(range(200))
 
 
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(window=60), Tolerance(edit_percent=0)])
+def test_a_verbatim_passage_is_found_wherever_in_the_item_it_starts(tolerance):
+    item = prose(1, 80).replace(" ", "")
+    passages = [item[start : start + tolerance.window] for start in range(len(item) + 1 - tolerance.window)]
+    texts = [*passages, *(f"{prose(2, 20)} {passage} {prose(3, 20)}" for passage in passages)]
+    found = WindowIndex(tolerance.windows(item), tolerance).search(texts)
+    assert {hit.text for hit in found} == set(range(len(texts)))
+
+
+def test_further_shards_keep_odd_rows_and_columns(spark, as_if_large):
+    items = [prose(seed, 30) for seed in range(4)]
+    benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    docs = documents(spark, [None, "", prose(9, 30), " ".join(items), *[items[1]] * 40])
+    docs = docs.union(docs).select("*", F.lit("clash").alias("LEAKS"), F.lit(8).alias("x"), F.lit(9).alias("x"))
+    whole = by_id(find_leaks(docs, benchmark))
+    assert by_id(find_leaks(docs, benchmark, max_index_chars=1_000)) == whole
+    assert sum(row.contaminated for row in whole) == 2 * 41
+
+
 @pytest.mark.parametrize("max_index_chars", [10_000, 500])
 def test_passages_are_located_in_any_number_of_shards(spark, max_index_chars):
     long, short = prose(1, 50), prose(2, 9)
