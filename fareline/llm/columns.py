@@ -1,5 +1,6 @@
 """Column helpers that the corpus operators share."""
 
+import operator
 import uuid
 from collections.abc import Callable
 
@@ -27,12 +28,15 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.drop(*rows.schema[name].dataType.names).select("*", F.inline(F.array(name))).drop(name)
 
 
-def running_totals(numbers: Column) -> Column:
-    """The prefix sums of an array. Doubling the reach takes n log n steps, where appending would take n squared."""
+def running_totals(numbers: Column, add: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """The prefix sums of an array. Doubling the reach takes n log n steps, where appending would take n squared.
+
+    `add` may be any associative operation that 0 leaves unchanged, such as the greater of two offsets.
+    """
 
     def add_earlier(totals: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")
-        return F.transform(totals, lambda total, at: total + F.coalesce(F.get(totals, at - reach), F.lit(0)))
+        return F.transform(totals, lambda total, at: add(total, F.coalesce(F.get(totals, at - reach), F.lit(0))))
 
     def scan(values: Column) -> Column:
         steps = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))

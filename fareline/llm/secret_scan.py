@@ -166,11 +166,11 @@ def find_secrets(
         return F.struct(span["start"], F.array_position(kinds, span["kind"]), span.alias("span"))
 
     def without_known_tokens(spans: Column) -> Column:
-        def is_new(span: Column, at: Column) -> Column:
-            earlier_ends = [F.get(spans, at - back)["end"] for back in range(1, len(KNOWN_FORMATS) + 1)]
-            return (span["kind"] != "random") | (span["end"] > F.greatest(F.lit(0), *earlier_ends))
+        def beyond(reach: Column) -> Column:
+            return F.filter(spans, lambda span, at: (span["kind"] != "random") | (span["end"] > F.get(reach, at)))
 
-        return F.filter(spans, is_new)
+        known_ends = F.transform(spans, lambda span: F.when(span["kind"] != "random", span["end"]).otherwise(0))
+        return let(running_totals(known_ends, F.greatest), beyond)
 
     detectors = {**KNOWN_FORMATS, "random": Detector(f"{TOKEN_CHAR}{{{min_length},}}", looks_random)}
     found = F.concat(*(_spans(text, kind, detector) for kind, detector in detectors.items()))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fareline.llm import jobs
 from fareline.llm.columns import running_totals
-from fareline.llm.secret_scan import ALPHABET, find_secrets, label_samples, train_model
+from fareline.llm.secret_scan import ALPHABET, RandomnessModel, find_secrets, label_samples, train_model
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, documents_table, stored_texts, write_corpus
 
 PATTERNS = {
@@ -61,6 +61,14 @@ def test_unseen_keys_are_found_and_unseen_identifiers_are_not(spark, medium_dir)
     assert sum(found) >= 0.95 * len(keys) and len(false_alarms) <= 2
 
 
+def test_a_known_span_hides_all_tokens_within_it(spark):
+    suspicious_of_all = RandomnessModel((2.0,) * len(ALPHABET) ** 2)
+    part = "Zq7Xw2Ky9Rt4Vn6Jm1Hs"
+    value = "token=" + ".".join([part] * 6)
+    (row,) = find_secrets(documents(spark, [f"{value} {part}"]), suspicious_of_all).collect()
+    assert row.secrets == [("assign", 0, len(value)), ("random", len(value) + 1, len(value) + 1 + len(part))]
+
+
 def test_the_evidence_is_the_log_ratio_of_two_smoothed_chains(spark):
     rows = [("ab", True), ("abc", True), ("ac", False), ("a?b", False), (None, True), ("ab", None)]
     model = train_model(spark.createDataFrame(rows, "token string, is_secret boolean"))
