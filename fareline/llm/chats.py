@@ -4,11 +4,16 @@ Sorting conversations by their turns lists the leaves of the tree of all convers
 does that and splits a popular opening evenly over tasks. Each task then walks its part and cuts it into packs, the
 training sequences. In a pack a shared turn occurs once, positions count from the root of each conversation, and a
 turn attends to its own earlier tokens and the intervals of its ancestors.
+
+A conversation beyond any model's context, such as all rows under a placeholder id, is first cut into parts. These
+then count as conversations of their own, so no row or task has to hold it whole.
 """
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import groupby, takewhile
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +26,15 @@ from fareline.llm.bpe_batches import BatchEncoder
 from fareline.llm.chat_template import TURN_END, TURN_START, escape_role, escape_text, parse_turns, unescape_text
 from fareline.llm.columns import or_empty
 from fareline.llm.workers import map_to_rows
+from fareline.operators.sequences import Sequences
+from fareline.workspace import checkpoint, stage
 
 LEARNED_ROLE = "assistant"
+TURN_ORDER = ("unnumbered", "turn", "role", "text")
 PACK_COLUMNS = (
     "input_ids array<int>, position_ids array<int>, loss_weights array<int>, "
     "segments array<struct<start:int,end:int,ancestors:array<struct<start:int,end:int>>>>, "
-    "conversations array<struct<conv_id:long,last_segment:int>>"
+    "conversations array<struct<conv_id:long,part:long,last_segment:int>>"
 )
 
 
@@ -37,11 +45,18 @@ class _Turn(NamedTuple):
     learned: slice
 
 
-def _tokenised(batch: pa.RecordBatch, encoder: BatchEncoder) -> Iterator[tuple[int, list[_Turn]]]:
-    """The id and turns of each conversation in a batch. A text that several of them share is encoded once."""
+class _Name(NamedTuple):
+    """A conversation, or one part of it."""
+
+    conv_id: int
+    part: int | None
+
+
+def _tokenised(batch: pa.RecordBatch, encoder: BatchEncoder) -> Iterator[tuple[_Name, list[_Turn]]]:
+    """The name and turns of each conversation in a batch. A text that several of them share is encoded once."""
     conversations = batch["turns"].to_pylist()
-    parts = list({"\n", *(part for turns in conversations for turn in turns for part in turn.values())})
-    ids = {part: tokens.values.to_numpy() for part, tokens in zip(parts, encoder.encode(parts))}
+    texts = list({"\n", *(text for turns in conversations for turn in turns for text in turn.values())})
+    ids = {text: tokens.values.to_numpy() for text, tokens in zip(texts, encoder.encode(texts))}
     start_id = len(encoder.tokenizer.tokens)
 
     def formatted(header: str, text: str) -> _Turn:
@@ -49,8 +64,8 @@ def _tokenised(batch: pa.RecordBatch, encoder: BatchEncoder) -> Iterator[tuple[i
         learned = slice(first, first + len(ids[text]) * (header == f"{LEARNED_ROLE}\n"))
         return _Turn(np.concatenate([[start_id], ids[header], ids[text], [start_id + 1], ids["\n"]]), learned)
 
-    for conv_id, turns in zip(batch["conv_id"].to_pylist(), conversations):
-        yield conv_id, [formatted(**turn) for turn in turns]
+    for name, turns in zip(batch.select(_Name._fields).to_pylist(), conversations):
+        yield _Name(**name), [formatted(**turn) for turn in turns]
 
 
 @dataclass
@@ -81,7 +96,7 @@ class _Pack:
     def __init__(self) -> None:
         self.nodes: list[_Node] = []
         self.path: list[_Node] = []
-        self.members: list[tuple[int, int]] = []
+        self.members: list[tuple[int, int | None, int]] = []
 
     @property
     def size(self) -> int:
@@ -94,7 +109,7 @@ class _Pack:
         new_tokens = sum(len(turn.ids) for turn in turns[self.count_shared(turns) :])
         return not self.members or (len(self.members) < limit and (not new_tokens or self.size + new_tokens <= limit))
 
-    def add(self, conv_id: int, turns: list[_Turn]) -> None:
+    def add(self, name: _Name, turns: list[_Turn]) -> None:
         del self.path[self.count_shared(turns) :]
         for turn in turns[len(self.path) :]:
             node = _Node(turn, len(self.nodes), self.size)
@@ -105,7 +120,7 @@ class _Pack:
             self.path.append(node)
         for node in self.path:
             node.conversations += 1
-        self.members.append((conv_id, self.path[-1].number))
+        self.members.append((*name, self.path[-1].number))
 
     def row(self) -> tuple:
         ids, positions, weights = np.zeros((3, self.size), np.int32)
@@ -116,7 +131,9 @@ class _Pack:
         return ids, positions, weights, [(node.start, node.end, node.ancestors) for node in self.nodes], self.members
 
 
-def pack_conversations(turns: DataFrame, tokenizer: Tokenizer, pack_tokens: int = 8192) -> DataFrame:
+def pack_conversations(
+    turns: DataFrame, tokenizer: Tokenizer, pack_tokens: int = 8192, part_bytes: int = 1 << 20
+) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into packs of up to `pack_tokens` tokens and conversations.
 
     `input_ids`, `position_ids` and `loss_weights` have an entry for each token. The two markers take the first ids
@@ -124,50 +141,70 @@ def pack_conversations(turns: DataFrame, tokenizer: Tokenizer, pack_tokens: int
     share it; all others weigh 0. `segments` gives each turn's tokens and `ancestors`, ends excluded, and
     `conversations` the last segment of each. Where the packs are cut may differ between runs.
 
+    A conversation that exceeds `pack_tokens` gets a longer pack. One whose formatted turns exceed `part_bytes` is cut
+    between turns into parts of about that size, numbered upwards by `part`, which is null for all others. No turn is
+    lost, but positions and attention start anew in each part.
+
     A null role or text counts as empty. Turns are ordered by number, null last, then by role and text; repeated rows
-    are repeated turns. Rows without a `conv_id` belong to no conversation. A conversation is held whole, like a
-    document, and one that exceeds `pack_tokens` gets a longer pack. An empty table gives no packs. Other columns
-    are ignored.
+    are repeated turns. Rows without a `conv_id` belong to no conversation. Texts of any length stay whole. An empty
+    table gives no packs. Other columns are ignored.
     """
+    if min(pack_tokens, part_bytes) < 1:
+        raise ValueError("pack_tokens and part_bytes must be positive")
     shared = turns.sparkSession.sparkContext.broadcast(BatchEncoder(tokenizer))
 
     def pack_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         pack = _Pack()
         for batch in batches:
-            for conv_id, tokenised in _tokenised(batch, shared.value):
+            for name, tokenised in _tokenised(batch, shared.value):
                 if not pack.has_room(tokenised, pack_tokens):
                     yield pack.row()
                     pack = _Pack()
-                pack.add(conv_id, tokenised)
+                pack.add(name, tokenised)
         if pack.members:
             yield pack.row()
 
-    return map_to_rows(_depth_first(turns), pack_in_order, PACK_COLUMNS)
+    return map_to_rows(_depth_first(_in_parts(turns, part_bytes)), pack_in_order, PACK_COLUMNS)
+
+
+def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """The turns with their `part`. Only those of oversized conversations are sorted for it, over many tasks."""
+    turns = turns.where(F.col("conv_id").isNotNull()).select(
+        F.col("conv_id").cast("long").alias("conv_id"),
+        F.isnull("turn").alias("unnumbered"),
+        "turn",
+        *(or_empty(column).alias(column) for column in ("role", "text")),
+    )
+    size = F.octet_length("role") + F.octet_length("text") + len(f"{TURN_START}\n{TURN_END}\n")
+    sizes = turns.groupBy("conv_id").agg(F.sum(size).alias("size"))
+    oversized = stage(sizes.where(F.col("size") > part_bytes).select("conv_id"))
+    in_order = Sequences.split(turns.join(oversized, "conv_id", "semi"), ["conv_id"], TURN_ORDER)
+    part = F.floor((F.col("reach") - size) / part_bytes)
+    cut = in_order.with_running_sum("reach", size).rows.select(*turns.columns, part.alias("part"))
+    return cut.unionByName(turns.join(oversized, "conv_id", "anti"), allowMissingColumns=True)
 
 
 def _depth_first(turns: DataFrame) -> DataFrame:
     """Conversations with their escaped turns, sorted so that those with the same initial turns are neighbours."""
-    entry = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
 
     def escaped(turn: Column) -> Column:
         header = F.concat(escape_role(turn["role"]), F.lit("\n"))
         return F.struct(header.alias("header"), escape_text(turn["text"]).alias("text"))
 
     return (
-        turns.where(F.col("conv_id").isNotNull())
-        .groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(F.transform(F.sort_array(F.collect_list(entry)), escaped).alias("turns"))
+        turns.groupBy(*_Name._fields)
+        .agg(F.transform(F.sort_array(F.collect_list(F.struct(*TURN_ORDER))), escaped).alias("turns"))
         .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
-        .repartitionByRange("path", "conv_id")
-        .sortWithinPartitions("path", "conv_id")
+        .repartitionByRange("path", *_Name._fields)
+        .sortWithinPartitions("path", *_Name._fields)
         .drop("path")
     )
 
 
 def unpack_conversations(packs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Read each conversation back from the tokens that its last turn attends to.
+    """Read each conversation, or each part of one, back from the tokens that its last turn attends to.
 
-    Gives `conv_id`, the `formatted` text, its original `turns` (role, text), and the `learned_texts` under the loss.
+    Gives `conv_id`, `part`, the `formatted` text, its `turns` (role, text), and the `learned_texts` under the loss.
     """
     vocabulary = np.array([*tokenizer.tokens, TURN_START.encode(), TURN_END.encode()], object)
     shared = packs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -179,7 +216,7 @@ def unpack_conversations(packs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             visible = np.concatenate([np.arange(part["start"], part["end"]) for part in (*last["ancestors"], last)])
             switches = np.flatnonzero(np.diff(is_learned[visible], prepend=False))
             runs = [b"".join(run).decode() for run in np.split(tokens[visible], switches)]
-            yield member["conv_id"], "".join(runs), runs[1::2]
+            yield member["conv_id"], member["part"], "".join(runs), runs[1::2]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -187,21 +224,46 @@ def unpack_conversations(packs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                 yield from read_pack(*(cell.values for cell in pack))
 
     needed = packs.select("input_ids", "loss_weights", "segments", "conversations")
-    texts = map_to_rows(needed, read, "conv_id long, formatted string, learned_texts array<string>")
+    texts = map_to_rows(needed, read, "conv_id long, part long, formatted string, learned_texts array<string>")
     return texts.withColumns(
         {"turns": parse_turns(F.col("formatted")), "learned_texts": F.transform("learned_texts", unescape_text)}
     )
 
 
 def conversation_digests(packs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """What packs hold of each conversation, as sizes and SHA-256 digests that can be compared with the source."""
-    transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    learned = F.concat_ws("", "learned_texts")
-    return unpack_conversations(packs, tokenizer).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.concat_ws("", transcript), 256).alias("turns_sha256"),
-        F.length(learned).cast("long").alias("loss_chars"),
-        F.sha2(learned, 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+    """What packs hold of each conversation, as sizes and SHA-256 digests that can be compared with the source.
+
+    Such a digest can only be taken in order, so the parts of a conversation stream through it one at a time.
+    """
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    transcript, learned, is_part = F.concat_ws("", lines), F.concat_ws("", "learned_texts"), F.isnotnull("part")
+    measured = checkpoint(
+        unpack_conversations(packs, tokenizer).select(
+            "conv_id",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(transcript, 256).alias("turns_sha256"),
+            F.length(learned).cast("long").alias("loss_chars"),
+            F.sha2(learned, 256).alias("loss_sha256"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
+            "part",
+            F.when(is_part, transcript.cast("binary")).alias("transcript"),
+            F.when(is_part, learned.cast("binary")).alias("learned"),
+        )
     )
+    whole = measured.where(~is_part).drop("part", "transcript", "learned")
+    parts = measured.where(is_part).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.union(map_to_rows(parts, _digest_parts, whole.schema.toNullable().toDDL()))
+
+
+def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
+        transcript, learned = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = formatted_chars = 0
+        for part in parts:
+            transcript.update(part["transcript"])
+            learned.update(part["learned"])
+            n_turns += part["n_turns"]
+            loss_chars += part["loss_chars"]
+            formatted_chars += part["formatted_chars"]
+        yield conv_id, n_turns, transcript.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars

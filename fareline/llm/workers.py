@@ -2,9 +2,8 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sized
 from functools import cache
-from itertools import islice
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,6 +19,8 @@ from fareline.workspace import shared_folder
 # Spark's own limit suits short rows: 10,000 documents and their tokens would fill a worker's memory.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = "2m"
+# A batch of result rows is sent off once it has so many characters and array elements.
+BATCH_ITEMS = 1 << 19
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -92,8 +93,14 @@ def map_to_rows(rows: DataFrame, compute: Callable[[Iterator], Iterator[tuple]],
     """Let `compute` turn the stream of a partition's Arrow batches into rows, which may be large."""
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator]:
-        results = compute(batches)
-        while some := list(islice(results, 64)):
+        some, items = [], 0
+        for row in compute(batches):
+            some.append(row)
+            items += sum(len(value) if isinstance(value, Sized) else 1 for value in row)
+            if items >= BATCH_ITEMS:
+                yield zip(*some)
+                some, items = [], 0
+        if some:
             yield zip(*some)
 
     return map_batches(rows, in_batches, schema)

@@ -29,7 +29,7 @@ def test_each_conversation_sees_its_own_tokens_positions_and_loss(spark, tokeniz
     start_id = len(tokenizer.tokens)
     for pack in packs:
         weights = [0] * len(pack.input_ids)
-        for conv_id, last_segment in pack.conversations:
+        for conv_id, _, last_segment in pack.conversations:
             last = pack.segments[last_segment]
             visible = [at for part in (*last.ancestors, last) for at in range(part.start, part.end)]
             ids = []
@@ -79,5 +79,21 @@ def test_odd_rows_have_a_defined_place(spark, tokenizer):
     assert (second.loss_chars, second.loss_sha256) == (len(long), digest(long))
 
 
+def test_a_flooded_conversation_is_cut_into_bounded_parts_and_reads_back_whole(spark, tokenizer, as_if_large):
+    roles = ["user", "assistant"]
+    flood = [(0, at // 3 * 1000, roles[at % 2], prose(at, 4) + " é<|") for at in range(900)]
+    flood += [(0, None, "assistant", "again")] * 200 + [(0, 2**31 - 1, None, None)]
+    others = [(conv_id, at, roles[at], prose(conv_id, 3)) for conv_id in range(1, 50) for at in range(2)]
+    turns = spark.createDataFrame([*others, *flood, (50, 0, "assistant", "long " * 410)], TURNS).coalesce(2)
+
+    packs = pack_conversations(turns, tokenizer, pack_tokens=500, part_bytes=2_000)
+    found = packs.collect()
+    parts = [member.conv_id for pack in found for member in pack.conversations if member.part is not None]
+    assert set(parts) == {0, 50} and parts.count(0) > 25
+    assert max(len(pack.input_ids) for pack in found) < 2_000
+    in_one_piece = conversation_digests(pack_conversations(turns, tokenizer), tokenizer)
+    assert by_id(conversation_digests(packs, tokenizer)) == by_id(in_one_piece)
+
+
 def test_no_conversations_give_no_packs(spark, tokenizer):
     assert conversation_digests(pack_conversations(spark.createDataFrame([], TURNS), tokenizer), tokenizer).isEmpty()
