@@ -89,8 +89,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from two thirds of the documents, and predict those of all."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out().alias("held_out"))
     model = languages.train_model(docs.where(~F.col("held_out")))
+    mixture = F.concat_ws(",", "languages.lang").alias("languages")
     return languages.identify_languages(docs, model).select(
-        "doc_id", "held_out", "lang_pred", "score", F.concat_ws(",", "languages.lang").alias("languages")
+        "doc_id", "held_out", "lang_pred", "score", mixture, "familiarity"
     )
 
 

@@ -34,6 +34,8 @@ POOLED_WEIGHT = 0.01
 EM_STEPS = 6
 BLOCK_BYTES = 1 << 18
 
+# Signs beyond ASCII are rare enough for a pattern; those within it are blanked by the byte.
+_OTHER_SIGNS = r"[^\x00-\x7f\p{L}\p{M}]\p{M}*"
 _LETTER_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
 
@@ -53,7 +55,8 @@ class _Trigrams(NamedTuple):
 
 def _trigrams(texts: pa.Array) -> _Trigrams:
     """The bucket of the trigram around each letter byte, and where among them each word and text starts."""
-    spaced = [text.translate(_LETTER_BYTES) for text in pc.utf8_lower(texts).cast(pa.binary()).to_pylist()]
+    lowered = pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_SIGNS, " "))
+    spaced = [text.translate(_LETTER_BYTES) for text in lowered.cast(pa.binary()).to_pylist()]
     stream = np.frombuffer(b" ".join([b"", *spaced, b""]), np.uint8).astype(np.uint32)
     letters = np.flatnonzero(stream[1:-1] != ord(" "))
     trigrams = (stream[:-2] << 16 | stream[1:-1] << 8 | stream[2:])[letters]

@@ -35,6 +35,13 @@ def test_mixtures_and_their_shares_are_recovered(spark, model):
     assert (foreign.lang_pred, foreign.familiarity < 0.2) == ("aa", True)
 
 
+def test_emoji_and_typographic_signs_are_no_foreign_words(spark, model):
+    text = prose(9, 30, LETTERS["cc"])
+    adorned = f"«{text.replace(' ', ' — ')}» " + "😀 \u2764\ufe0f ━━━ " * 100
+    plain, other = by_id(identify_languages(documents(spark, [text, adorned]), model))
+    assert (other.languages, other.familiarity) == (plain.languages, plain.familiarity)
+
+
 def test_the_penalty_decides_whether_a_stray_word_adds_a_language():
     likelihoods = np.array([[1.0] * 99 + [0.001], [0.01] * 99 + [1.0]], np.float32)
     assert infer_mixtures(likelihoods, np.array([100]), penalty=1.5).ravel().tolist() == [1, 0]
