@@ -85,7 +85,7 @@ def train_model(samples: DataFrame) -> RandomnessModel:
 def label_samples(docs: DataFrame, sample_size: int = 1_000, text_column: str = "text") -> DataFrame:
     """Labelled tokens for a corpus that comes without any, from about `sample_size` of its texts.
 
-    Ordinary are its words, also as programmers join and number them. Secret are digests of those words in the
+    Ordinary are its words, also as programmers join, number and date them. Secret are digests of those words in the
     encodings that keys use, which are as random as a key and the same in every run.
     """
     found = F.regexp_extract_all("text", F.lit(f"(?<!{TOKEN_CHAR})[A-Za-z]{{2,}}+(?!{TOKEN_CHAR})"), 0)
@@ -104,6 +104,8 @@ def label_samples(docs: DataFrame, sample_size: int = 1_000, text_column: str =
         F.concat_ws("-", other, word),
         F.concat_ws("/", other, word),
         F.concat_ws("_", word, F.crc32(word) % 2100),
+        F.concat_ws("", F.upper(other), F.initcap(word), F.initcap(other)),
+        F.concat_ws("-", word, F.from_unixtime(F.crc32(word), "yyyy-MM-dd'T'HH-mm-ss'Z'")),
     )
     secret = F.array(
         F.substring(digest, 1, 32),

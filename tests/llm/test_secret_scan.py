@@ -54,6 +54,7 @@ def test_unseen_keys_are_found_and_unseen_identifiers_are_not(spark, medium_dir)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", ALPHABET]
     keys = ["".join(chance.choices(alphabets[at % 3], k=chance.randint(20, 44))) for at in range(150)]
     names = [joint.join(map(form, chance.sample(words, 3))) for joint, form in [("_", str.upper), ("", str.title)] * 75]
+    names += [f"2026-{month:02}-{month + 9}T{month + 3:02}-30-00Z" for month in range(1, 13)]
 
     rows = by_id(find_secrets(documents(spark, [f"é😀 ({token})" for token in keys + names] + texts[400:500]), model))
     found = [row.secrets == [("random", 4, 4 + len(key))] for row, key in zip(rows, keys)]
