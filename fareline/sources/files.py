@@ -115,15 +115,25 @@ def write_new(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def _note_path(folder: str, number: int) -> str:
+    return join(folder, f"{number:012d}.json")
+
+
 def publish(spark: SparkSession, folder: str, number: int, note: object) -> None:
     """Add a numbered JSON note to `folder`. It appears whole or not at all, and never replaces another."""
-    system, target = _locate(spark, join(folder, f"{number:012d}.json"))
+    system, target = _locate(spark, _note_path(folder, number))
     _, draft = _locate(spark, join(folder, f".draft-{uuid.uuid4().hex}"))
     write_new(spark, draft.toString(), json.dumps(note).encode())
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(f"another writer has published {target.toString()}")
 
 
+def is_published(spark: SparkSession, folder: str, number: int) -> bool:
+    """Whether `folder` has a note of that number. The folder is not listed."""
+    system, location = _locate(spark, _note_path(folder, number))
+    return system.exists(location)
+
+
 def read_latest(spark: SparkSession, folder: str) -> tuple[int, Any]:
     """The greatest number published in `folder` and its note; 0 and None if there is none."""
     system, pattern = _locate(spark, join(literal(folder), "*.json"))

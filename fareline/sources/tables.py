@@ -20,6 +20,9 @@ BatchId = str | int
 # A write's folder is named like a partition. That of a single batch ends in a dash and the batch's name in hex.
 WRITE = "write_id"
 
+# So many folders of micro-batches are merged into one, and so many of those into one again.
+FAN_IN = 32
+
 
 class SchemaMismatchError(ValueError):
     """Rows were offered to a table whose columns or types differ from theirs."""
@@ -53,11 +56,18 @@ class StoredTable:
         self._data = files.join(path, "data")
         self._versions = files.join(path, "_versions")
         self._own_writes = files.OwnFolders(spark, self._data, f"{WRITE}=w")
+        self._seen = Version(0, [], [], [])
 
     def version(self) -> Version:
-        """The current state; number 0 if nothing was written yet."""
+        """The current state; number 0 if nothing was written yet.
+
+        The versions grow with the history, so they are listed again only if someone else has added one.
+        """
+        seen = self._seen
+        if seen.number and not files.is_published(self.spark, self._versions, seen.number + 1):
+            return seen
         number, note = files.read_latest(self.spark, self._versions)
-        return Version(number, **note) if number else Version(0, [], [], [])
+        return self._saw(Version(number, **note)) if number else seen
 
     def exists(self) -> bool:
         """Whether anything was ever committed, if only an empty start."""
@@ -82,6 +92,19 @@ class StoredTable:
             self._commit(version, rows, version.folders + self._write(rows), [batch_id])
         return self
 
+    def append_micro_batch(self, rows: DataFrame, batch_no: int, fan_in: int = FAN_IN) -> Self:
+        """Append a stream's batch, and merge the newest folders whenever `fan_in` of the same age have gathered.
+
+        They carry over like the digits of a counter. The number of folders, and of times that a row is written,
+        thus grows only with the logarithm of the number of batches.
+        """
+        version = self.append(rows, batch_no).version()
+        settled = _digit_sum(batch_no + 1, fan_in) - 1
+        if len(version.folders) > settled + 1:
+            newest = self.read(version._replace(folders=version.folders[settled:]))
+            self._commit(version, newest, version.folders[:settled] + self._write(newest.hint("rebalance")))
+        return self
+
     def append_batches(self, rows: DataFrame, batch_column: str, id_column: str) -> list[str]:
         """Append, batch by batch, the rows that the table has not taken yet. Returns the batches that had any.
 
@@ -178,9 +201,17 @@ class StoredTable:
     ) -> Version:
         names = list(dict.fromkeys(batch for batch in (*base.batches, *taken) if isinstance(batch, str)))
         numbers = [batch for batch in (*base.batches, *taken) if isinstance(batch, int)]
-        note = {"columns": rows.dtypes, "folders": folders, "batches": names + numbers[-1:]}
+        note = {"columns": list(map(list, rows.dtypes)), "folders": folders, "batches": names + numbers[-1:]}
         files.publish(self.spark, self._versions, base.number + 1, note)
-        return Version(base.number + 1, **note)
+        return self._saw(Version(base.number + 1, **note))
+
+    def _saw(self, version: Version) -> Version:
+        self._seen = version
+        return version
+
+
+def _digit_sum(number: int, base: int) -> int:
+    return number % base + _digit_sum(number // base, base) if number else 0
 
 
 def quoted(name: str) -> str:

@@ -46,7 +46,7 @@ class FolderLoad(TableStream):
         paths = [files.join(self.folder, name) for (name,) in batch.collect()]
         records = drop_repeats(read_csv_files(self.spark, paths, self.layout))
         records = records.withColumn("file_path", F.concat(F.lit(f"{self.layout.folder}/"), "file_name"))
-        self.loaded.append(conform(records, self.layout, keep=["file_path"]), batch_no)
+        self.loaded.append_micro_batch(conform(records, self.layout, keep=["file_path"]), batch_no)
 
     def read(self) -> DataFrame:
         return self.loaded.create(f"file_path string, {self.layout.schema.toDDL()}").read()

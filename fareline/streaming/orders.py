@@ -46,7 +46,7 @@ class DistinctOrders(TableStream):
             # Spark saves a batch's state only when the batch is evaluated.
             batch.write.format("noop").mode("append").save()
         else:
-            self.records.append(batch.where("is_new").drop("is_new"), batch_no)
+            self.records.append_micro_batch(batch.where("is_new").drop("is_new"), batch_no)
 
     def read(self) -> DataFrame:
         return self.records.read()

@@ -48,6 +48,25 @@ def test_a_write_that_fails_midway_changes_nothing(spark, warehouse):
     assert ids(table.replace(spark.range(5, 6)).read()) == [5]
 
 
+def test_versions_are_listed_again_only_after_another_writer(spark, warehouse, monkeypatch):
+    table = warehouse.table("numbers").replace(spark.range(1))
+    monkeypatch.setattr(files, "read_latest", listing := Mock(wraps=files.read_latest))
+    assert ids(table.append(spark.range(1, 2)).read()) == [0, 1]
+    listing.assert_not_called()
+    Warehouse(spark, str(Path(table.path).parent)).table("numbers").append(spark.range(2, 3)).append(spark.range(3, 4))
+    assert ids(table.read()) == [0, 1, 2, 3]
+
+
+def test_micro_batches_merge_like_the_digits_of_a_counter(spark, warehouse):
+    table, folders = warehouse.table("numbers"), []
+    for batch_no in [0, 1, 2, 2, 3, 4, 5, 6, 7, 8, 8, 9]:
+        table.append_micro_batch(spark.range(batch_no, batch_no + 1, numPartitions=1), batch_no, fan_in=3)
+        folders.append(table.version().folders)
+    assert list(map(len, folders)) == [1, 2, 1, 1, 2, 3, 2, 3, 4, 1, 1, 2]
+    assert folders[2][0] == folders[8][0]
+    assert ids(table.read()) == list(range(10))
+
+
 def test_a_table_cannot_be_read_until_it_is_created(warehouse):
     table = warehouse.table("numbers")
     with pytest.raises(FileNotFoundError):
