@@ -104,9 +104,13 @@ def unused(options: argparse.Namespace) -> None:
     """List the folders of replaced table versions, which may be expired once no job reads them."""
     warehouse = _warehouse(options)
     for name in files.list_names(warehouse.spark, warehouse.folder):
-        if warehouse.table(name).exists():
-            for folder in warehouse.table(name).unused_folders():
-                print(folder)
+        # A stream keeps its tables one level down, beside its checkpoint.
+        inside = files.list_names(warehouse.spark, warehouse.path(name))
+        names = [files.join(name, inner) for inner in inside] if "checkpoint" in inside else [name]
+        for table in map(warehouse.table, names):
+            if table.exists():
+                for folder in table.unused_folders():
+                    print(folder)
 
 
 def run(options: argparse.Namespace) -> None:

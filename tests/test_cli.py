@@ -6,6 +6,7 @@ from fareline.catalog import all_jobs
 from fareline.cli import main
 from fareline.plans.publishing import open_published
 from fareline.sources.declared import read_source
+from fareline.sources import files
 from tests.comparing import assert_rows, assert_same_rows
 from tests.rows import ORDER, feed_of, write_exports, write_tables
 
@@ -54,6 +55,15 @@ def test_compacting_leaves_the_replaced_folder_to_housekeeping(warehouse, folder
     assert capsys.readouterr().out.split() == warehouse.table("raw_orders_all").unused_folders() != []
 
 
+def test_the_merged_folders_of_a_stream_are_listed_as_unused(spark, warehouse, capsys):
+    files.make_folder(spark, warehouse.path("stream", "checkpoint"))
+    table = warehouse.table("stream/records")
+    for batch_no in range(2):
+        table.append_micro_batch(spark.range(1), batch_no, fan_in=2)
+    main(["unused", "--warehouse", warehouse.folder])
+    assert capsys.readouterr().out.split() == table.unused_folders() != []
+
+
 def test_a_job_runs_on_a_refreshed_warehouse_with_its_own_options(spark, warehouse, folders, tmp_path):
     result = str(tmp_path / "result")
     assert main(["refresh", *folders]) == 0
