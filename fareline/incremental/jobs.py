@@ -87,7 +87,7 @@ def compact_raw_orders(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     table = OrderTable(spark, Warehouse(spark, output_dir).path(ORDERS.table))
     if not table.exists():
-        table.replace(raw_orders(spark, data_dir))
+        table.copy_from(raw_orders(spark, data_dir))
     append_by_export_date(table, read_source(spark, data_dir, "order_feed"), ORDERS)
     table.reorganise()
     table.remove_replaced()

@@ -28,15 +28,19 @@ class Links:
         self.placeholders = sorted(self.hot, key=self.hot.get, reverse=True)[:max_placeholders]
         self.is_placeholder = F.col(key).isin(self.placeholders)
 
-    def attach(self, rows: DataFrame, how: str) -> DataFrame:
+    def attach(self, rows: DataFrame, how: str, totals: bool = False) -> DataFrame:
         """Pair `rows`, of which each key has few, with each member of their key and that link's `copies`.
 
-        All links of a placeholder count as copies of one, whose member is null.
+        All links of a placeholder count as copies of one, whose member is null. With `totals`, each key has one
+        more link without a member, which is marked `is_total` and has the `copies` of all the others together.
         """
+        placed, has_member, marks = placed_for_join(self.rows, self.key, self.hot), ~self.is_placeholder, []
+        if totals:
+            placed = placed.withColumn("is_total", F.explode(F.lit([True, False])))
+            has_member, marks = has_member & ~F.col("is_total"), ["is_total"]
         links = (
-            placed_for_join(self.rows, self.key, self.hot)
-            .withColumn(self.member, F.when(~self.is_placeholder, F.col(self.member)))
-            .groupBy(self.key, self.member)
+            placed.withColumn(self.member, F.when(has_member, F.col(self.member)))
+            .groupBy(self.key, self.member, *marks)
             .agg(F.count("*").alias("copies"))
         )
         salted = {key: tasks for key, tasks in self.hot.items() if key not in self.placeholders}

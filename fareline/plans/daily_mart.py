@@ -33,7 +33,7 @@ def daily_mart(orders: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def deduped_daily_mart(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     """The mart over `deduped_order_fact`, in which repeated mapping rows do not inflate gross value."""
-    customers = preferred_mapping(mapping).select(*CUSTOMER_COLUMNS, F.lit(1).alias("copies"))
+    customers = preferred_mapping(mapping).selectExpr(*CUSTOMER_COLUMNS, "1 AS copies", "true AS is_total")
     return _summarise(_orders_and_drivers(mart_orders(orders)).join(customers, "order_id", "left"))
 
 
@@ -43,7 +43,7 @@ def summarise_days(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     The fact's pairs are never formed: both sides are aggregated, and fees are multiplied by `copies`.
     """
     links = customer_links(mapping)
-    joined = links.attach(_orders_and_drivers(rows), "left")
+    joined = links.attach(_orders_and_drivers(rows), "left", totals=True)
     return _summarise(joined, *links.left_out(rows.where(is_completed()), GRAIN, "customers"))
 
 
@@ -53,27 +53,43 @@ def _orders_and_drivers(rows: DataFrame) -> DataFrame:
     A driver's id travels in `order_id`. As a further key it would give a flooded order id a row for every driver.
     """
     ids = F.expr("stack(2, true, order_id, false, sap_id) AS (is_order, order_id)")
+    fee = F.when(F.col("is_order"), F.col("total_fee_display"))
     return (
         rows.select(*GRAIN, "status", "total_fee_display", ids)
         .where(F.col("is_order") | is_completed())
-        .groupBy("order_id", "is_order", *GRAIN, is_completed().alias("completed"))
-        .agg(F.sum("total_fee_display").alias("fee"), F.bool_or(is_cancelled()).alias("cancelled"))
+        .groupBy("order_id", "is_order", *GRAIN)
+        .agg(
+            F.bool_or(is_completed()).alias("completed"),
+            F.bool_or(is_cancelled()).alias("cancelled"),
+            F.sum(fee).alias("fee"),
+            F.sum(F.when(is_completed(), fee)).alias("completed_fee"),
+        )
     )
 
 
 def _summarise(joined: DataFrame, *more_customers: DataFrame) -> DataFrame:
-    is_order = F.col("is_order")
+    """Orders and drivers are counted on their one total or unmatched row, so only customers are shuffled again."""
+    is_order, once = F.col("is_order"), F.coalesce("is_total", F.lit(True))
     is_trip = is_order & F.col("completed")
+    copies = F.when(is_order & once, F.coalesce("copies", F.lit(1)))
+    counted = joined.withColumns(
+        {
+            "one": F.when(once & F.isnotnull("order_id"), 1),
+            "fee": times(F.col("fee"), copies),
+            "completed_fee": times(F.col("completed_fee"), copies),
+            "customer": F.when(is_trip, F.col("customer_phone_number")),
+        }
+    )
     figures = measure(
-        joined.withColumn("fee", times(F.col("fee"), F.when(is_order, F.coalesce("copies", F.lit(1))))),
+        counted,
         GRAIN,
-        requests=Distinct("order_id", is_order),
-        trips=Distinct("order_id", is_trip),
-        cancellations=Distinct("order_id", is_order & F.col("cancelled")),
-        drivers=Distinct("order_id", ~is_order),
-        customers=Distinct("customer_phone_number", is_trip),
-        gmv=Sum("fee", is_order),
-        completed_gmv=Sum("fee", is_trip),
+        requests=Sum("one", is_order),
+        trips=Sum("one", is_trip),
+        cancellations=Sum("one", is_order & F.col("cancelled")),
+        drivers=Sum("one", ~is_order),
+        customers=Distinct("customer"),
+        gmv=Sum("fee"),
+        completed_gmv=Sum("completed_fee"),
     )
     return add_up(GRAIN, figures, *more_customers).select(
         "order_date",

@@ -79,7 +79,7 @@ def publish_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None
 
     for name in LAYOUTS:
         if not warehouse.table(name).exists():
-            warehouse.table(name).replace(read_source(spark, data_dir, name))
+            warehouse.table(name).copy_from(read_source(spark, data_dir, name))
     build_models(warehouse, stored_sources(warehouse))
     publish_models(warehouse)
     published = seen_by_new_session("published")

@@ -31,6 +31,9 @@ class OrderTable(StoredTable):
         self._commit(version, self.read(version), self._write(with_ids))
         return self
 
+    def _with_places(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        return _placed(rows), list(PLACES)
+
     def _writer(self, rows: DataFrame, *partitions: str) -> DataFrameWriter:
         # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
         return _placed(rows).hint("rebalance", *partitions, *PLACES).write.partitionBy(*partitions, *PLACES)

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareline.operators.placement import is_scattered
+from fareline.session import temporary_settings
 from fareline.sources import files
+from fareline.workspace import COMPRESSION
 
 # The name of a batch, or the number of a stream's micro-batch.
 BatchId = str | int
@@ -23,6 +26,9 @@ WRITE = "write_id"
 # So many folders of micro-batches are merged into one, and so many of those into one again.
 FAN_IN = 32
 
+# A copying task keeps a file open in each of its folders. With more folders it sorts, and is small so as not to spill.
+_COPY_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16", "spark.sql.files.maxPartitionBytes": "16m"}
+
 
 class SchemaMismatchError(ValueError):
     """Rows were offered to a table whose columns or types differ from theirs."""
@@ -85,6 +91,18 @@ class StoredTable:
             self._commit(version, rows, self._write(rows), [batch_id])
         return self
 
+    def copy_from(self, rows: DataFrame) -> Self:
+        """Like `replace`, for rows that are cheap to scan twice, such as those of another table.
+
+        A first scan shows whether the rows of each folder lie together already. Only if they don't are they shuffled.
+        """
+        placed, places = self._with_places(rows)
+        with temporary_settings(rows.sparkSession, _COPY_SETTINGS):
+            if places and not is_scattered(placed, places):
+                self._commit(self.version(), rows, self._save(placed.write.partitionBy(places)))
+                return self
+        return self.replace(rows)
+
     def append(self, rows: DataFrame, batch_id: BatchId | None = None) -> Self:
         """Add `rows` without touching the stored ones."""
         version = self._version_accepting(rows)
@@ -127,7 +145,8 @@ class StoredTable:
             rows = rows.join(taken, id_column, "anti").select(rows.columns)
         write = self._own_writes.new_name()
         folder = F.concat(F.lit(f"{write.removeprefix(f'{WRITE}=')}-"), F.hex(batch_column))
-        self._writer(rows.withColumn(WRITE, folder).drop(batch_column), WRITE).mode("append").parquet(self._data)
+        writer = self._writer(rows.withColumn(WRITE, folder).drop(batch_column), WRITE)
+        writer.parquet(self._data, mode="append", compression=COMPRESSION)
 
         written = set(files.list_names(self.spark, self._data))
         added = [name for name, ending in endings.items() if write + ending in written]
@@ -186,10 +205,17 @@ class StoredTable:
         return version
 
     def _write(self, rows: DataFrame) -> list[str]:
+        return self._save(self._writer(rows))
+
+    def _save(self, writer: DataFrameWriter) -> list[str]:
         write = self._own_writes.new_name()
-        self._writer(rows).parquet(files.join(self._data, write))
+        writer.parquet(files.join(self._data, write), compression=COMPRESSION)
         return self._folders_of(write)
 
+    def _with_places(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows with the columns that name their folder, and those columns."""
+        return rows, []
+
     def _writer(self, rows: DataFrame, *partitions: str) -> DataFrameWriter:
         return rows.write.partitionBy(list(partitions))
 

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline.sources import files
 
+# Spark's default, Snappy, hardly shrinks ids, phone numbers and times, which are most of a table's bytes.
+COMPRESSION = "zstd"
+
 _stage_parent: ContextVar[str | None] = ContextVar("stage_parent", default=None)
 
 
@@ -44,7 +47,7 @@ def stage(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """
     spark = read_with or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(files.literal(path))
 
 

@@ -112,6 +112,15 @@ def test_members_are_counted_exactly_although_those_of_placeholders_are_not_join
     assert_same_rows(add_up(["day"], attached, *links.left_out(groups, ["day"], "members")), expected)
 
 
+@pytest.mark.parametrize("max_placeholders", [0, 1])
+def test_each_row_meets_one_total_link_with_all_copies_of_its_key(spark, max_placeholders):
+    links = Links(skewed(spark, "member", 6, 300).dropna(), "key", "member", max_placeholders)
+    rows = skewed(spark, "x", 7, 60)
+    totals = links.attach(rows, "left", totals=True).where("is_total IS NOT FALSE")
+    expected = rows.join(links.rows.groupBy("key").agg(F.count("*").alias("copies")), "key", "left")
+    assert_same_rows(totals.select("key", "x", "copies"), expected)
+
+
 def test_a_semi_join_keeps_repeats_and_multiplies_nothing(spark):
     rows, wanted = skewed(spark, "x", 4, 100), skewed(spark, "y", 5, 20)
     assert_same_rows(semi_join(rows, wanted, "key"), rows.join(wanted, "key", "semi"))

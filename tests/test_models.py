@@ -51,6 +51,12 @@ def test_the_mart_by_hand(spark):
     assert_rows(deduped_daily_mart(orders, mapping), [(*day, 1, 307, 1.5, 100), undated])
 
 
+def test_the_mart_counts_an_order_with_several_statuses_and_customers_once(spark):
+    orders = orders_of(spark, {}, {"status": "CANCELLED", "total_fee_display": "7"}, {"order_id": None, "sap_id": "A1"})
+    mart = daily_mart(orders, mapping_of(spark, {}, {"customer_phone_number": "0002"}))
+    assert_rows(mart, [(date(2026, 3, 2), REGION_NAME, "Bike", 1, 1, 1.0, 1.0, 2, 314, 0.5, 300)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_mart_never_forms_the_pairs_of_an_id_that_floods_both_tables(spark):
     numbers = F.explode(F.sequence(F.lit(100_000), F.lit(199_999)).cast("array<string>"))

@@ -174,6 +174,25 @@ def test_other_sessions_see_a_published_table_until_it_is_published_again(spark,
     assert ids(dashboard.table("published_numbers")) == [0, 1]
 
 
+@pytest.mark.parametrize(("tasks", "files_per_day"), [(2, 2), (6, 1)])
+def test_a_copy_is_shuffled_only_if_it_would_leave_many_small_files(spark, warehouse, tasks, files_per_day):
+    two_days = orders_of(spark, {}, {"create_time": "", "pickup_city": None})
+    orders = spark.range(tasks, numPartitions=tasks).crossJoin(two_days.hint("broadcast")).drop("id")
+    settings = spark.conf.getAll
+    table = warehouse.table(ORDERS.table).copy_from(orders)
+    assert_same_rows(table.read(), orders)
+    assert_rows(table.read_placed().select("order_date", "in_region").distinct(), [(MONDAY, True), (None, False)])
+    assert len(table.read().inputFiles()) == 2 * files_per_day
+    assert spark.conf.getAll == settings
+
+
+def test_tables_and_stages_are_compressed_with_zstandard(spark, warehouse):
+    table = warehouse.table("numbers").replace(spark.range(1))
+    table.append_batches(spark.range(1, 2).selectExpr("id", "'late' AS batch"), "batch", "id")
+    paths = table.read().inputFiles() + stage(spark.range(1)).inputFiles()
+    assert {Path(path).suffixes[-2] for path in paths} == {".zstd"}
+
+
 def test_a_warehouse_serves_as_a_data_folder(spark, warehouse):
     orders = orders_of(spark, {})
     warehouse.table(ORDERS.table).replace(orders)
