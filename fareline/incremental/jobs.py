@@ -9,7 +9,6 @@ from fareline.incremental import history, rebuilds
 from fareline.incremental.merges import MergedMapping, MergedOrders
 from fareline.ingest.conform import conform
 from fareline.ingest.feeds import append_by_export_date, as_raw_orders
-from fareline.operators.joins import lookup_join
 from fareline.operators.measures import Distinct, Sum, measure
 from fareline.plans.daily_mart import mart_orders, summarise_days
 from fareline.sources.declared import prunable_orders, raw_mapping, raw_orders, read_source
@@ -23,8 +22,8 @@ def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Merge new and corrected order exports into the raw orders, and mark what became of each row."""
     orders = MergedOrders(Warehouse(spark, output_dir))
     orders.start_from(raw_orders(spark, data_dir))
-    changes = orders.merge(read_source(spark, data_dir, "order_feed"))
-    return lookup_join(orders.read(), changes, "order_id", "left").fillna("kept", "change_type")
+    orders.merge(read_source(spark, data_dir, "order_feed"))
+    return orders.read_marked()
 
 
 def merge_staged_mapping(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,12 +7,17 @@ from fareline.functions.times import parse_time
 from fareline.ingest.feeds import EXPORT_ORDER, clean_feed, identified_records, with_export_date
 from fareline.operators.days import distinct_days
 from fareline.operators.dedupe import keep_last
+from fareline.operators.joins import lookup_join
+from fareline.operators.unions import union_all
 from fareline.plans.staging import preferred_mapping
 from fareline.sources.keyed_tables import KeyedTable
 from fareline.sources.layouts import MAPPING, ORDERS
 from fareline.sources.warehouse import Warehouse
 from fareline.workspace import stage
 
+# Stored with each merged row, in the files only: how it came in, and with which version of the table.
+_MARKS = {"change_type": "string", "merged_in": "bigint"}
+
 
 class MergedOrders:
     """Raw orders into which corrections are merged. Stored by create date, which merges touch few of."""
@@ -23,11 +28,18 @@ class MergedOrders:
     def start_from(self, orders: DataFrame) -> None:
         """Fill the table with raw orders, unless an earlier run has."""
         if not self.table.exists():
-            self.table.replace(_dated(orders))
+            self.table.copy_from(_dated(orders))
 
     def read(self) -> DataFrame:
         return self.table.read().select(ORDERS.columns)
 
+    def read_marked(self) -> DataFrame:
+        """All rows with the `change_type` of the latest merge, which is 'kept' for those that it did not bring."""
+        version = self.table.version()
+        rows = self.table.read(version._replace(columns=[*version.columns, *map(list, _MARKS.items())]))
+        change = F.when(F.col("merged_in") == version.number, F.col("change_type"))
+        return rows.select(*ORDERS.columns, F.coalesce(change, F.lit("kept")).alias("change_type"))
+
     def merge(self, feed: DataFrame) -> DataFrame:
         """Let each order's latest record in an uncleaned feed replace all stored rows of that order.
 
@@ -39,12 +51,14 @@ class MergedOrders:
         ids = incoming.select("order_id")
         replaced = stage(self.table.read().select("order_id", "order_date").join(ids, "order_id", "semi").distinct())
 
-        days = distinct_days(replaced.union(incoming.select("order_id", "order_date")), "order_date")
-        kept = self.table.read_days(days).join(ids, "order_id", "anti")
-        self.table.replace_days(kept.unionByName(incoming), days)
-
         updated = replaced.selectExpr("order_id", "'updated' AS change_type").distinct()
-        return ids.join(updated, "order_id", "left").fillna("inserted", "change_type")
+        changes = lookup_join(incoming, updated, "order_id", "left").fillna("inserted", "change_type")
+        marked = changes.withColumn("merged_in", F.lit(self.table.version().number + 1).cast(_MARKS["merged_in"]))
+
+        days = distinct_days(replaced.union(incoming.select("order_id", "order_date")), "order_date")
+        kept = self.table.read_days(days).join(replaced.select("order_id"), "order_id", "anti")
+        self.table.replace_days(union_all([kept, marked]), days, hidden=list(_MARKS))
+        return changes.select("order_id", "change_type")
 
 
 class MergedMapping:

@@ -1,7 +1,7 @@
 """Stored tables that are partitioned by date, so that late records touch only their own days."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import Self
 
@@ -30,13 +30,17 @@ class DayTable(StoredTable):
         version, endings = self.version(), self._folder_endings(days)
         return self.read(version._replace(folders=[folder for folder in version.folders if folder.endswith(endings)]))
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date | None]) -> Self:
-        """Make `rows` the content of `days`. A listed day without rows ends up empty; others are kept."""
-        version, endings = self._version_accepting(rows), self._folder_endings(days)
+    def replace_days(self, rows: DataFrame, days: Iterable[date | None], hidden: Sequence[str] = ()) -> Self:
+        """Make `rows` the content of `days`. A listed day without rows ends up empty; others are kept.
+
+        The `hidden` columns are kept in the files only, and do not become columns of the table.
+        """
+        visible = rows.drop(*hidden)
+        version, endings = self._version_accepting(visible), self._folder_endings(days)
         written = self._write(rows)
         if strays := [folder for folder in written if not folder.endswith(endings)]:
             raise ValueError(f"rows lie outside the days being replaced: {strays}")
-        self._commit(version, rows, [folder for folder in version.folders if not folder.endswith(endings)] + written)
+        self._commit(version, visible, [folder for folder in version.folders if not folder.endswith(endings)] + written)
         return self
 
     def compact_days(self, max_folders: int = MAX_FOLDERS_PER_DAY) -> Self:
@@ -48,6 +52,9 @@ class DayTable(StoredTable):
     def _folder_endings(self, days: Iterable[date | None]) -> tuple[str, ...]:
         return tuple(f"/{self.day_column}={day or NULL_DAY}" for day in days)
 
+    def _with_places(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        return rows, [self.day_column]
+
     def _writer(self, rows: DataFrame, *partitions: str) -> DataFrameWriter:
         if self.small_days:
             # Opening the files is the whole cost here, and by their size Spark would give them all to one task.

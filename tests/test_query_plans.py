@@ -119,6 +119,11 @@ def test_reads_of_the_stored_orders_skip_other_regions_and_days(spark, warehouse
         assert re.search(rf"PartitionFilters: .*{column}", plan_of(selection)) and selection.count() == 1
 
 
+def test_merged_orders_get_their_marks_without_a_join(spark, small_dir, plan_of):
+    steps = operators(plan_of(all_jobs()["upsert_orders"](spark, small_dir)))
+    assert steps.count("Scan") == 1 and not [step for step in steps if re.search("Exchange|Join", step)]
+
+
 def test_a_key_of_twenty_shares_is_found_among_very_many_partitions(spark):
     keys = spark.range(3_000_000, numPartitions=2).selectExpr("if(id % 10000 = 0, -1, id) AS key")
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "200000"}):

@@ -83,6 +83,21 @@ def test_a_merge_moves_a_corrected_order_and_rewrites_only_its_days(spark, wareh
     assert days_rewritten(orders.table, before) == {"2026-03-10", "2026-03-12", "2026-03-14"}
 
 
+def test_rows_are_marked_by_the_latest_merge_only(spark, warehouse, tmp_path):
+    orders = MergedOrders(warehouse)
+    orders.start_from(orders_of(spark, *created_on(10, 10, 11)))
+    feed = read_source(spark, write_tables(tmp_path, order_feed=feed_of(ORDER, *created_on(10, 12))), "order_feed")
+    for records, marks in (
+        ("true", ["updated", "kept", "inserted"]),
+        ("record_id = 2", ["kept", "kept", "updated"]),
+        ("false", ["kept", "kept", "kept"]),
+    ):
+        orders.merge(feed.where(records))
+        marked = MergedOrders(warehouse).read_marked()
+        assert_rows(marked.select("order_id", "change_type"), list(zip(["A10", "A11", "A12"], marks)))
+    assert orders.table.read().columns == [*ORDERS.columns, "order_date"]
+
+
 def test_mapping_batches_may_come_in_any_order_and_a_blank_reason_erases_none(spark, warehouse, tmp_path):
     records = feed_of(
         DETAILS,
