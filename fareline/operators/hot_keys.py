@@ -1,5 +1,7 @@
 """Finds the values that dominate a column, in one scan and without shuffling the column."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +42,11 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
     tracked = min(max(TRACKED_PER_TASK * shuffle_tasks, TRACKED_VALUES), MAX_TRACKED_VALUES)
     needs = frequent_values(rows, key, tracked).select(key, F.expr(f"ceil(estimated_rows / {fair_share}) AS tasks"))
     return dict(needs.where("tasks > 1").collect())
+
+
+def hot_keys_after_append(rows: DataFrame, key: str, added: DataFrame, hot_before: Mapping) -> dict:
+    """The `hot_keys` of `rows`, which were `hot_before` until the rows in `added` were appended.
+
+    No key has a greater share of the whole than of both parts. So if neither has a hot key, only `added` is read.
+    """
+    return hot_keys(rows, key) if hot_before or hot_keys(added, key) else {}

@@ -4,7 +4,7 @@ A placeholder key, like a blank order id, may occur in every group and be linked
 would pair them all. So the members of the hottest keys are left out of the join, and are counted as sets.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +18,23 @@ MAX_PLACEHOLDERS = 10
 
 
 class Links:
-    """Which `member` values belong to which `key` values, according to `rows`. Keys must not be null."""
+    """Which `member` values belong to which `key` values, according to `rows`. Keys must not be null.
 
-    def __init__(self, rows: DataFrame, key: str, member: str, max_placeholders: int = MAX_PLACEHOLDERS):
+    A caller that has the `hot_keys` of `rows` already spares a scan by passing them as `hot`.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        member: str,
+        max_placeholders: int = MAX_PLACEHOLDERS,
+        hot: Mapping | None = None,
+    ):
         self.rows = rows.select(key, member)
         self.key = key
         self.member = member
-        self.hot = hot_keys(rows, key)
+        self.hot = hot_keys(rows, key) if hot is None else hot
         self.placeholders = sorted(self.hot, key=self.hot.get, reverse=True)[:max_placeholders]
         self.is_placeholder = F.col(key).isin(self.placeholders)
 

@@ -1,5 +1,7 @@
 """The daily mart: the region's operating figures per day and service."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,9 @@ def mart_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def daily_mart(orders: DataFrame, mapping: DataFrame) -> DataFrame:
+def daily_mart(orders: DataFrame, mapping: DataFrame, hot: Mapping | None = None) -> DataFrame:
     """The mart over `order_fact`, in which an order's fee counts once for each of its mapping rows."""
-    return summarise_days(mart_orders(orders), mapping)
+    return summarise_days(mart_orders(orders), mapping, hot)
 
 
 def deduped_daily_mart(orders: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -37,12 +39,13 @@ def deduped_daily_mart(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     return _summarise(_orders_and_drivers(mart_orders(orders)).join(customers, "order_id", "left"))
 
 
-def summarise_days(rows: DataFrame, mapping: DataFrame) -> DataFrame:
+def summarise_days(rows: DataFrame, mapping: DataFrame, hot: Mapping | None = None) -> DataFrame:
     """The mart rows of the days in `rows`, which must hold all `mart_orders` of those days.
 
     The fact's pairs are never formed: both sides are aggregated, and fees are multiplied by `copies`.
+    `hot` takes the mapping's hot ids, if they are known.
     """
-    links = customer_links(mapping)
+    links = customer_links(mapping, hot)
     joined = links.attach(_orders_and_drivers(rows), "left", totals=True)
     return _summarise(joined, *links.left_out(rows.where(is_completed()), GRAIN, "customers"))
 

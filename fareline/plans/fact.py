@@ -1,5 +1,7 @@
 """The order fact: the region's orders with their customer and cancellation details."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +16,13 @@ DETAIL_COLUMNS = (
 )
 
 
-def order_fact(orders: DataFrame, mapping: DataFrame) -> DataFrame:
+def order_fact(orders: DataFrame, mapping: DataFrame, hot: Mapping | None = None) -> DataFrame:
     """One row per pair of a region order row and a mapping row of its id; unmatched orders get nulls.
 
     Repeats on either side multiply, so sums over this fact are inflated where an order has several
-    mapping rows. `deduped_order_fact` avoids that.
+    mapping rows. `deduped_order_fact` avoids that. `hot` takes the mapping's hot ids, if they are known.
     """
-    hot = hot_keys(mapping, "order_id")
+    hot = hot_keys(mapping, "order_id") if hot is None else hot
     details = pack_copies(mapping.select("order_id", *DETAIL_COLUMNS), "order_id", hot)
     return unpack_copies(salted_join(_order_columns(orders), details, "order_id", "left", right_hot=hot))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fareline.ingest.feeds import append_by_export_date
 from fareline.operators.checks import run_tests
+from fareline.operators.hot_keys import hot_keys, hot_keys_after_append
 from fareline.operators.unions import union_all
 from fareline.plans.daily_mart import deduped_daily_mart
 from fareline.plans.fact import deduped_order_fact, order_fact
@@ -80,7 +81,9 @@ def publish_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None
     for name in LAYOUTS:
         if not warehouse.table(name).exists():
             warehouse.table(name).copy_from(read_source(spark, data_dir, name))
-    build_models(warehouse, stored_sources(warehouse))
+    mapping = warehouse.table(MAPPING.table)
+    before_load, hot = mapping.version(), hot_keys(mapping.read(), "order_id")
+    build_models(warehouse, stored_sources(warehouse), hot)
     publish_models(warehouse)
     published = seen_by_new_session("published")
 
@@ -88,5 +91,6 @@ def publish_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None
         append_by_export_date(warehouse.table(layout.table), read_source(spark, data_dir, feed), layout)
     loaded = seen_by_new_session("loaded")
 
-    build_models(warehouse, stored_sources(warehouse))
+    hot = hot_keys_after_append(mapping.read(), "order_id", mapping.read_since(before_load), hot)
+    build_models(warehouse, stored_sources(warehouse), hot)
     return union_all([published, loaded, seen_by_new_session("rebuilt")])

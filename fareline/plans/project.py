@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fareline.concurrency import run_all
 from fareline.ingest.folders import load_exports
 from fareline.operators.checks import ColumnTest
+from fareline.operators.hot_keys import hot_keys
 from fareline.operators.unions import union_all
 from fareline.plans.daily_mart import daily_mart
 from fareline.plans.fact import order_fact
@@ -21,11 +22,15 @@ from fareline.sources.warehouse import Warehouse
 
 
 class Model(NamedTuple):
-    """How a model is stored, what it reads, and the function that takes those (or else the session)."""
+    """How a model is stored, what it reads, and the function that takes those (or else the session).
+
+    The function of a model that `joins_mapping` also takes the mapping's hot order ids.
+    """
 
     stored_as: Literal["view", "table"]
     reads: tuple[str, ...]
     plan: Callable[..., DataFrame]
+    joins_mapping: bool = False
 
 
 def _starter_rows(spark: SparkSession) -> DataFrame:
@@ -36,8 +41,8 @@ def _starter_rows(spark: SparkSession) -> DataFrame:
 MODELS = {
     "stg_orders": Model("view", (ORDERS.table,), staged_orders),
     "stg_mapping": Model("view", (MAPPING.table,), staged_mapping),
-    "fact_orders": Model("table", (ORDERS.table, MAPPING.table), order_fact),
-    "daily_mart": Model("table", (ORDERS.table, MAPPING.table), daily_mart),
+    "fact_orders": Model("table", (ORDERS.table, MAPPING.table), order_fact, joins_mapping=True),
+    "daily_mart": Model("table", (ORDERS.table, MAPPING.table), daily_mart, joins_mapping=True),
     "starter_first": Model("table", (), _starter_rows),
     "starter_second": Model("view", ("starter_first",), lambda first: first.where("id = 1")),
 }
@@ -54,24 +59,32 @@ MODEL_TESTS = (
 )
 
 
-def build_model(warehouse: Warehouse, name: str, inputs: Mapping[str, DataFrame]) -> DataFrame:
+def build_model(
+    warehouse: Warehouse, name: str, inputs: Mapping[str, DataFrame], hot: Mapping | None = None
+) -> DataFrame:
     """Build one model and publish it to the session under its name. A table replaces its earlier content."""
     model = MODELS[name]
     arguments = [inputs[source] for source in model.reads] or [warehouse.spark]
-    rows = model.plan(*arguments)
+    rows = model.plan(*arguments, hot) if model.joins_mapping else model.plan(*arguments)
     if model.stored_as == "table":
         rows = warehouse.table(name).replace(rows).read()
     rows.createOrReplaceTempView(name)
     return rows
 
 
-def build_models(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Build all models from the two raw tables, each after those it reads and otherwise side by side."""
+def build_models(
+    warehouse: Warehouse, sources: Mapping[str, DataFrame], hot: Mapping | None = None
+) -> dict[str, DataFrame]:
+    """Build all models from the two raw tables, each after those it reads and otherwise side by side.
+
+    The mapping's hot order ids are looked for once for all models, or not at all if they are given as `hot`.
+    """
+    hot = hot_keys(sources[MAPPING.table], "order_id") if hot is None else hot
     built = dict(sources)
     order = TopologicalSorter({name: MODELS.keys() & model.reads for name, model in MODELS.items()})
     order.prepare()
     while ready := order.get_ready():
-        built |= run_all(warehouse.spark, {name: partial(build_model, warehouse, name, built) for name in ready})
+        built |= run_all(warehouse.spark, {name: partial(build_model, warehouse, name, built, hot) for name in ready})
         order.done(*ready)
     return {name: built[name] for name in MODELS}
 

@@ -78,9 +78,9 @@ def with_details(
     return salted_join(orders.distinct(), details, "order_id", how, left_hot=hot_orders, right_hot=hot)
 
 
-def customer_links(mapping: DataFrame) -> Links:
+def customer_links(mapping: DataFrame, hot: Mapping | None = None) -> Links:
     """The phones of each order, for counting the distinct customers of groups of orders."""
-    return Links(mapping, "order_id", "customer_phone_number")
+    return Links(mapping, "order_id", "customer_phone_number", hot=hot)
 
 
 def known_customers(mapping: DataFrame) -> DataFrame:

@@ -84,6 +84,11 @@ class StoredTable:
         version = version or self.version()
         return self._scan(version).select(*(name for name, _ in version.columns))
 
+    def read_since(self, earlier: Version) -> DataFrame:
+        """The current rows that were written after the `earlier` version. No other file is opened."""
+        version, known = self.version(), set(earlier.folders)
+        return self.read(version._replace(folders=[folder for folder in version.folders if folder not in known]))
+
     def replace(self, rows: DataFrame, batch_id: BatchId | None = None) -> Self:
         """Make `rows` the whole content of the table."""
         version = self.version()

@@ -2,12 +2,15 @@
 
 from datetime import date
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from fareline.functions.places import REGION_NAME
+from fareline.operators import hot_keys
 from fareline.operators.checks import run_tests
+from fareline.plans import jobs
 from fareline.plans.daily_mart import daily_mart, deduped_daily_mart
 from fareline.plans.fact import deduped_order_fact, order_fact
 from fareline.plans.project import MODEL_TESTS, build_models, describe_models
@@ -16,7 +19,7 @@ from fareline.plans.star_schema import DIMENSIONS, BrokenKeyError, build_star_sc
 from fareline.sources.declared import raw_mapping, raw_orders
 from fareline.sources.layouts import MAPPING, ORDERS
 from tests.comparing import assert_rows, assert_same_rows, stated_rows, tuples
-from tests.rows import mapping_of, orders_of
+from tests.rows import DETAILS, ORDER, feed_of, mapping_of, orders_of, write_tables
 
 
 def test_the_greatest_cancel_reason_wins_with_its_whole_row(spark):
@@ -84,6 +87,37 @@ def test_a_second_build_replaces_every_model(spark, warehouse):
     assert_rows(failing, [("starter_first", "id", "not_null", 1), ("fact_orders", "order_id", "unique", 1)])
 
 
+@pytest.fixture
+def rows_sketched(monkeypatch):
+    monkeypatch.setattr(hot_keys, "frequent_values", sketch := Mock(wraps=hot_keys.frequent_values))
+    return lambda: [call.args[0].count() for call in sketch.call_args_list]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("blank_ids", [0, 40])
+def test_the_models_of_a_build_share_one_sketch(spark, warehouse, rows_sketched, blank_ids):
+    orders = orders_of(spark, {}, {}, {"order_id": ""}, {"order_id": None}, {"order_id": "A2", "create_time": None})
+    blank = [{"order_id": "", "customer_phone_number": str(number % 7)} for number in range(blank_ids)]
+    mapping = mapping_of(spark, {}, {}, {"order_id": None}, {"customer_phone_number": None}, *blank)
+    models = build_models(warehouse, {ORDERS.table: orders, MAPPING.table: mapping})
+    assert rows_sketched() == [4 + blank_ids]
+    assert_same_rows(models["fact_orders"], order_fact(orders, mapping))
+    assert_same_rows(models["daily_mart"], daily_mart(orders, mapping))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("stored", "fed", "sketched"), [(3, 2, [3, 2]), (3, 0, [3, 0]), (3, 40, [3, 40, 43]), (40, 2, [40, 42])]
+)
+def test_a_rebuild_sketches_the_old_mapping_again_only_for_hot_ids(
+    spark, tmp_path, rows_sketched, stored, fed, sketched
+):
+    feed = feed_of(DETAILS, *[{}] * fed)
+    folder = write_tables(tmp_path, raw_orders_all=[ORDER] * 2, raw_mapping_all=[DETAILS] * stored, mapping_feed=feed)
+    assert_rows(jobs.publish_warehouse(spark, folder), stated_rows(folder, "publish_warehouse"))
+    assert rows_sketched() == sketched
+
+
 def crowded_hash(attempt, member):
     return F.pmod(F.xxhash64(attempt, member), F.lit(16))
 
