Merge files without a shuffle in compact_raw_orders

Symptom: compact_raw_orders shuffled about five times the size of its input.
Evidence: at ten times sf0.1, 219 of 276 MB came from dealing out all stored rows by day and region, though their files lay in those folders already.
Fix: pack the folders by size and let the task that reads a folder's files merge them; a busy day is still spread over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1049 -> 854 s, shuffle 4.63 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 3141 -> 2738 s, shuffle 27.78 -> 14.61 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 7.83 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 939 -> 706 s, shuffle 4.68 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -1,6 +1,6 @@
-"""Finds out whether rows must be shuffled before they are written into a folder per day or the like."""
+"""Spares rows the shuffle before they are written into a folder per day or the like, where that is possible."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,3 +15,15 @@ def is_scattered(rows: DataFrame, columns: Sequence[str]) -> bool:
     pieces = rows.groupBy(F.spark_partition_id().alias("task"), F.struct(*columns).alias("folder")).count()
     allowed = FILES_PER_FOLDER * F.count_distinct("folder") + F.sum("count") / ROWS_PER_FILE
     return bool(pieces.agg(F.count("*") > allowed).first()[0])
+
+
+def pack_folders(sizes: Mapping[str, int], max_size: int, max_folders: int) -> list[list[str]]:
+    """All folders in the order of their names, cut into packs within both limits. A larger folder stays alone."""
+    packs, room = [], 0
+    for folder, size in sorted(sizes.items()):
+        if not packs or size > room or len(packs[-1]) == max_folders:
+            packs.append([])
+            room = max_size
+        packs[-1].append(folder)
+        room -= size
+    return packs

@@ -89,6 +89,12 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> lis
     return sorted(found)
 
 
+def file_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The bytes of each file that matches the glob `pattern` below `folder`, by path."""
+    system, location = _locate(spark, join(literal(folder), pattern))
+    return {entry.getPath().toString(): entry.getLen() for entry in system.globStatus(location) or []}
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     system, location = _locate(spark, path)

@@ -1,24 +1,35 @@
 """The stored raw orders, laid out so that a read of some days or of the region opens no other file."""
 
+from collections import Counter
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from fareline.functions.places import in_region
 from fareline.functions.times import parse_time
+from fareline.operators.placement import pack_folders
+from fareline.operators.unions import union_all
+from fareline.session import temporary_settings
 from fareline.sources import files
-from fareline.sources.tables import StoredTable
+from fareline.sources.day_tables import NULL_DAY
+from fareline.sources.tables import COPY_OPEN_FILES, COPY_SETTINGS, COPY_TASK_BYTES, StoredTable, Version
 
 PLACES = {"order_date": "date", "in_region": "boolean"}
 
+# With these, a scan fills each task by bytes alone, however many small files that takes.
+_MERGE_SETTINGS = COPY_SETTINGS | {"spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+
+# Bounds the plan of one write, however many days the table has.
+PACKS_PER_WRITE = 128
+
 
 class OrderTable(StoredTable):
     """Raw orders in folders by the date of their create time, and by whether they were picked up in the region."""
 
-    def read_placed(self) -> DataFrame:
+    def read_placed(self, version: Version | None = None) -> DataFrame:
         """The rows with `order_date` and `in_region`. A filter on these two prunes folders."""
-        version = self.version()
+        version = version or self.version()
         scan, columns = self._scan(version), [name for name, _ in version.columns]
         if not PLACES.keys() <= set(scan.columns):
             return _placed(scan.select(columns))
@@ -27,10 +38,36 @@ class OrderTable(StoredTable):
     def reorganise(self) -> Self:
         """Merge the small files that appends have left. The rows, and the ids of the records taken, stay."""
         version = self.version()
-        with_ids = self.read(version._replace(columns=[*version.columns, ["record_id", "bigint"]]))
-        self._commit(version, self.read(version), self._write(with_ids))
+        with_ids = version._replace(columns=[*version.columns, ["record_id", "bigint"]])
+        sizes = self._bytes_by_place(version)
+        folders = self._merge(self.read_placed(with_ids), sizes) if sizes else self._write(self.read(with_ids))
+        self._commit(version, self.read(version), folders)
         return self
 
+    def _bytes_by_place(self, version: Version) -> Counter[str]:
+        """The bytes in each folder like `order_date=2026-03-02/in_region=true`, over all writes."""
+        sizes = Counter()
+        for write in version.folders:
+            for path, size in files.file_sizes(self.spark, files.join(self._data, write), "*/*/*.parquet").items():
+                _, day, region, _ = path.rsplit("/", 3)
+                sizes[f"{day}/{region}"] += size
+        return sizes
+
+    def _merge(self, placed: DataFrame, sizes: Counter[str]) -> list[str]:
+        """Rewrite stored rows without a shuffle, by letting the files of one place meet in the task that reads them.
+
+        Each pack of places is a scan of its own. Quiet days share a task and get one file each, and a busy day is
+        spread over as many tasks as its bytes fill.
+        """
+        # Spark starts sorting as soon as a task has opened its last allowed file.
+        starts = [pack[0] for pack in pack_folders(sizes, COPY_TASK_BYTES, COPY_OPEN_FILES - 1)[1:]]
+        scans = [placed.where(_place_within(start, end)) for start, end in zip([None, *starts], [*starts, None])]
+        folders = []
+        with temporary_settings(self.spark, _MERGE_SETTINGS):
+            for first in range(0, len(scans), PACKS_PER_WRITE):
+                folders += self._save(union_all(scans[first : first + PACKS_PER_WRITE]).write.partitionBy(*PLACES))
+        return folders
+
     def _with_places(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         return _placed(rows), list(PLACES)
 
@@ -43,6 +80,13 @@ class OrderTable(StoredTable):
         return [write] if any("=" in name for name in names) else []
 
 
+def _place_within(start: str | None, end: str | None) -> Column:
+    """Whether the name of a row's folder sorts from `start` to before `end`; None sets no bound."""
+    day = F.coalesce(F.col("order_date").cast("string"), F.lit(NULL_DAY))
+    place = F.concat(F.lit("order_date="), day, F.lit("/in_region="), F.col("in_region").cast("string"))
+    return (place >= start if start else F.lit(True)) & (place < end if end else F.lit(True))
+
+
 def _placed(orders: DataFrame) -> DataFrame:
     return orders.withColumns(
         {

@@ -27,7 +27,12 @@ WRITE = "write_id"
 FAN_IN = 32
 
 # A copying task keeps a file open in each of its folders. With more folders it sorts, and is small so as not to spill.
-_COPY_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16", "spark.sql.files.maxPartitionBytes": "16m"}
+COPY_OPEN_FILES = 16
+COPY_TASK_BYTES = 16 * 2**20
+COPY_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": str(COPY_OPEN_FILES),
+    "spark.sql.files.maxPartitionBytes": str(COPY_TASK_BYTES),
+}
 
 
 class SchemaMismatchError(ValueError):
@@ -102,7 +107,7 @@ class StoredTable:
         A first scan shows whether the rows of each folder lie together already. Only if they don't are they shuffled.
         """
         placed, places = self._with_places(rows)
-        with temporary_settings(rows.sparkSession, _COPY_SETTINGS):
+        with temporary_settings(rows.sparkSession, COPY_SETTINGS):
             if places and not is_scattered(placed, places):
                 self._commit(self.version(), rows, self._save(placed.write.partitionBy(places)))
                 return self

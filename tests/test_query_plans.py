@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -119,6 +120,14 @@ def test_reads_of_the_stored_orders_skip_other_regions_and_days(spark, warehouse
         assert re.search(rf"PartitionFilters: .*{column}", plan_of(selection)) and selection.count() == 1
 
 
+def test_reorganising_merges_small_files_without_a_shuffle(spark, warehouse, plan_of, monkeypatch):
+    rows = orders_of(spark, {}, {"create_time": "", "pickup_city": None})
+    table = warehouse.table(ORDERS.table).append(rows).append(rows)
+    monkeypatch.setattr(table, "_save", save := Mock(wraps=table._save))
+    assert len(table.reorganise().read().inputFiles()) == 2
+    assert "Exchange" not in operators(plan_of(save.call_args.args[0]._df))
+
+
 def test_merged_orders_get_their_marks_without_a_join(spark, small_dir, plan_of):
     steps = operators(plan_of(all_jobs()["upsert_orders"](spark, small_dir)))
     assert steps.count("Scan") == 1 and not [step for step in steps if re.search("Exchange|Join", step)]

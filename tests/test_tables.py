@@ -10,12 +10,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from fareline.concurrency import run_all
+from fareline.operators.placement import pack_folders
 from fareline.session import TUNING_SETTINGS, configure, temporary_settings
-from fareline.sources import files
+from fareline.sources import files, order_tables
 from fareline.sources.declared import raw_orders, read_source
 from fareline.sources.keyed_tables import KeyedTable
 from fareline.sources.layouts import ORDERS
-from fareline.sources.tables import SchemaMismatchError
+from fareline.sources.tables import SchemaMismatchError, StoredTable
 from fareline.sources.warehouse import Warehouse
 from fareline.workspace import shared_folder, short_lived_stages, stage
 from tests.comparing import assert_rows, assert_same_rows, tuples
@@ -186,6 +187,44 @@ def test_a_copy_is_shuffled_only_if_it_would_leave_many_small_files(spark, wareh
     assert spark.conf.getAll == settings
 
 
+def test_folders_are_packed_within_both_limits_and_a_large_one_stays_alone():
+    sizes = {"g": 6, "f": 5, "e": 30, "d": 1, "c": 1, "b": 1, "a": 1}
+    assert pack_folders(sizes, max_size=10, max_folders=3) == [["a", "b", "c"], ["d"], ["e"], ["f"], ["g"]]
+
+
+def test_reorganising_in_several_writes_keeps_odd_rows_and_record_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(order_tables, "COPY_OPEN_FILES", 4)
+    monkeypatch.setattr(order_tables, "PACKS_PER_WRITE", 2)
+    # The mistyped times are made up for the test.
+    times = ("2026-03-02 08:00:00", "0226-03-02 08:00:00", "9999-12-31 23:59:59", "2026-02-30 08:00:00", "", None)
+    changes = [{"create_time": time, "pickup_city": city} for time in times for city in ("Quảng Nam", None)]
+    orders = orders_of(spark, *changes, {}, {}, {"order_id": None})
+    feed = orders.coalesce(1).selectExpr("*", "monotonically_increasing_id() AS record_id", "'late' AS batch")
+    table = Warehouse(spark, str(tmp_path / "odd [name] {a,b} 5%")).table(ORDERS.table).replace(orders)
+    table.append_batches(feed, "batch", "record_id")
+    for number in (3, 4):
+        version = table.reorganise().version()
+        assert (version.number, len(version.folders), len(table.read().inputFiles())) == (number, 2, 8)
+        assert_same_rows(table.read(), orders.union(orders))
+    assert table.append_batches(feed, "batch", "record_id") == []
+
+
+def test_reorganising_spreads_a_busy_day_over_tasks(spark, warehouse, monkeypatch):
+    table = warehouse.table(ORDERS.table)
+    with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        table.replace(orders_of(spark, *[{}] * 6))
+    size = max(Path(urlparse(path).path).stat().st_size for path in table.read().inputFiles())
+    monkeypatch.setitem(order_tables._MERGE_SETTINGS, "spark.sql.files.maxPartitionBytes", str(2 * size))
+    merged = table.reorganise().read()
+    assert (len(merged.inputFiles()), merged.count()) == (3, 6)
+
+
+def test_reorganising_gives_orders_that_were_stored_flat_their_folders(spark, warehouse):
+    StoredTable(spark, warehouse.path(ORDERS.table)).replace(orders_of(spark, {}, {}))
+    (path,) = warehouse.table(ORDERS.table).reorganise().read().inputFiles()
+    assert f"order_date={MONDAY}/in_region=true" in path
+
+
 def test_tables_and_stages_are_compressed_with_zstandard(spark, warehouse):
     table = warehouse.table("numbers").replace(spark.range(1))
     table.append_batches(spark.range(1, 2).selectExpr("id", "'late' AS batch"), "batch", "id")
