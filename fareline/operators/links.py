Copy only totals to the levels of kpi_by_hour_and_province

Symptom: kpi_by_hour_and_province built hash tables large enough to spill as the orders grew.
Evidence: each order, driver and phone was copied to four levels before aggregating; at ten times sf0.1, 1.2 million orders became 5.9 million entries and a scanning task held 168 MB.
Fix: aggregate per province and hour, let the first group that has a value count it for each coarser level, and copy only the totals; the phones of placeholder ids are counted the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 803 -> 433 s, shuffle 2.33 -> 2.01 GB, spill 0.96 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 39 -> 6 s, peak JVM execution memory of a task 1007 -> 504 MB; at 6 GB of input CPU 3584 -> 1809 s, shuffle 14.18 -> 12.15 GB, spill 6.03 -> 0.00 GB, read 2.94 -> 2.94 GB, longest task 63 -> 13 s, peak JVM execution memory of a task 1174 -> 772 MB; with hot keys, at 1 GB of input CPU 784 -> 468 s, shuffle 2.23 -> 1.93 GB, spill 0.94 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 37 -> 8 s, peak JVM execution memory of a task 1007 -> 504 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators.hot_keys import hot_keys
 from fareline.operators.joins import placed_for_join, salted_join
+from fareline.operators.measures import Distinct, Levels, at_levels, measure
 from fareline.workspace import stage
 
 # Members fall into one class per combination of these keys. Any further hot keys are joined, with a salt.
@@ -56,11 +57,13 @@ class Links:
         salted = {key: tasks for key, tasks in self.hot.items() if key not in self.placeholders}
         return salted_join(rows, links, self.key, how, right_hot=salted)
 
-    def left_out(self, rows: DataFrame, groups: Sequence[str], name: str) -> list[DataFrame]:
+    def left_out(
+        self, rows: DataFrame, groups: Sequence[str], name: str, levels: Levels | None = None
+    ) -> list[DataFrame]:
         """What must be added, as `name`, to each group's count of attached members to make it exact.
 
         That is the number of members whom the group reaches through placeholders alone. The list is
-        meant for `add_up`, and is empty if there are no placeholders.
+        meant for `add_up`, and is empty if there are no placeholders. `levels` works as in `measure`.
         """
         if not self.placeholders:
             return []
@@ -70,22 +73,28 @@ class Links:
         shared = self.rows.where(self.is_placeholder).dropna()
         classes = stage(shared.groupBy(self.member).agg(F.bit_or(bit).alias("_class")))
 
+        reaching = grouped.where(self.is_placeholder)
+        members = self.attach(grouped, "inner").select("_group", self.member).distinct().join(classes, self.member)
+        if levels:
+            group = F.struct("level", *groups).alias("_group")
+            reaching = at_levels(reaching.select(self.key, "_group.*"), levels).select(self.key, group)
+            attached = measure(
+                members.select(self.member, "_class", "_group.*"),
+                ["_class", *groups],
+                {level: ("_class", *kept) for level, kept in levels.items()},
+                _attached=Distinct(self.member),
+            ).select(group, "_class", "_attached")
+        else:
+            attached = members.groupBy("_group", "_class").agg(F.count("*").alias("_attached"))
+
         reached = (
             classes.groupBy("_class")
             .agg(F.count("*").alias("_size"))
             .withColumn(self.key, F.explode(F.lit(self.placeholders)))
             .where(F.col("_class").bitwiseAND(bit) != 0)
-            .join(grouped.where(self.is_placeholder), self.key)
+            .join(reaching, self.key)
             .select("_group", "_class", "_size")
             .distinct()
         )
-        attached = (
-            self.attach(grouped, "inner")
-            .select("_group", self.member)
-            .distinct()
-            .join(classes, self.member)
-            .groupBy("_group", "_class")
-            .agg(F.count("*").alias("_attached"))
-        )
         missing = F.expr("_size - coalesce(_attached, 0)").alias(name)
         return [reached.join(attached, ["_group", "_class"], "left").select("_group.*", missing)]

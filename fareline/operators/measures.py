@@ -6,6 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Groupings by name, each with the key columns that it keeps.
+Levels = Mapping[str, Sequence[str]]
+
 
 class Distinct(NamedTuple):
     """The number of distinct non-null values of a column, on all rows or on those where `where` holds."""
@@ -21,12 +24,17 @@ class Sum(NamedTuple):
     where: Column | None = None
 
 
-def measure(rows: DataFrame, keys: Sequence[str], **measures: Distinct | Sum) -> DataFrame:
+def measure(
+    rows: DataFrame, keys: Sequence[str], levels: Levels | None = None, **measures: Distinct | Sum
+) -> DataFrame:
     """One row per group with the named measures. The counted columns must share one type.
 
     Spark copies every input row once per `count_distinct`, even if several differ only in their
     condition. Here a row is copied once per counted column, and conditions travel as flags. The first
     shuffle is by group and value, so a dominant group is spread over all tasks.
+
+    With `levels`, there is a row per group of each `level`, with null in the keys that the level does not have.
+    Only the groups' totals are copied to the levels, never the rows.
     """
     counted = list(dict.fromkeys(each.column for each in measures.values() if isinstance(each, Distinct)))
     kind = F.col("_kind")
@@ -46,10 +54,43 @@ def measure(rows: DataFrame, keys: Sequence[str], **measures: Distinct | Sum) ->
         else:
             per_member.append(F.sum(F.when(applies, F.col(each.column))).alias(name))
             per_group.append(F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`"))
-    return members.groupBy(*keys, "_kind", "_member").agg(*per_member).groupBy(*keys).agg(*per_group)
-
-
-def at_levels(rows: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
+    members = members.groupBy(*keys, "_kind", "_member").agg(*per_member)
+    if not levels:
+        return members.groupBy(*keys).agg(*per_group)
+    return _roll_up(members, keys, levels, measures, per_group)
+
+
+def _roll_up(
+    members: DataFrame,
+    keys: Sequence[str],
+    levels: Levels,
+    measures: Mapping[str, Distinct | Sum],
+    per_group: Sequence[Column],
+) -> DataFrame:
+    """The measures of every level, from one row per counted value and finest group.
+
+    Of the finest groups that make up a coarser one, only the first that has a value counts it for that level. Those
+    counts add up exactly. A window holds one row per group at most, however frequent its value is.
+    """
+    counts = [name for name, each in measures.items() if isinstance(each, Distinct)]
+    firsts, shares = {}, {name: F.col(name) for name in measures}
+    # The coarsest level comes first, so that its shuffle serves the windows of all others.
+    for level, kept in sorted(levels.items(), key=lambda item: len(item[1])):
+        if merged := [key for key in keys if key not in kept]:
+            by_group = Window.partitionBy("_member", "_kind", *kept).orderBy(*merged)
+            so_far = by_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            for name in counts:
+                first = f"_{name}_at_{level}"
+                firsts[first] = F.col(name) & (F.count_if(name).over(so_far) == 1)
+                shares[name] = F.when(F.col("level") == level, F.col(first)).otherwise(shares[name])
+
+    first_counts = (F.count_if(F.col(first) & F.isnotnull("_member")).alias(first) for first in firsts)
+    finest = members.withColumns(firsts).groupBy(*keys).agg(*per_group, *first_counts)
+    totals = (F.sum(share).alias(name) for name, share in shares.items())
+    return at_levels(finest, levels).groupBy("level", *keys).agg(*totals)
+
+
+def at_levels(rows: DataFrame, levels: Levels) -> DataFrame:
     """Each row once per named `level`, with null in the key columns that the level does not have."""
     level = F.col("level")
     keys = dict.fromkeys(column for columns in levels.values() for column in columns)

@@ -7,7 +7,7 @@ from fareline.functions.money import or_zero, ratio
 from fareline.functions.places import province
 from fareline.functions.statuses import is_cancelled, is_completed
 from fareline.functions.times import week_start
-from fareline.operators.measures import Distinct, Sum, at_levels, measure, trailing_distinct
+from fareline.operators.measures import Distinct, Sum, measure, trailing_distinct
 from fareline.operators.unions import add_up
 from fareline.plans.staging import customer_links, region_orders, staged_orders, with_details
 from fareline.reports.common import customer_counts, dated, outcome_counts
@@ -22,24 +22,25 @@ FILTER_LEVELS = {
 
 def kpi_by_hour_and_province(orders: DataFrame, mapping: DataFrame) -> DataFrame:
     """Figures for every setting of the province and hour filters; distinct counts are exact at each."""
-    keys = ["level", "province", "hour_of_day"]
+    keys = ["province", "hour_of_day"]
     rows = staged_orders(orders).withColumns(
         {"province": province(F.col("pickup_city")), "hour_of_day": F.hour("created_at")}
     )
     totals = measure(
-        at_levels(rows, FILTER_LEVELS),
+        rows,
         keys,
+        FILTER_LEVELS,
         **outcome_counts(),
         drivers=Distinct("sap_id", is_completed()),
         gmv=Sum("total_fee_display"),
     )
     trips = rows.where(is_completed()).select("order_id", "province", "hour_of_day")
     links = customer_links(mapping)
-    phones = at_levels(links.attach(trips.distinct(), "inner"), FILTER_LEVELS)
-    customers = measure(phones, keys, customers_served=Distinct("customer_phone_number"))
-    more_customers = links.left_out(at_levels(trips, FILTER_LEVELS), keys, "customers_served")
-    figures = add_up(keys, totals, customers, *more_customers)
-    return figures.select(*keys, *outcome_counts(), "drivers", "customers_served", "gmv")
+    phones = links.attach(trips.distinct(), "inner")
+    customers = measure(phones, keys, FILTER_LEVELS, customers_served=Distinct("customer_phone_number"))
+    more_customers = links.left_out(trips, keys, "customers_served", FILTER_LEVELS)
+    figures = add_up(["level", *keys], totals, customers, *more_customers)
+    return figures.select("level", *keys, *outcome_counts(), "drivers", "customers_served", "gmv")
 
 
 def kpi_rolling_week(orders: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from fareline.operators.copies import pack_copies, unpack_copies
 from fareline.operators.hot_keys import hot_keys
 from fareline.operators.joins import as_of_join, band_join, lookup_join, salted_join, semi_join
 from fareline.operators.links import Links
+from fareline.operators.measures import Distinct, at_levels, measure
 from fareline.operators.unions import add_up
 from fareline.plans.fact import deduped_order_fact, order_fact
 from fareline.session import temporary_settings
@@ -112,6 +113,25 @@ def test_members_are_counted_exactly_although_those_of_placeholders_are_not_join
     assert_same_rows(add_up(["day"], attached, *links.left_out(groups, ["day"], "members")), expected)
 
 
+def test_members_of_placeholders_are_counted_exactly_at_every_level(spark):
+    random, keys = Random(9), ["day", "hour"]
+    levels = {"both": keys, "day": ["day"], "hour": ["hour"], "all": []}
+
+    def key() -> str | None:
+        return random.choice(("", "", "0", "n/a", None)) if random.random() < 0.4 else str(random.randrange(1, 200))
+
+    linked = [(key(), random.choice((None, *range(150)))) for _ in range(600)]
+    rows = [(key(), random.choice((None, *range(9))), random.choice((None, *range(4)))) for _ in range(150)]
+    links = Links(spark.createDataFrame(linked, "key string, member int"), "key", "member", max_placeholders=2)
+    groups = spark.createDataFrame(rows, "key string, day int, hour int")
+    assert (len(links.hot), len(links.placeholders)) == (3, 2)
+
+    attached = measure(links.attach(groups, "left"), keys, levels, members=Distinct("member"))
+    pairs = at_levels(groups.join(links.rows, "key", "left"), levels)
+    expected = pairs.groupBy("level", *keys).agg(F.count_distinct("member").alias("members"))
+    assert_same_rows(add_up(["level", *keys], attached, *links.left_out(groups, keys, "members", levels)), expected)
+
+
 @pytest.mark.parametrize("max_placeholders", [0, 1])
 def test_each_row_meets_one_total_link_with_all_copies_of_its_key(spark, max_placeholders):
     links = Links(skewed(spark, "member", 6, 300).dropna(), "key", "member", max_placeholders)

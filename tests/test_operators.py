@@ -14,7 +14,7 @@ from fareline.operators.apportion import deal, line_up
 from fareline.operators.checks import ColumnTest, run_tests
 from fareline.operators.components import connected_components
 from fareline.operators.dedupe import keep_first, keep_last
-from fareline.operators.measures import Distinct, Sum, measure
+from fareline.operators.measures import Distinct, Sum, at_levels, measure
 from fareline.operators.random_walk import long_run_shares
 from fareline.operators.ranking import exact_percentiles, with_rank, with_share
 from fareline.operators.regression import within_slope
@@ -65,6 +65,21 @@ def test_measures_equal_sparks_own_distinct_counts(rows, keys):
     assert_same_rows(measured, expected)
 
 
+@pytest.mark.parametrize("condition", ["true", "value IS NULL", "false"])
+def test_measures_by_level_equal_those_of_rows_copied_to_each_level(rows, condition):
+    levels = {"both": ("key", "slot"), "key": ("key",), "slot": ("slot",), "all": ()}
+    slotted = rows.union(rows).where(condition).withColumn("slot", F.expr("nullif(place % 4, 0)"))
+    measures = {
+        "a": Distinct("value"),
+        "b": Distinct("value", F.col("place") % 3 == 0),
+        "c": Distinct("place", F.col("value") > 6),
+        "d": Distinct("value", F.col("place") % 4 > 1),
+        "e": Sum("value"),
+    }
+    expected = measure(at_levels(slotted, levels), ["level", "key", "slot"], **measures)
+    assert_same_rows(measure(slotted, ["key", "slot"], levels, **measures), expected)
+
+
 def test_adding_up_matches_null_keys_and_fills_in_zeros(spark):
     left = spark.createDataFrame([("a", 1), (None, 2)], "key string, x int")
     right = spark.createDataFrame([("b", 3), (None, 4)], "key string, y int")

@@ -80,6 +80,13 @@ def test_the_mart_shuffles_the_mapping_once_for_both_its_count_and_its_join(spar
     assert sum("customer_phone_number" in columns for columns in shuffled) == 1
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_the_kpis_copy_only_totals_to_their_levels(spark, request, plan_of, tables):
+    plan = plan_of(all_jobs()["kpi_by_hour_and_province"](spark, request.getfixturevalue(tables)))
+    by_level = [columns for columns in re.findall(r"\) Exchange\nInput (.*)", plan) if "level#" in columns]
+    assert by_level and not [columns for columns in by_level if re.search("_member|customer_phone_number", columns)]
+
+
 def test_top_routes_filters_in_the_scan_and_limits_before_ranking(spark, small_dir, plan_of):
     plan = plan_of(all_jobs()["top_routes"](spark, small_dir))
     assert re.search(r"PushedFilters: .*EqualTo\(status,COMPLETED\)", plan)
